@@ -9,13 +9,14 @@ from wordloom.queries.inputs import AVERAGES, warehouse_with_averages
 from wordloom.sources.datasets import read_table
 from wordloom.sources.warehouse import Warehouse
 from wordloom.streaming import corpus, tables
+from wordloom.streaming.folder import index_new_files
 from wordloom.streaming.replay import replay_files, replay_rows
 
 
 def stream_text_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inverted index of a watched folder, kept current as book files appear."""
     warehouse, files = Warehouse.scratch(spark), read_table(spark, data_dir, "raw_files")
-    replay_files(files, lambda lines: corpus.maintain_index(warehouse, lines, "counts"))
+    replay_files(files, lambda folder: index_new_files(warehouse, folder, "counts"))
     return posting_lists(warehouse.read("counts")).select("word", "postings_text")
 
 

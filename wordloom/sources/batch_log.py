@@ -38,9 +38,9 @@ class BatchLog:
         Location(self._spark, f"{attempt}/{_MARKER}").make_empty_file()
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the finished batches ``numbers``, or of all finished batches."""
+        """The rows of the finished batches ``numbers``, or of all, with the columns of any."""
         finished = self.finished()
         folders = [finished[number] for number in (finished if numbers is None else numbers)]
         if not folders:
             raise MissingTableError(f"{self.folder} holds no finished batch")
-        return self._spark.read.parquet(*folders)
+        return self._spark.read.parquet(*folders, mergeSchema=len(folders) > 1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,12 +14,14 @@ from wordloom.sources.filesystem import Location
 
 _SCHEMA = StructType().add("word", "string").add("count", "double")
 
-# Fields are never quoted. The CSV source must have a quote character all the same, so it gets
-# one that no line can hold.
+# Quotation marks are ordinary characters in a word. The CSV source needs a quote character all the
+# same, so it gets a code point that Unicode reserves for such internal uses.
+_QUOTE = "\uffff"
 _TEXT_OPTIONS = {
     "sep": FIELD_SEPARATOR,
     "lineSep": line_files.LF,
-    "quote": line_files.LF,
+    "quote": _QUOTE,
+    "escape": _QUOTE,
     "nullValue": NULL_MARKER,
 }
 
@@ -52,7 +54,7 @@ class DelimitedTable:
 
     def append(self, rows: DataFrame) -> int:
         """Add ``(word, count)`` rows, keeping the earlier ones, and return how many were added."""
-        word = F.coalesce("word", F.lit(NULL_MARKER))
+        word = F.coalesce(_quoted_if_needed(F.col("word")), F.lit(NULL_MARKER))
         count = F.coalesce(double_to_text(F.col("count")), F.lit(NULL_MARKER))
         n_rows = line_files.write_lines(rows, keyed_line(word, count), self.folder, mode="append")
         self._spark.catalog.refreshTable(self.name)
@@ -61,3 +63,11 @@ class DelimitedTable:
     def read(self) -> DataFrame:
         """Every row of the table."""
         return self._spark.table(self.name)
+
+
+def _quoted_if_needed(word: Column) -> Column:
+    """Shield a first character that the CSV parser would take for a byte-order mark or a quote."""
+    quote = F.lit(_QUOTE)
+    quoted = F.concat(quote, F.replace(word, quote, F.lit(2 * _QUOTE)), quote)
+    at_risk = F.substring(word, 1, 1).isin(line_files.BYTE_ORDER_MARK, _QUOTE)
+    return F.when(at_risk, quoted).otherwise(word)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wordloom.errors import MissingTableError
 from wordloom.plans.ranking import top_per_group
@@ -26,6 +27,7 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, folder: str, key: Sequence[str] = ("word",), max_pending: int = 16
     ) -> None:
+        self._spark = spark
         self.folder = folder
         self.key = list(key)
         self._max_pending = max_pending
@@ -36,6 +38,12 @@ class KeyedTable:
         """Whether any write to the table has finished."""
         return bool(self._snapshots.finished())
 
+    def create(self, schema: str) -> None:
+        """Create the table without rows, unless it exists."""
+        if not self.exists():
+            columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+            self._snapshots.write(1, self._spark.range(0).select(*columns))
+
     def read(self) -> DataFrame:
         """The table's rows as of now. Later writes do not change the returned DataFrame."""
         versions = self._current_versions()

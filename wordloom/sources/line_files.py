@@ -74,8 +74,12 @@ def opens_partition() -> Column:
 
 def read_lines(spark: SparkSession, path: str, *, line_end: str = LF, subfolders: str | None = None) -> DataFrame:
     """The column ``line`` of a file or folder, and the integer column that names its ``subfolders``."""
-    schema = "line string" + (f", {subfolders} int" if subfolders else "")
-    return spark.read.schema(schema).text(path, lineSep=line_end)
+    lines = spark.read.text(path, lineSep=line_end).withColumnRenamed("value", "line")
+    if subfolders is None:
+        return lines
+    # Without any lines there are no subfolders from which Spark could learn the column.
+    number = F.col(subfolders) if subfolders in lines.columns else F.lit(None)
+    return lines.withColumn(subfolders, number.cast("int"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str, *, line_end: str = LF, subfolders: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import utf8_text
@@ -24,30 +24,34 @@ _CODEC_EXTENSIONS = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zs
 _LINE = r"(?!\z)([^\r\n]*+)(?:\r\n|\r|\n|\z)"
 
 
-def read_text_folder(
-    spark: SparkSession, folder: str, *, stream: bool = False, decompress: bool = False
-) -> DataFrame:
-    """The lines of all files in ``folder``, as a table or as a ``stream`` of arriving files.
+def read_text_folder(spark: SparkSession, folder: str, *, decompress: bool = False) -> DataFrame:
+    """The lines of all files in ``folder``. A filter on ``file_name`` skips whole files.
 
     Large files are read by many tasks. The extensions of a file say nothing about its content
     unless ``decompress`` is set; then ``.gz``, ``.bz2`` and the like are unpacked on the way.
     """
+    lines = _visible(spark.read.text(folder), utf8_text(F.col("value")).alias("text"))
+    if decompress:
+        return lines
+    files = _visible(spark.read.load(folder, "binaryFile"), "content")
+    looks_packed = F.lower(F.substring_index("file_name", ".", -1)).isin(*_CODEC_EXTENSIONS)
+    return lines.where(~looks_packed).union(_split_lines(files.where(looks_packed)))
 
-    def reader():
-        return spark.readStream if stream else spark.read
 
-    lines = _named(reader().text(folder), "value")
-    if not decompress:
-        looks_packed = F.lower(F.substring_index("file_name", ".", -1)).isin(*_CODEC_EXTENSIONS)
-        files = (
-            reader()
-            .format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .load(folder)
-        )
-        unpacked = _split_lines(_named(files, "content").where(looks_packed))
-        lines = lines.where(~looks_packed).unionByName(unpacked)
-    return lines
+def watch_file_names(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream of the ``file_name`` of each file that appears in ``folder``, however old it is.
+
+    A micro-batch can name a file more than once. Spark's file stream repeats a batch's files when
+    one of their names holds a bracket or a wildcard, so it must not be trusted with their lines.
+    """
+    files = spark.readStream.load(
+        folder,
+        "binaryFile",
+        "path string, modificationTime timestamp, length bigint, content binary",
+        maxFilesPerTrigger=files_per_batch,
+        maxFileAge="36500d",
+    )
+    return _visible(files)
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -76,14 +80,15 @@ def write_files(files: DataFrame, folder: str) -> None:
     named.mapInArrow(write_batches, "file_name string").write.format("noop").mode("append").save()
 
 
-def _named(files: DataFrame, content: str) -> DataFrame:
-    """``(file_name, text)`` of the visible files. Filters on the name skip whole files."""
+def _visible(files: DataFrame, *columns: Column | str) -> DataFrame:
+    """``file_name`` and ``columns`` for the files that are not hidden."""
     # Spark percent-encodes the name but leaves "+" alone, which decoding would turn into a space.
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    named = files.select(file_name.alias("file_name"), utf8_text(F.col(content)).alias("text"))
+    named = files.select(file_name.alias("file_name"), *columns)
     return named.where(~F.substring("file_name", 1, 1).isin("_", "."))
 
 
 def _split_lines(files: DataFrame) -> DataFrame:
-    text = F.regexp_replace("text", r"\A\ufeff", "")
-    return files.select("file_name", F.explode(F.regexp_extract_all(text, F.lit(_LINE))).alias("text"))
+    text = F.regexp_replace(utf8_text(F.col("content")), r"\A\ufeff", "")
+    lines = F.regexp_extract_all(text, F.lit(_LINE))
+    return files.select("file_name", F.explode(lines).alias("text"))

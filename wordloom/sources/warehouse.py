@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -61,12 +62,18 @@ class Warehouse:
             return self.spark.table(name)
         raise MissingTableError(f"there is no table {name} in {self.root} or in the catalog")
 
-    def quarantine(self, name: str, rejected: DataFrame) -> int:
-        """Add ``rejected`` rows to the quarantine ``name`` and return their number."""
+    def quarantine(self, name: str, rejected: DataFrame, batch_number: int | None = None) -> int:
+        """Add ``rejected`` rows to the quarantine ``name`` and return their number.
+
+        Rows that are added twice under one ``batch_number`` appear once.
+        """
+        number = time.time_ns() if batch_number is None else batch_number
         stamped = rejected.withColumn("quarantined_at", F.current_timestamp())
-        folder = self.path("quarantine", name)
-        return write_counted(stamped, lambda rows: rows.write.mode("append").parquet(folder))
+        return write_counted(stamped, lambda rows: self._quarantine(name).write(number, rows))
 
     def quarantined(self, name: str) -> DataFrame:
         """The rows that all runs have put in the quarantine ``name``, each with its ``reason``."""
-        return self.spark.read.parquet(self.path("quarantine", name), mergeSchema=True)
+        return self._quarantine(name).read()
+
+    def _quarantine(self, name: str) -> BatchLog:
+        return BatchLog(self.spark, self.path("quarantine", name))

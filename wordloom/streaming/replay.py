@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wordloom.sources.scratch import scratch_folder
-from wordloom.sources.text_folder import read_text_folder, write_files
+from wordloom.sources.text_folder import write_files
 from wordloom.streaming.running import catch_up
 
-StreamingJob = Callable[[DataFrame], Sequence[DataStreamWriter]]
+Sinks = Sequence[DataStreamWriter]
 
 
-def replay_rows(table: DataFrame, job: StreamingJob, n_waves: int = 2) -> None:
+def replay_rows(table: DataFrame, job: Callable[[DataFrame], Sinks], n_waves: int = 2) -> None:
     """Run ``job`` over all rows of ``table``, a scan of Parquet files, as a stream."""
     spark = table.sparkSession
     inbox = scratch_folder(spark, "inbox")
@@ -29,13 +29,13 @@ def replay_rows(table: DataFrame, job: StreamingJob, n_waves: int = 2) -> None:
         catch_up(spark, job(spark.readStream.schema(table.schema).parquet(inbox)))
 
 
-def replay_files(files: DataFrame, job: StreamingJob, n_waves: int = 3) -> None:
+def replay_files(files: DataFrame, job: Callable[[str], Sinks], n_waves: int = 3) -> None:
     """Unpack ``(file_name, file_bytes)`` rows into a folder that ``job`` watches."""
     spark = files.sparkSession
     inbox = scratch_folder(spark, "inbox")
     for wave in _waves(files, n_waves):
         write_files(wave, inbox)
-        catch_up(spark, job(read_text_folder(spark, inbox, stream=True)))
+        catch_up(spark, job(inbox))
 
 
 def _waves(table: DataFrame, n_waves: int) -> Iterator[DataFrame]:

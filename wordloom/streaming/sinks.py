@@ -6,6 +6,7 @@ After a stop, Spark may hand a sink its last micro-batch again. Each sink here m
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +32,28 @@ def upsert_sink(
 
 
 def quarantine_sink(warehouse: Warehouse, rejected: DataFrame, table_name: str) -> DataStreamWriter:
-    """Append the rows that a table's stream rejects to the quarantine ``<table_name>_stream``."""
-    name = f"{table_name}_stream"
-    return (
-        rejected.withColumn("quarantined_at", F.current_timestamp())
-        .writeStream.format("parquet")
-        .option("path", warehouse.path("quarantine", name))
-        .option("checkpointLocation", warehouse.path("progress", "quarantine", name))
+    """Put the rows that a table's stream rejects in that stream's quarantine."""
+    name = stream_quarantine(table_name)
+    return batch_sink(warehouse, rejected, name, partial(warehouse.quarantine, name))
+
+
+def stream_quarantine(table_name: str) -> str:
+    """The name of the quarantine of the stream that feeds ``table_name``."""
+    return f"{table_name}_rejected"
+
+
+def with_stored_sums(
+    increments: DataFrame, stored: DataFrame, key: list[str], batch_number: int
+) -> DataFrame:
+    """The rows to upsert so that a table of sums takes in one micro-batch's ``increments``.
+
+    Every row records the micro-batch that last changed it in ``last_batch``, and does not take
+    that one again.
+    """
+    sums = [name for name in increments.columns if name not in key]
+    both = increments.alias("new").join(stored.alias("old"), key, "left")
+    return both.where(~F.col("last_batch").eqNullSafe(batch_number)).select(
+        *key,
+        *[(F.col(f"new.{name}") + F.zeroifnull(f"old.{name}")).alias(name) for name in sums],
+        F.lit(batch_number).cast("bigint").alias("last_batch"),
     )

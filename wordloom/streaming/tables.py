@@ -12,7 +12,7 @@ from wordloom.operators.lookups import look_up
 from wordloom.operators.reports import DEFAULT_THRESHOLD
 from wordloom.sources.warehouse import Warehouse
 from wordloom.streaming.copies import first_copies
-from wordloom.streaming.sinks import batch_sink, quarantine_sink, upsert_sink
+from wordloom.streaming.sinks import batch_sink, quarantine_sink, upsert_sink, with_stored_sums
 
 
 def apply_puts(warehouse: Warehouse, puts: DataFrame, table_name: str) -> list[DataStreamWriter]:
@@ -59,29 +59,26 @@ def monitor_hit_rates(
     """Keep ``(window_start, n_lookups, n_found, hit_rate)`` over sliding windows from midnight UTC.
 
     A micro-batch is counted per window and word before it meets ``averages``, so a much-requested
-    word is looked up once per window. A window records in ``last_batch`` what it has been given,
-    and does not take that micro-batch again.
+    word is looked up once per window.
     """
     table = warehouse.keyed_table(table_name, ("window_start",))
+    table.create(
+        "window_start timestamp, n_lookups bigint, n_found bigint, hit_rate double,"
+        " last_batch bigint"
+    )
 
     def add_requests(new_requests: DataFrame, batch_number: int) -> None:
-        windowed = new_requests.withColumn("window_start", F.window("asked_at", length, slide)["start"])
-        answered = look_up(windowed.groupBy("window_start", "word").count(), averages)
-        parts = answered.select(
-            "window_start",
-            F.col("count").alias("n_lookups"),
-            F.when(F.col("found"), F.col("count")).otherwise(0).alias("n_found"),
-            F.lit(None).cast("bigint").alias("last_batch"),
-        )
-        if table.exists():
-            parts = parts.union(table.read().select(*parts.columns))
-        is_new, applied = F.col("last_batch").isNull(), F.col("last_batch").eqNullSafe(batch_number)
-        sums = parts.groupBy("window_start").agg(
-            F.sum("n_lookups").alias("n_lookups"),
-            F.sum("n_found").alias("n_found"),
-            (F.sum("n_found") / F.sum("n_lookups")).alias("hit_rate"),
-            (F.bool_or(is_new) & ~F.bool_or(applied)).alias("due"),
+        window_start = F.window("asked_at", length, slide)["start"].alias("window_start")
+        asked = new_requests.select(window_start, "word").groupBy("window_start", "word").count()
+        increments = (
+            look_up(asked, averages)
+            .groupBy("window_start")
+            .agg(
+                F.sum("count").alias("n_lookups"),
+                F.sum(F.when(F.col("found"), F.col("count")).otherwise(0)).alias("n_found"),
+            )
         )
-        table.upsert(sums.where("due").drop("due").withColumn("last_batch", F.lit(batch_number).cast("bigint")))
+        sums = with_stored_sums(increments, table.read(), table.key, batch_number)
+        table.upsert(sums.withColumn("hit_rate", F.col("n_found") / F.col("n_lookups")))
 
     return [batch_sink(warehouse, first_copies(requests, ["lookup_id"]), table_name, add_requests)]
