@@ -213,9 +213,15 @@ def check_approx_average_quantiles(result: pa.Table, data_dir: str) -> None:
 def check_approx_book_candidates(result: pa.Table, data_dir: str) -> None:
     index = corpus_index(data_dir)
     books = {book for found in index.values() for book in found}
-    searches = {row["search_id"]: words_of(row["terms"]) for row in read_rows(data_dir, "saved_searches")}
+    searches = {
+        row["search_id"]: words_of(row["terms"]) for row in read_rows(data_dir, "saved_searches")
+    }
     pairs = {(search, book) for search, terms in searches.items() if terms for book in books}
-    true = {(search, book) for search, book in pairs if all(book in index.get(word, ()) for word in searches[search])}
+    true = {
+        (search, book)
+        for search, book in pairs
+        if all(book in index.get(word, ()) for word in searches[search])
+    }
     found = set(rows_of(result))
     assert len(found) == len(result) and true <= found <= pairs
     assert len(found - true) <= max(0.02 * len(pairs - true), 10)

@@ -28,11 +28,10 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in arrow.columns]))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Fail unless column names, column types and rows agree. Row order does not matter."""
-    arrow = actual.toArrow()
-    assert _layout(arrow) == _layout(expected)
-    assert_same_rows(arrow, rows_of(expected))
+    assert _layout(actual) == _layout(expected)
+    assert_same_rows(actual, rows_of(expected))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:

@@ -8,20 +8,11 @@ from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.support.frames import arrow_table
 from wordloom.sources.datasets import SCHEMAS
 
-_ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "double": pa.float64(),
-    "string": pa.string(),
-    "binary": pa.binary(),
-    "timestamp": pa.timestamp("us", "UTC"),
-}
-
 # Words that trip up trimming, quoting, escaping, line splitting or UTF-16 ordering.
 AWKWARD_WORDS = [
     "\\N", "null", '"', '"q', 'q"', '""', "#hash", "back\\slash", "a:b", "a;", "%", "_", "*",
@@ -53,10 +44,7 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     """Write a data folder with the given rows; every other table is empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, columns in SCHEMAS.items():
-        fields = [column.split() for column in columns.split(",")]
-        schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(tables.get(name, []), columns), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -160,11 +148,28 @@ def _archived(lines: list[str | None]) -> list[tuple]:
 
 def _index_lines() -> list[str | None]:
     return [
-        "the\ta:1; z:2; ", "the\tz:3; a:007; z:1; ", "the\tcut:1; off:", "a:b\tx; y:2; ",
-        " padded \t b\tc :0; ", "\ufeffmark\tx:999999999; x:999999999; x:999999999; ",
-        "of\tx:2; ", "of\tx:2; ", "river\tx:3; y:4; ", "l\u2028s\tn\x85l:1; ", "ten\tx:1234567890; ",
-        "cr\tx:1; \r", "tail\tx:1; \u2028", "space\tx:1;", "digits\tx:\u0663; ", "\tx:1; ",
-        "nobook\t:1; ", "no tab x:1; ", "none\t", "colons\tx:y:1; ", "", None,
+        "the\ta:1; z:2; ",
+        "the\tz:3; a:007; z:1; ",
+        "the\tcut:1; off:",
+        "a:b\tx; y:2; ",
+        " padded \t b\tc :0; ",
+        "\ufeffmark\tx:999999999; x:999999999; x:999999999; ",
+        "of\tx:2; ",
+        "of\tx:2; ",
+        "river\tx:3; y:4; ",
+        "l\u2028s\tn\x85l:1; ",
+        "ten\tx:1234567890; ",
+        "cr\tx:1; \r",
+        "tail\tx:1; \u2028",
+        "space\tx:1;",
+        "digits\tx:\u0663; ",
+        "\tx:1; ",
+        "nobook\t:1; ",
+        "no tab x:1; ",
+        "none\t",
+        "colons\tx:y:1; ",
+        "",
+        None,
         "wide\t" + "".join(f"book{n}:{n}; " for n in range(20_000)),
     ]
 
@@ -195,7 +200,10 @@ def _store_cells() -> list[tuple]:
     keys += [b"", b"\xff", b"\xfe", b"\xe4\xb8", b"t\tb", b"l\nf", b"c\r", b" pad "]
     average = ("Content", "average num")
     return [
-        *[(key, *average, double_bytes(numbers[n % len(numbers)]), at(5)) for n, key in enumerate(keys)],
+        *[
+            (key, *average, double_bytes(numbers[n % len(numbers)]), at(5))
+            for n, key in enumerate(keys)
+        ],
         (b"sword", *average, double_bytes(99.0), at(1)),
         (b"sword", "Content", "weight", double_bytes(0.5), at(9)),
         (b"sword", "Content", "prior num", double_bytes(0.5), at(1)),
@@ -210,13 +218,40 @@ def _store_cells() -> list[tuple]:
 
 
 def _export_lines() -> list[str | None]:
-    numbers = ["1.5\r", "300", "300.00001", "1.0E7", "+4e2", "-.5", "5.", "1e999", "NaN", "Infinity"]
+    numbers = [
+        "1.5\r",
+        "300",
+        "300.00001",
+        "1.0E7",
+        "+4e2",
+        "-.5",
+        "5.",
+        "1e999",
+        "NaN",
+        "Infinity",
+    ]
     numbers += [" 1.5", "1.5 ", "1d", "0x1p3", "412,5", "\\N", "", ".", "1e", "\u0663", "7\u2028"]
     return [
         *[f"{word}\t301.5" for word in AWKWARD_WORDS],
         *[f"n\t{number}" for number in numbers],
-        *["tie\t2.0"] * 60, *["also\t2.0"] * 30, "\t2.0", "\t999", "lonely", " ", "\t", " pad \t1.0",
-        "extra\t3.0\tmore", '"open\t2.0\t"', "\fform\ffeed\t1.0", "\uffffodd\uffff\t1.0", "odd\uffff\uffff\t1.0", "\uffff\t1.0", "", "\r", None, "江" * 30_000 + "\t1.0",
+        *["tie\t2.0"] * 60,
+        *["also\t2.0"] * 30,
+        "\t2.0",
+        "\t999",
+        "lonely",
+        " ",
+        "\t",
+        " pad \t1.0",
+        "extra\t3.0\tmore",
+        '"open\t2.0\t"',
+        "\fform\ffeed\t1.0",
+        "\uffffodd\uffff\t1.0",
+        "odd\uffff\uffff\t1.0",
+        "\uffff\t1.0",
+        "",
+        "\r",
+        None,
+        "江" * 30_000 + "\t1.0",
     ]
 
 

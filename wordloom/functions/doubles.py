@@ -37,12 +37,14 @@ def double_to_text(number: Column) -> Column:
 
 def double_from_text(text: Column) -> Column:
     """``text`` as a double if it is a finite decimal number, else null."""
-    return finite_or_null(F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double")))
+    return finite_or_null(F.regexp_substr(text, F.lit(_DECIMAL_NUMBER)).cast("double"))
 
 
 def finite_or_null(number: Column) -> Column:
-    """``number`` unless it is NaN or infinite. Spark orders NaN above infinity."""
-    return F.when(F.abs(number) < float("inf"), number)
+    """``number`` unless it is NaN or infinite."""
+    for special in ("nan", "inf", "-inf"):
+        number = F.nullif(number, F.lit(float(special)))
+    return number
 
 
 def _java(class_name: str, method: str, *arguments: Column) -> Column:

@@ -66,19 +66,20 @@ def posting_count(posting: Column | str) -> Column:
     return F.substring_index(F.substring_index(posting, ":", -1), ";", 1).cast("bigint")
 
 
-def export_fields(raw_line: Column) -> Column:
-    """``struct(word, count)`` of an export line, or null if the line is null or empty.
+def export_line(raw_line: Column) -> Column:
+    """``raw_line`` less one trailing carriage return. An empty result, as for null, is no row."""
+    trimmed = F.when(raw_line.endswith("\r"), F.left(raw_line, F.length(raw_line) - 1))
+    return F.coalesce(trimmed, raw_line, F.lit(""))
 
-    One trailing carriage return is dropped first. An empty word or the null marker gives a null
-    word, anything but a finite number gives a null count, and further fields are ignored.
+
+def export_fields(line: Column | str) -> list[Column]:
+    """The columns ``word`` and ``count`` of an :func:`export_line`. Further fields are ignored.
+
+    An empty word or the null marker gives a null word, and anything but a finite number gives a
+    null count.
     """
-    line = F.when(raw_line.endswith("\r"), F.left(raw_line, F.length(raw_line) - 1)).otherwise(
-        raw_line
-    )
-    word = line_word(line)
-    count = F.split_part(line, F.lit(FIELD_SEPARATOR), F.lit(2))
-    fields = F.struct(
+    word, count = line_word(line), F.split_part(line, F.lit(FIELD_SEPARATOR), F.lit(2))
+    return [
         F.when(~word.isin("", NULL_MARKER), word).alias("word"),
         double_from_text(count).alias("count"),
-    )
-    return F.when(line != "", fields)
+    ]

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 # Other white space, such as U+000B, U+00A0 and U+3000, is part of a word.
 WORD_SEPARATOR = r"[ \t\n\r\f]"
 
-# Characters in a hexadecimal SHA-256 digest.
-_DIGEST_LENGTH = 64
-
 
 def words(text: Column | str) -> Column:
     """The words of ``text`` in reading order, unchanged. Null text gives an empty array."""
@@ -26,38 +23,3 @@ def passage(line: Column | str, start: Column, length: Column | int) -> Column:
 def utf8_text(data: Column) -> Column:
     """``data`` read as UTF-8, with U+FFFD in place of every invalid sequence."""
     return F.make_valid_utf8(data.cast("string"))
-
-
-def text_key(text: Column) -> Column:
-    """A join key of fewer than 128 characters that stands for ``text`` of any length.
-
-    Text under 64 characters is its own key. In longer text, a digest replaces all the whole
-    64-character blocks, so its key is never shorter than 64 and never equals a short text.
-    """
-    whole = F.length(text) - F.length(text) % _DIGEST_LENGTH
-    return F.concat(_digest_of_start(text, whole), F.substr(text, whole + 1))
-
-
-def prefix_keys(text: Column) -> Column:
-    """The :func:`text_key` of every prefix of ``text``, indexed by prefix length from 0.
-
-    The prefixes themselves would take space quadratic in the length of the text, which an
-    unsegmented line cannot afford. Their keys take linear space and one digest per block.
-    """
-    blocks = F.transform(
-        F.sequence(F.lit(0), F.length(text), F.lit(_DIGEST_LENGTH)),
-        lambda start: F.struct(
-            _digest_of_start(text, start).alias("before"),
-            F.substr(text, start + 1, F.lit(_DIGEST_LENGTH - 1)).alias("rest"),
-        ),
-    )
-
-    def keys_in(block: Column) -> Column:
-        lengths = F.sequence(F.lit(0), F.length(block["rest"]))
-        return F.transform(lengths, lambda n: F.concat(block["before"], F.left(block["rest"], n)))
-
-    return F.flatten(F.transform(blocks, keys_in))
-
-
-def _digest_of_start(text: Column, length: Column) -> Column:
-    return F.when(length > 0, F.sha2(F.left(text, length), 256)).otherwise("")

@@ -17,7 +17,12 @@ DEFAULT_SIDE_OUTPUT = "index"
 
 
 def build_index(
-    warehouse: Warehouse, lines: DataFrame, index_folder: str, table_name: str, *, strict: bool = False
+    warehouse: Warehouse,
+    lines: DataFrame,
+    index_folder: str,
+    table_name: str,
+    *,
+    strict: bool = False,
 ) -> JobReport:
     """From one reading of ``lines``, write the index files and replace the table of averages.
 
@@ -39,13 +44,17 @@ def build_from_folder(
     side_output: str = DEFAULT_SIDE_OUTPUT,
     strict: bool = False,
 ) -> JobReport:
-    """Index a folder of text files, with the index in the subfolder ``side_output`` of a new folder."""
+    """Index a folder of text files. The index goes to ``side_output`` in a new output folder."""
     Location(warehouse.spark, output_folder).require_unused()
     lines = read_text_folder(warehouse.spark, input_folder)
-    return build_index(warehouse, lines, f"{output_folder}/{side_output}", table_name, strict=strict)
+    return build_index(
+        warehouse, lines, f"{output_folder}/{side_output}", table_name, strict=strict
+    )
 
 
-def build_cell_table(warehouse: Warehouse, lines: DataFrame, table_name: str, *, strict: bool = False) -> JobReport:
+def build_cell_table(
+    warehouse: Warehouse, lines: DataFrame, table_name: str, *, strict: bool = False
+) -> JobReport:
     """Create or replace the table with one binary cell per word, and write no index."""
     table = warehouse.keyed_table(table_name, CELL_KEY)
     counts, n_quarantined = count_corpus(warehouse, lines, strict=strict)
@@ -53,7 +62,12 @@ def build_cell_table(warehouse: Warehouse, lines: DataFrame, table_name: str, *,
 
 
 def build_sharded_index(
-    warehouse: Warehouse, lines: DataFrame, folder: str, n_shards: int = DEFAULT_SHARDS, *, strict: bool = False
+    warehouse: Warehouse,
+    lines: DataFrame,
+    folder: str,
+    n_shards: int = DEFAULT_SHARDS,
+    *,
+    strict: bool = False,
 ) -> JobReport:
     """Write the index to a new ``folder`` as sorted shards, each word in exactly one."""
     Location(warehouse.spark, folder).require_unused()

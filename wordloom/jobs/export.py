@@ -17,7 +17,9 @@ CELLS_QUARANTINE = "cells"
 AVERAGES_QUARANTINE = "averages"
 
 
-def export_table(warehouse: Warehouse, table_name: str, folder: str, *, family: str = FAMILY) -> JobReport:
+def export_table(
+    warehouse: Warehouse, table_name: str, folder: str, *, family: str = FAMILY
+) -> JobReport:
     """Write the table to a new ``folder`` as sorted ``word<TAB>value`` lines.
 
     A table of cells gives one line for every current cell of ``family``, so a word can repeat.
@@ -28,7 +30,12 @@ def export_table(warehouse: Warehouse, table_name: str, folder: str, *, family:
 
 
 def export_column(
-    warehouse: Warehouse, table_name: str, path: str, *, family: str = FAMILY, qualifier: str = QUALIFIER
+    warehouse: Warehouse,
+    table_name: str,
+    path: str,
+    *,
+    family: str = FAMILY,
+    qualifier: str = QUALIFIER,
 ) -> JobReport:
     """Write one column of the table, in key order, as a single CRLF file that replaces ``path``."""
     averages, n_quarantined = _exportable(warehouse, table_name, family, qualifier)
@@ -36,7 +43,9 @@ def export_column(
     return JobReport(write_export_file(averages, path, order), n_quarantined)
 
 
-def _exportable(warehouse: Warehouse, table_name: str, family: str, qualifier: str | None) -> tuple[DataFrame, int]:
+def _exportable(
+    warehouse: Warehouse, table_name: str, family: str, qualifier: str | None
+) -> tuple[DataFrame, int]:
     """The table's words and values that fit a text line, and how many went to quarantine."""
     table = warehouse.read(table_name)
     if "row_key" in table.columns:

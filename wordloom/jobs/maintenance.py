@@ -47,9 +47,14 @@ def recover_postings(warehouse: Warehouse, index_lines: DataFrame) -> tuple[Data
 
 
 def extend_index(
-    warehouse: Warehouse, index_lines: DataFrame, lines: DataFrame, folder: str, *, strict: bool = False
+    warehouse: Warehouse,
+    index_lines: DataFrame,
+    lines: DataFrame,
+    folder: str,
+    *,
+    strict: bool = False,
 ) -> JobReport:
-    """Write, to a new ``folder``, an existing index with the counts of newly delivered ``lines``."""
+    """Write an existing index, plus the counts of newly delivered ``lines``, to a new folder."""
     Location(warehouse.spark, folder).require_unused()
     counts, n_nameless = count_corpus(warehouse, lines, strict=strict)
     postings, n_damaged = recover_postings(warehouse, index_lines)
@@ -57,13 +62,19 @@ def extend_index(
     return JobReport(write_index(posting_lists(merged), folder), n_nameless + n_damaged)
 
 
-def store_file_counts(warehouse: Warehouse, lines: DataFrame, counts_table: str, *, strict: bool = False) -> JobReport:
+def store_file_counts(
+    warehouse: Warehouse, lines: DataFrame, counts_table: str, *, strict: bool = False
+) -> JobReport:
     """Store the counts per word and file name from which :func:`refresh_files` works."""
     counts, n_quarantined = count_corpus(warehouse, lines, strict=strict, by=FILE_UNIT)
-    return JobReport(warehouse.keyed_table(counts_table, _FILE_COUNTS_KEY).replace(counts), n_quarantined)
+    return JobReport(
+        warehouse.keyed_table(counts_table, _FILE_COUNTS_KEY).replace(counts), n_quarantined
+    )
 
 
-def refresh_files(warehouse: Warehouse, changes: DataFrame, counts_table: str, table_name: str) -> JobReport:
+def refresh_files(
+    warehouse: Warehouse, changes: DataFrame, counts_table: str, table_name: str
+) -> JobReport:
     """Apply notices of rewritten and deleted files to the stored counts, then to the keyed table.
 
     No unchanged text is read. A run that stops between the two tables can simply be repeated.
@@ -78,4 +89,6 @@ def refresh_files(warehouse: Warehouse, changes: DataFrame, counts_table: str, t
 
 def migrate_cells(warehouse: Warehouse, dump: DataFrame, table_name: str) -> JobReport:
     """Store a dump of versioned binary cells as a typed table with one row per key."""
-    return JobReport(warehouse.keyed_table(table_name, ("row_key_hex",)).replace(word_table(dump)), 0)
+    return JobReport(
+        warehouse.keyed_table(table_name, ("row_key_hex",)).replace(word_table(dump)), 0
+    )

@@ -39,5 +39,7 @@ def report_on_corpus(
 
     n_loaded = loaded.read().count()
     if n_loaded != built.n_written:
-        raise RowCountError(f"{sql_table} has {n_loaded} rows but {keyed_table} has {built.n_written}")
+        raise RowCountError(
+            f"{sql_table} has {n_loaded} rows but {keyed_table} has {built.n_written}"
+        )
     return both_reports(loaded.read(), threshold, k)

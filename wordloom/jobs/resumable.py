@@ -7,11 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.jobs.intake import LINES_QUARANTINE
-from wordloom.operators.counts import merge_counts, split_tally, tally, word_totals
+from wordloom.operators.corpus import with_book
+from wordloom.operators.counts import count_words, merge_counts, split_tally, tally, word_totals
 from wordloom.plans.concurrency import run_concurrently
+from wordloom.plans.reuse import cached
 from wordloom.sources.filesystem import Location
-from wordloom.sources.warehouse import Warehouse
+from wordloom.sources.warehouse import Warehouse, quarantine_of
 
 
 class BuildProgress(NamedTuple):
@@ -32,7 +33,7 @@ def build_by_delivery(
 ) -> BuildProgress:
     """Count the unfinished deliveries, lowest first, and publish the table once none is left.
 
-    A delivery's counts and its rejected rows are stored and recorded as finished in one step.
+    A delivery is recorded as finished once its rejected rows and its counts are both stored.
     ``max_deliveries`` bounds the work of this run. The table ``(word, total, n_books, avg_count)``
     is derived from the merged counts, so a book that spans deliveries counts once. A run that
     finds everything done changes nothing.
@@ -44,7 +45,10 @@ def build_by_delivery(
     pending = unfinished[len(counted) :]
 
     def count_delivery(number: int) -> None:
-        log.write(number, tally(lines.where(F.col("batch_no") == number)))
+        with cached(tally(lines.where(F.col("batch_no") == number))) as tallied:
+            counts, rejected = split_tally(tallied)
+            warehouse.quarantine(quarantine_of(table_name), rejected, number)
+            log.write(number, counts)
 
     run_concurrently(warehouse.spark, count_delivery, counted)
     if pending:
@@ -53,8 +57,7 @@ def build_by_delivery(
     n_finished = len(finished) + len(counted)
     receipt = Location(warehouse.spark, f"{log.folder}/_PUBLISHED_{n_finished}")
     if not receipt.exists():
-        counts, rejected = split_tally(log.read() if n_finished else tally(lines))
-        warehouse.quarantine(LINES_QUARANTINE, rejected)
+        counts = log.read() if n_finished else count_words(with_book(lines))
         warehouse.keyed_table(table_name).replace(word_totals(merge_counts(counts)))
         receipt.make_empty_file()
     return BuildProgress(counted, [], published=True)

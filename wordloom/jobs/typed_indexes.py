@@ -19,11 +19,16 @@ from wordloom.sources.warehouse import Warehouse
 
 
 def store_document_index(
-    warehouse: Warehouse, documents: DataFrame, table_name: str, id_column: str = "doc_id", text_column: str = "text"
+    warehouse: Warehouse,
+    documents: DataFrame,
+    table_name: str,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> JobReport:
     """Store ``(word, pos, <id_column>, tf)`` for any table that holds one document per row."""
     postings = numbered_postings(count_words(documents, [id_column], text_column), id_column)
-    return JobReport(warehouse.keyed_table(table_name, ("word", id_column)).replace(postings), 0)
+    table = warehouse.keyed_table(table_name, ("word", id_column))
+    return JobReport(table.replace(postings, presorted=True), 0)
 
 
 def store_posting_blocks(
@@ -38,16 +43,18 @@ def store_posting_blocks(
 def store_positional_index(warehouse: Warehouse, lines: DataFrame, table_name: str) -> JobReport:
     """Store the position of every word occurrence in its file."""
     table = warehouse.keyed_table(table_name, ("word", "file_id"))
-    return JobReport(table.replace(positional_index(lines)), 0)
+    return JobReport(table.replace(positional_index(lines), presorted=True), 0)
 
 
 def store_matrix(warehouse: Warehouse, lines: DataFrame, table_name: str) -> JobReport:
-    """Store the counts as a sparse matrix, with the tables ``<name>_words`` and ``<name>_books``."""
+    """Store the counts as a sparse matrix, beside ``<name>_words`` and ``<name>_books``."""
     counts, n_quarantined = count_corpus(warehouse, lines)
     words = warehouse.keyed_table(f"{table_name}_words", ("word_id",))
     books = warehouse.keyed_table(f"{table_name}_books", ("book_id",))
     numbers = dictionaries(counts)
-    words.replace(numbers.words)
-    books.replace(numbers.books)
+    words.replace(numbers.words, presorted=True)
+    books.replace(numbers.books, presorted=True)
     matrix = sparse_matrix(counts, Dictionaries(words.read(), books.read()))
-    return JobReport(warehouse.keyed_table(table_name, ("word_id", "book_id")).replace(matrix), n_quarantined)
+    return JobReport(
+        warehouse.keyed_table(table_name, ("word_id", "book_id")).replace(matrix), n_quarantined
+    )

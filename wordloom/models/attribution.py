@@ -43,17 +43,27 @@ class AuthorModel(NamedTuple):
 def learn_authors(counts: DataFrame, one_book_in: int = ONE_BOOK_IN) -> AuthorModel:
     """Choose the features from all books, and learn each author's habits from the signed ones."""
     books, library = materialize_measured(
-        with_author(counts.select("book").distinct()), n=F.count("*"), n_signed=F.count_if(is_signed())
+        with_author(counts.select("book").distinct()),
+        n=F.count("*"),
+        n_signed=F.count_if(is_signed()),
+    )
+    features, chosen = materialize_measured(
+        widespread_words(counts, library["n"], one_book_in), n=F.count("*")
     )
-    features, chosen = materialize_measured(widespread_words(counts, library["n"], one_book_in), n=F.count("*"))
     signed = with_author(counts.join(features, "word", "left_semi")).where(is_signed())
     usage = materialize(merge_counts(signed, by=["author"]))
 
     sizes = usage.groupBy("author").agg(F.sum("tf").alias("size"))
-    authors = books.where(is_signed()).groupBy("author").count().join(sizes, "author", "left").select(
-        "author",
-        F.ln(F.col("count") / library["n_signed"]).alias("log_prior"),
-        F.ln(F.coalesce("size", F.lit(0)) + max(chosen["n"], 1)).alias("log_denominator"),
+    authors = (
+        books.where(is_signed())
+        .groupBy("author")
+        .count()
+        .join(sizes, "author", "left")
+        .select(
+            "author",
+            F.ln(F.col("count") / library["n_signed"]).alias("log_prior"),
+            F.ln(F.coalesce("size", F.lit(0)) + max(chosen["n"], 1)).alias("log_denominator"),
+        )
     )
     return AuthorModel(
         features,
@@ -68,14 +78,23 @@ def attribute_books(model: AuthorModel, counts: DataFrame, panel_size: int = 256
     Authors sit in panels of ``panel_size``, and a term has one vector of weights per panel. A
     count is thus joined to one vector per panel rather than to one row per author.
     """
-    seats = model.authors.withColumns({"panel": piece_of("number", panel_size), "seat": F.col("number") % panel_size})
+    seats = model.authors.withColumns(
+        {"panel": piece_of("number", panel_size), "seat": F.col("number") % panel_size}
+    )
     books = counts.select("book").distinct()
     totals = (
-        attach(_book_terms(model, counts, books), _term_vectors(model, seats, panel_size), "word", "inner")
+        attach(
+            _book_terms(model, counts, books),
+            _term_vectors(model, seats, panel_size),
+            "word",
+            "inner",
+        )
         .groupBy("book", "panel")
         .agg(Summarizer.sum(F.col("weights"), F.col("tf").cast("double")).alias("scores"))
     )
-    scores = totals.select("book", "panel", F.posexplode(vector_to_array("scores")).alias("seat", "score"))
+    scores = totals.select(
+        "book", "panel", F.posexplode(vector_to_array("scores")).alias("seat", "score")
+    )
     best = top_per_group(scores.join(seats, ["panel", "seat"]), ["book"], by_score("author"), 1)
     return books.join(best, "book", "left").select("book", "author", "score")
 

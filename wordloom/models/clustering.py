@@ -16,7 +16,7 @@ from wordloom.plans.reuse import cached, materialize
 
 
 class BookClusters(NamedTuple):
-    """``features``, ``means`` ``(cluster, word, mean)`` and ``books`` ``(book, cluster, distance)``.
+    """The features, the means ``(cluster, word, mean)`` and ``(book, cluster, distance)``.
 
     A distance is the squared Euclidean distance from a book to the mean of its cluster.
     """
@@ -27,7 +27,11 @@ class BookClusters(NamedTuple):
 
 
 def cluster_books(
-    counts: DataFrame, k: int = 8, restarts: int = 3, max_iterations: int = 100, one_book_in: int = ONE_BOOK_IN
+    counts: DataFrame,
+    k: int = 8,
+    restarts: int = 3,
+    max_iterations: int = 100,
+    one_book_in: int = ONE_BOOK_IN,
 ) -> BookClusters:
     """Sort all books into ``k`` clusters, keeping the best of several seeded ``restarts``."""
     space = feature_space(counts, one_book_in)
@@ -37,15 +41,23 @@ def cluster_books(
         if space.n_books == 0:
             assigned = vectors.withColumn("cluster", F.lit(0))
         else:
-            kmeans = KMeans(k=k, featuresCol="unit", predictionCol="cluster", maxIter=max_iterations)
+            kmeans = KMeans(
+                k=k, featuresCol="unit", predictionCol="cluster", maxIter=max_iterations
+            )
             fits = run_concurrently(
-                counts.sparkSession, lambda seed: kmeans.copy({kmeans.seed: seed}).fit(vectors), range(restarts)
+                counts.sparkSession,
+                lambda seed: kmeans.copy({kmeans.seed: seed}).fit(vectors),
+                range(restarts),
             )
             assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(vectors)
-        assigned = materialize(assigned.select("book", "cluster", F.unwrap_udt("unit").alias("unit")))
+        assigned = materialize(
+            assigned.select("book", "cluster", F.unwrap_udt("unit").alias("unit"))
+        )
 
     entries = assigned.select(
-        "book", "cluster", F.inline_outer(F.arrays_zip("unit.indices", "unit.values")).alias("feature", "value")
+        "book",
+        "cluster",
+        F.inline_outer(F.arrays_zip("unit.indices", "unit.values")).alias("feature", "value"),
     )
     means = materialize(_means(entries, assigned))
     named_means = means.join(space.features, "feature").select("cluster", "word", "mean")
@@ -56,7 +68,9 @@ def _means(entries: DataFrame, assigned: DataFrame) -> DataFrame:
     """The means of the final clusters. The fitted centres can lag one assignment behind them."""
     sums = entries.dropna().groupBy("cluster", "feature").agg(F.sum("value").alias("total"))
     sizes = assigned.groupBy("cluster").count()
-    return sums.join(sizes, "cluster").select("cluster", "feature", (F.col("total") / F.col("count")).alias("mean"))
+    return sums.join(sizes, "cluster").select(
+        "cluster", "feature", (F.col("total") / F.col("count")).alias("mean")
+    )
 
 
 def _distances(entries: DataFrame, means: DataFrame) -> DataFrame:
@@ -67,4 +81,6 @@ def _distances(entries: DataFrame, means: DataFrame) -> DataFrame:
     )
     clusters = means.groupBy("cluster").agg(F.sum(F.col("mean") ** 2).alias("common"))
     parts = attach(books, clusters, "cluster").fillna(0.0, ["own", "common"])
-    return parts.select("book", "cluster", F.greatest(F.col("own") + F.col("common"), F.lit(0.0)).alias("distance"))
+    return parts.select(
+        "book", "cluster", F.greatest(F.col("own") + F.col("common"), F.lit(0.0)).alias("distance")
+    )

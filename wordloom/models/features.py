@@ -35,7 +35,9 @@ class FeatureSpace:
 
     def entries(self, counts: DataFrame) -> DataFrame:
         """The counts of the features, with ``feature`` and ``weight``, which is ``tf * rarity``."""
-        return attach(counts, self.features, "word", "inner").withColumn("weight", F.col("tf") * F.col("rarity"))
+        return attach(counts, self.features, "word", "inner").withColumn(
+            "weight", F.col("tf") * F.col("rarity")
+        )
 
     def vectors(self, entries: DataFrame, value: str, model_rows: int) -> DataFrame:
         """``(book, vector)`` for every book, to fit a dense model of ``model_rows`` such vectors.
@@ -50,7 +52,7 @@ class FeatureSpace:
         return rows.repartition("book").groupBy("book").agg(vector.alias("vector"))
 
     def by_word(self, weights: np.ndarray, column: str) -> DataFrame:
-        """``(word, <column>, weight)`` from a matrix with one row per feature; columns count from 0."""
+        """``(word, <column>, weight)`` of a matrix with a row per feature; columns start at 0."""
         feature, number = np.indices(weights.shape, dtype=np.int32).reshape(2, -1)
         cells = pa.table({"feature": feature, column: number, "weight": weights.ravel()})
         table = self.features.sparkSession.createDataFrame(cells)
@@ -65,6 +67,8 @@ def widespread_words(counts: DataFrame, n_books: int, one_book_in: int = ONE_BOO
 def feature_space(counts: DataFrame, one_book_in: int = ONE_BOOK_IN) -> FeatureSpace:
     """Choose the features and number them in word order. ``counts`` is read more than once."""
     books, library = materialize_measured(counts.select("book").distinct(), n=F.count("*"))
-    words = widespread_words(counts, library["n"], one_book_in).withColumn("rarity", F.ln(library["n"] / F.col("n_books")))
+    words = widespread_words(counts, library["n"], one_book_in).withColumn(
+        "rarity", F.ln(library["n"] / F.col("n_books"))
+    )
     features, chosen = materialize_measured(number_rows(words, "feature", ["word"]), n=F.count("*"))
     return FeatureSpace(books, features, library["n"], chosen["n"])

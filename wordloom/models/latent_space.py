@@ -30,8 +30,10 @@ class LatentSpace(NamedTuple):
     books: DataFrame
 
 
-def latent_space(counts: DataFrame, dimensions: int = 8, one_book_in: int = ONE_BOOK_IN) -> LatentSpace:
-    """Reduce the books to ``dimensions`` coordinates each, or fewer if the matrix has lower rank."""
+def latent_space(
+    counts: DataFrame, dimensions: int = 8, one_book_in: int = ONE_BOOK_IN
+) -> LatentSpace:
+    """Reduce the books to ``dimensions`` coordinates each, or to the rank if that is lower."""
     space = feature_space(counts, one_book_in)
     entries = space.entries(counts)
     singular_values, weights = _decompose(space, entries, dimensions)
@@ -39,7 +41,9 @@ def latent_space(counts: DataFrame, dimensions: int = 8, one_book_in: int = ONE_
     return LatentSpace(words, _coordinates(space, entries, words, singular_values))
 
 
-def _decompose(space: FeatureSpace, entries: DataFrame, dimensions: int) -> tuple[list[float], np.ndarray]:
+def _decompose(
+    space: FeatureSpace, entries: DataFrame, dimensions: int
+) -> tuple[list[float], np.ndarray]:
     """The singular values and right singular vectors. The matrix itself stays on the executors."""
     if space.features.where(F.col("rarity") > 0).isEmpty():
         return [], np.empty((space.n_features, 0))
@@ -47,15 +51,20 @@ def _decompose(space: FeatureSpace, entries: DataFrame, dimensions: int) -> tupl
     units = Normalizer(inputCol="vector", outputCol="unit").transform(vectors).select("unit")
     with cached(MLUtils.convertVectorColumnsFromML(units)) as rows:
         matrix = RowMatrix(rows, space.n_books, space.n_features)
-        svd = matrix.computeSVD(min(dimensions, space.n_features, space.n_books), rCond=_RANK_TOLERANCE)
+        svd = matrix.computeSVD(
+            min(dimensions, space.n_features, space.n_books), rCond=_RANK_TOLERANCE
+        )
         return svd.s.toArray().tolist(), svd.V.toArray()
 
 
-def _coordinates(space: FeatureSpace, entries: DataFrame, words: DataFrame, singular_values: list[float]) -> DataFrame:
+def _coordinates(
+    space: FeatureSpace, entries: DataFrame, words: DataFrame, singular_values: list[float]
+) -> DataFrame:
     """Project every book's unit vector on the dimensions; a zero vector lies at the origin."""
     axes = [f"axis_{number + 1}" for number in range(len(singular_values))]
     on_axis = [
-        F.sum(F.when(F.col("dimension") == number + 1, F.col("weight"))).alias(axis) for number, axis in enumerate(axes)
+        F.sum(F.when(F.col("dimension") == number + 1, F.col("weight"))).alias(axis)
+        for number, axis in enumerate(axes)
     ]
     word_axes = words.groupBy("word").agg(F.count("*"), *on_axis)
     sums = attach(entries, word_axes, "word").groupBy("book").agg(
@@ -63,7 +72,9 @@ def _coordinates(space: FeatureSpace, entries: DataFrame, words: DataFrame, sing
         *[F.sum(F.col("weight") * F.col(axis)).alias(axis) for axis in axes],
     )
     point = F.array(*[F.coalesce(F.try_divide(axis, "length"), F.lit(0.0)) for axis in axes])
-    points = space.books.join(sums, "book", "left").select("book", F.posexplode(point.cast("array<double>")).alias("number", "coordinate"))
+    points = space.books.join(sums, "book", "left").select(
+        "book", F.posexplode(point.cast("array<double>")).alias("number", "coordinate")
+    )
     return points.select(
         "book",
         (F.col("number") + 1).alias("dimension"),

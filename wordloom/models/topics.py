@@ -63,12 +63,19 @@ def learn_topics(
         weights = model.topicsMatrix().toArray()
         weights = weights / weights.sum(axis=0)
         inferred = vector_to_array("inferred")
-        mixtures = model.transform(vectors).withColumn("mixture", F.when(F.array_max(inferred) > 0, inferred).otherwise(even))
-    return TopicModel(space.by_word(weights, "topic"), mixtures.select("book", F.posexplode("mixture").alias("topic", "share")))
+        mixtures = model.transform(vectors).withColumn(
+            "mixture", F.when(F.array_max(inferred) > 0, inferred).otherwise(even)
+        )
+    return TopicModel(
+        space.by_word(weights, "topic"),
+        mixtures.select("book", F.posexplode("mixture").alias("topic", "share")),
+    )
 
 
 def describe_books(model: TopicModel, n_words: int = 10) -> DataFrame:
     """``(book, topic, share, leading_words)``, the topic's heaviest words joined by spaces."""
     leading = top_per_group(model.words, ["topic"], [F.desc("weight"), "word"], n_words)
-    labels = leading.groupBy("topic").agg(joined_in_order(F.col("word"), F.col("rank"), " ").alias("leading_words"))
+    labels = leading.groupBy("topic").agg(
+        joined_in_order(F.col("word"), F.col("rank"), " ").alias("leading_words")
+    )
     return attach(model.books, labels, "topic").select("book", "topic", "share", "leading_words")

@@ -10,25 +10,35 @@ from wordloom.functions import formats
 DEFAULT_TOLERANCE = 1e-6
 
 
-def index_against_table(valid_lines: DataFrame, averages: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
+def index_against_table(
+    valid_lines: DataFrame, averages: DataFrame, tolerance: float = DEFAULT_TOLERANCE
+) -> DataFrame:
     """``(word, problem, index_avg, table_avg)`` wherever index lines and keyed table disagree.
 
     Of a word's lines the one with the highest ``line_id`` counts. Each line is reduced to the
     mean of its counts before anything is shuffled.
     """
     postings = formats.split_postings(formats.line_value("raw_line"))
-    entries = valid_lines.select("line_id", formats.line_word("raw_line").alias("word"), postings.alias("postings"))
-    total = F.aggregate("postings", F.lit(0).cast("bigint"), lambda n, posting: n + formats.posting_count(posting))
+    entries = valid_lines.select(
+        "line_id", formats.line_word("raw_line").alias("word"), postings.alias("postings")
+    )
+    total = F.aggregate(
+        "postings", F.lit(0).cast("bigint"), lambda n, posting: n + formats.posting_count(posting)
+    )
     means = entries.select("line_id", "word", (total / F.size("postings")).alias("mean"))
     indexed = means.groupBy("word").agg(F.max_by("mean", "line_id").alias("index_avg"))
 
-    both = indexed.join(averages.select("word", F.col("avg_count").alias("table_avg")), "word", "full")
+    both = indexed.join(
+        averages.select("word", F.col("avg_count").alias("table_avg")), "word", "full"
+    )
     problem = (
         F.when(F.col("table_avg").isNull(), "missing_in_table")
         .when(F.col("index_avg").isNull(), "missing_in_index")
         .when(F.abs(F.col("index_avg") - F.col("table_avg")) > tolerance, "differs")
     )
-    return both.select("word", problem.alias("problem"), "index_avg", "table_avg").dropna(subset="problem")
+    return both.select("word", problem.alias("problem"), "index_avg", "table_avg").dropna(
+        subset="problem"
+    )
 
 
 def table_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -38,7 +38,9 @@ def rollup(counts: DataFrame) -> DataFrame:
     shelves = books.groupBy("author").agg(F.count("*").alias("n_books"))
     authors = by_author.groupBy("author").agg(*sizes).join(shelves, "author")
 
-    def level(rows: DataFrame, label: str, name: Column, author: Column, n_books: Column) -> DataFrame:
+    def level(
+        rows: DataFrame, label: str, name: Column, author: Column, n_books: Column
+    ) -> DataFrame:
         return rows.select(
             F.lit(label).alias("level"),
             name.alias("name"),
@@ -51,14 +53,24 @@ def rollup(counts: DataFrame) -> DataFrame:
     return (
         level(books, "book", F.col("book"), F.col("author"), F.lit(1))
         .union(level(authors, "author", F.col("author"), F.col("author"), F.col("n_books")))
-        .union(level(by_corpus.agg(*sizes), "corpus", F.lit(""), F.lit(None), overall(books, F.count("*"))))
+        .union(
+            level(
+                by_corpus.agg(*sizes),
+                "corpus",
+                F.lit(""),
+                F.lit(None),
+                overall(books, F.count("*")),
+            )
+        )
     )
 
 
 def top_words(counts: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
     """``(author, rank, word, n_books, avg_count)``: the top report over each author's books."""
     totals = word_totals(with_author(counts).where(is_signed()), ["author"])
-    return top_per_group(totals, ["author"], by_average(), k).select("author", "rank", "word", "n_books", "avg_count")
+    return top_per_group(totals, ["author"], by_average(), k).select(
+        "author", "rank", "word", "n_books", "avg_count"
+    )
 
 
 def signature_words(counts: DataFrame, k: int = 20) -> DataFrame:
@@ -70,9 +82,9 @@ def signature_words(counts: DataFrame, k: int = 20) -> DataFrame:
     by_author = shared(merge_counts(with_author(counts), by=["author"]))
     totals = by_author.groupBy("word").agg(F.sum("tf").alias("total"))
     sizes = by_author.groupBy("author").agg(F.sum("tf").alias("size"))
-    usage = attach(attach(by_author.where(is_signed()), totals, "word"), sizes, "author").withColumn(
-        "corpus_size", overall(by_author, F.sum("tf"))
-    )
+    usage = attach(
+        attach(by_author.where(is_signed()), totals, "word"), sizes, "author"
+    ).withColumn("corpus_size", overall(by_author, F.sum("tf")))
 
     own, own_size = F.col("tf"), F.col("size")
     rest, rest_size = F.col("total") - own, F.col("corpus_size") - own_size
@@ -85,4 +97,6 @@ def signature_words(counts: DataFrame, k: int = 20) -> DataFrame:
     overused = own.cast("decimal(19, 0)") * rest_size > rest.cast("decimal(19, 0)") * own_size
     score = 2 * (surprise(own, own_size) + surprise(rest, rest_size))
     scored = usage.where(overused).select("author", "word", score.alias("score"))
-    return top_per_group(scored, ["author"], by_score("word"), k).select("author", "rank", "word", "score")
+    return top_per_group(scored, ["author"], by_score("word"), k).select(
+        "author", "rank", "word", "score"
+    )

@@ -9,6 +9,7 @@ from wordloom.functions.text import words
 from wordloom.operators.counts import book_frequencies, weigh_by_rarity
 from wordloom.plans.joins import attach
 from wordloom.plans.lists import PIECE_SIZE
+from wordloom.plans.partitions import spread
 from wordloom.plans.ranking import by_score, top_per_group
 from wordloom.plans.reuse import shared
 
@@ -16,7 +17,9 @@ from wordloom.plans.reuse import shared
 def keywords(counts: DataFrame, k: int = 10) -> DataFrame:
     """``(book, rank, word, tf, score)``: each book's ``k`` words of highest count times rarity."""
     scored = weigh_by_rarity(counts).select("book", "word", "tf", F.col("weight").alias("score"))
-    return top_per_group(scored, ["book"], by_score("word"), k).select("book", "rank", "word", "tf", "score")
+    return top_per_group(scored, ["book"], by_score("word"), k).select(
+        "book", "rank", "word", "tf", "score"
+    )
 
 
 def vocabulary_profiles(book_lines: DataFrame) -> DataFrame:
@@ -45,11 +48,19 @@ def zipf_fits(counts: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
     ``sqrt(2n)`` different counts. A book whose words all have one count gets no row.
     """
     falling = Window.partitionBy("book").orderBy(F.desc("tf"))
-    runs = counts.groupBy("book", "tf").agg(F.count("*").alias("n_tied")).withColumn("last", F.sum("n_tied").over(falling))
+    runs = (
+        counts.groupBy("book", "tf")
+        .agg(F.count("*").alias("n_tied"))
+        .withColumn("last", F.sum("n_tied").over(falling))
+    )
     first, last = F.col("first"), F.col("last")
-    pieces = runs.withColumn("first", F.explode(F.sequence(last - F.col("n_tied") + 1, last, F.lit(piece_size))))
-    points = pieces.repartition("book", "first").select(
-        "book", "tf", F.explode(F.sequence(first, F.least(last, first + piece_size - 1))).alias("rank")
+    pieces = runs.withColumn(
+        "first", F.explode(F.sequence(last - F.col("n_tied") + 1, last, F.lit(piece_size)))
+    )
+    points = spread(pieces, "book", "first").select(
+        "book",
+        "tf",
+        F.explode(F.sequence(first, F.least(last, first + piece_size - 1))).alias("rank"),
     )
     y, x = F.ln("tf"), F.ln("rank")
     fits = points.groupBy("book").agg(

@@ -9,7 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.functions.doubles import DOUBLE_BYTES, double_from_bytes, double_to_bytes, finite_or_null
+from wordloom.functions.doubles import (
+    DOUBLE_BYTES,
+    double_from_bytes,
+    double_to_bytes,
+    finite_or_null,
+)
 from wordloom.functions.formats import breaks_line
 from wordloom.functions.text import utf8_text
 from wordloom.operators.screening import Screened, screen
@@ -23,7 +28,9 @@ LEGACY_FAMILY = "Average"
 QUALIFIER = "average num"
 
 
-def encode_cells(averages: DataFrame, family: str = FAMILY, qualifier: str = QUALIFIER) -> DataFrame:
+def encode_cells(
+    averages: DataFrame, family: str = FAMILY, qualifier: str = QUALIFIER
+) -> DataFrame:
     """One cell per ``(word, avg_count)`` row."""
     return averages.select(
         F.col("word").cast("binary").alias("row_key"),

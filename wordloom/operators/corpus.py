@@ -30,7 +30,9 @@ def screen_file_names(lines: DataFrame) -> Screened:
     return screen(lines, {NO_BOOK: ~names_a_book("file_name")})
 
 
-def tokenize(rows: DataFrame, keep: Sequence[Column | str] = ("book",), text: str = "text") -> DataFrame:
+def tokenize(
+    rows: DataFrame, keep: Sequence[Column | str] = ("book",), text: str = "text"
+) -> DataFrame:
     """One row per word occurrence: the columns ``keep``, then ``word``."""
     return rows.select(*keep, F.explode(words(text)).alias("word"))
 

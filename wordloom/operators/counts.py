@@ -64,7 +64,9 @@ def merge_counts(*tables: DataFrame, by: Sequence[Column | str] = ("book",)) ->
 
 def word_totals(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, word, total, n_books, avg_count)``: occurrences, containing books, their quotient."""
-    sums = counts.groupBy(*by, "word").agg(F.sum("tf").alias("total"), F.count("*").alias("n_books"))
+    sums = counts.groupBy(*by, "word").agg(
+        F.sum("tf").alias("total"), F.count("*").alias("n_books")
+    )
     return with_average(sums)
 
 
@@ -105,6 +107,8 @@ def weigh_by_rarity(counts: DataFrame) -> DataFrame:
     Words found in every book would weigh nothing and are left out.
     """
     counts = shared(counts)
-    rarities = book_frequencies(counts).withColumn("rarity", F.ln(library_size(counts) / F.col("n_books")))
+    rarities = book_frequencies(counts).withColumn(
+        "rarity", F.ln(library_size(counts) / F.col("n_books"))
+    )
     weighted = attach(counts, rarities, "word").withColumn("weight", F.col("tf") * F.col("rarity"))
     return weighted.where(F.col("weight") > 0).drop("rarity")

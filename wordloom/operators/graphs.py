@@ -12,7 +12,9 @@ from wordloom.plans.joins import attach
 from wordloom.plans.reuse import cached, materialize, materialize_measured, shared
 
 
-def link_ranks(lines: DataFrame, iterations: int = 20, damping: float = 0.85, links_per_piece: int = 4096) -> DataFrame:
+def link_ranks(
+    lines: DataFrame, iterations: int = 20, damping: float = 0.85, links_per_piece: int = 4096
+) -> DataFrame:
     """``(word, score)``: PageRank over the weighted graph of which word follows which.
 
     Links are grouped and partitioned once, and an iteration moves only the scores. What words
@@ -25,7 +27,9 @@ def link_ranks(lines: DataFrame, iterations: int = 20, damping: float = 0.85, li
         F.sum(F.when(linked, F.col("n_pairs"))).alias("n_out"),
         F.ceil(F.count("*") / links_per_piece).alias("n_pieces"),
     )
-    nodes, size = materialize_measured(degrees.withColumn("node", F.monotonically_increasing_id()), n=F.count("*"))
+    nodes, size = materialize_measured(
+        degrees.withColumn("node", F.monotonically_increasing_id()), n=F.count("*")
+    )
     n_words = max(size["n"], 1)
 
     # A word's score is the amount that every word gets, plus what came to it over links.
@@ -34,7 +38,9 @@ def link_ranks(lines: DataFrame, iterations: int = 20, damping: float = 0.85, li
     with cached(_link_pieces(pairs.where(linked), nodes)) as links:
         for _ in range(iterations):
             scores = state.withColumn("score", even_share + F.col("received"))
-            state, passed = materialize_measured(_pass_scores(scores, links, damping), total=F.sum("received"))
+            state, passed = materialize_measured(
+                _pass_scores(scores, links, damping), total=F.sum("received")
+            )
             even_share = (1 - (passed["total"] or 0)) / n_words
     return nodes.join(state, "node").select("word", (even_share + F.col("received")).alias("score"))
 
@@ -47,13 +53,23 @@ def _link_pieces(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("target"), "n_pieces").alias("piece"),
         F.struct("target", (F.col("n_pairs") / F.col("n_out")).alias("share")).alias("link"),
     )
-    return links.repartition("node", "piece").groupBy("node", "piece").agg(F.collect_list("link").alias("links"))
+    return (
+        links.repartition("node", "piece")
+        .groupBy("node", "piece")
+        .agg(F.collect_list("link").alias("links"))
+    )
 
 
 def _pass_scores(scores: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    senders = scores.select("node", "score", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)).alias("piece"))
+    senders = scores.select(
+        "node", "score", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)).alias("piece")
+    )
     sent = links.join(senders, ["node", "piece"], "left").select("score", F.inline("links"))
-    amounts = sent.select(F.col("target").alias("node"), F.lit(0).alias("n_pieces"), (F.col("score") * F.col("share")).alias("amount"))
+    amounts = sent.select(
+        F.col("target").alias("node"),
+        F.lit(0).alias("n_pieces"),
+        (F.col("score") * F.col("share")).alias("amount"),
+    )
     every_node = scores.select("node", "n_pieces", F.lit(0.0))
     return amounts.union(every_node).groupBy("node").agg(
         F.max("n_pieces").alias("n_pieces"), (damping * F.sum("amount")).alias("received")
@@ -73,6 +89,8 @@ def book_families(counts: DataFrame, max_books: int = 5, min_tf: int = 10) -> Da
     roots = connected_components(links).withColumnRenamed("node", "book")
 
     books = counts.select("book").distinct()
-    members = shared(books.join(roots, "book", "left").select("book", F.coalesce("root", "book").alias("family")))
+    members = shared(
+        books.join(roots, "book", "left").select("book", F.coalesce("root", "book").alias("family"))
+    )
     sizes = members.groupBy("family").agg(F.count("*").alias("family_size"))
     return attach(members, sizes, "family").select("book", "family", "family_size")

@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.functions.text import prefix_keys, text_key
+from wordloom.functions.prefixes import prefix_blocks, prefix_key, text_key
 from wordloom.operators.reports import by_average
 from wordloom.plans.joins import attach
-from wordloom.plans.ranking import top_per_group
+from wordloom.plans.ranking import number_rows, top_per_group
+from wordloom.plans.reuse import shared
 
 
 def look_up(requests: DataFrame, averages: DataFrame) -> DataFrame:
@@ -23,12 +24,18 @@ def look_up(requests: DataFrame, averages: DataFrame) -> DataFrame:
 
 def complete_prefixes(requests: DataFrame, averages: DataFrame, k: int = 5) -> DataFrame:
     """``(prefix, rank, word, avg_count, n_matches)``: the best ``k`` words per typed prefix."""
-    typed = _typed_words(requests).select(F.col("typed").alias("prefix"), text_key(F.col("typed")).alias("key"))
-    prefixes = averages.select("word", "avg_count", F.explode(prefix_keys(F.col("word"))).alias("key"))
-    matches = attach(prefixes.where(F.col("key") != ""), typed.select("key"), "key", "left_semi")
+    typed, stored = _typed_words(requests), _placed_words(averages)
+    prefixes = _at_every_length(stored, "word").select("place", _before().alias("start"))
+    matches = shared(
+        attach(prefixes, typed.select("key", F.col("key").alias("start")), "start", "inner").drop(
+            "start"
+        )
+    )
     n_matches = matches.groupBy("key").agg(F.count("*").alias("n_matches"))
-    best = top_per_group(matches, ["key"], by_average(), k)
-    return best.join(n_matches, "key").join(typed, "key").select("prefix", "rank", "word", "avg_count", "n_matches")
+    best = top_per_group(matches, ["key"], ["place"], k).join(n_matches, "key").join(typed, "key")
+    return attach(best, stored, "place", "inner").select(
+        F.col("typed").alias("prefix"), "rank", "word", "avg_count", "n_matches"
+    )
 
 
 def suggest_words(requests: DataFrame, averages: DataFrame, k: int = 3) -> DataFrame:
@@ -39,23 +46,46 @@ def suggest_words(requests: DataFrame, averages: DataFrame, k: int = 3) -> DataF
     every request under it, so keeping a gap's best ``k`` words before the join loses nothing.
     """
     unknown = _typed_words(requests).join(averages, F.col("typed") == F.col("word"), "left_anti")
-    gap = ["before", "after"]
-    offers = top_per_group(_gaps(averages.select("word", "avg_count"), "word"), gap, by_average(), k)
-    candidates = attach(_gaps(unknown, "typed"), offers.drop("rank"), gap, "inner")
-    best = top_per_group(candidates.drop(*gap).distinct(), ["typed"], by_average(), k)
-    return best.select("typed", "rank", "word", "avg_count")
+    stored, gap = _placed_words(averages), ["before", "after"]
+    offers = top_per_group(_gaps(stored, "word", "place"), gap, ["place"], k).drop("rank")
+    # Spark would judge the gaps by the size of the words they came from, and broadcast them.
+    candidates = (
+        _gaps(unknown, "typed", "key")
+        .join(offers.hint("merge"), gap)
+        .select("key", "place")
+        .distinct()
+    )
+    best = top_per_group(candidates, ["key"], ["place"], k).join(unknown, "key")
+    return attach(best, stored, "place", "inner").select("typed", "rank", "word", "avg_count")
 
 
 def _typed_words(requests: DataFrame) -> DataFrame:
-    return requests.where(F.col("word") != "").select(F.col("word").alias("typed")).distinct()
+    """``(typed, key)`` of the distinct requests. The short key stands in for the text in joins."""
+    typed = requests.where(F.col("word") != "").select(F.col("word").alias("typed")).distinct()
+    return typed.withColumn("key", text_key(F.col("typed")))
+
+
+def _placed_words(averages: DataFrame) -> DataFrame:
+    """The stored words with their ``place`` by average, which both names and orders them."""
+    return number_rows(averages.select("word", "avg_count"), "place", by_average())
+
+
+def _at_every_length(rows: DataFrame, word: str) -> DataFrame:
+    """One row for each number ``n_before`` of leading characters of ``word``, from none to all."""
+    measured = rows.withColumns({"length": F.length(word), "forward": prefix_blocks(F.col(word))})
+    return measured.withColumn("n_before", F.explode(F.sequence(F.lit(0), "length")))
+
+
+def _before() -> Column:
+    return prefix_key(F.col("forward"), F.col("n_before"))
 
 
-def _gaps(rows: DataFrame, word: str) -> DataFrame:
-    """Add keys for the text ``before`` and ``after`` each gap of 0 or 1 characters in ``word``."""
-    sides = rows.withColumns(
-        {"befores": prefix_keys(F.col(word)), "afters": F.reverse(prefix_keys(F.reverse(word)))}
+def _gaps(rows: DataFrame, word: str, keep: str) -> DataFrame:
+    """``keep``, and keys for the text ``before`` and ``after`` each gap of 0 or 1 characters."""
+    cuts = _at_every_length(rows.withColumn("backward", prefix_blocks(F.reverse(word))), word)
+    n_rest = F.col("length") - F.col("n_before")
+    gaps = cuts.withColumn("n_after", F.explode(F.array(n_rest, n_rest - 1)))
+    after = prefix_key(F.col("backward"), F.col("n_after"))
+    return gaps.where(F.col("n_after") >= 0).select(
+        keep, _before().alias("before"), after.alias("after")
     )
-    n = F.size("befores") - 1
-    befores = F.concat("befores", F.slice("befores", 1, n))
-    afters = F.concat("afters", F.slice("afters", 2, n))
-    return sides.select(*rows.columns, F.inline(F.arrays_zip(befores, afters)).alias("before", "after"))

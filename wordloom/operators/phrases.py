@@ -40,32 +40,44 @@ def top_word_network(book_lines: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
     A line is first cut down to the top words it holds, so its pairs are bounded by ``k`` however
     long it is. They are added up inside the task that reads the line.
     """
-    top = [row.word for row in top_words(word_averages(count_words(book_lines)), k).select("word").collect()]
+    top = [
+        row.word
+        for row in top_words(word_averages(count_words(book_lines)), k).select("word").collect()
+    ]
     present = F.sort_array(F.array_distinct(F.filter(words("text"), lambda word: word.isin(top))))
     firsts = book_lines.select("book", present.alias("present")).select(
         "*", F.posexplode_outer("present").alias("pos", "word_a")
     )
     later = F.slice("present", F.col("pos") + 2, F.size("present"))
-    per_book = firsts.select("book", "word_a", F.explode(later).alias("word_b")).groupBy("word_a", "word_b", "book").count()
-    return per_book.groupBy("word_a", "word_b").agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_books"))
+    per_book = (
+        firsts.select("book", "word_a", F.explode(later).alias("word_b"))
+        .groupBy("word_a", "word_b", "book")
+        .count()
+    )
+    return per_book.groupBy("word_a", "word_b").agg(
+        F.sum("count").alias("n_rows"), F.count("*").alias("n_books")
+    )
 
 
 def frequent_phrases(book_lines: DataFrame, min_books: int = 5, max_words: int = 6) -> DataFrame:
-    """``(phrase, n_words, total, n_books, avg_count)`` of the phrases in ``min_books`` books or more.
+    """``(phrase, n_words, total, n_books, avg_count)`` per phrase in ``min_books`` books or more.
 
     Every place in a line starts one window of up to ``max_words`` words. A phrase can be frequent
     only if it is so without its last word, so each length looks only at the windows whose start
-    passed the length before. Few do, and the text is read once.
+    passed the length before. Their number falls steeply from one length to the next.
     """
     places = tokenize_in_place(book_lines, ["book"]).where(F.col("pos") + 1 < F.size("line"))
     windows = places.select("book", passage("line", F.col("pos"), max_words).alias("window"))
     found = []
     for n_words in range(2, max_words + 1):
-        windows = materialize(windows).withColumn("phrase", F.substring_index("window", " ", n_words))
-        totals = windows.groupBy("phrase").agg(
-            F.lit(n_words).alias("n_words"), F.count("*").alias("total"), F.count_distinct("book").alias("n_books")
+        starts = windows.withColumn("phrase", F.substring_index("window", " ", n_words))
+        totals = starts.groupBy("phrase").agg(
+            F.lit(n_words).alias("n_words"),
+            F.count("*").alias("total"),
+            F.count_distinct("book").alias("n_books"),
         )
         found.append(materialize(totals.where(F.col("n_books") >= min_books)))
-        longer = windows.where(F.col("window") != F.col("phrase"))
-        windows = longer.join(found[-1], "phrase", "left_semi").drop("phrase")
+        if n_words < max_words:
+            longer = starts.where(F.col("window") != F.col("phrase"))
+            windows = materialize(longer.join(found[-1], "phrase", "left_semi").drop("phrase"))
     return with_average(reduce(DataFrame.union, found))

@@ -8,36 +8,40 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import words
 from wordloom.operators.corpus import LINE_KEY
 from wordloom.plans.lists import PIECE_SIZE, joined_in_order, piece_of
+from wordloom.plans.partitions import spread
 from wordloom.plans.ranking import running_totals
-
-
-def word_positions(lines: DataFrame) -> DataFrame:
-    """``(word, file_id, position)``; a file's words are numbered from 0 across its lines.
-
-    Copies of a line count once. Only whole lines are sorted, and a long file by many tasks.
-    """
-    distinct_lines = lines.select(*LINE_KEY, "text").distinct().withColumn("n_words", F.size(words("text")))
-    placed = running_totals(distinct_lines, {"end": F.col("n_words")}, ["line_no"], ["file_id"])
-    start = (F.col("end") - F.col("n_words")).alias("start")
-    tokens = placed.select("file_id", start, F.posexplode(words("text")).alias("pos", "word"))
-    return tokens.select("word", "file_id", (F.col("start") + F.col("pos")).alias("position"))
+from wordloom.plans.reuse import materialize
 
 
 def positional_index(lines: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
-    """``(word, file_id, tf, positions)``, the positions ascending and joined by commas.
+    """``(word, file_id, tf, positions)`` in order; positions ascend and are joined by commas.
 
-    Each stretch of ``piece_size`` positions is rendered on its own, which bounds the group of a
+    A file's words are numbered from 0 across its lines, and copies of a line count once. Only
+    whole lines are sorted, those of a long file by many tasks. The lines that start in the same
+    stretch of ``piece_size`` positions are then indexed together, which bounds the group of a
     common word in a long file.
     """
-    position = F.col("position")
-    pieces = (
-        word_positions(lines)
-        .withColumn("piece", piece_of("position", piece_size))
-        .repartition("word", "file_id", "piece")
-        .groupBy("word", "file_id", "piece")
-        .agg(F.count("*").alias("tf"), joined_in_order(position.cast("string"), position, ",").alias("positions"))
+    distinct_lines = lines.select(*LINE_KEY, "text").distinct()
+    sized = distinct_lines.withColumn("n_words", F.size(words("text")))
+    placed = (
+        running_totals(sized, {"end": F.col("n_words")}, ["line_no"], ["file_id"])
+        .withColumn("start", F.col("end") - F.col("n_words"))
+        .withColumn("piece", piece_of("start", piece_size))
+    )
+    tokens = spread(placed, "file_id", "piece").select(
+        "file_id", "piece", "start", F.posexplode(words("text")).alias("pos", "word")
+    )
+    positions = F.sort_array(F.collect_list(F.col("start") + F.col("pos"))).cast("array<string>")
+    pieces = tokens.groupBy("word", "file_id", "piece").agg(
+        F.count("*").alias("tf"), F.array_join(positions, ",").alias("positions")
     )
-    return pieces.groupBy("word", "file_id").agg(
-        F.sum("tf").alias("tf"),
-        joined_in_order(F.col("positions"), F.col("piece"), ",").alias("positions"),
+    return (
+        materialize(pieces)
+        .repartitionByRange("word", "file_id")
+        .groupBy("word", "file_id")
+        .agg(
+            F.sum("tf").alias("tf"),
+            joined_in_order(F.col("positions"), F.col("piece"), ",").alias("positions"),
+        )
+        .sortWithinPartitions("word", "file_id")
     )

@@ -36,7 +36,9 @@ def posting_lists(counts: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
     if books.count() <= piece_size:
         lists = counts.repartitionByRange("word").groupBy("word").agg(*_list_of_postings())
     else:
-        runs = number_rows(books, "pos", ["book"]).select("book", piece_of("pos", piece_size).alias("piece"))
+        runs = number_rows(books, "pos", ["book"]).select(
+            "book", piece_of("pos", piece_size).alias("piece")
+        )
         pieces = attach(counts, runs, "book").groupBy("word", "piece").agg(*_list_of_postings())
         lists = pieces.groupBy("word").agg(
             joined_in_order(F.col("postings_text"), F.col("piece")).alias("postings_text"),
@@ -89,7 +91,10 @@ def sparse_matrix(counts: DataFrame, numbers: Dictionaries) -> DataFrame:
 def screen_index_lines(lines: DataFrame) -> Screened:
     """Reject, as a whole, every ``raw_line`` that is not a word, a tab and whole postings."""
     line = F.col("raw_line")
-    faults = {"empty line": line.isNull() | (line == ""), "damaged line": ~formats.is_index_line(line)}
+    faults = {
+        "empty line": line.isNull() | (line == ""),
+        "damaged line": ~formats.is_index_line(line),
+    }
     return screen(lines, faults)
 
 
@@ -101,7 +106,9 @@ def parse_postings(valid_lines: DataFrame) -> DataFrame:
         formats.line_word("raw_line").alias("word"),
         formats.line_value("raw_line").alias("postings"),
     )
-    postings = entries.select(*other, "word", F.posexplode(formats.split_postings("postings")).alias("pos", "posting"))
+    postings = entries.select(
+        *other, "word", F.posexplode(formats.split_postings("postings")).alias("pos", "posting")
+    )
     return postings.select(
         *other,
         "pos",

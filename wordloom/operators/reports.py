@@ -16,19 +16,25 @@ def by_average(value: str = "avg_count") -> list[Column]:
     return [F.desc_nulls_last(value), F.asc_nulls_last("word")]
 
 
-def above_threshold(averages: DataFrame, threshold: float = DEFAULT_THRESHOLD, value: str = "avg_count") -> DataFrame:
+def above_threshold(
+    averages: DataFrame, threshold: float = DEFAULT_THRESHOLD, value: str = "avg_count"
+) -> DataFrame:
     """The rows whose ``value`` is strictly above ``threshold``."""
     return averages.where(F.col(value) > threshold)
 
 
 def top_words(averages: DataFrame, k: int = DEFAULT_TOP, value: str = "avg_count") -> DataFrame:
-    """The ``k`` rows with the highest ``value``, behind their ``rank``. Each task keeps only ``k``."""
+    """The ``k`` rows with the highest ``value``, and their ``rank``. No task keeps more."""
     return top_overall(averages, by_average(value), k).select("rank", *averages.columns)
 
 
-def both_reports(table: DataFrame, threshold: float = DEFAULT_THRESHOLD, k: int = DEFAULT_TOP) -> DataFrame:
+def both_reports(
+    table: DataFrame, threshold: float = DEFAULT_THRESHOLD, k: int = DEFAULT_TOP
+) -> DataFrame:
     """``(report, word, count)``: reports ``above_threshold`` and ``top`` of a loaded SQL table."""
-    above = above_threshold(table, threshold, "count").select(F.lit("above_threshold").alias("report"), "word", "count")
+    above = above_threshold(table, threshold, "count").select(
+        F.lit("above_threshold").alias("report"), "word", "count"
+    )
     return above.union(top_words(table, k, "count").select(F.lit("top"), "word", "count"))
 
 

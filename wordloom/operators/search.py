@@ -24,7 +24,9 @@ def search_words(searches: DataFrame, column: str = "terms") -> DataFrame:
     return searches.select("search_id", F.explode(F.array_distinct(words(column))).alias("word"))
 
 
-def boolean_matches(counts: DataFrame, searches: DataFrame, unit: Sequence[str] = ("book",)) -> DataFrame:
+def boolean_matches(
+    counts: DataFrame, searches: DataFrame, unit: Sequence[str] = ("book",)
+) -> DataFrame:
     """``(search_id, *unit, hits)`` for each unit with every wanted word and no unwanted one.
 
     ``counts`` holds ``tf`` per word and unit, be that a book or a single line.
@@ -33,7 +35,9 @@ def boolean_matches(counts: DataFrame, searches: DataFrame, unit: Sequence[str]
     terms = searches.where(F.size(wanted) > 0).select(
         "search_id",
         F.size(wanted).alias("n_wanted"),
-        F.posexplode(F.concat(wanted, F.array_distinct(words("without_terms")))).alias("place", "word"),
+        F.posexplode(
+            F.concat(wanted, F.array_distinct(words("without_terms")))
+        ).alias("place", "word"),
     )
     # Spark moves this semi-join below the counting, so other words are never counted.
     relevant = counts.join(terms.select("word"), "word", "left_semi")
@@ -44,7 +48,9 @@ def boolean_matches(counts: DataFrame, searches: DataFrame, unit: Sequence[str]
     return found.where(complete).select("search_id", *unit, "hits")
 
 
-def ranked_matches(counts: DataFrame, searches: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+def ranked_matches(
+    counts: DataFrame, searches: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75
+) -> DataFrame:
     """``(search_id, rank, book, score)``: each search's best ``k`` books by BM25."""
     counts = shared(counts)
     terms = search_words(searches)
@@ -54,12 +60,18 @@ def ranked_matches(counts: DataFrame, searches: DataFrame, k: int = 10, k1: floa
     n_books, tf = F.col("n_books"), F.col("tf")
     rarity = F.ln(1 + (overall(lengths, F.count("*")) - n_books + 0.5) / (n_books + 0.5))
     damping = k1 * (1 - b + b * F.col("length") / overall(lengths, F.avg("length")))
-    postings = attach(relevant, book_frequencies(relevant).select("word", rarity.alias("rarity")), "word")
+    postings = attach(
+        relevant, book_frequencies(relevant).select("word", rarity.alias("rarity")), "word"
+    )
     postings = attach(postings, lengths.select("book", damping.alias("damping")), "book")
 
     gain = F.col("rarity") * tf * (k1 + 1) / (tf + F.col("damping"))
-    scores = postings.join(terms, "word").groupBy("search_id", "book").agg(F.sum(gain).alias("score"))
-    return top_per_group(scores, ["search_id"], by_score("book"), k).select("search_id", "rank", "book", "score")
+    scores = (
+        postings.join(terms, "word").groupBy("search_id", "book").agg(F.sum(gain).alias("score"))
+    )
+    return top_per_group(scores, ["search_id"], by_score("book"), k).select(
+        "search_id", "rank", "book", "score"
+    )
 
 
 def phrase_matches(book_lines: DataFrame, searches: DataFrame) -> DataFrame:
@@ -70,29 +82,37 @@ def phrase_matches(book_lines: DataFrame, searches: DataFrame) -> DataFrame:
     place with a vote from every link is a hit. Copies of a line vote once each.
     """
     pair = F.concat("word", F.lit(" "), "next_word")
-    phrases = searches.select("search_id", F.col("terms").alias("text"), F.size(words("terms")).alias("n_words"))
+    phrases = searches.select(
+        "search_id", F.col("terms").alias("text"), F.size(words("terms")).alias("n_words")
+    )
     links = with_next_word(phrases, ["search_id", "n_words"]).select(
         "search_id",
         F.greatest(F.col("n_words") - 1, F.lit(1)).alias("n_links"),
         F.col("pos").alias("offset"),
         F.when(F.col("n_words") == 1, F.col("word")).otherwise(pair).alias("link"),
     )
-    occurrences = with_next_word(book_lines, ["book", *LINE_KEY]).withColumn("link", F.explode(F.array("word", pair)))
+    occurrences = with_next_word(book_lines, ["book", *LINE_KEY]).withColumn(
+        "link", F.explode(F.array("word", pair))
+    )
 
     start = (F.col("pos") - F.col("offset")).alias("start")
-    places = occurrences.join(links, "link").groupBy("search_id", "book", *LINE_KEY, "n_links", start).agg(
-        F.count("*").alias("n_votes"), F.count_if(F.col("offset") == 0).alias("n_copies")
+    places = (
+        occurrences.join(links, "link")
+        .groupBy("search_id", "book", *LINE_KEY, "n_links", start)
+        .agg(F.count("*").alias("n_votes"), F.count_if(F.col("offset") == 0).alias("n_copies"))
     )
     hit_lines = (
         places.where(F.col("n_votes") == F.col("n_links") * F.col("n_copies"))
         .groupBy("search_id", "book", *LINE_KEY)
         .agg(F.sum("n_copies").alias("n_hits"), F.max("n_copies").alias("n_rows"))
     )
-    return hit_lines.groupBy("search_id", "book").agg(F.sum("n_hits").alias("n_hits"), F.sum("n_rows").alias("n_rows"))
+    return hit_lines.groupBy("search_id", "book").agg(
+        F.sum("n_hits").alias("n_hits"), F.sum("n_rows").alias("n_rows")
+    )
 
 
 def concordance(lines: DataFrame, searches: DataFrame, width: int = 5) -> DataFrame:
-    """Each occurrence of a one-word search, with up to ``width`` words of its line on either side."""
+    """Each occurrence of a one-word search, with up to ``width`` words before and after it."""
     keywords = tokenize(searches.where(F.size(words("terms")) == 1), [], "terms")
     pos = F.col("pos")
     n_before = F.least(pos, F.lit(width))
@@ -103,4 +123,8 @@ def concordance(lines: DataFrame, searches: DataFrame, width: int = 5) -> DataFr
         passage("line", pos - n_before, n_before).alias("left_context"),
         passage("line", pos + 1, width).alias("right_context"),
     )
-    return attach(occurrences, keywords.distinct(), "word", "inner").select(*occurrences.columns).distinct()
+    return (
+        attach(occurrences, keywords.distinct(), "word", "inner")
+        .select(*occurrences.columns)
+        .distinct()
+    )

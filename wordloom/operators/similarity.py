@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.operators.counts import weigh_by_rarity
+from wordloom.plans.dot_products import dot_products
 from wordloom.plans.joins import attach
 from wordloom.plans.reuse import materialize
 
@@ -35,7 +36,9 @@ _BANDS = 8
 _MARGIN = 1e-9
 
 
-def similar_books(counts: DataFrame, threshold: float = 0.2, books_per_tile: int = 4096) -> DataFrame:
+def similar_books(
+    counts: DataFrame, threshold: float = 0.2, books_per_tile: int = 4096
+) -> DataFrame:
     """``(book_a, book_b, similarity)`` of all pairs at or above ``threshold``, ``book_a`` first.
 
     The books of a widespread word are dealt into tiles of about ``books_per_tile``, so that no one
@@ -44,8 +47,10 @@ def similar_books(counts: DataFrame, threshold: float = 0.2, books_per_tile: int
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     vectors = materialize(_unit_vectors_with_tails(counts))
-    candidates = _candidates(vectors, threshold, books_per_tile)
-    return _cosines(candidates, vectors).where(F.col("similarity") >= threshold)
+    candidates = materialize(_candidates(vectors, threshold, books_per_tile))
+    entries = vectors.select("book", "word", "value").toDF("vector", "key", "value")
+    cosines = dot_products(candidates, entries).toDF("book_a", "book_b", "similarity")
+    return cosines.where(F.col("similarity") >= threshold)
 
 
 def _unit_vectors_with_tails(counts: DataFrame) -> DataFrame:
@@ -56,14 +61,20 @@ def _unit_vectors_with_tails(counts: DataFrame) -> DataFrame:
     needs no sort of its vocabulary.
     """
     weights = materialize(
-        weigh_by_rarity(counts).select("book", "word", "n_books", "weight", F.floor(8 * F.log2("n_books")).alias("class"))
+        weigh_by_rarity(counts).select(
+            "book", "word", "n_books", "weight", F.floor(8 * F.log2("n_books")).alias("class")
+        )
     )
     per_book = Window.partitionBy("book")
-    classes = weights.groupBy("book", "class").agg(F.sum(F.col("weight") ** 2).alias("mass")).select(
-        "book",
-        "class",
-        F.sqrt(F.sum("mass").over(per_book)).alias("length"),
-        F.sqrt(F.sum("mass").over(per_book.orderBy(F.desc("class")))).alias("tail_length"),
+    classes = (
+        weights.groupBy("book", "class")
+        .agg(F.sum(F.col("weight") ** 2).alias("mass"))
+        .select(
+            "book",
+            "class",
+            F.sqrt(F.sum("mass").over(per_book)).alias("length"),
+            F.sqrt(F.sum("mass").over(per_book.orderBy(F.desc("class")))).alias("tail_length"),
+        )
     )
     return attach(weights.where(F.col("n_books") > 1), classes, ["book", "class"]).select(
         "book",
@@ -75,7 +86,7 @@ def _unit_vectors_with_tails(counts: DataFrame) -> DataFrame:
 
 
 def _candidates(vectors: DataFrame, threshold: float, books_per_tile: int) -> DataFrame:
-    """``(book_a, book_b)`` of the pairs that the bound cannot rule out.
+    """``(a, b)`` of the pairs that the bound cannot rule out.
 
     Two tails can reach the slack only if their bands add up to less than ``_BANDS``. The book with
     the lower band asks for those partner bands by name, which makes this a join on equal keys.
@@ -99,15 +110,7 @@ def _candidates(vectors: DataFrame, threshold: float, books_per_tile: int) -> Da
         .where((F.col("own_band") < F.col("band")) | (asker < offerer))
         .where(F.col("ask.tail") * F.col("offer.tail") >= slack - _MARGIN)
     )
-    sums = meetings.groupBy(F.least(asker, offerer).alias("book_a"), F.greatest(asker, offerer).alias("book_b")).agg(
-        F.sum(F.col("ask.value") * F.col("offer.value")).alias("partial")
-    )
+    sums = meetings.groupBy(
+        F.least(asker, offerer).alias("a"), F.greatest(asker, offerer).alias("b")
+    ).agg(F.sum(F.col("ask.value") * F.col("offer.value")).alias("partial"))
     return sums.where(F.col("partial") >= threshold - slack - _MARGIN).drop("partial")
-
-
-def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    def side(suffix: str) -> DataFrame:
-        return vectors.select(F.col("book").alias(f"book_{suffix}"), "word", F.col("value").alias(f"value_{suffix}"))
-
-    products = attach(side("a"), pairs, "book_a", "inner").join(side("b"), ["book_b", "word"])
-    return products.groupBy("book_a", "book_b").agg(F.sum(F.col("value_a") * F.col("value_b")).alias("similarity"))

@@ -39,7 +39,12 @@ def estimated_averages(book_lines: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg("book", _LOG_REGISTERS)).alias("estimate"),
     )
     n_books = F.greatest(F.least("estimate", "total"), F.lit(1))
-    return sketched.select("word", "total", n_books.alias("n_books_estimate"), (F.col("total") / n_books).alias("avg_estimate"))
+    return sketched.select(
+        "word",
+        "total",
+        n_books.alias("n_books_estimate"),
+        (F.col("total") / n_books).alias("avg_estimate"),
+    )
 
 
 def vocabulary_sketches(lines: DataFrame) -> DataFrame:
@@ -57,7 +62,9 @@ def vocabulary_between(sketches: DataFrame, first_batch: int, last_batch: int) -
 def vocabulary_sizes(sketches: DataFrame, recent: int = 4) -> DataFrame:
     """Estimated words in each delivery, in the ``recent`` batch numbers up to it, and so far."""
     numbered = sketches.select(F.col("batch_no").cast("bigint").alias("number"), "sketch")
-    spans = numbered.select(F.explode(F.sequence("number", F.col("number") + recent - 1)).alias("batch_no"), "sketch")
+    spans = numbered.select(
+        F.explode(F.sequence("number", F.col("number") + recent - 1)).alias("batch_no"), "sketch"
+    )
     lately = spans.groupBy("batch_no").agg(F.hll_union_agg("sketch").alias("lately"))
     so_far = running_totals(
         sketches,
@@ -74,7 +81,9 @@ def vocabulary_sizes(sketches: DataFrame, recent: int = 4) -> DataFrame:
     )
 
 
-def frequent_words(lines: DataFrame, min_share: float = 0.001, max_error: float = 0.0001) -> DataFrame:
+def frequent_words(
+    lines: DataFrame, min_share: float = 0.001, max_error: float = 0.0001
+) -> DataFrame:
     """``(word, total_estimate, n_tokens)`` of every word with at least ``min_share`` of the corpus.
 
     Each task keeps a Misra-Gries summary of ``1 / max_error`` counters, whatever the vocabulary.
@@ -92,7 +101,11 @@ def frequent_words(lines: DataFrame, min_share: float = 0.001, max_error: float
             tokens = batch["line"].flatten()
             n_tokens += len(tokens)
             seen = pa.table(pc.value_counts(tokens).flatten(), schema=schema)
-            merged = pa.concat_tables([counters, seen]).group_by("word", use_threads=False).aggregate([("n", "sum")])
+            merged = (
+                pa.concat_tables([counters, seen])
+                .group_by("word", use_threads=False)
+                .aggregate([("n", "sum")])
+            )
             n = merged["n_sum"]
             if len(n) > capacity:
                 n = pc.subtract(n, n.sort(order="descending")[capacity])
@@ -101,14 +114,18 @@ def frequent_words(lines: DataFrame, min_share: float = 0.001, max_error: float
         yield pa.record_batch([[None], [n_tokens]], schema=schema)
 
     # The row of the null word carries the exact number of occurrences.
-    summaries = lines.select(words("text").alias("line")).mapInArrow(summarize, "word string, n bigint")
+    summaries = lines.select(words("text").alias("line")).mapInArrow(
+        summarize, "word string, n bigint"
+    )
     sums = shared(summaries.groupBy("word").agg(F.sum("n").alias("total_estimate")))
     n_tokens = overall(sums.where(F.col("word").isNull()), F.sum("total_estimate"))
     estimates = sums.dropna().withColumn("n_tokens", n_tokens)
     return estimates.where(F.col("total_estimate") >= (min_share - max_error) * F.col("n_tokens"))
 
 
-def average_quantiles(averages: DataFrame, permilles: Sequence[int] = DEFAULT_PERMILLES, rank_error: float = 0.0001) -> DataFrame:
+def average_quantiles(
+    averages: DataFrame, permilles: Sequence[int] = DEFAULT_PERMILLES, rank_error: float = 0.0001
+) -> DataFrame:
     """``(permille, avg_estimate, n_words)``: stored averages within ``rank_error`` of each rank."""
     shares = [permille / 1000 for permille in permilles]
     summary = averages.agg(
@@ -135,7 +152,9 @@ def book_filters(counts: DataFrame) -> DataFrame:
 def book_candidates(filters: DataFrame, searches: DataFrame) -> DataFrame:
     """``(search_id, book)`` wherever a book's filter admits every word of the search."""
     wanted = F.array_distinct(words("terms"))
-    terms = searches.select("search_id", F.size(wanted).alias("n_wanted"), F.explode(wanted).alias("word"))
+    terms = searches.select(
+        "search_id", F.size(wanted).alias("n_wanted"), F.explode(wanted).alias("word")
+    )
     # Sizes are powers of two, so there are at most 63 of them.
     sizes = [row.n_slots for row in filters.select("n_slots").distinct().collect()]
     probes = (
@@ -143,7 +162,9 @@ def book_candidates(filters: DataFrame, searches: DataFrame) -> DataFrame:
         .withColumn("n_slots", F.explode(F.lit(sizes).cast("array<bigint>")))
         .withColumn("slot", _slot())
     )
-    admitted = filters.join(probes, ["n_slots", "slot"]).where(F.col("bits").bitwiseOR(_bits_of_word()) == F.col("bits"))
+    admitted = filters.join(probes, ["n_slots", "slot"]).where(
+        F.col("bits").bitwiseOR(_bits_of_word()) == F.col("bits")
+    )
     passed = admitted.groupBy("search_id", "book", "n_wanted").count()
     return passed.where(F.col("count") == F.col("n_wanted")).select("search_id", "book")
 

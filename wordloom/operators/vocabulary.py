@@ -49,7 +49,9 @@ def dispersion(counts: DataFrame) -> DataFrame:
 def coverage(lines: DataFrame) -> DataFrame:
     """``(word, total, rank, running_total, coverage)``, from the most frequent word down."""
     totals = materialize(count_words(lines, by=[]).withColumnRenamed("tf", "total"))
-    ranked = running_totals(totals, {"rank": F.lit(1), "running_total": F.col("total")}, [F.desc("total"), "word"])
+    ranked = running_totals(
+        totals, {"rank": F.lit(1), "running_total": F.col("total")}, [F.desc("total"), "word"]
+    )
     return ranked.withColumn("coverage", F.col("running_total") / overall(totals, F.sum("total")))
 
 
@@ -62,7 +64,9 @@ def growth(lines: DataFrame) -> DataFrame:
         firsts = rows.groupBy(*key).agg(F.min("batch_no").alias("batch_no"))
         return firsts.groupBy("batch_no").agg(F.count("*").alias(name))
 
-    sizes = batch_words.groupBy("batch_no").agg(F.sum("tf").alias("n_tokens"), F.count("*").alias("n_words"))
+    sizes = batch_words.groupBy("batch_no").agg(
+        F.sum("tf").alias("n_tokens"), F.count("*").alias("n_words")
+    )
     batches = (
         lines.select("batch_no")
         .distinct()

@@ -52,5 +52,7 @@ def _link_smaller_neighbours(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_high").alias("is_high"))
+    degrees = ends.groupBy("node").agg(
+        F.count("*").alias("degree"), F.max("is_high").alias("is_high")
+    )
     return degrees.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 
 
-def attach(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left"
+) -> DataFrame:
     """Join a per-key ``summary`` to ``rows``, in which one key may be very frequent.
 
     Spark broadcasts the summary only if it is under the session's size threshold. Otherwise

@@ -16,6 +16,6 @@ def joined_in_order(text: Column, order: Column, separator: str = "") -> Column:
     return F.array_join(items["text"], separator)
 
 
-def piece_of(position: Column | str, size: int) -> Column:
+def piece_of(position: str, size: int) -> Column:
     """The number of the piece that holds ``position``, when both count from 0."""
-    return F.call_function("div", F.col(position) if isinstance(position, str) else position, F.lit(size))
+    return F.call_function("div", F.col(position), F.lit(size))

@@ -8,13 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordloom.plans.partitions import shuffle_width
 from wordloom.plans.reuse import materialize
 
 Order = Sequence[Column | str]
 
 
 def by_score(tie_break: str) -> list[Column]:
-    """Highest ``score`` first, compared at six decimals so that order of summation cannot matter."""
+    """Highest ``score`` first, at six decimals so that the order of summation cannot matter."""
     return [F.round("score", 6).desc(), F.asc(tie_break)]
 
 
@@ -32,7 +33,9 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> D
     """
     limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if k <= limit:
-        ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+        ranked = rows.withColumn(
+            "rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        )
     else:
         ranked = number_rows(rows, "rank", order, by, start=1)
     return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
@@ -60,7 +63,7 @@ def running_totals(
     The rows are cut into ranges of similar size along ``by`` and ``order``, so a large group
     spreads over many ranges. Each range totals its own rows and adds what its first group carries
     over from earlier ranges. ``total`` and ``add`` can be any aggregate and its matching merge.
-    The ``by`` columns must not be null.
+    The ``by`` columns must not be null. The rows come out in sorted partitions, one per range.
     """
     ranged = materialize(
         rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
@@ -81,7 +84,9 @@ def running_totals(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = ranged.withColumns({name: total(value).over(so_far) for name, value in values.items()})
+    local = ranged.repartitionById(shuffle_width(rows), "_range").withColumns(
+        {name: total(value).over(so_far) for name, value in values.items()}
+    )
 
     # Only a range's first group can have begun earlier, so at most one row per range is sent.
     joined = local.join(F.broadcast(carried), ["_range", *by], "left")

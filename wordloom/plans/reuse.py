@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -16,11 +15,10 @@ def shared(rows: DataFrame) -> DataFrame:
     """Let all branches of one query read the same shuffle output of ``rows``.
 
     Spark reuses a shuffle only between identical subplans, and it would normally push each
-    branch's own filters and column choice into its copy. Neither passes an observation of every
-    column, so the copies stay identical. Nothing runs early and nothing stays cached.
+    branch's own filters and choice of columns into its copy. Neither passes a step that packs and
+    unpacks the row, so the copies stay identical. Nothing runs early and nothing stays cached.
     """
-    every_column = [F.count(rows[name]).alias(name) for name in rows.columns]
-    return rows.observe(f"shared_{uuid.uuid4().hex}", *every_column)
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

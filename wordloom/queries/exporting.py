@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.jobs import export, reporting
+from wordloom.naming import unique_name
 from wordloom.operators import cells, reports
 from wordloom.operators.counts import word_averages
 from wordloom.queries import inputs
 from wordloom.sources import export_files
 from wordloom.sources.datasets import read_table
-from wordloom.sources.scratch import unique_name
 from wordloom.sources.warehouse import Warehouse
 
 
@@ -21,7 +21,9 @@ def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def words_above(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus words whose average count per book is above 300, in one lazy plan."""
-    return reports.above_threshold(word_averages(inputs.book_counts(spark, data_dir))).select("word")
+    return reports.above_threshold(word_averages(inputs.book_counts(spark, data_dir))).select(
+        "word"
+    )
 
 
 def top_words_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,9 @@ def cells_scan_family(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cells_scan_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word and average of every key of the cell dump that has a readable current average."""
-    scanned = cells.scan_cells(read_table(spark, data_dir, "store_cells"), qualifier=cells.QUALIFIER)
+    scanned = cells.scan_cells(
+        read_table(spark, data_dir, "store_cells"), qualifier=cells.QUALIFIER
+    )
     return cells.decode_cells(scanned.accepted).select("word", "avg_count")
 
 
@@ -76,19 +80,25 @@ def load_delimited_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loaded_words_above_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threshold report: the words of the loaded SQL table whose count is above 300."""
-    return reports.above_threshold(spark.table(_load_exports(spark, data_dir)), value="count").select("word")
+    return reports.above_threshold(
+        spark.table(_load_exports(spark, data_dir)), value="count"
+    ).select("word")
 
 
 def loaded_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top report: the 100 rows of the loaded SQL table with the highest count."""
-    return reports.top_words(spark.table(_load_exports(spark, data_dir)), value="count").drop("rank")
+    return reports.top_words(spark.table(_load_exports(spark, data_dir)), value="count").drop(
+        "rank"
+    )
 
 
 def corpus_to_word_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain: build index and table, export, load into SQL, and answer both reports."""
     warehouse = Warehouse.scratch(spark)
     lines = inputs.corpus_lines(spark, data_dir)
-    return reporting.report_on_corpus(warehouse, lines, warehouse.path("output"), inputs.AVERAGES, unique_name("word_counts"))
+    return reporting.report_on_corpus(
+        warehouse, lines, warehouse.path("output"), inputs.AVERAGES, unique_name("word_counts")
+    )
 
 
 def _named_table(spark: SparkSession, data_dir: str, table: str) -> str:
@@ -107,7 +117,9 @@ def _exported(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def _load_exports(spark: SparkSession, data_dir: str) -> str:
     """Restore the waiting exports as files, load them into a new SQL table and return its name."""
     warehouse = Warehouse.scratch(spark)
-    export_files.restore_export_files(read_table(spark, data_dir, "export_lines"), warehouse.path("exports"))
+    export_files.restore_export_files(
+        read_table(spark, data_dir, "export_lines"), warehouse.path("exports")
+    )
     table = warehouse.delimited_table(unique_name("word_counts"))
     table.load(warehouse.path("exports"))
     return table.name

@@ -19,7 +19,9 @@ from wordloom.sources.warehouse import Warehouse
 def build_index_and_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: index files and the keyed table of averages, both read back, per word."""
     warehouse = Warehouse.scratch(spark)
-    build.build_index(warehouse, inputs.corpus_lines(spark, data_dir), warehouse.path("index"), AVERAGES)
+    build.build_index(
+        warehouse, inputs.corpus_lines(spark, data_dir), warehouse.path("index"), AVERAGES
+    )
     return _both_outputs(warehouse, warehouse.path("index"))
 
 
@@ -33,7 +35,9 @@ def rebuild_average_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_text_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index a real folder of text files, from bytes on disk to index files and keyed table."""
     warehouse = Warehouse.scratch(spark)
-    build.build_from_folder(warehouse, _unpacked_files(spark, data_dir), warehouse.path("output"), AVERAGES)
+    build.build_from_folder(
+        warehouse, _unpacked_files(spark, data_dir), warehouse.path("output"), AVERAGES
+    )
     return _both_outputs(warehouse, warehouse.path("output", build.DEFAULT_SIDE_OUTPUT))
 
 
@@ -49,7 +53,9 @@ def resume_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_sharded_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index as eight sorted shards, read back with each word's shard and line number."""
     warehouse = Warehouse.scratch(spark)
-    build.build_sharded_index(warehouse, inputs.corpus_lines(spark, data_dir), warehouse.path("shards"))
+    build.build_sharded_index(
+        warehouse, inputs.corpus_lines(spark, data_dir), warehouse.path("shards")
+    )
     return read_shards(spark, warehouse.path("shards"))
 
 
@@ -95,7 +101,9 @@ def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annotated_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """One self-contained entry per word: its average, then its postings."""
-    return postings.annotated_entries(postings.posting_lists(inputs.stored_book_counts(spark, data_dir)))
+    return postings.annotated_entries(
+        postings.posting_lists(inputs.stored_book_counts(spark, data_dir))
+    )
 
 
 def postings_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +115,9 @@ def postings_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_document_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored, typed inverted index over a table with one document per row."""
     warehouse = Warehouse.scratch(spark)
-    typed_indexes.store_document_index(warehouse, read_text_table(spark, data_dir, "documents"), "document_index")
+    typed_indexes.store_document_index(
+        warehouse, read_text_table(spark, data_dir, "documents"), "document_index"
+    )
     return warehouse.read("document_index")
 
 
@@ -121,7 +131,9 @@ def posting_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def positional_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored index of the position of every word occurrence in its file."""
     warehouse = Warehouse.scratch(spark)
-    typed_indexes.store_positional_index(warehouse, read_table(spark, data_dir, "corpus_lines"), "positions")
+    typed_indexes.store_positional_index(
+        warehouse, read_table(spark, data_dir, "corpus_lines"), "positions"
+    )
     return warehouse.read("positions")
 
 

@@ -38,7 +38,9 @@ def stored_book_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of the document table, with each source taken as one book."""
     documents = read_text_table(spark, data_dir, "documents")
-    return count_words(documents.where(F.col("source").isNotNull()).withColumnRenamed("source", "book"))
+    return count_words(
+        documents.where(F.col("source").isNotNull()).withColumnRenamed("source", "book")
+    )
 
 
 def warehouse_with_averages(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -33,7 +33,9 @@ def merge_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_index_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed postings of existing index lines; damaged lines go to quarantine."""
-    postings, _ = maintenance.recover_postings(Warehouse.scratch(spark), read_table(spark, data_dir, "index_lines"))
+    postings, _ = maintenance.recover_postings(
+        Warehouse.scratch(spark), read_table(spark, data_dir, "index_lines")
+    )
     return postings.drop("source_file")
 
 
@@ -41,7 +43,9 @@ def merge_index_with_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing index with a newly delivered corpus added, read back from a new folder."""
     warehouse = Warehouse.scratch(spark)
     index_lines = read_table(spark, data_dir, "index_lines")
-    maintenance.extend_index(warehouse, index_lines, inputs.corpus_lines(spark, data_dir), warehouse.path("index"))
+    maintenance.extend_index(
+        warehouse, index_lines, inputs.corpus_lines(spark, data_dir), warehouse.path("index")
+    )
     return read_index(spark, warehouse.path("index"))
 
 
@@ -49,7 +53,9 @@ def refresh_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table after files were rewritten, added or deleted, without a full rebuild."""
     warehouse = Warehouse.scratch(spark)
     maintenance.store_file_counts(warehouse, inputs.corpus_lines(spark, data_dir), "file_counts")
-    maintenance.refresh_files(warehouse, read_table(spark, data_dir, "file_changes"), "file_counts", AVERAGES)
+    maintenance.refresh_files(
+        warehouse, read_table(spark, data_dir, "file_changes"), "file_counts", AVERAGES
+    )
     return warehouse.read(AVERAGES)
 
 

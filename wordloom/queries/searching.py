@@ -46,7 +46,10 @@ def keyword_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _requests_and_averages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "word_lookups"), read_table(spark, data_dir, "stored_averages")
+    return (
+        read_table(spark, data_dir, "word_lookups"),
+        read_table(spark, data_dir, "stored_averages"),
+    )
 
 
 def _searches(spark: SparkSession, data_dir: str) -> DataFrame:

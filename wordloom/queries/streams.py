@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.operators.postings import posting_lists
+from wordloom.plans.reuse import materialize
 from wordloom.queries.inputs import AVERAGES, warehouse_with_averages
 from wordloom.sources.datasets import read_table
 from wordloom.sources.warehouse import Warehouse
@@ -17,7 +18,7 @@ def stream_text_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inverted index of a watched folder, kept current as book files appear."""
     warehouse, files = Warehouse.scratch(spark), read_table(spark, data_dir, "raw_files")
     replay_files(files, lambda folder: index_new_files(warehouse, folder, "counts"))
-    return posting_lists(warehouse.read("counts")).select("word", "postings_text")
+    return posting_lists(materialize(warehouse.read("counts"))).select("word", "postings_text")
 
 
 def stream_word_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,9 @@ def stream_word_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_index_resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts per word and book from a feed that may repeat lines, each counted once."""
     warehouse, feed = Warehouse.scratch(spark), read_table(spark, data_dir, "corpus_lines")
-    replay_rows(feed, lambda lines: corpus.maintain_index(warehouse, lines, "counts", resent_lines=True))
+    replay_rows(
+        feed, lambda lines: corpus.maintain_index(warehouse, lines, "counts", resent_lines=True)
+    )
     return warehouse.read("counts")
 
 
@@ -52,7 +55,9 @@ def stream_saved_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for every arriving line and saved search that it satisfies."""
     warehouse, feed = Warehouse.scratch(spark), read_table(spark, data_dir, "corpus_lines")
     searches = read_table(spark, data_dir, "saved_searches")
-    replay_rows(feed, lambda lines: corpus.raise_search_alerts(warehouse, lines, searches, "alerts"))
+    replay_rows(
+        feed, lambda lines: corpus.raise_search_alerts(warehouse, lines, searches, "alerts")
+    )
     return warehouse.read("alerts")
 
 

@@ -7,8 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.errors import MissingTableError
+from wordloom.naming import unique_name
 from wordloom.sources.filesystem import Location
-from wordloom.sources.scratch import unique_name
 
 _MARKER = "_FINISHED"
 

@@ -41,11 +41,9 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, source string",
 }
 
-# Parquet's default row group size. One task reads a whole row group.
-_ROW_GROUP_BYTES = 128 << 20
-
-# Neighbouring rows mostly belong to one book, so runs of them combine well before a shuffle.
-_RUN_LENGTH = 64
+# Neighbouring rows mostly belong to one book, so long runs of them combine best before a shuffle.
+# A few runs per core still even out differences in the length of the rows.
+_RUNS_PER_CORE = 4
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,16 +55,18 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table whose text is about to be split into words, on all cores.
 
     Splitting costs far more than reading. A table with too few row groups to occupy the cores is
-    therefore dealt out in runs of rows first. Larger tables are not shuffled.
+    therefore dealt out in runs of rows first. No other table is shuffled.
     """
     rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
+    cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    if 2 * len(files) > cores:
         return rows
-    if Location(spark, _table_path(data_dir, name)).size() >= cores * _ROW_GROUP_BYTES:
+    row_groups = [Location.from_uri(spark, file).row_group_sizes() for file in files]
+    if 2 * sum(map(len, row_groups)) > cores:
         return rows
-    run = F.floor(F.col("_metadata.row_index") / _RUN_LENGTH)
-    return rows.repartitionById(cores, (run % cores).cast("int"))
+    run_length = max(map(sum, row_groups), default=0) // (cores * _RUNS_PER_CORE) + 1
+    run = F.floor(F.col("_metadata.row_index") / run_length)
+    return rows.repartitionById(cores, run.cast("int"))
 
 
 def _table_path(data_dir: str, name: str) -> str:

@@ -6,8 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordloom.functions.doubles import double_to_text
-from wordloom.functions.formats import FIELD_SEPARATOR, NULL_MARKER, export_fields, keyed_line
+from wordloom.functions.formats import (
+    FIELD_SEPARATOR,
+    NULL_MARKER,
+    export_fields,
+    export_line,
+    keyed_line,
+)
 from wordloom.functions.text import utf8_text
 from wordloom.sources import line_files
 from wordloom.sources.filesystem import Location
@@ -39,7 +44,9 @@ class DelimitedTable:
         if not self._spark.catalog.tableExists(self.name):
             location = Location(self._spark, self.folder)
             location.make_folder()
-            self._spark.catalog.createTable(self.name, str(location), "csv", _SCHEMA, **_TEXT_OPTIONS)
+            self._spark.catalog.createTable(
+                self.name, str(location), "csv", _SCHEMA, **_TEXT_OPTIONS
+            )
         return self
 
     def load(self, path: str) -> int:
@@ -49,13 +56,13 @@ class DelimitedTable:
         stays where it is, and loading it again adds its rows again.
         """
         files = self._spark.read.text(path, lineSep=line_files.LF, recursiveFileLookup=True)
-        fields = files.select(export_fields(utf8_text(F.col("value"))).alias("fields"))
-        return self.append(fields.dropna().select("fields.*"))
+        lines = files.select(export_line(utf8_text(F.col("value"))).alias("line"))
+        return self.append(lines.where(F.col("line") != "").select(*export_fields("line")))
 
     def append(self, rows: DataFrame) -> int:
         """Add ``(word, count)`` rows, keeping the earlier ones, and return how many were added."""
         word = F.coalesce(_quoted_if_needed(F.col("word")), F.lit(NULL_MARKER))
-        count = F.coalesce(double_to_text(F.col("count")), F.lit(NULL_MARKER))
+        count = F.coalesce(F.col("count").cast("string"), F.lit(NULL_MARKER))
         n_rows = line_files.write_lines(rows, keyed_line(word, count), self.folder, mode="append")
         self._spark.catalog.refreshTable(self.name)
         return n_rows

@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 from wordloom.errors import OutputExistsError
-from wordloom.sources.scratch import unique_name
+from wordloom.naming import unique_name
 
 
 class Location:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         unqualified = self._hadoop.fs.Path(path)
         self._system = unqualified.getFileSystem(self._settings)
         self._path = self._system.makeQualified(unqualified)
 
+    @classmethod
+    def from_uri(cls, spark: SparkSession, uri: str) -> Location:
+        """The location of a percent-encoded ``uri``."""
+        return cls(spark, unquote(uri))
+
     def __str__(self) -> str:
         return self._path.toString()
 
@@ -36,13 +45,17 @@ class Location:
         if self.exists():
             raise OutputExistsError(f"{self} already exists")
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        return self._system.getContentSummary(self._path).getLength()
+    def row_group_sizes(self) -> list[int]:
+        """The number of rows in each row group of this Parquet file, from its footer."""
+        parquet = self._spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path, self._settings)
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return [group.getRowCount() for group in reader.getRowGroups()]
 
     def glob(self, pattern: str) -> list[str]:
         """The paths under this folder that match ``pattern``, in order of name."""
-        return [status.getPath().toString() for status in self._matches(pattern)]
+        matches = self._system.globStatus(self._hadoop.fs.Path(self._path, pattern))
+        return [status.getPath().toString() for status in matches or []]
 
     def make_folder(self) -> None:
         """Create this folder and its parents where they are missing."""
@@ -52,6 +65,16 @@ class Location:
         """Create an empty file here; fail if there is one."""
         self._system.create(self._path, False).close()
 
+    @contextmanager
+    def temporary_subfolder(self, label: str) -> Iterator[str]:
+        """Make a new subfolder with a random name, and remove just that one afterwards."""
+        folder = self._hadoop.fs.Path(self._path, unique_name(label))
+        self._system.mkdirs(folder)
+        try:
+            yield folder.toString()
+        finally:
+            self._system.delete(folder, True)
+
     def concatenate_into(self, target: Location, parts: list[str]) -> None:
         """Join ``parts``, files in this folder, end to end and put the result at ``target``.
 
@@ -79,12 +102,8 @@ class Location:
             target._system, whole, target._path, self._java_array(rename, [rename.OVERWRITE])
         )
 
-    def _matches(self, pattern: str) -> list:
-        return list(self._system.globStatus(self._hadoop.fs.Path(self._path, pattern)) or [])
-
-    @staticmethod
-    def _java_array(element_class, elements: list):
-        array = SparkSession.active().sparkContext._gateway.new_array(element_class, len(elements))
+    def _java_array(self, element_class: JavaClass, elements: list[JavaObject]) -> JavaObject:
+        array = self._spark.sparkContext._gateway.new_array(element_class, len(elements))
         for index, element in enumerate(elements):
             array[index] = element
         return array

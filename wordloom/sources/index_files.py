@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.formats import keyed_line, line_value, line_word
 from wordloom.functions.text import utf8_text
+from wordloom.plans.partitions import in_order
 from wordloom.plans.reuse import shared
 from wordloom.sources import line_files
 
@@ -15,7 +16,7 @@ DEFAULT_SHARDS = 8
 
 def write_index(index: DataFrame, folder: str) -> int:
     """Write ``(word, postings_text)`` to a new ``folder``, ascending by word across its files."""
-    ordered = line_files.in_order(index.select("word", "postings_text"), "word")
+    ordered = in_order(index.select("word", "postings_text"), "word")
     return line_files.write_lines(ordered, keyed_line("word", "postings_text"), folder)
 
 
@@ -27,7 +28,10 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 def read_raw_index_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``(source_file, raw_line)`` of all index files under ``folder``, unchecked."""
     lines = spark.read.text(folder, lineSep=line_files.LF, recursiveFileLookup=True)
-    return lines.select(F.col("_metadata.file_path").alias("source_file"), utf8_text(F.col("value")).alias("raw_line"))
+    return lines.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        utf8_text(F.col("value")).alias("raw_line"),
+    )
 
 
 def shard_of(word: Column, n_shards: int) -> Column:
@@ -47,9 +51,11 @@ def write_shards(index: DataFrame, folder: str, n_shards: int = DEFAULT_SHARDS)
     )
     # One row per shard is sent.
     first_words = F.broadcast(entries.groupBy("shard").agg(F.min("word").alias("first_word")))
-    marked = entries.join(first_words, "shard").withColumn("opens_shard", F.col("word") == F.col("first_word"))
+    marked = entries.join(first_words, "shard").withColumn(
+        "opens_shard", F.col("word") == F.col("first_word")
+    )
     return line_files.write_lines(
-        line_files.in_order(marked.drop("first_word"), "shard", "word"),
+        in_order(marked.drop("first_word"), "shard", "word"),
         keyed_line("word", "postings_text"),
         folder,
         subfolders="shard",

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordloom.errors import MissingTableError
-from wordloom.plans.ranking import top_per_group
+from wordloom.plans.partitions import in_order
 from wordloom.sources.batch_log import BatchLog
 from wordloom.sources.counting import write_counted
 
@@ -25,7 +25,11 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str] = ("word",), max_pending: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str] = ("word",),
+        max_pending: int = 16,
     ) -> None:
         self._spark = spark
         self.folder = folder
@@ -41,7 +45,9 @@ class KeyedTable:
     def create(self, schema: str) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+            columns = [
+                F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)
+            ]
             self._snapshots.write(1, self._spark.range(0).select(*columns))
 
     def read(self) -> DataFrame:
@@ -54,16 +60,19 @@ class KeyedTable:
             return snapshot
         upserts = self._upserts.read(versions[1:])
         key = upserts.schema[_VERSION].metadata["key"]
-        newest = top_per_group(upserts.select(*key, _VERSION, F.struct("*").alias("row")), key, [F.desc(_VERSION)], 1)
         untouched = snapshot.join(upserts, key, "left_anti").select(*snapshot.columns)
-        return untouched.unionByName(newest.select("row.*").drop(_VERSION), allowMissingColumns=True)
+        if len(versions) > 2:
+            is_newest = F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(*key))
+            upserts = upserts.withColumn("_newest", is_newest).where("_newest").drop("_newest")
+        return untouched.unionByName(upserts.drop(_VERSION), allowMissingColumns=True)
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, *, presorted: bool = False) -> int:
         """Make ``rows`` the whole table, creating it if need be, and return their number.
 
-        Files hold sorted ranges of keys, so a filter on the key skips nearly all of them.
+        Files hold sorted ranges of keys, so a filter on the key skips nearly all of them. Rows
+        that already lie in such ranges can be marked ``presorted`` to save the shuffle.
         """
-        ordered = rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
+        ordered = rows if presorted else in_order(rows, *self.key)
         version = max(self._current_versions(), default=0) + 1
         return write_counted(ordered, lambda snapshot: self._snapshots.write(version, snapshot))
 

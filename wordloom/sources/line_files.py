@@ -23,11 +23,6 @@ BYTE_ORDER_MARK = "\ufeff"
 _PART_NUMBER = r"part-([0-9]+)-[^/]*$"
 
 
-def in_order(rows: DataFrame, *order: str) -> DataFrame:
-    """``rows`` in sorted partitions that follow each other in ``order``."""
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-
-
 def write_lines(
     rows: DataFrame,
     line: Column,
@@ -48,9 +43,13 @@ def write_lines(
     opens_file = opens_partition() if opens_file is None else opens_file
     lines = rows.select(*columns, line.alias("line"), opens_file.alias("opens_file"))
     needs_mark = F.col("opens_file") & F.col("line").startswith(BYTE_ORDER_MARK)
-    marked = lines.select(*columns, F.concat(F.when(needs_mark, BYTE_ORDER_MARK).otherwise(""), "line"))
+    marked = lines.select(
+        *columns, F.concat(F.when(needs_mark, BYTE_ORDER_MARK).otherwise(""), "line")
+    )
     options = {"lineSep": line_end, "maxRecordsPerFile": 0}
-    return write_counted(marked, lambda text: text.write.save(folder, "text", mode, columns, **options))
+    return write_counted(
+        marked, lambda text: text.write.save(folder, "text", mode, columns, **options)
+    )
 
 
 def write_single_file(rows: DataFrame, line: Column, path: str, *, line_end: str = LF) -> int:
@@ -72,8 +71,10 @@ def opens_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
 
 
-def read_lines(spark: SparkSession, path: str, *, line_end: str = LF, subfolders: str | None = None) -> DataFrame:
-    """The column ``line`` of a file or folder, and the integer column that names its ``subfolders``."""
+def read_lines(
+    spark: SparkSession, path: str, *, line_end: str = LF, subfolders: str | None = None
+) -> DataFrame:
+    """The column ``line`` of a file or folder, and the integer that names its ``subfolders``."""
     lines = spark.read.text(path, lineSep=line_end).withColumnRenamed("value", "line")
     if subfolders is None:
         return lines
@@ -82,13 +83,19 @@ def read_lines(spark: SparkSession, path: str, *, line_end: str = LF, subfolders
     return lines.withColumn(subfolders, number.cast("int"))
 
 
-def read_numbered_lines(spark: SparkSession, path: str, *, line_end: str = LF, subfolders: str | None = None) -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, path: str, *, line_end: str = LF, subfolders: str | None = None
+) -> DataFrame:
     """:func:`read_lines` plus ``line_no``: the line's place in its folder's files, from 1."""
     lines = read_lines(spark, path, line_end=line_end, subfolders=subfolders)
     place = {
-        "part": F.coalesce(F.regexp_extract("_metadata.file_name", _PART_NUMBER, 1).try_cast("int"), F.lit(0)),
+        "part": F.coalesce(
+            F.regexp_extract("_metadata.file_name", _PART_NUMBER, 1).try_cast("int"), F.lit(0)
+        ),
         "block": F.col("_metadata.file_block_start"),
         "row": F.monotonically_increasing_id(),
     }
     groups = [subfolders] if subfolders else []
-    return number_rows(lines.withColumns(place), "line_no", list(place), groups, start=1).drop(*place)
+    return number_rows(lines.withColumns(place), "line_no", list(place), groups, start=1).drop(
+        *place
+    )

@@ -2,39 +2,50 @@
 
 from __future__ import annotations
 
-import atexit
-import shutil
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 from wordloom.errors import SharedFolderError
+from wordloom.naming import unique_name
+from wordloom.sources.filesystem import Location
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
 
-    All scratch of one application lies under ``wordloom-<application id>``, which can be expired
-    once that application has ended.
+    Outside a :func:`scratch_scope` it lies under ``wordloom-<application id>`` and is never
+    removed, because a lazy DataFrame may still need it.
     """
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark).rstrip('/')}/wordloom-{application}/{unique_name(label)}"
+    root = _scope.get() or f"{_shared_folder(spark)}/wordloom-{spark.sparkContext.applicationId}"
+    return f"{root}/{unique_name(label)}"
+
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch of the enclosed work in a folder of its own, and remove that at the end.
 
-def unique_name(label: str) -> str:
-    """``label`` with a random suffix, fit to name a folder or a table."""
-    return f"{label}_{uuid.uuid4().hex}"
+    Use or save the resulting DataFrames before leaving the scope.
+    """
+    with Location(spark, _shared_folder(spark)).temporary_subfolder("wordloom") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise SharedFolderError("set spark.checkpoint.dir to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="wordloom-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(folder)
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wordloom-"))
     return context.getCheckpointDir()

@@ -19,6 +19,11 @@ from wordloom.sources.keyed_table import KeyedTable
 from wordloom.sources.scratch import scratch_folder
 
 
+def quarantine_of(table_name: str) -> str:
+    """The quarantine of a job that feeds ``table_name`` batch by batch."""
+    return f"{table_name}_rejected"
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Finds stored tables by name under ``root``, so jobs need no metastore to share them."""

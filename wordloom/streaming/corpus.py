@@ -21,7 +21,9 @@ from wordloom.streaming.copies import first_copies
 from wordloom.streaming.sinks import batch_sink, quarantine_sink, upsert_sink
 
 
-def maintain_index(warehouse: Warehouse, lines: DataFrame, table_name: str, *, resent_lines: bool = False) -> list[DataStreamWriter]:
+def maintain_index(
+    warehouse: Warehouse, lines: DataFrame, table_name: str, *, resent_lines: bool = False
+) -> list[DataStreamWriter]:
     """Keep the flat index ``(word, book, tf)`` current.
 
     Set ``resent_lines`` for a feed that may repeat a line; rows equal in ``file_id`` and
@@ -36,7 +38,9 @@ def maintain_index(warehouse: Warehouse, lines: DataFrame, table_name: str, *, r
     ]
 
 
-def maintain_averages(warehouse: Warehouse, lines: DataFrame, table_name: str) -> list[DataStreamWriter]:
+def maintain_averages(
+    warehouse: Warehouse, lines: DataFrame, table_name: str
+) -> list[DataStreamWriter]:
     """Keep ``(word, total, n_books, avg_count)`` current, writing only the words that changed."""
     return [
         upsert_sink(warehouse, _running_word_totals(with_book(lines)), table_name),
@@ -44,7 +48,9 @@ def maintain_averages(warehouse: Warehouse, lines: DataFrame, table_name: str) -
     ]
 
 
-def maintain_daily_top_words(warehouse: Warehouse, lines: DataFrame, table_name: str, k: int = 10) -> list[DataStreamWriter]:
+def maintain_daily_top_words(
+    warehouse: Warehouse, lines: DataFrame, table_name: str, k: int = 10
+) -> list[DataStreamWriter]:
     """Keep the ``k`` words of highest average for each UTC day of ``modified_at``.
 
     An average can fall, so any word may come to the top later. The figures of all words are kept
@@ -64,23 +70,35 @@ def maintain_daily_top_words(warehouse: Warehouse, lines: DataFrame, table_name:
             top_words.upsert(best.select("day", "rank", "word", "total", "n_books", "avg_count"))
 
     dated = with_book(lines).withColumn("day", utc_day("modified_at"))
-    return [batch_sink(warehouse, _running_word_totals(dated, ["day"]), table_name, rank_changed_days)]
+    return [
+        batch_sink(warehouse, _running_word_totals(dated, ["day"]), table_name, rank_changed_days)
+    ]
 
 
-def maintain_word_register(warehouse: Warehouse, lines: DataFrame, table_name: str) -> list[DataStreamWriter]:
+def maintain_word_register(
+    warehouse: Warehouse, lines: DataFrame, table_name: str
+) -> list[DataStreamWriter]:
     """Keep ``(word, first_seen_at, first_book, last_seen_at)``. A late, earlier row corrects it."""
-    sightings = with_book(lines).select("modified_at", "book", F.explode(F.array_distinct(words("text"))).alias("word"))
+    sightings = with_book(lines).select(
+        "modified_at", "book", F.explode(F.array_distinct(words("text"))).alias("word")
+    )
     spans = sightings.groupBy("word").agg(
-        F.min(F.struct("modified_at", "book")).alias("first"), F.max("modified_at").alias("last_seen_at")
+        F.min(F.struct("modified_at", "book")).alias("first"),
+        F.max("modified_at").alias("last_seen_at"),
     )
     register = spans.select(
-        "word", F.col("first.modified_at").alias("first_seen_at"), F.col("first.book").alias("first_book"), "last_seen_at"
+        "word",
+        F.col("first.modified_at").alias("first_seen_at"),
+        F.col("first.book").alias("first_book"),
+        "last_seen_at",
     )
     return [upsert_sink(warehouse, register, table_name)]
 
 
-def raise_search_alerts(warehouse: Warehouse, lines: DataFrame, searches: DataFrame, table_name: str) -> list[DataStreamWriter]:
-    """Append ``(search_id, file_id, line_no, file_name)`` once for each line that meets a search."""
+def raise_search_alerts(
+    warehouse: Warehouse, lines: DataFrame, searches: DataFrame, table_name: str
+) -> list[DataStreamWriter]:
+    """Append ``(search_id, file_id, line_no, file_name)`` once per line that meets a search."""
     alerts = warehouse.batch_log(table_name)
     line = [*LINE_KEY, "file_name"]
 
@@ -88,7 +106,14 @@ def raise_search_alerts(warehouse: Warehouse, lines: DataFrame, searches: DataFr
         matches = boolean_matches(count_words(new_lines, line), searches, line)
         alerts.write(batch_number, matches.drop("hits"))
 
-    return [batch_sink(warehouse, first_copies(lines.select(*line, "text"), LINE_KEY), table_name, append_alerts)]
+    return [
+        batch_sink(
+            warehouse,
+            first_copies(lines.select(*line, "text"), LINE_KEY),
+            table_name,
+            append_alerts,
+        )
+    ]
 
 
 def _running_word_totals(book_lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -10,8 +10,8 @@ from wordloom.functions.names import book_of
 from wordloom.operators.counts import split_tally, tally
 from wordloom.plans.reuse import cached
 from wordloom.sources.text_folder import read_text_folder, watch_file_names
-from wordloom.sources.warehouse import Warehouse
-from wordloom.streaming.sinks import batch_sink, stream_quarantine, with_stored_sums
+from wordloom.sources.warehouse import Warehouse, quarantine_of
+from wordloom.streaming.sinks import batch_sink, with_stored_sums
 
 
 def index_new_files(
@@ -32,7 +32,7 @@ def index_new_files(
         stored = table.read().where(F.col("book").isin([file.book for file in files]))
         with cached(tally(read_text_folder(spark, folder).where(is_new))) as tallied:
             counts, rejected = split_tally(tallied)
-            warehouse.quarantine(stream_quarantine(table_name), rejected, batch_number)
+            warehouse.quarantine(quarantine_of(table_name), rejected, batch_number)
             table.upsert(with_stored_sums(counts, stored, table.key, batch_number))
 
     new_names = watch_file_names(spark, folder, files_per_batch)

@@ -24,8 +24,10 @@ def replay_rows(table: DataFrame, job: Callable[[DataFrame], Sinks], n_waves: in
     """Run ``job`` over all rows of ``table``, a scan of Parquet files, as a stream."""
     spark = table.sparkSession
     inbox = scratch_folder(spark, "inbox")
+    # A stream gets its parallelism from its files, so a wave has at least one for every core.
+    rows_per_file = table.count() // (n_waves * spark.sparkContext.defaultParallelism) + 1
     for wave in _waves(table, n_waves):
-        wave.write.mode("append").parquet(inbox)
+        wave.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(inbox)
         catch_up(spark, job(spark.readStream.schema(table.schema).parquet(inbox)))
 
 

@@ -18,9 +18,11 @@ _STATE_SETTINGS = {
 }
 
 
-def start(spark: SparkSession, sinks: Sequence[DataStreamWriter], every: str) -> list[StreamingQuery]:
+def start(
+    spark: SparkSession, sinks: Sequence[DataStreamWriter], every: str
+) -> list[StreamingQuery]:
     """Start the sinks and let them look for new input at an interval such as ``"1 minute"``."""
-    with _state_settings(spark):
+    with _stream_settings(spark):
         return [sink.trigger(processingTime=every).start() for sink in sinks]
 
 
@@ -28,22 +30,32 @@ def catch_up(spark: SparkSession, sinks: Sequence[DataStreamWriter]) -> None:
     """Process what has arrived since the sinks last ran, then stop. This suits a scheduler."""
     queries = []
     try:
-        with _state_settings(spark):
+        with _stream_settings(spark):
             for sink in sinks:
                 queries.append(sink.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
+            for query in queries:
+                query.awaitTermination()
     finally:
         for query in queries:
             query.stop()
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A query copies them as it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open. A query copies them as it starts."""
+    # Spark would otherwise look up the files of a micro-batch with one task per file.
+    listing = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+            spark.sparkContext.defaultParallelism
+        )
+    }
+    unset = {
+        name: value
+        for name, value in (_STATE_SETTINGS | listing).items()
+        if spark.conf.get(name, None) is None
+    }
+    for name, value in unset.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wordloom.sources.warehouse import Warehouse
+from wordloom.sources.warehouse import Warehouse, quarantine_of
 
 
 def batch_sink(
     warehouse: Warehouse, stream: DataFrame, name: str, write: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
-    """Call ``write`` with each micro-batch's new or changed rows, keeping progress under ``name``."""
+    """Call ``write`` with each micro-batch's new or changed rows; ``name`` keys its progress."""
     writer = stream.writeStream.outputMode("update").foreachBatch(write)
     return writer.option("checkpointLocation", warehouse.path("progress", name))
 
@@ -33,15 +33,10 @@ def upsert_sink(
 
 def quarantine_sink(warehouse: Warehouse, rejected: DataFrame, table_name: str) -> DataStreamWriter:
     """Put the rows that a table's stream rejects in that stream's quarantine."""
-    name = stream_quarantine(table_name)
+    name = quarantine_of(table_name)
     return batch_sink(warehouse, rejected, name, partial(warehouse.quarantine, name))
 
 
-def stream_quarantine(table_name: str) -> str:
-    """The name of the quarantine of the stream that feeds ``table_name``."""
-    return f"{table_name}_rejected"
-
-
 def with_stored_sums(
     increments: DataFrame, stored: DataFrame, key: list[str], batch_number: int
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wordloom.functions.formats import export_fields
+from wordloom.functions.formats import export_fields, export_line
 from wordloom.operators.changes import screen_puts, winning_puts
 from wordloom.operators.lookups import look_up
 from wordloom.operators.reports import DEFAULT_THRESHOLD
@@ -28,11 +28,16 @@ def apply_puts(warehouse: Warehouse, puts: DataFrame, table_name: str) -> list[D
 
 
 def load_exports(
-    warehouse: Warehouse, lines: DataFrame, table_name: str, report_name: str, threshold: float = DEFAULT_THRESHOLD
+    warehouse: Warehouse,
+    lines: DataFrame,
+    table_name: str,
+    report_name: str,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> list[DataStreamWriter]:
-    """Append arriving export lines to a table ``(word, count)`` and keep a report per source file."""
-    parsed = lines.select("source_file", export_fields(F.col("raw_line")).alias("row"))
-    loaded, word, count = F.col("row").isNotNull(), F.col("row.word"), F.col("row.count")
+    """Append arriving export lines to a table ``(word, count)`` and report per source file."""
+    trimmed = lines.select("source_file", export_line(F.col("raw_line")).alias("line"))
+    parsed = trimmed.select("*", *export_fields("line"))
+    loaded, word, count = F.col("line") != "", F.col("word"), F.col("count")
     report = parsed.groupBy("source_file").agg(
         F.count_if(loaded).alias("n_loaded"),
         F.count_if(~loaded).alias("n_skipped"),
@@ -41,7 +46,7 @@ def load_exports(
         F.max(count).alias("max_count"),
     )
     table = warehouse.batch_log(table_name)
-    rows = parsed.where(loaded).select("row.*")
+    rows = parsed.where(loaded).select("word", "count")
     return [
         batch_sink(warehouse, rows, table_name, lambda batch, number: table.write(number, batch)),
         upsert_sink(warehouse, report, report_name, ("source_file",)),
