@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tests.support import brute_force
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.frames import COUNTS, frame
-from wordloom.errors import ModelTooLargeError
-from wordloom.models import attribution, features
+from wordloom.models import attribution
 from wordloom.models.clustering import cluster_books
+from wordloom.models.features import feature_space
 from wordloom.models.latent_space import latent_space
 from wordloom.models.nearest_words import nearest_words
 from wordloom.models.storage import load_model, save_model
@@ -55,8 +55,12 @@ def test_without_signed_books_no_author_is_named(spark):
     assert rows_of(answers) == [("01.x", None, None)]
 
 
-def test_clusters_are_the_planted_genres(library):
-    members = {(book[0], cluster) for book, cluster, _ in rows_of(cluster_books(library).books)}
+@pytest.mark.parametrize("max_slots", [1000, 120])
+def test_clusters_are_the_planted_genres_even_if_features_share_slots(library, max_slots):
+    space = feature_space(library, max_slots=max_slots)
+    clustered = rows_of(cluster_books(library, space).books)
+    members = {(book[0], cluster) for book, cluster, _ in clustered}
+    assert space.n_slots == min(180, max_slots)
     assert len(members) == 8 and {cluster for _, cluster in members} == set(range(8))
 
 
@@ -74,7 +78,8 @@ def test_clusters_of_the_sample_are_nearly_as_tight_as_the_best_of_many_tries(sp
             members = np.eye(8)[distances.argmin(axis=1)].T
             mixing = members / np.maximum(members.sum(axis=1, keepdims=True), 1)
         best = min(best, distances.min(axis=1).sum())
-    clusters = cluster_books(inputs.stored_book_counts(spark, sample_dir))
+    counts = inputs.stored_book_counts(spark, sample_dir)
+    clusters = cluster_books(counts, feature_space(counts))
     assert clusters.books.select(F.sum("distance")).first()[0] <= 1.15 * best
 
 
@@ -85,8 +90,8 @@ def test_a_matrix_of_low_rank_gives_fewer_dimensions(spark):
         for word in words
         for n in (1, 2, 3)
     ]
-    rows += [("z", "q4", 1)]
-    space = latent_space(frame(spark, rows, COUNTS))
+    counts = frame(spark, [*rows, ("z", "q4", 1)], COUNTS)
+    space = latent_space(counts, feature_space(counts))
     assert_same_rows(
         space.books.select("dimension", "singular_value").distinct(), [(1, 2.0), (2, 3**0.5)]
     )
@@ -95,18 +100,22 @@ def test_a_matrix_of_low_rank_gives_fewer_dimensions(spark):
 
 def test_books_that_all_have_the_same_words_lie_at_the_origin(spark):
     counts = frame(spark, [("w", "a", 1), ("w", "b", 2)], COUNTS)
-    assert latent_space(counts).books.isEmpty()
-    assert_same_rows(cluster_books(counts).books, [("a", 0, 0.0), ("b", 0, 0.0)])
+    space = feature_space(counts)
+    assert latent_space(counts, space).books.isEmpty()
+    assert_same_rows(cluster_books(counts, space).books, [("a", 0, 0.0), ("b", 0, 0.0)])
 
 
-def test_a_model_too_large_for_the_executors_is_refused(library, monkeypatch):
-    monkeypatch.setattr(features, "MAX_MODEL_WEIGHTS", 100)
-    with pytest.raises(ModelTooLargeError):
-        cluster_books(library)
+def test_singular_values_hold_with_more_features_than_slots(spark, sample_dir):
+    exact = np.linalg.svd(brute_force.unit_vectors(sample_dir)[1], compute_uv=False)[:8]
+    counts = inputs.stored_book_counts(spark, sample_dir)
+    space = feature_space(counts, max_slots=2048)
+    found = latent_space(counts, space).books.select("singular_value").distinct()
+    assert space.n_features > space.n_slots
+    np.testing.assert_allclose(sorted(np.ravel(rows_of(found)), reverse=True), exact, rtol=0.01)
 
 
 def test_the_main_topic_of_a_book_is_led_by_words_of_its_genre(library):
-    described = describe_books(learn_topics(library), n_words=30)
+    described = describe_books(learn_topics(library, feature_space(library)), n_words=30)
     main_topics = {book: words for book, _, _, words in rows_of(described.orderBy("share"))}
     fitting = [f"{book[0]}_" in words for book, words in main_topics.items()]
     assert np.mean(fitting) >= 0.9 and len(set(main_topics.values())) >= 6

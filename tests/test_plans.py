@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,9 +15,10 @@ from tests.support.frames import final_plan, frame
 from wordloom.plans.components import connected_components
 from wordloom.plans.concurrency import run_concurrently
 from wordloom.plans.dot_products import dot_products
+from wordloom.plans.factorization import truncated_svd
 from wordloom.plans.joins import attach
 from wordloom.plans.ranking import number_rows, running_totals, top_per_group
-from wordloom.plans.reuse import materialize_measured, shared
+from wordloom.plans.reuse import materialize_counted, shared
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -90,9 +92,9 @@ def test_branches_share_one_shuffle_despite_their_own_filters(spark):
 
 
 @pytest.mark.parametrize("n", [0, 10])
-def test_measures_are_taken_while_rows_go_to_the_shared_folder(spark, n):
-    stored, measures = materialize_measured(spark.range(n).distinct(), n=F.count("*"))
-    assert measures == {"n": n} and stored.count() == n
+def test_rows_are_counted_while_they_go_to_the_shared_folder(spark, n):
+    stored, n_stored = materialize_counted(spark.range(n).distinct())
+    assert n_stored == stored.count() == n
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
@@ -126,6 +128,25 @@ def test_dot_products_of_vectors_cut_into_different_numbers_of_parts(spark):
     assert_same_rows(products, expected)
 
 
+@pytest.mark.parametrize(
+    "spectrum",
+    [np.linspace(1, 0.6, 40), np.ones(40), np.array([1, 1e-2, 1e-5])],
+    ids=["flat", "repeated", "low rank"],
+)
+def test_leading_singular_triples(spark, spectrum):
+    rng = np.random.default_rng(0)
+    left, right = (np.linalg.qr(rng.normal(size=(n, len(spectrum))))[0] for n in (45, 60))
+    dense = left * spectrum @ right.T
+    entries = [(*cell, float(weight)) for cell, weight in np.ndenumerate(dense)]
+    factors = truncated_svd(frame(spark, entries, "row int, column int, weight double"), 4)
+
+    u = np.array([vector for _, vector in sorted(rows_of(factors.rows))])
+    v = np.array([vector for _, vector in sorted(rows_of(factors.columns))])
+    np.testing.assert_allclose(factors.singular_values, spectrum[:4], rtol=0.002)
+    np.testing.assert_allclose(u.T @ u, np.eye(u.shape[1]), atol=1e-4)
+    assert np.linalg.norm(dense @ v / factors.singular_values - u, axis=0).max() < 0.01
+
+
 def test_concurrent_jobs_keep_their_order_and_report_failure(spark):
     assert run_concurrently(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

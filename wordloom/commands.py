@@ -106,9 +106,9 @@ def load(warehouse: Warehouse, exports: str, table: str = SQL_TABLE) -> JobRepor
     return JobReport(warehouse.delimited_table(table).load(exports), 0)
 
 
-def select(warehouse: Warehouse, table: str, where: str = "true") -> DataFrame:
-    """Show the rows of a table, or those that meet a SQL condition."""
-    return warehouse.read(table).where(where)
+def sql(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Run a Spark SQL statement on the tables of the warehouse."""
+    return warehouse.sql(statement)
 
 
 def above(
@@ -221,7 +221,7 @@ ALL = (
     export,
     export_file,
     load,
-    select,
+    sql,
     above,
     top,
     run_all,

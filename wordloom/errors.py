@@ -21,9 +21,5 @@ class RowCountError(WordloomError):
     """A stage lost or gained rows."""
 
 
-class ModelTooLargeError(WordloomError):
-    """A model would exceed the size that may be sent to every executor."""
-
-
 class SharedFolderError(WordloomError):
     """The cluster names no shared folder for intermediate tables."""

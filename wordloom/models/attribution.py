@@ -16,10 +16,10 @@ from wordloom.functions.vectors import sparse_vector
 from wordloom.models.features import ONE_BOOK_IN, widespread_words
 from wordloom.operators.authors import is_signed, with_author
 from wordloom.operators.counts import merge_counts
-from wordloom.plans.joins import attach
+from wordloom.plans.joins import attach, overall
 from wordloom.plans.lists import piece_of
 from wordloom.plans.ranking import by_score, number_rows, top_per_group
-from wordloom.plans.reuse import materialize, materialize_measured
+from wordloom.plans.reuse import materialize, materialize_counted
 
 # Two terms that no word can equal. They carry an author's prior and the cost of one occurrence,
 # which makes a book's whole score a single dot product.
@@ -42,28 +42,17 @@ class AuthorModel(NamedTuple):
 
 def learn_authors(counts: DataFrame, one_book_in: int = ONE_BOOK_IN) -> AuthorModel:
     """Choose the features from all books, and learn each author's habits from the signed ones."""
-    books, library = materialize_measured(
-        with_author(counts.select("book").distinct()),
-        n=F.count("*"),
-        n_signed=F.count_if(is_signed()),
-    )
-    features, chosen = materialize_measured(
-        widespread_words(counts, library["n"], one_book_in), n=F.count("*")
-    )
+    books, n_books = materialize_counted(with_author(counts.select("book").distinct()))
+    features, n_features = materialize_counted(widespread_words(counts, n_books, one_book_in))
     signed = with_author(counts.join(features, "word", "left_semi")).where(is_signed())
     usage = materialize(merge_counts(signed, by=["author"]))
 
+    shelves = books.where(is_signed()).groupBy("author").count()
     sizes = usage.groupBy("author").agg(F.sum("tf").alias("size"))
-    authors = (
-        books.where(is_signed())
-        .groupBy("author")
-        .count()
-        .join(sizes, "author", "left")
-        .select(
-            "author",
-            F.ln(F.col("count") / library["n_signed"]).alias("log_prior"),
-            F.ln(F.coalesce("size", F.lit(0)) + max(chosen["n"], 1)).alias("log_denominator"),
-        )
+    authors = shelves.join(sizes, "author", "left").select(
+        "author",
+        F.ln(F.col("count") / overall(shelves, F.sum("count"))).alias("log_prior"),
+        F.ln(F.zeroifnull("size") + max(n_features, 1)).alias("log_denominator"),
     )
     return AuthorModel(
         features,
@@ -78,24 +67,17 @@ def attribute_books(model: AuthorModel, counts: DataFrame, panel_size: int = 256
     Authors sit in panels of ``panel_size``, and a term has one vector of weights per panel. A
     count is thus joined to one vector per panel rather than to one row per author.
     """
-    seats = model.authors.withColumns(
-        {"panel": piece_of("number", panel_size), "seat": F.col("number") % panel_size}
-    )
+    place = {"panel": piece_of("number", panel_size), "seat": F.col("number") % panel_size}
+    seats = model.authors.withColumns(place)
     books = counts.select("book").distinct()
-    totals = (
-        attach(
-            _book_terms(model, counts, books),
-            _term_vectors(model, seats, panel_size),
-            "word",
-            "inner",
-        )
-        .groupBy("book", "panel")
-        .agg(Summarizer.sum(F.col("weights"), F.col("tf").cast("double")).alias("scores"))
-    )
-    scores = totals.select(
-        "book", "panel", F.posexplode(vector_to_array("scores")).alias("seat", "score")
-    )
-    best = top_per_group(scores.join(seats, ["panel", "seat"]), ["book"], by_score("author"), 1)
+
+    terms, vectors = _book_terms(model, counts, books), _term_vectors(model, seats, panel_size)
+    total = Summarizer.sum(F.col("weights"), F.col("tf").cast("double")).alias("total")
+    totals = attach(terms, vectors, "word", "inner").groupBy("book", "panel").agg(total)
+    per_seat = F.posexplode(vector_to_array("total")).alias("seat", "score")
+    scores = totals.select("book", "panel", per_seat).join(seats, ["panel", "seat"])
+
+    best = top_per_group(scores, ["book"], by_score("author"), 1)
     return books.join(best, "book", "left").select("book", "author", "score")
 
 

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.models.features import ONE_BOOK_IN, feature_space
+from wordloom.models.features import FeatureSpace
 from wordloom.plans.concurrency import run_concurrently
 from wordloom.plans.joins import attach
 from wordloom.plans.reuse import cached, materialize
 
+_MAX_ITERATIONS = 100
+
 
 class BookClusters(NamedTuple):
     """The features, the means ``(cluster, word, mean)`` and ``(book, cluster, distance)``.
@@ -27,60 +28,46 @@ class BookClusters(NamedTuple):
 
 
 def cluster_books(
-    counts: DataFrame,
-    k: int = 8,
-    restarts: int = 3,
-    max_iterations: int = 100,
-    one_book_in: int = ONE_BOOK_IN,
+    counts: DataFrame, space: FeatureSpace, k: int = 8, restarts: int = 3
 ) -> BookClusters:
-    """Sort all books into ``k`` clusters, keeping the best of several seeded ``restarts``."""
-    space = feature_space(counts, one_book_in)
-    weighted = space.vectors(space.entries(counts), "weight", k)
-    vectors = Normalizer(inputCol="vector", outputCol="unit").transform(weighted).drop("vector")
+    """Sort all books into ``k`` clusters, keeping the best of several seeded ``restarts``.
+
+    Means and distances are worked out exactly from the final clusters, because the fitted centres
+    can lag one assignment behind them.
+    """
+    values = materialize(space.unit_entries(counts).select("book", "word", "slot", "sign", "value"))
+    if space.n_books:
+        books = _assign(space.vectors(values, "value"), k, restarts)
+    else:
+        books = materialize(space.books.withColumn("cluster", F.lit(0)))
+    members = attach(values, books, "book")
+    means = materialize(_means(members, books))
+    return BookClusters(space.features, means, _distances(members, books, means))
+
+
+def _assign(vectors: DataFrame, k: int, restarts: int) -> DataFrame:
+    def fit(seed: int) -> KMeansModel:
+        kmeans = KMeans(k=k, featuresCol="vector", predictionCol="cluster", seed=seed)
+        return kmeans.setMaxIter(_MAX_ITERATIONS).fit(vectors)
+
     with cached(vectors):
-        if space.n_books == 0:
-            assigned = vectors.withColumn("cluster", F.lit(0))
-        else:
-            kmeans = KMeans(
-                k=k, featuresCol="unit", predictionCol="cluster", maxIter=max_iterations
-            )
-            fits = run_concurrently(
-                counts.sparkSession,
-                lambda seed: kmeans.copy({kmeans.seed: seed}).fit(vectors),
-                range(restarts),
-            )
-            assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(vectors)
-        assigned = materialize(
-            assigned.select("book", "cluster", F.unwrap_udt("unit").alias("unit"))
-        )
-
-    entries = assigned.select(
-        "book",
-        "cluster",
-        F.inline_outer(F.arrays_zip("unit.indices", "unit.values")).alias("feature", "value"),
-    )
-    means = materialize(_means(entries, assigned))
-    named_means = means.join(space.features, "feature").select("cluster", "word", "mean")
-    return BookClusters(space.features, named_means, _distances(entries, means))
-
-
-def _means(entries: DataFrame, assigned: DataFrame) -> DataFrame:
-    """The means of the final clusters. The fitted centres can lag one assignment behind them."""
-    sums = entries.dropna().groupBy("cluster", "feature").agg(F.sum("value").alias("total"))
-    sizes = assigned.groupBy("cluster").count()
-    return sums.join(sizes, "cluster").select(
-        "cluster", "feature", (F.col("total") / F.col("count")).alias("mean")
-    )
-
-
-def _distances(entries: DataFrame, means: DataFrame) -> DataFrame:
+        fits = run_concurrently(vectors.sparkSession, fit, range(restarts))
+        best = min(fits, key=lambda model: model.summary.trainingCost)
+        return materialize(best.transform(vectors).select("book", "cluster"))
+
+
+def _means(values: DataFrame, books: DataFrame) -> DataFrame:
+    sums = values.groupBy("cluster", "word").agg(F.sum("value").alias("total"))
+    sized = attach(sums, books.groupBy("cluster").count(), "cluster")
+    return sized.select("cluster", "word", (F.col("total") / F.col("count")).alias("mean"))
+
+
+def _distances(values: DataFrame, books: DataFrame, means: DataFrame) -> DataFrame:
     """``|x - m|^2`` as ``|m|^2 + x.(x - 2m)``, which touches only the features that a book has."""
-    value = F.col("value")
-    books = attach(entries, means, ["cluster", "feature"]).groupBy("book", "cluster").agg(
-        F.sum(value * (value - 2 * F.col("mean"))).alias("own")
-    )
-    clusters = means.groupBy("cluster").agg(F.sum(F.col("mean") ** 2).alias("common"))
-    parts = attach(books, clusters, "cluster").fillna(0.0, ["own", "common"])
-    return parts.select(
-        "book", "cluster", F.greatest(F.col("own") + F.col("common"), F.lit(0.0)).alias("distance")
-    )
+    value, mean = F.col("value"), F.col("mean")
+    beside_means = attach(values, means, ["cluster", "word"])
+    own = beside_means.groupBy("book").agg(F.sum(value * (value - 2 * mean)).alias("own"))
+    common = means.groupBy("cluster").agg(F.sum(mean * mean).alias("common"))
+    parts = attach(books.join(own, "book", "left"), common, "cluster")
+    distance = F.greatest(F.zeroifnull("own") + F.zeroifnull("common"), F.lit(0.0))
+    return parts.select("book", "cluster", distance.alias("distance"))

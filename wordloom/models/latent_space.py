@@ -4,19 +4,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.feature import Normalizer
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.models.features import ONE_BOOK_IN, FeatureSpace, feature_space
-from wordloom.plans.joins import attach
-from wordloom.plans.reuse import cached
-
-# Singular values below this share of the largest are numerical noise, not rank.
-_RANK_TOLERANCE = 1e-6
+from wordloom.models.features import FeatureSpace
+from wordloom.plans.factorization import truncated_svd
+from wordloom.plans.reuse import materialize
 
 
 class LatentSpace(NamedTuple):
@@ -30,54 +23,25 @@ class LatentSpace(NamedTuple):
     books: DataFrame
 
 
-def latent_space(
-    counts: DataFrame, dimensions: int = 8, one_book_in: int = ONE_BOOK_IN
-) -> LatentSpace:
+def latent_space(counts: DataFrame, space: FeatureSpace, dimensions: int = 8) -> LatentSpace:
     """Reduce the books to ``dimensions`` coordinates each, or to the rank if that is lower."""
-    space = feature_space(counts, one_book_in)
-    entries = space.entries(counts)
-    singular_values, weights = _decompose(space, entries, dimensions)
-    words = space.by_word(weights, "dimension").withColumn("dimension", F.col("dimension") + 1)
-    return LatentSpace(words, _coordinates(space, entries, words, singular_values))
-
-
-def _decompose(
-    space: FeatureSpace, entries: DataFrame, dimensions: int
-) -> tuple[list[float], np.ndarray]:
-    """The singular values and right singular vectors. The matrix itself stays on the executors."""
-    if space.features.where(F.col("rarity") > 0).isEmpty():
-        return [], np.empty((space.n_features, 0))
-    vectors = space.vectors(entries, "weight", dimensions)
-    units = Normalizer(inputCol="vector", outputCol="unit").transform(vectors).select("unit")
-    with cached(MLUtils.convertVectorColumnsFromML(units)) as rows:
-        matrix = RowMatrix(rows, space.n_books, space.n_features)
-        svd = matrix.computeSVD(
-            min(dimensions, space.n_features, space.n_books), rCond=_RANK_TOLERANCE
-        )
-        return svd.s.toArray().tolist(), svd.V.toArray()
+    entries = space.unit_entries(counts).select("book", "word", "value")
+    factors = truncated_svd(materialize(entries.toDF("row", "column", "weight")), dimensions)
+    values = factors.singular_values.tolist()
+
+    words = _by_dimension(space.features.select("word"), factors.columns, len(values))
+    books = _by_dimension(space.books, factors.rows, len(values))
+    value = F.element_at(F.lit(values).cast("array<double>"), F.col("dimension"))
+    coordinate = (value * F.col("weight")).alias("coordinate")
+    return LatentSpace(
+        words, books.select("book", "dimension", value.alias("singular_value"), coordinate)
+    )
 
 
-def _coordinates(
-    space: FeatureSpace, entries: DataFrame, words: DataFrame, singular_values: list[float]
-) -> DataFrame:
-    """Project every book's unit vector on the dimensions; a zero vector lies at the origin."""
-    axes = [f"axis_{number + 1}" for number in range(len(singular_values))]
-    on_axis = [
-        F.sum(F.when(F.col("dimension") == number + 1, F.col("weight"))).alias(axis)
-        for number, axis in enumerate(axes)
-    ]
-    word_axes = words.groupBy("word").agg(F.count("*"), *on_axis)
-    sums = attach(entries, word_axes, "word").groupBy("book").agg(
-        F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"),
-        *[F.sum(F.col("weight") * F.col(axis)).alias(axis) for axis in axes],
-    )
-    point = F.array(*[F.coalesce(F.try_divide(axis, "length"), F.lit(0.0)) for axis in axes])
-    points = space.books.join(sums, "book", "left").select(
-        "book", F.posexplode(point.cast("array<double>")).alias("number", "coordinate")
-    )
-    return points.select(
-        "book",
-        (F.col("number") + 1).alias("dimension"),
-        F.get(F.lit(singular_values).cast("array<double>"), "number").alias("singular_value"),
-        "coordinate",
-    )
+def _by_dimension(names: DataFrame, factor: DataFrame, n_dimensions: int) -> DataFrame:
+    """``(<name>, dimension, weight)``. A name that the matrix lacks lies at the origin."""
+    [name] = names.columns
+    vector = F.coalesce("vector", F.array_repeat(F.lit(0.0), n_dimensions))
+    placed = names.join(factor.toDF(name, "vector"), name, "left")
+    weights = placed.select(name, F.posexplode(vector).alias("axis", "weight"))
+    return weights.select(name, (F.col("axis") + 1).alias("dimension"), "weight")

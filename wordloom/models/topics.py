@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.models.features import ONE_BOOK_IN, feature_space
+from wordloom.models.features import FeatureSpace
 from wordloom.plans.joins import attach
 from wordloom.plans.lists import joined_in_order
 from wordloom.plans.ranking import top_per_group
@@ -32,50 +33,52 @@ class TopicModel(NamedTuple):
 
 def learn_topics(
     counts: DataFrame,
+    space: FeatureSpace,
     k: int = 8,
     iterations: int = 20,
     max_book_share: float = 0.5,
-    one_book_in: int = ONE_BOOK_IN,
     seed: int = 0,
 ) -> TopicModel:
     """Learn ``k`` topics and every book's mixture of them.
 
-    Words in more than ``max_book_share`` of the books would lead every topic and are ignored. A
-    book left without words gets the even mixture.
+    Topics consist of the features that come first in their slot. Words in more than
+    ``max_book_share`` of the books would lead every topic and are ignored. A book left without
+    words gets the even mixture.
     """
-    space = feature_space(counts, one_book_in)
-    telling = F.col("n_books") <= max(max_book_share * space.n_books, 1)
-    vectors = materialize(space.vectors(space.entries(counts).where(telling), "tf", k))
+    max_books = max(max_book_share * space.n_books, 1)
+    telling = (F.col("n_books") <= max_books) & (F.col("number") == F.col("slot"))
+    space = replace(space, features=space.features.where(telling))
     even = F.array_repeat(F.lit(1 / k), k)
-    if space.features.where(telling).isEmpty():
-        weights, mixtures = np.empty((0, k)), vectors.withColumn("mixture", even)
-    else:
-        model = LDA(
-            k=k,
-            featuresCol="vector",
-            topicDistributionCol="inferred",
-            maxIter=iterations,
-            subsamplingRate=min(_BOOKS_PER_UPDATE / space.n_books, 1.0),
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
-            seed=seed,
-        ).fit(vectors)
-        weights = model.topicsMatrix().toArray()
-        weights = weights / weights.sum(axis=0)
-        inferred = vector_to_array("inferred")
-        mixtures = model.transform(vectors).withColumn(
-            "mixture", F.when(F.array_max(inferred) > 0, inferred).otherwise(even)
-        )
+    if space.features.isEmpty():
+        return TopicModel(space.by_word(np.empty((0, k)), "topic"), _shares(space.books, even))
+
+    vectors = materialize(space.vectors(space.entries(counts), "tf"))
+    model = LDA(
+        k=k,
+        featuresCol="vector",
+        topicDistributionCol="inferred",
+        maxIter=iterations,
+        subsamplingRate=min(_BOOKS_PER_UPDATE / space.n_books, 1.0),
+        learningOffset=1.0,
+        optimizeDocConcentration=False,
+        seed=seed,
+    ).fit(vectors)
+    weights = model.topicsMatrix().toArray()
+    inferred = vector_to_array("inferred")
+    mixture = F.when(F.array_max(inferred) > 0, inferred).otherwise(even)
     return TopicModel(
-        space.by_word(weights, "topic"),
-        mixtures.select("book", F.posexplode("mixture").alias("topic", "share")),
+        space.by_word(weights / weights.sum(axis=0), "topic"),
+        _shares(model.transform(vectors), mixture),
     )
 
 
 def describe_books(model: TopicModel, n_words: int = 10) -> DataFrame:
     """``(book, topic, share, leading_words)``, the topic's heaviest words joined by spaces."""
     leading = top_per_group(model.words, ["topic"], [F.desc("weight"), "word"], n_words)
-    labels = leading.groupBy("topic").agg(
-        joined_in_order(F.col("word"), F.col("rank"), " ").alias("leading_words")
-    )
-    return attach(model.books, labels, "topic").select("book", "topic", "share", "leading_words")
+    label = joined_in_order(F.col("word"), F.col("rank"), " ").alias("leading_words")
+    labelled = attach(model.books, leading.groupBy("topic").agg(label), "topic")
+    return labelled.select("book", "topic", "share", "leading_words")
+
+
+def _shares(books: DataFrame, mixture: Column) -> DataFrame:
+    return books.select("book", F.posexplode(mixture).alias("topic", "share"))

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.operators.counts import book_frequencies
 from wordloom.operators.phrases import word_pairs
 from wordloom.plans.components import connected_components
 from wordloom.plans.joins import attach
-from wordloom.plans.reuse import cached, materialize, materialize_measured, shared
+from wordloom.plans.partitions import spread
+from wordloom.plans.reuse import (
+    cached,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    shared,
+)
 
 
 def link_ranks(
@@ -27,22 +34,18 @@ def link_ranks(
         F.sum(F.when(linked, F.col("n_pairs"))).alias("n_out"),
         F.ceil(F.count("*") / links_per_piece).alias("n_pieces"),
     )
-    nodes, size = materialize_measured(
-        degrees.withColumn("node", F.monotonically_increasing_id()), n=F.count("*")
-    )
-    n_words = max(size["n"], 1)
+    numbered = degrees.withColumn("node", F.monotonically_increasing_id())
+    nodes, n_words = materialize_counted(numbered)
+
+    def score(total_received: float) -> Column:
+        return (F.col("received") + (1 - total_received) / max(n_words, 1)).alias("score")
 
-    # A word's score is the amount that every word gets, plus what came to it over links.
-    even_share = 1 / n_words
-    state = nodes.select("node", "n_pieces", F.lit(0.0).alias("received"))
+    state, total_received = nodes.select("node", "n_pieces", F.lit(0.0).alias("received")), 0.0
     with cached(_link_pieces(pairs.where(linked), nodes)) as links:
         for _ in range(iterations):
-            scores = state.withColumn("score", even_share + F.col("received"))
-            state, passed = materialize_measured(
-                _pass_scores(scores, links, damping), total=F.sum("received")
-            )
-            even_share = (1 - (passed["total"] or 0)) / n_words
-    return nodes.join(state, "node").select("word", (even_share + F.col("received")).alias("score"))
+            passed = _pass_scores(state.select("*", score(total_received)), links, damping)
+            state, total_received = materialize_measured(passed, F.sum("received"))
+    return nodes.join(state, "node").select("word", score(total_received))
 
 
 def _link_pieces(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -53,26 +56,22 @@ def _link_pieces(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("target"), "n_pieces").alias("piece"),
         F.struct("target", (F.col("n_pairs") / F.col("n_out")).alias("share")).alias("link"),
     )
-    return (
-        links.repartition("node", "piece")
-        .groupBy("node", "piece")
-        .agg(F.collect_list("link").alias("links"))
-    )
+    pieces = spread(links, "node", "piece").groupBy("node", "piece")
+    return pieces.agg(F.collect_list("link").alias("links")).sortWithinPartitions("node", "piece")
 
 
 def _pass_scores(scores: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    senders = scores.select(
-        "node", "score", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)).alias("piece")
-    )
-    sent = links.join(senders, ["node", "piece"], "left").select("score", F.inline("links"))
-    amounts = sent.select(
-        F.col("target").alias("node"),
-        F.lit(0).alias("n_pieces"),
-        (F.col("score") * F.col("share")).alias("amount"),
+    """``(node, n_pieces, received)``: what comes to every word over links in one iteration."""
+    piece = F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)).alias("piece")
+    sent = links.join(scores.select("node", "score", piece), ["node", "piece"], "left")
+    amounts = sent.select("score", F.inline("links")).select(
+        F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("amount")
     )
-    every_node = scores.select("node", "n_pieces", F.lit(0.0))
-    return amounts.union(every_node).groupBy("node").agg(
-        F.max("n_pieces").alias("n_pieces"), (damping * F.sum("amount")).alias("received")
+    every_node = scores.select("node", F.lit(0.0).alias("amount"), "n_pieces")
+    return (
+        amounts.unionByName(every_node, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.max("n_pieces").alias("n_pieces"), (damping * F.sum("amount")).alias("received"))
     )
 
 

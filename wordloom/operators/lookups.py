@@ -12,11 +12,10 @@ from wordloom.functions.prefixes import prefix_blocks, prefix_key, text_key
 from wordloom.operators.reports import by_average
 from wordloom.plans.joins import attach
 from wordloom.plans.ranking import number_rows, top_per_group
-from wordloom.plans.reuse import shared
 
 
 def look_up(requests: DataFrame, averages: DataFrame) -> DataFrame:
-    """Add ``found`` and ``avg_count`` to each request, in a table or in a stream."""
+    """Add ``found`` and ``avg_count`` to each request. Words match exactly."""
     stored = averages.select("word", F.lit(True).alias("found"), "avg_count")
     answered = requests.join(stored, "word", "left").fillna({"found": False})
     return answered.select(*requests.columns, "found", "avg_count")
@@ -26,14 +25,12 @@ def complete_prefixes(requests: DataFrame, averages: DataFrame, k: int = 5) -> D
     """``(prefix, rank, word, avg_count, n_matches)``: the best ``k`` words per typed prefix."""
     typed, stored = _typed_words(requests), _placed_words(averages)
     prefixes = _at_every_length(stored, "word").select("place", _before().alias("start"))
-    matches = shared(
-        attach(prefixes, typed.select("key", F.col("key").alias("start")), "start", "inner").drop(
-            "start"
-        )
-    )
-    n_matches = matches.groupBy("key").agg(F.count("*").alias("n_matches"))
+    # Joining and ranking on different columns leaves Spark free to split a popular prefix.
+    wanted = typed.select("key", F.col("key").alias("start"))
+    matches = attach(prefixes, wanted, "start", "inner").select("key", "place")
+    n_matches = matches.groupBy("key").agg(F.count("place").alias("n_matches"))
     best = top_per_group(matches, ["key"], ["place"], k).join(n_matches, "key").join(typed, "key")
-    return attach(best, stored, "place", "inner").select(
+    return attach(best, stored, "place").select(
         F.col("typed").alias("prefix"), "rank", "word", "avg_count", "n_matches"
     )
 
@@ -56,7 +53,7 @@ def suggest_words(requests: DataFrame, averages: DataFrame, k: int = 3) -> DataF
         .distinct()
     )
     best = top_per_group(candidates, ["key"], ["place"], k).join(unknown, "key")
-    return attach(best, stored, "place", "inner").select("typed", "rank", "word", "avg_count")
+    return attach(best, stored, "place").select("typed", "rank", "word", "avg_count")
 
 
 def _typed_words(requests: DataFrame) -> DataFrame:

@@ -43,5 +43,5 @@ def positional_index(lines: DataFrame, piece_size: int = PIECE_SIZE) -> DataFram
             F.sum("tf").alias("tf"),
             joined_in_order(F.col("positions"), F.col("piece"), ",").alias("positions"),
         )
-        .sortWithinPartitions("word", "file_id")
+        .orderBy("word", "file_id")
     )

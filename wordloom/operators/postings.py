@@ -34,6 +34,7 @@ def posting_lists(counts: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
     """
     books = counts.select("book").distinct()
     if books.count() <= piece_size:
+        # Grouping within ranges of words lets a sorted output do without a shuffle of its own.
         lists = counts.repartitionByRange("word").groupBy("word").agg(*_list_of_postings())
     else:
         runs = number_rows(books, "pos", ["book"]).select(

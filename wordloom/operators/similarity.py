@@ -32,6 +32,9 @@ _SLACK_SHARE = 0.75
 # Tails between 1 and the slack fall into this many bands of equal width on a logarithmic scale.
 _BANDS = 8
 
+# Words whose numbers of books differ by a factor of 2 lie this many classes of rarity apart.
+_CLASSES_PER_DOUBLING = 8
+
 # Allowance for floating-point error, always in favour of keeping a pair.
 _MARGIN = 1e-9
 
@@ -46,25 +49,21 @@ def similar_books(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    vectors = materialize(_unit_vectors_with_tails(counts))
+    vectors = _unit_vectors_with_tails(materialize(weigh_by_rarity(counts)))
     candidates = materialize(_candidates(vectors, threshold, books_per_tile))
     entries = vectors.select("book", "word", "value").toDF("vector", "key", "value")
     cosines = dot_products(candidates, entries).toDF("book_a", "book_b", "similarity")
     return cosines.where(F.col("similarity") >= threshold)
 
 
-def _unit_vectors_with_tails(counts: DataFrame) -> DataFrame:
-    """``(book, word, n_books, value, tail)``.
+def _unit_vectors_with_tails(weighted: DataFrame) -> DataFrame:
+    """``(book, word, n_books, value, tail)`` for the words that a book shares with another.
 
     Words are ordered in classes of similar rarity, and a word takes the tail at the start of its
     class, which is an upper bound. A book has a few hundred classes at most, so its running sum
     needs no sort of its vocabulary.
     """
-    weights = materialize(
-        weigh_by_rarity(counts).select(
-            "book", "word", "n_books", "weight", F.floor(8 * F.log2("n_books")).alias("class")
-        )
-    )
+    weights = weighted.withColumn("class", F.floor(_CLASSES_PER_DOUBLING * F.log2("n_books")))
     per_book = Window.partitionBy("book")
     classes = (
         weights.groupBy("book", "class")
@@ -106,11 +105,11 @@ def _candidates(vectors: DataFrame, threshold: float, books_per_tile: int) -> Da
     asker, offerer = F.col("ask.book"), F.col("offer.book")
     meetings = (
         asks.alias("ask")
-        .join(offers.alias("offer"), ["word", "band", "tile"])
+        .join(offers.alias("offer").hint("merge"), ["word", "band", "tile"])
         .where((F.col("own_band") < F.col("band")) | (asker < offerer))
         .where(F.col("ask.tail") * F.col("offer.tail") >= slack - _MARGIN)
     )
-    sums = meetings.groupBy(
-        F.least(asker, offerer).alias("a"), F.greatest(asker, offerer).alias("b")
-    ).agg(F.sum(F.col("ask.value") * F.col("offer.value")).alias("partial"))
+    pair = F.least(asker, offerer).alias("a"), F.greatest(asker, offerer).alias("b")
+    product = F.col("ask.value") * F.col("offer.value")
+    sums = meetings.groupBy(*pair).agg(F.sum(product).alias("partial"))
     return sums.where(F.col("partial") >= threshold - slack - _MARGIN).drop("partial")

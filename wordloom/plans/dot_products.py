@@ -34,21 +34,17 @@ def dot_products(
     needed = pairs.select(F.explode(F.array("a", "b")).alias("vector")).distinct()
     doublings = F.greatest(F.ceil(F.log2(F.count("*") / part_size)), F.lit(0))
     sizes = entries.groupBy("vector").agg(F.pow(2, doublings).cast("bigint").alias("n_parts"))
-    sizes, total = materialize_measured(sizes.join(needed, "vector"), n_parts=F.sum("n_parts"))
-    n_sides = math.ceil(
-        max((total["n_parts"] or 0) / parts_per_side, 2 * math.sqrt(shuffle_width(pairs)))
-    )
+    sizes, n_parts = materialize_measured(sizes.join(needed, "vector"), F.sum("n_parts"))
+    n_sides = math.ceil(max(n_parts / parts_per_side, 2 * math.sqrt(shuffle_width(pairs))))
 
     parts = (
         attach(entries, sizes, "vector", "inner")
-        .select(_part("vector", F.xxhash64("key"), "n_parts").alias("part"), "key", "value")
-        .groupBy("part")
+        .groupBy(_part("vector", F.xxhash64("key"), "n_parts").alias("part"))
         .agg(F.collect_list(F.struct("key", "value")).alias("entries"))
     )
     orders = materialize(_part_pairs(pairs, sizes, n_sides))
-    wanted = orders.select(
-        F.inline(F.array(*[F.struct(*_TILE, F.col(f"part_{side}").alias("part")) for side in "ab"]))
-    ).distinct()
+    both_sides = [F.struct(*_TILE, F.col(name).alias("part")) for name in ("part_a", "part_b")]
+    wanted = orders.select(F.inline(F.array(*both_sides))).distinct()
     products = _multiply(orders, attach(wanted, parts, "part", "inner"))
     return products.groupBy("a", "b").agg(F.sum("product").alias("product"))
 
@@ -63,33 +59,28 @@ def _part_pairs(pairs: DataFrame, sizes: DataFrame, n_sides: int) -> DataFrame:
 
     Part counts are powers of two, so a part of the finer vector lies within one of the other.
     """
-    sized = attach(
-        attach(pairs, sizes.toDF("a", "n_a"), "a", "inner"), sizes.toDF("b", "n_b"), "b", "inner"
-    )
-    numbered = sized.withColumn(
-        "number", F.explode(F.sequence(F.lit(0), F.greatest("n_a", "n_b") - 1))
-    )
-    named = numbered.select(
-        "a",
-        "b",
-        *[_part(side, F.col("number"), f"n_{side}").alias(f"part_{side}") for side in "ab"],
-    )
-    return named.withColumns(
-        {f"tile_{side}": F.pmod(F.xxhash64(f"part_{side}"), F.lit(n_sides)) for side in "ab"}
-    )
+    for side in ("a", "b"):
+        pairs = attach(pairs, sizes.toDF(side, f"n_{side}"), side, "inner")
+    numbers = F.sequence(F.lit(0), F.greatest("n_a", "n_b") - 1)
+    pairs = pairs.withColumn("number", F.explode(numbers))
+    for side in ("a", "b"):
+        part = _part(side, F.col("number"), f"n_{side}")
+        tile = F.pmod(F.xxhash64(part), F.lit(n_sides))
+        pairs = pairs.withColumns({f"part_{side}": part, f"tile_{side}": tile})
+    return pairs.select("a", "b", "part_a", "part_b", *_TILE)
 
 
 def _multiply(orders: DataFrame, parts: DataFrame) -> DataFrame:
+    """Within a tile, lay out each left part densely once and run its partners over it."""
+
     def multiply_tile(ordered: pa.Table, delivered: pa.Table) -> pa.Table:
         entries = delivered["entries"].combine_chunks()
-        keys, values = entries.flatten().flatten()
         cuts = np.cumsum(entries.value_lengths())[:-1]
-        keys = keys.dictionary_encode()
-        slots, values = np.split(keys.indices.to_numpy(), cuts), np.split(values.to_numpy(), cuts)
-        lefts, rights = (
-            pc.index_in(ordered[name], delivered["part"]).to_numpy()
-            for name in ("part_a", "part_b")
-        )
+        keys = entries.flatten().field("key").dictionary_encode()
+        slots = np.split(keys.indices.to_numpy(), cuts)
+        values = np.split(entries.flatten().field("value").to_numpy(), cuts)
+        lefts = pc.index_in(ordered["part_a"], delivered["part"]).to_numpy()
+        rights = pc.index_in(ordered["part_b"], delivered["part"]).to_numpy()
 
         dense, products = np.zeros(len(keys.dictionary)), np.zeros(len(ordered))
         for left in np.unique(lefts):

@@ -16,8 +16,3 @@ def spread(rows: DataFrame, *key: Column | str) -> DataFrame:
     Adaptive execution merges partitions by their bytes and would give such rows to one task.
     """
     return rows.repartition(shuffle_width(rows), *key)
-
-
-def in_order(rows: DataFrame, *order: str) -> DataFrame:
-    """``rows`` in sorted partitions of similar size that follow each other in ``order``."""
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)

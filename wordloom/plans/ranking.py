@@ -33,9 +33,8 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> D
     """
     limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if k <= limit:
-        ranked = rows.withColumn(
-            "rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-        )
+        in_group = Window.partitionBy(*by).orderBy(*order)
+        ranked = rows.withColumn("rank", F.row_number().over(in_group))
     else:
         ranked = number_rows(rows, "rank", order, by, start=1)
     return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))

@@ -33,11 +33,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like :func:`materialize`, and take the aggregates ``measures`` during the same write."""
+def materialize_measured(rows: DataFrame, total: Column) -> tuple[DataFrame, float]:
+    """Like :func:`materialize`, and take the aggregate ``total``, or 0, during the write."""
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    stored = materialize(rows.observe(observation, total.alias("total")))
+    return stored, observation.get["total"] or 0
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and count the rows during the same write."""
+    return materialize_measured(rows, F.count("*"))
 
 
 @contextmanager

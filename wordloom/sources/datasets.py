@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +63,7 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
     if 2 * len(files) > cores:
         return rows
-    row_groups = [Location.from_uri(spark, file).row_group_sizes() for file in files]
+    row_groups = [Location(spark, unquote(file)).row_group_sizes() for file in files]
     if 2 * sum(map(len, row_groups)) > cores:
         return rows
     run_length = max(map(sum, row_groups), default=0) // (cores * _RUNS_PER_CORE) + 1

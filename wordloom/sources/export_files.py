@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.doubles import double_to_text
 from wordloom.functions.formats import keyed_line, line_value, line_word
-from wordloom.plans.partitions import in_order
 from wordloom.sources import line_files
 
 
 def write_export(averages: DataFrame, folder: str) -> int:
     """Write ``(word, avg_count)`` to a new ``folder`` with LF line ends, in word order."""
-    return line_files.write_lines(in_order(averages, "word", "avg_count"), _line(), folder)
+    return line_files.write_lines(averages.orderBy("word", "avg_count"), _line(), folder)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +23,7 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 def write_export_file(averages: DataFrame, path: str, order: str = "word") -> int:
     """Write ``(word, avg_count)`` as one file with CRLF line ends that replaces ``path``."""
     return line_files.write_single_file(
-        in_order(averages, order), _line(), path, line_end=line_files.CRLF
+        averages.orderBy(order), _line(), path, line_end=line_files.CRLF
     )
 
 

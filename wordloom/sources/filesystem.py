@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -18,17 +17,11 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        unqualified = self._hadoop.fs.Path(path)
+        unqualified = self._java("hadoop.fs.Path")(path)
         self._system = unqualified.getFileSystem(self._settings)
         self._path = self._system.makeQualified(unqualified)
 
-    @classmethod
-    def from_uri(cls, spark: SparkSession, uri: str) -> Location:
-        """The location of a percent-encoded ``uri``."""
-        return cls(spark, unquote(uri))
-
     def __str__(self) -> str:
         return self._path.toString()
 
@@ -36,25 +29,42 @@ class Location:
         """The location as an absolute, percent-encoded URI."""
         return self._path.toUri().toASCIIString()
 
+    def mounted_path(self) -> str | None:
+        """The operating system's path, if the file system is a mounted one."""
+        return self._path.toUri().getPath() if self._system.getScheme() == "file" else None
+
+    def sibling(self, name: str) -> Location:
+        """The location ``name`` in the same folder."""
+        return Location(self._spark, f"{self._path.getParent().toString()}/{name}")
+
     def exists(self) -> bool:
         """Whether anything lies here."""
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder lies here."""
+        return self._system.isDirectory(self._path)
+
     def require_unused(self) -> None:
         """Fail if anything lies here, so that a job can stop before it has done any work."""
         if self.exists():
             raise OutputExistsError(f"{self} already exists")
 
+    def size(self) -> int:
+        """The length of this file in bytes."""
+        return self._system.getFileStatus(self._path).getLen()
+
     def row_group_sizes(self) -> list[int]:
         """The number of rows in each row group of this Parquet file, from its footer."""
-        parquet = self._spark._jvm.org.apache.parquet.hadoop
-        file = parquet.util.HadoopInputFile.fromPath(self._path, self._settings)
-        with closing(parquet.ParquetFileReader.open(file)) as reader:
-            return [group.getRowCount() for group in reader.getRowGroups()]
+        file = self._java("parquet.hadoop.util.HadoopInputFile").fromPath(
+            self._path, self._settings
+        )
+        with closing(self._java("parquet.hadoop.ParquetFileReader").open(file)) as reader:
+            return [group.getRowCount() for group in reader.getRowGroups().toArray()]
 
     def glob(self, pattern: str) -> list[str]:
         """The paths under this folder that match ``pattern``, in order of name."""
-        matches = self._system.globStatus(self._hadoop.fs.Path(self._path, pattern))
+        matches = self._system.globStatus(self._java("hadoop.fs.Path")(self._path, pattern))
         return [status.getPath().toString() for status in matches or []]
 
     def make_folder(self) -> None:
@@ -68,41 +78,42 @@ class Location:
     @contextmanager
     def temporary_subfolder(self, label: str) -> Iterator[str]:
         """Make a new subfolder with a random name, and remove just that one afterwards."""
-        folder = self._hadoop.fs.Path(self._path, unique_name(label))
+        folder = self._java("hadoop.fs.Path")(self._path, unique_name(label))
         self._system.mkdirs(folder)
         try:
             yield folder.toString()
         finally:
             self._system.delete(folder, True)
 
-    def concatenate_into(self, target: Location, parts: list[str]) -> None:
-        """Join ``parts``, files in this folder, end to end and put the result at ``target``.
-
-        Where the file system can link blocks, as HDFS can, no data moves. Elsewhere the bytes are
-        copied through a small buffer. An earlier file stays readable until the final rename.
-        """
-        if target._system.isDirectory(target._path):
-            raise OutputExistsError(f"{target} is a folder")
-        paths = [self._hadoop.fs.Path(part) for part in parts]
-        paths = [path for path in paths if self._system.getFileStatus(path).getLen() > 0]
-        target._system.mkdirs(target._path.getParent())
-        can_link = self._system.hasPathCapability(self._path, "fs.capability.paths.concat")
-        if paths and can_link and self._system.getUri().equals(target._system.getUri()):
-            whole = self._hadoop.fs.Path(self._path, unique_name("whole"))
-            self._system.create(whole, False).close()
-            self._system.concat(whole, self._java_array(self._hadoop.fs.Path, paths))
-        else:
-            whole = self._hadoop.fs.Path(target._path.getParent(), unique_name(".whole"))
-            with closing(target._system.create(whole, False)) as sink:
-                for path in paths:
-                    with closing(self._system.open(path)) as source:
-                        self._hadoop.io.IOUtils.copyBytes(source, sink, self._settings, False)
-        rename = self._hadoop.fs.Options.Rename
-        self._hadoop.fs.FileUtil.rename(
-            target._system, whole, target._path, self._java_array(rename, [rename.OVERWRITE])
-        )
-
-    def _java_array(self, element_class: JavaClass, elements: list[JavaObject]) -> JavaObject:
+    def can_link(self, other: Location) -> bool:
+        """Whether both lie on one file system that can join files without copying, as HDFS can."""
+        can_concat = self._system.hasPathCapability(self._path, "fs.capability.paths.concat")
+        return can_concat and self._system.getUri().equals(other._system.getUri())
+
+    def make_by_linking(self, parts: Sequence[Location]) -> None:
+        """Create this file from the blocks of ``parts``, non-empty files in the same folder."""
+        self.make_empty_file()
+        paths = self._array(self._java("hadoop.fs.Path"), [part._path for part in parts])
+        self._system.concat(self._path, paths)
+
+    def make_by_copying(self, parts: Sequence[Location]) -> None:
+        """Create this file from the bytes of ``parts``, passed through a small buffer."""
+        with closing(self._system.create(self._path, False)) as sink:
+            for part in parts:
+                with closing(part._system.open(part._path)) as source:
+                    self._java("hadoop.io.IOUtils").copyBytes(source, sink, self._settings, False)
+
+    def publish_as(self, target: Location) -> None:
+        """Rename this file to ``target``, in place of any earlier file there."""
+        self._system.mkdirs(target._path.getParent())
+        options = self._java("hadoop.fs.Options").Rename
+        overwrite = self._array(options, [options.OVERWRITE])
+        self._java("hadoop.fs.FileUtil").rename(self._system, self._path, target._path, overwrite)
+
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self._spark._jvm, f"org.apache.{name}")
+
+    def _array(self, element_class: JavaClass, elements: Sequence[JavaObject]) -> JavaObject:
         array = self._spark.sparkContext._gateway.new_array(element_class, len(elements))
         for index, element in enumerate(elements):
             array[index] = element

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.formats import keyed_line, line_value, line_word
 from wordloom.functions.text import utf8_text
-from wordloom.plans.partitions import in_order
 from wordloom.plans.reuse import shared
 from wordloom.sources import line_files
 
@@ -16,7 +15,7 @@ DEFAULT_SHARDS = 8
 
 def write_index(index: DataFrame, folder: str) -> int:
     """Write ``(word, postings_text)`` to a new ``folder``, ascending by word across its files."""
-    ordered = in_order(index.select("word", "postings_text"), "word")
+    ordered = index.select("word", "postings_text").orderBy("word")
     return line_files.write_lines(ordered, keyed_line("word", "postings_text"), folder)
 
 
@@ -55,7 +54,7 @@ def write_shards(index: DataFrame, folder: str, n_shards: int = DEFAULT_SHARDS)
         "opens_shard", F.col("word") == F.col("first_word")
     )
     return line_files.write_lines(
-        in_order(marked.drop("first_word"), "shard", "word"),
+        marked.orderBy("shard", "word"),
         keyed_line("word", "postings_text"),
         folder,
         subfolders="shard",

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordloom.errors import MissingTableError
-from wordloom.plans.partitions import in_order
 from wordloom.sources.batch_log import BatchLog
 from wordloom.sources.counting import write_counted
 
@@ -45,9 +44,8 @@ class KeyedTable:
     def create(self, schema: str) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            columns = [
-                F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)
-            ]
+            fields = StructType.fromDDL(schema)
+            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
             self._snapshots.write(1, self._spark.range(0).select(*columns))
 
     def read(self) -> DataFrame:
@@ -72,7 +70,7 @@ class KeyedTable:
         Files hold sorted ranges of keys, so a filter on the key skips nearly all of them. Rows
         that already lie in such ranges can be marked ``presorted`` to save the shuffle.
         """
-        ordered = rows if presorted else in_order(rows, *self.key)
+        ordered = rows if presorted else rows.orderBy(*self.key)
         version = max(self._current_versions(), default=0) + 1
         return write_counted(ordered, lambda snapshot: self._snapshots.write(version, snapshot))
 

@@ -10,10 +10,12 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.errors import OutputExistsError
 from wordloom.plans.ranking import number_rows
 from wordloom.sources.counting import write_counted
 from wordloom.sources.filesystem import Location
 from wordloom.sources.scratch import scratch_folder
+from wordloom.sources.single_file import join_parts
 
 LF = "\n"
 CRLF = "\r\n"
@@ -58,11 +60,14 @@ def write_single_file(rows: DataFrame, line: Column, path: str, *, line_end: str
     All tasks share the sorting and formatting; their finished parts are then joined end to end.
     """
     spark = rows.sparkSession
-    staged = Location(spark, scratch_folder(spark, "parts"))
+    target, staged = Location(spark, path), scratch_folder(spark, "parts")
+    if target.is_folder():
+        raise OutputExistsError(f"{target} is a folder")
     first_of_all = F.monotonically_increasing_id() == 0
-    n_lines = write_lines(rows, line, str(staged), line_end=line_end, opens_file=first_of_all)
-    parts = sorted(staged.glob("part-*"), key=lambda part: int(re.search(_PART_NUMBER, part)[1]))
-    staged.concatenate_into(Location(spark, path), parts)
+    n_lines = write_lines(rows, line, staged, line_end=line_end, opens_file=first_of_all)
+    parts = Location(spark, staged).glob("part-*")
+    parts.sort(key=lambda part: int(re.search(_PART_NUMBER, part)[1]))
+    join_parts(spark, [Location(spark, part) for part in parts], target)
     return n_lines
 
 

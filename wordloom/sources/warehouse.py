@@ -18,6 +18,8 @@ from wordloom.sources.filesystem import Location
 from wordloom.sources.keyed_table import KeyedTable
 from wordloom.sources.scratch import scratch_folder
 
+_NAME = r"[A-Za-z][A-Za-z0-9_]*"
+
 
 def quarantine_of(table_name: str) -> str:
     """The quarantine of a job that feeds ``table_name`` batch by batch."""
@@ -39,7 +41,7 @@ class Warehouse:
     def path(self, *names: str) -> str:
         """A path inside the warehouse. Names consist of letters, digits and underscores."""
         for name in names:
-            if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
+            if not re.fullmatch(_NAME, name):
                 raise ValueError(f"{name!r} is not a valid name")
         return "/".join([self.root.rstrip("/"), *names])
 
@@ -67,6 +69,17 @@ class Warehouse:
             return self.spark.table(name)
         raise MissingTableError(f"there is no table {name} in {self.root} or in the catalog")
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run a Spark SQL statement, which can use the warehouse's tables by their names."""
+        mentioned = set(re.findall(_NAME, statement))
+        for folder in Location(self.spark, self.root).glob("{keyed,batches,delimited}/*"):
+            kind, name = folder.split("/")[-2:]
+            if name in mentioned and kind == "delimited":
+                self.delimited_table(name)
+            elif name in mentioned:
+                self.read(name).createOrReplaceTempView(name)
+        return self.spark.sql(statement)
+
     def quarantine(self, name: str, rejected: DataFrame, batch_number: int | None = None) -> int:
         """Add ``rejected`` rows to the quarantine ``name`` and return their number.
 
