@@ -99,7 +99,7 @@ def test_a_matrix_of_low_rank_gives_fewer_dimensions(spark):
 
 
 def test_books_that_all_have_the_same_words_lie_at_the_origin(spark):
-    counts = frame(spark, [("w", "a", 1), ("w", "b", 2)], COUNTS)
+    counts = frame(spark, [(word, book, 1) for word in "xyz" for book in "ab"], COUNTS)
     space = feature_space(counts)
     assert latent_space(counts, space).books.isEmpty()
     assert_same_rows(cluster_books(counts, space).books, [("a", 0, 0.0), ("b", 0, 0.0)])

@@ -78,8 +78,14 @@ def test_attaching_a_summary_splits_the_partition_of_a_frequent_key(spark, confi
     )
     rows = spark.range(90_000).withColumn("key", F.expr("IF(id % 3 = 0, -1, id % 1000)"))
     summary = rows.groupBy("key").count()
-    assert "skew=true" not in final_plan(rows.join(summary, "key", "left"))
-    assert "skew=true" in final_plan(attach(rows, summary, "key"))
+    plain, attached = rows.join(summary, "key", "left"), attach(rows, summary, "key")
+    assert "skew=true" not in final_plan(plain)
+    assert "skew=true" in final_plan(attached)
+
+    ranked = final_plan(top_per_group(attached, ["key"], ["id"], 1))
+    assert "skew=true" in ranked and "row_number(), 1, Partial" in ranked
+    with pytest.raises(TypeError):
+        attach(rows, summary.withColumn("key", F.col("key").cast("int")), "key")
 
 
 def test_branches_share_one_shuffle_despite_their_own_filters(spark):

@@ -82,7 +82,7 @@ def refresh_files(
     accepted, rejected = screen_file_names(changes)
     n_quarantined = warehouse.quarantine(FILE_CHANGES_QUARANTINE, rejected)
     file_counts = warehouse.keyed_table(counts_table, _FILE_COUNTS_KEY)
-    file_counts.replace(apply_file_changes(file_counts.read(), accepted))
+    file_counts.replace(apply_file_changes(file_counts.read(), accepted), presorted=True)
     totals = word_totals(merge_counts(file_counts.read()))
     return JobReport(warehouse.keyed_table(table_name).replace(totals), n_quarantined)
 

@@ -1,25 +1,36 @@
-"""Groups of books with similar word use, by k-means on unit vectors of weighted counts."""
+"""Groups of books with similar word use, by k-means on unit vectors of weighted counts.
+
+Started at random, k-means often splits one true group and joins two others. So MLlib first finds
+several times too many clusters, the closest of those are merged, and plain k-means steps finish
+from there. Those last steps run on tables, so means and distances are exact at any size.
+"""
 
 from __future__ import annotations
 
+from itertools import combinations
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.models.features import FeatureSpace
-from wordloom.plans.concurrency import run_concurrently
 from wordloom.plans.joins import attach
-from wordloom.plans.reuse import cached, materialize
+from wordloom.plans.reuse import cached, materialize, materialize_measured
+
+# How many small clusters are found for each one that is asked for.
+_SURPLUS = 4
 
-_MAX_ITERATIONS = 100
+# A book changes its cluster only for a gain above floating-point error.
+_MIN_GAIN = 1e-10
 
 
 class BookClusters(NamedTuple):
-    """The features, the means ``(cluster, word, mean)`` and ``(book, cluster, distance)``.
+    """The features, the ``means`` and the ``books`` as ``(book, cluster, distance)``.
 
-    A distance is the squared Euclidean distance from a book to the mean of its cluster.
+    ``means`` is ``(word, means)``, with one element per cluster. A distance is the squared
+    Euclidean distance from a book to the mean of its cluster.
     """
 
     features: DataFrame
@@ -28,46 +39,78 @@ class BookClusters(NamedTuple):
 
 
 def cluster_books(
-    counts: DataFrame, space: FeatureSpace, k: int = 8, restarts: int = 3
+    counts: DataFrame, space: FeatureSpace, k: int = 8, tolerance: float = 0.01
 ) -> BookClusters:
-    """Sort all books into ``k`` clusters, keeping the best of several seeded ``restarts``.
-
-    Means and distances are worked out exactly from the final clusters, because the fitted centres
-    can lag one assignment behind them.
-    """
+    """Sort all books into ``k`` clusters. At most ``tolerance`` of them are nearer another mean."""
     values = materialize(space.unit_entries(counts).select("book", "word", "slot", "sign", "value"))
     if space.n_books:
-        books = _assign(space.vectors(values, "value"), k, restarts)
+        assigned = _first_clusters(space.vectors(values, "value"), k)
     else:
-        books = materialize(space.books.withColumn("cluster", F.lit(0)))
-    members = attach(values, books, "book")
-    means = materialize(_means(members, books))
-    return BookClusters(space.features, means, _distances(members, books, means))
-
-
-def _assign(vectors: DataFrame, k: int, restarts: int) -> DataFrame:
-    def fit(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=k, featuresCol="vector", predictionCol="cluster", seed=seed)
-        return kmeans.setMaxIter(_MAX_ITERATIONS).fit(vectors)
-
+        assigned = space.books.withColumn("cluster", F.lit(0))
+
+    own, least = F.get("distances", "cluster"), F.array_min("distances")
+    misplaced = least < own - _MIN_GAIN
+    nearest = (F.array_position("distances", least) - 1).cast("int")
+    while True:
+        means = _means(values, assigned, k)
+        measured = _with_distances(assigned, values, means, k)
+        books, n_misplaced = materialize_measured(measured, F.count_if(misplaced))
+        if n_misplaced <= tolerance * space.n_books:
+            return BookClusters(
+                space.features, means, books.select("book", "cluster", own.alias("distance"))
+            )
+        assigned = books.select(
+            "book", F.when(misplaced, nearest).otherwise(F.col("cluster")).alias("cluster")
+        )
+
+
+def _first_clusters(vectors: DataFrame, k: int) -> DataFrame:
+    # The block solver fails if there are fewer distinct vectors than clusters.
+    kmeans = KMeans(k=_SURPLUS * k, featuresCol="vector", solver="row", maxIter=10, seed=0)
     with cached(vectors):
-        fits = run_concurrently(vectors.sparkSession, fit, range(restarts))
-        best = min(fits, key=lambda model: model.summary.trainingCost)
-        return materialize(best.transform(vectors).select("book", "cluster"))
-
-
-def _means(values: DataFrame, books: DataFrame) -> DataFrame:
-    sums = values.groupBy("cluster", "word").agg(F.sum("value").alias("total"))
-    sized = attach(sums, books.groupBy("cluster").count(), "cluster")
-    return sized.select("cluster", "word", (F.col("total") / F.col("count")).alias("mean"))
-
-
-def _distances(values: DataFrame, books: DataFrame, means: DataFrame) -> DataFrame:
-    """``|x - m|^2`` as ``|m|^2 + x.(x - 2m)``, which touches only the features that a book has."""
-    value, mean = F.col("value"), F.col("mean")
-    beside_means = attach(values, means, ["cluster", "word"])
-    own = beside_means.groupBy("book").agg(F.sum(value * (value - 2 * mean)).alias("own"))
-    common = means.groupBy("cluster").agg(F.sum(mean * mean).alias("common"))
-    parts = attach(books.join(own, "book", "left"), common, "cluster")
-    distance = F.greatest(F.zeroifnull("own") + F.zeroifnull("common"), F.lit(0.0))
-    return parts.select("book", "cluster", distance.alias("distance"))
+        model = kmeans.fit(vectors)
+        merged = _merge(np.array(model.clusterCenters()), model.summary.clusterSizes, k)
+        cluster = F.get(F.lit(merged), "prediction").alias("cluster")
+        return materialize(model.transform(vectors).select("book", cluster))
+
+
+def _merge(centres: np.ndarray, sizes: list[int], k: int) -> list[int]:
+    """The group of each centre, after joining groups by Ward's rule until ``k`` are left."""
+    products, weights = centres @ centres.T, np.maximum(sizes[: len(centres)], 1e-9)
+    groups = np.arange(len(centres))
+
+    def cost(pair: tuple[int, int]) -> float:
+        one, other = (weights * (groups == group) for group in pair)
+        gap = one / one.sum() - other / other.sum()
+        return gap @ products @ gap / (1 / one.sum() + 1 / other.sum())
+
+    for _ in range(len(centres) - k):
+        kept, absorbed = min(combinations(np.unique(groups), 2), key=cost)
+        groups[groups == absorbed] = kept
+    return np.unique(groups, return_inverse=True)[1].tolist()
+
+
+def _means(values: DataFrame, assigned: DataFrame, k: int) -> DataFrame:
+    """``(word, means)``. The mean of a cluster without books is the origin."""
+    sizes = dict(assigned.groupBy("cluster").count().collect())
+    means = [
+        F.sum(F.when(F.col("cluster") == cluster, F.col("value")).otherwise(0))
+        / sizes.get(cluster, 1)
+        for cluster in range(k)
+    ]
+    members = attach(values, assigned, "book")
+    return materialize(members.groupBy("word").agg(F.array(*means).alias("means")))
+
+
+def _with_distances(assigned: DataFrame, values: DataFrame, means: DataFrame, k: int) -> DataFrame:
+    """Add ``distances`` to all means, as ``|m|^2 + x.(x - 2m)`` over only a book's own features."""
+    value, mean = F.col("value"), F.col("means")
+    from_origin = means.select([F.zeroifnull(F.sum(mean[n] * mean[n])) for n in range(k)]).first()
+    shifts = F.array(*[F.sum(value * (value - 2 * mean[n])) for n in range(k)]).alias("shifts")
+    shifted = attach(values, means, "word").groupBy("book").agg(shifts)
+    distances = [
+        F.greatest(from_origin[n] + F.zeroifnull(F.col("shifts")[n]), F.lit(0.0)) for n in range(k)
+    ]
+    return assigned.join(shifted, "book", "left").select(
+        "book", "cluster", F.array(*distances).alias("distances")
+    )

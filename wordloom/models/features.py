@@ -21,8 +21,8 @@ from wordloom.plans.reuse import materialize_counted
 ONE_BOOK_IN = 10
 
 # The longest vector that MLlib gets. It sends its dense models to every executor, and at this
-# length each cluster, dimension or topic takes 16 MB.
-MAX_SLOTS = 1 << 21
+# length each cluster or topic takes 4 MB.
+MAX_SLOTS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -56,9 +56,10 @@ class FeatureSpace:
         slots = entries.select("book", "slot", (F.col("sign") * F.col(value)).alias("value"))
         if self.n_features > self.n_slots:
             slots = slots.groupBy("book", "slot").agg(F.sum("value").alias("value"))
-        all_books = spread(slots.unionByName(self.books, allowMissingColumns=True), "book")
+        n_entries = self.features.select(F.zeroifnull(F.sum("n_books"))).first()[0]
+        all_books = slots.unionByName(self.books, allowMissingColumns=True)
         vector = sparse_vector(F.col("slot"), F.col("value"), self.n_slots)
-        return all_books.groupBy("book").agg(vector.alias("vector"))
+        return spread(all_books, n_entries, "book").groupBy("book").agg(vector.alias("vector"))
 
     def by_word(self, weights: np.ndarray, column: str) -> DataFrame:
         """``(word, <column>, weight)`` of a matrix with a row per slot; columns start at 0."""

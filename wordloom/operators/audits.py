@@ -28,27 +28,24 @@ def index_against_table(
     means = entries.select("line_id", "word", (total / F.size("postings")).alias("mean"))
     indexed = means.groupBy("word").agg(F.max_by("mean", "line_id").alias("index_avg"))
 
-    both = indexed.join(
-        averages.select("word", F.col("avg_count").alias("table_avg")), "word", "full"
-    )
+    stored = averages.select("word", F.col("avg_count").alias("table_avg"))
     problem = (
         F.when(F.col("table_avg").isNull(), "missing_in_table")
         .when(F.col("index_avg").isNull(), "missing_in_index")
         .when(F.abs(F.col("index_avg") - F.col("table_avg")) > tolerance, "differs")
     )
-    return both.select("word", problem.alias("problem"), "index_avg", "table_avg").dropna(
-        subset="problem"
-    )
+    both = indexed.join(stored, "word", "full").where(problem.isNotNull())
+    return both.select("word", problem.alias("problem"), "index_avg", "table_avg")
 
 
 def table_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """``(word, change, old_avg, new_avg)``: what turns the averages ``old`` into ``new``."""
-    both = old.select("word", F.col("avg_count").alias("old_avg")).join(
-        new.select("word", F.col("avg_count").alias("new_avg")), "word", "full"
-    )
+    before = old.select("word", F.col("avg_count").alias("old_avg"))
+    after = new.select("word", F.col("avg_count").alias("new_avg"))
     change = (
         F.when(F.col("old_avg").isNull(), "added")
         .when(F.col("new_avg").isNull(), "removed")
         .when(F.col("old_avg") != F.col("new_avg"), "changed")
     )
-    return both.select("word", change.alias("change"), "old_avg", "new_avg").dropna(subset="change")
+    both = before.join(after, "word", "full").where(change.isNotNull())
+    return both.select("word", change.alias("change"), "old_avg", "new_avg")

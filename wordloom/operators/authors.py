@@ -31,46 +31,31 @@ def rollup(counts: DataFrame) -> DataFrame:
     """
     by_book = shared(counts)
     by_author = shared(merge_counts(with_author(by_book), by=["author"]))
-    by_corpus = merge_counts(by_author, by=[])
-    sizes = [F.coalesce(F.sum("tf"), F.lit(0)).alias("n_tokens"), F.count("*").alias("n_words")]
+    sizes = [F.zeroifnull(F.sum("tf")).alias("n_tokens"), F.count("*").alias("n_words")]
 
     books = shared(with_author(by_book.groupBy("book").agg(*sizes)))
     shelves = books.groupBy("author").agg(F.count("*").alias("n_books"))
     authors = by_author.groupBy("author").agg(*sizes).join(shelves, "author")
+    corpus = merge_counts(by_author, by=[]).agg(*sizes)
+    n_all_books = overall(books, F.count("*"))
 
-    def level(
-        rows: DataFrame, label: str, name: Column, author: Column, n_books: Column
-    ) -> DataFrame:
-        return rows.select(
-            F.lit(label).alias("level"),
-            name.alias("name"),
-            author.cast("string").alias("author"),
-            n_books.cast("bigint").alias("n_books"),
-            "n_tokens",
-            "n_words",
-        )
-
+    books = books.withColumns({"level": F.lit("book"), "name": F.col("book"), "n_books": F.lit(1)})
+    authors = authors.withColumns({"level": F.lit("author"), "name": F.col("author")})
+    corpus = corpus.withColumns(
+        {"level": F.lit("corpus"), "name": F.lit(""), "n_books": n_all_books}
+    )
     return (
-        level(books, "book", F.col("book"), F.col("author"), F.lit(1))
-        .union(level(authors, "author", F.col("author"), F.col("author"), F.col("n_books")))
-        .union(
-            level(
-                by_corpus.agg(*sizes),
-                "corpus",
-                F.lit(""),
-                F.lit(None),
-                overall(books, F.count("*")),
-            )
-        )
+        books.unionByName(authors, allowMissingColumns=True)
+        .unionByName(corpus, allowMissingColumns=True)
+        .select("level", "name", "author", "n_books", "n_tokens", "n_words")
     )
 
 
 def top_words(counts: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
     """``(author, rank, word, n_books, avg_count)``: the top report over each author's books."""
     totals = word_totals(with_author(counts).where(is_signed()), ["author"])
-    return top_per_group(totals, ["author"], by_average(), k).select(
-        "author", "rank", "word", "n_books", "avg_count"
-    )
+    best = top_per_group(totals, ["author"], by_average(), k)
+    return best.select("author", "rank", "word", "n_books", "avg_count")
 
 
 def signature_words(counts: DataFrame, k: int = 20) -> DataFrame:
@@ -81,10 +66,9 @@ def signature_words(counts: DataFrame, k: int = 20) -> DataFrame:
     """
     by_author = shared(merge_counts(with_author(counts), by=["author"]))
     totals = by_author.groupBy("word").agg(F.sum("tf").alias("total"))
-    sizes = by_author.groupBy("author").agg(F.sum("tf").alias("size"))
-    usage = attach(
-        attach(by_author.where(is_signed()), totals, "word"), sizes, "author"
-    ).withColumn("corpus_size", overall(by_author, F.sum("tf")))
+    sizes = shared(by_author.groupBy("author").agg(F.sum("tf").alias("size")))
+    usage = attach(attach(by_author.where(is_signed()), sizes, "author"), totals, "word")
+    usage = usage.withColumn("corpus_size", overall(sizes, F.sum("size")))
 
     own, own_size = F.col("tf"), F.col("size")
     rest, rest_size = F.col("total") - own, F.col("corpus_size") - own_size
@@ -97,6 +81,5 @@ def signature_words(counts: DataFrame, k: int = 20) -> DataFrame:
     overused = own.cast("decimal(19, 0)") * rest_size > rest.cast("decimal(19, 0)") * own_size
     score = 2 * (surprise(own, own_size) + surprise(rest, rest_size))
     scored = usage.where(overused).select("author", "word", score.alias("score"))
-    return top_per_group(scored, ["author"], by_score("word"), k).select(
-        "author", "rank", "word", "score"
-    )
+    best = top_per_group(scored, ["author"], by_score("word"), k)
+    return best.select("author", "rank", "word", "score")

@@ -9,7 +9,7 @@ from wordloom.functions.text import words
 from wordloom.operators.counts import book_frequencies, weigh_by_rarity
 from wordloom.plans.joins import attach
 from wordloom.plans.lists import PIECE_SIZE
-from wordloom.plans.partitions import spread
+from wordloom.plans.partitions import shuffle_width
 from wordloom.plans.ranking import by_score, top_per_group
 from wordloom.plans.reuse import shared
 
@@ -17,9 +17,8 @@ from wordloom.plans.reuse import shared
 def keywords(counts: DataFrame, k: int = 10) -> DataFrame:
     """``(book, rank, word, tf, score)``: each book's ``k`` words of highest count times rarity."""
     scored = weigh_by_rarity(counts).select("book", "word", "tf", F.col("weight").alias("score"))
-    return top_per_group(scored, ["book"], by_score("word"), k).select(
-        "book", "rank", "word", "tf", "score"
-    )
+    best = top_per_group(scored, ["book"], by_score("word"), k)
+    return best.select("book", "rank", "word", "tf", "score")
 
 
 def vocabulary_profiles(book_lines: DataFrame) -> DataFrame:
@@ -57,7 +56,8 @@ def zipf_fits(counts: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
     pieces = runs.withColumn(
         "first", F.explode(F.sequence(last - F.col("n_tied") + 1, last, F.lit(piece_size)))
     )
-    points = spread(pieces, "book", "first").select(
+    # These rows are few but stand for many, so their partitions must not be merged by size.
+    points = pieces.repartition(shuffle_width(counts), "book", "first").select(
         "book",
         "tf",
         F.explode(F.sequence(first, F.least(last, first + piece_size - 1))).alias("rank"),

@@ -43,9 +43,10 @@ def tokenize_in_place(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Derive what is needed from ``line`` and drop it before the next shuffle, which would copy the
     array once per word.
     """
-    return rows.select(*keep, words("text").alias("line")).select(
-        "*", F.posexplode_outer("line").alias("pos", "word")
-    ).where(F.col("pos").isNotNull())
+    split = rows.select(*keep, words("text").alias("line"))
+    # For a plain explode Spark would add a filter on the array, and split the text twice.
+    places = split.select("*", F.posexplode_outer("line").alias("pos", "word"))
+    return places.where(F.col("pos").isNotNull())
 
 
 def with_next_word(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -82,15 +83,12 @@ def audit_files(lines: DataFrame) -> DataFrame:
         F.max(F.size(words("text"))).alias("n_tokens"),
         F.max(n_oversize).alias("n_oversize"),
     )
-    return (
-        distinct_lines.groupBy("file_id", "file_name")
-        .agg(
-            names_a_book("file_name").alias("name_ok"),
-            F.count("*").alias("n_lines"),
-            (F.sum("n_copies") - F.count("*")).alias("n_resent"),
-            (F.max("line_no") - F.min("line_no") - F.count("*") + 1).alias("n_missing"),
-            F.count_if("is_null").alias("n_null"),
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum("n_oversize").alias("n_oversize"),
-        )
+    return distinct_lines.groupBy("file_id", "file_name").agg(
+        names_a_book("file_name").alias("name_ok"),
+        F.count("*").alias("n_lines"),
+        (F.sum("n_copies") - F.count("*")).alias("n_resent"),
+        (F.max("line_no") - F.min("line_no") - F.count("*") + 1).alias("n_missing"),
+        F.count_if("is_null").alias("n_null"),
+        F.sum("n_tokens").alias("n_tokens"),
+        F.sum("n_oversize").alias("n_oversize"),
     )

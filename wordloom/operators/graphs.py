@@ -10,13 +10,7 @@ from wordloom.operators.phrases import word_pairs
 from wordloom.plans.components import connected_components
 from wordloom.plans.joins import attach
 from wordloom.plans.partitions import spread
-from wordloom.plans.reuse import (
-    cached,
-    materialize,
-    materialize_counted,
-    materialize_measured,
-    shared,
-)
+from wordloom.plans.reuse import cached, materialize_counted, materialize_measured, shared
 
 
 def link_ranks(
@@ -28,7 +22,7 @@ def link_ranks(
     without links would pass on is spread evenly, so it is simply whatever the links leave missing
     from a total of 1. Each iteration's scores are stored, which keeps the lineage one step long.
     """
-    pairs = materialize(word_pairs(lines))
+    pairs, n_pairs = materialize_counted(word_pairs(lines))
     linked = F.col("next_word").isNotNull()
     degrees = pairs.groupBy("word").agg(
         F.sum(F.when(linked, F.col("n_pairs"))).alias("n_out"),
@@ -41,14 +35,14 @@ def link_ranks(
         return (F.col("received") + (1 - total_received) / max(n_words, 1)).alias("score")
 
     state, total_received = nodes.select("node", "n_pieces", F.lit(0.0).alias("received")), 0.0
-    with cached(_link_pieces(pairs.where(linked), nodes)) as links:
+    with cached(_link_pieces(pairs.where(linked), n_pairs, nodes)) as links:
         for _ in range(iterations):
             passed = _pass_scores(state.select("*", score(total_received)), links, damping)
             state, total_received = materialize_measured(passed, F.sum("received"))
     return nodes.join(state, "node").select("word", score(total_received))
 
 
-def _link_pieces(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _link_pieces(pairs: DataFrame, n_pairs: int, nodes: DataFrame) -> DataFrame:
     """``(node, piece, links)``: each word's outgoing links, a common word's in several pieces."""
     targets = nodes.select(F.col("word").alias("next_word"), F.col("node").alias("target"))
     links = attach(attach(pairs, nodes, "word"), targets, "next_word").select(
@@ -56,7 +50,7 @@ def _link_pieces(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("target"), "n_pieces").alias("piece"),
         F.struct("target", (F.col("n_pairs") / F.col("n_out")).alias("share")).alias("link"),
     )
-    pieces = spread(links, "node", "piece").groupBy("node", "piece")
+    pieces = spread(links, n_pairs, "node", "piece").groupBy("node", "piece")
     return pieces.agg(F.collect_list("link").alias("links")).sortWithinPartitions("node", "piece")
 
 

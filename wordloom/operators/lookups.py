@@ -24,11 +24,9 @@ def look_up(requests: DataFrame, averages: DataFrame) -> DataFrame:
 def complete_prefixes(requests: DataFrame, averages: DataFrame, k: int = 5) -> DataFrame:
     """``(prefix, rank, word, avg_count, n_matches)``: the best ``k`` words per typed prefix."""
     typed, stored = _typed_words(requests), _placed_words(averages)
-    prefixes = _at_every_length(stored, "word").select("place", _before().alias("start"))
-    # Joining and ranking on different columns leaves Spark free to split a popular prefix.
-    wanted = typed.select("key", F.col("key").alias("start"))
-    matches = attach(prefixes, wanted, "start", "inner").select("key", "place")
-    n_matches = matches.groupBy("key").agg(F.count("place").alias("n_matches"))
+    prefixes = _at_every_length(stored, "word").select("place", _before().alias("key"))
+    matches = attach(prefixes, typed, "key", "left_semi")
+    n_matches = matches.groupBy("key").agg(F.count("*").alias("n_matches"))
     best = top_per_group(matches, ["key"], ["place"], k).join(n_matches, "key").join(typed, "key")
     return attach(best, stored, "place").select(
         F.col("typed").alias("prefix"), "rank", "word", "avg_count", "n_matches"

@@ -40,10 +40,8 @@ def top_word_network(book_lines: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
     A line is first cut down to the top words it holds, so its pairs are bounded by ``k`` however
     long it is. They are added up inside the task that reads the line.
     """
-    top = [
-        row.word
-        for row in top_words(word_averages(count_words(book_lines)), k).select("word").collect()
-    ]
+    report = top_words(word_averages(count_words(book_lines)), k)
+    top = [row.word for row in report.select("word").collect()]
     present = F.sort_array(F.array_distinct(F.filter(words("text"), lambda word: word.isin(top))))
     firsts = book_lines.select("book", present.alias("present")).select(
         "*", F.posexplode_outer("present").alias("pos", "word_a")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import words
 from wordloom.operators.corpus import LINE_KEY
 from wordloom.plans.lists import PIECE_SIZE, joined_in_order, piece_of
-from wordloom.plans.partitions import spread
 from wordloom.plans.ranking import running_totals
 from wordloom.plans.reuse import materialize
 
@@ -28,7 +27,7 @@ def positional_index(lines: DataFrame, piece_size: int = PIECE_SIZE) -> DataFram
         .withColumn("start", F.col("end") - F.col("n_words"))
         .withColumn("piece", piece_of("start", piece_size))
     )
-    tokens = spread(placed, "file_id", "piece").select(
+    tokens = placed.repartition("file_id", "piece").select(
         "file_id", "piece", "start", F.posexplode(words("text")).alias("pos", "word")
     )
     positions = F.sort_array(F.collect_list(F.col("start") + F.col("pos"))).cast("array<string>")

@@ -34,19 +34,17 @@ def posting_lists(counts: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
     """
     books = counts.select("book").distinct()
     if books.count() <= piece_size:
-        # Grouping within ranges of words lets a sorted output do without a shuffle of its own.
-        lists = counts.repartitionByRange("word").groupBy("word").agg(*_list_of_postings())
+        parts, merged = counts, _list_of_postings()
     else:
-        runs = number_rows(books, "pos", ["book"]).select(
-            "book", piece_of("pos", piece_size).alias("piece")
-        )
-        pieces = attach(counts, runs, "book").groupBy("word", "piece").agg(*_list_of_postings())
-        lists = pieces.groupBy("word").agg(
+        runs = number_rows(books, "pos", ["book"]).withColumn("piece", piece_of("pos", piece_size))
+        parts = attach(counts, runs, "book").groupBy("word", "piece").agg(*_list_of_postings())
+        merged = [
             joined_in_order(F.col("postings_text"), F.col("piece")).alias("postings_text"),
             F.sum("total").alias("total"),
             F.sum("n_books").alias("n_books"),
-        )
-    return with_average(lists)
+        ]
+    # Grouping within ranges of words lets a sorted output do without a shuffle of its own.
+    return with_average(parts.repartitionByRange("word").groupBy("word").agg(*merged))
 
 
 def annotated_entries(lists: DataFrame) -> DataFrame:

@@ -32,10 +32,9 @@ def both_reports(
     table: DataFrame, threshold: float = DEFAULT_THRESHOLD, k: int = DEFAULT_TOP
 ) -> DataFrame:
     """``(report, word, count)``: reports ``above_threshold`` and ``top`` of a loaded SQL table."""
-    above = above_threshold(table, threshold, "count").select(
-        F.lit("above_threshold").alias("report"), "word", "count"
-    )
-    return above.union(top_words(table, k, "count").select(F.lit("top"), "word", "count"))
+    above = above_threshold(table, threshold, "count")
+    top = top_words(table, k, "count").select(F.lit("top"), "word", "count")
+    return above.select(F.lit("above_threshold").alias("report"), "word", "count").union(top)
 
 
 def sort_by_word(rows: DataFrame) -> DataFrame:

@@ -18,6 +18,5 @@ class Screened(NamedTuple):
 def screen(rows: DataFrame, faults: dict[str, Column]) -> Screened:
     """Reject each row that has one of the ``faults``, under the name of the first that applies."""
     reason = F.coalesce(*[F.when(applies, name) for name, applies in faults.items()])
-    return Screened(
-        rows.where(reason.isNull()), rows.withColumn("reason", reason).dropna(subset="reason")
-    )
+    rejected = rows.where(reason.isNotNull()).withColumn("reason", reason)
+    return Screened(rows.where(reason.isNull()), rejected)

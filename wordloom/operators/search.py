@@ -19,9 +19,11 @@ from wordloom.plans.ranking import by_score, top_per_group
 from wordloom.plans.reuse import shared
 
 
-def search_words(searches: DataFrame, column: str = "terms") -> DataFrame:
-    """``(search_id, word)`` for each distinct word in ``column``."""
-    return searches.select("search_id", F.explode(F.array_distinct(words(column))).alias("word"))
+def search_words(searches: DataFrame) -> DataFrame:
+    """``(search_id, n_wanted, word)`` for each of a search's ``n_wanted`` distinct wanted words."""
+    wanted = F.array_distinct(words("terms"))
+    n_wanted = F.size(wanted).alias("n_wanted")
+    return searches.select("search_id", n_wanted, F.explode(wanted).alias("word"))
 
 
 def boolean_matches(
@@ -31,21 +33,24 @@ def boolean_matches(
 
     ``counts`` holds ``tf`` per word and unit, be that a book or a single line.
     """
-    wanted = F.array_distinct(words("terms"))
+    wanted, unwanted = F.array_distinct(words("terms")), F.array_distinct(words("without_terms"))
     terms = searches.where(F.size(wanted) > 0).select(
         "search_id",
         F.size(wanted).alias("n_wanted"),
-        F.posexplode(
-            F.concat(wanted, F.array_distinct(words("without_terms")))
-        ).alias("place", "word"),
+        F.posexplode(F.concat(wanted, unwanted)).alias("place", "word"),
     )
     # Spark moves this semi-join below the counting, so other words are never counted.
     relevant = counts.join(terms.select("word"), "word", "left_semi")
-    found = relevant.join(terms, "word").groupBy("search_id", *unit, "n_wanted").agg(
-        F.count("*").alias("n_found"), F.max("place").alias("last_place"), F.sum("tf").alias("hits")
+    found = (
+        attach(relevant, terms, "word", "inner")
+        .groupBy("search_id", *unit, "n_wanted")
+        .agg(
+            (F.count("*") == F.col("n_wanted")).alias("enough_words"),
+            F.bool_and(F.col("place") < F.col("n_wanted")).alias("all_wanted"),
+            F.sum("tf").alias("hits"),
+        )
     )
-    complete = (F.col("n_found") == F.col("n_wanted")) & (F.col("last_place") < F.col("n_wanted"))
-    return found.where(complete).select("search_id", *unit, "hits")
+    return found.where("enough_words AND all_wanted").select("search_id", *unit, "hits")
 
 
 def ranked_matches(
@@ -54,24 +59,23 @@ def ranked_matches(
     """``(search_id, rank, book, score)``: each search's best ``k`` books by BM25."""
     counts = shared(counts)
     terms = search_words(searches)
-    lengths = counts.groupBy("book").agg(F.sum("tf").alias("length"))
-    relevant = counts.join(terms.select("word"), "word", "left_semi")
+    lengths = shared(counts.groupBy("book").agg(F.sum("tf").alias("length")))
+    relevant = attach(counts, terms, "word", "left_semi")
 
     n_books, tf = F.col("n_books"), F.col("tf")
     rarity = F.ln(1 + (overall(lengths, F.count("*")) - n_books + 0.5) / (n_books + 0.5))
     damping = k1 * (1 - b + b * F.col("length") / overall(lengths, F.avg("length")))
-    postings = attach(
-        relevant, book_frequencies(relevant).select("word", rarity.alias("rarity")), "word"
-    )
-    postings = attach(postings, lengths.select("book", damping.alias("damping")), "book")
+    rarities = book_frequencies(relevant).select("word", rarity.alias("rarity"))
+    dampings = lengths.select("book", damping.alias("damping"))
 
     gain = F.col("rarity") * tf * (k1 + 1) / (tf + F.col("damping"))
     scores = (
-        postings.join(terms, "word").groupBy("search_id", "book").agg(F.sum(gain).alias("score"))
-    )
-    return top_per_group(scores, ["search_id"], by_score("book"), k).select(
-        "search_id", "rank", "book", "score"
+        attach(attach(relevant, dampings, "book"), terms.join(rarities, "word"), "word")
+        .groupBy("search_id", "book")
+        .agg(F.sum(gain).alias("score"))
     )
+    best = top_per_group(scores, ["search_id"], by_score("book"), k)
+    return best.select("search_id", "rank", "book", "score")
 
 
 def phrase_matches(book_lines: DataFrame, searches: DataFrame) -> DataFrame:
@@ -91,9 +95,8 @@ def phrase_matches(book_lines: DataFrame, searches: DataFrame) -> DataFrame:
         F.col("pos").alias("offset"),
         F.when(F.col("n_words") == 1, F.col("word")).otherwise(pair).alias("link"),
     )
-    occurrences = with_next_word(book_lines, ["book", *LINE_KEY]).withColumn(
-        "link", F.explode(F.array("word", pair))
-    )
+    tokens = with_next_word(book_lines, ["book", *LINE_KEY])
+    occurrences = tokens.withColumn("link", F.explode(F.array("word", pair)))
 
     start = (F.col("pos") - F.col("offset")).alias("start")
     places = (
@@ -123,8 +126,5 @@ def concordance(lines: DataFrame, searches: DataFrame, width: int = 5) -> DataFr
         passage("line", pos - n_before, n_before).alias("left_context"),
         passage("line", pos + 1, width).alias("right_context"),
     )
-    return (
-        attach(occurrences, keywords.distinct(), "word", "inner")
-        .select(*occurrences.columns)
-        .distinct()
-    )
+    hits = attach(occurrences, keywords.distinct(), "word", "inner")
+    return hits.select(*occurrences.columns).distinct()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.text import words
 from wordloom.operators.corpus import tokenize
+from wordloom.operators.search import search_words
 from wordloom.plans.joins import attach, overall
 from wordloom.plans.ranking import running_totals
 from wordloom.plans.reuse import shared
@@ -61,10 +62,8 @@ def vocabulary_between(sketches: DataFrame, first_batch: int, last_batch: int) -
 
 def vocabulary_sizes(sketches: DataFrame, recent: int = 4) -> DataFrame:
     """Estimated words in each delivery, in the ``recent`` batch numbers up to it, and so far."""
-    numbered = sketches.select(F.col("batch_no").cast("bigint").alias("number"), "sketch")
-    spans = numbered.select(
-        F.explode(F.sequence("number", F.col("number") + recent - 1)).alias("batch_no"), "sketch"
-    )
+    own = F.col("batch_no").cast("bigint")
+    spans = sketches.withColumn("batch_no", F.explode(F.sequence(own, own + recent - 1)))
     lately = spans.groupBy("batch_no").agg(F.hll_union_agg("sketch").alias("lately"))
     so_far = running_totals(
         sketches,
@@ -114,9 +113,8 @@ def frequent_words(
         yield pa.record_batch([[None], [n_tokens]], schema=schema)
 
     # The row of the null word carries the exact number of occurrences.
-    summaries = lines.select(words("text").alias("line")).mapInArrow(
-        summarize, "word string, n bigint"
-    )
+    split_lines = lines.select(words("text").alias("line"))
+    summaries = split_lines.mapInArrow(summarize, "word string, n bigint")
     sums = shared(summaries.groupBy("word").agg(F.sum("n").alias("total_estimate")))
     n_tokens = overall(sums.where(F.col("word").isNull()), F.sum("total_estimate"))
     estimates = sums.dropna().withColumn("n_tokens", n_tokens)
@@ -151,20 +149,16 @@ def book_filters(counts: DataFrame) -> DataFrame:
 
 def book_candidates(filters: DataFrame, searches: DataFrame) -> DataFrame:
     """``(search_id, book)`` wherever a book's filter admits every word of the search."""
-    wanted = F.array_distinct(words("terms"))
-    terms = searches.select(
-        "search_id", F.size(wanted).alias("n_wanted"), F.explode(wanted).alias("word")
-    )
     # Sizes are powers of two, so there are at most 63 of them.
     sizes = [row.n_slots for row in filters.select("n_slots").distinct().collect()]
     probes = (
-        terms.withColumn("hash", F.xxhash64("word"))
+        search_words(searches)
+        .withColumn("hash", F.xxhash64("word"))
         .withColumn("n_slots", F.explode(F.lit(sizes).cast("array<bigint>")))
         .withColumn("slot", _slot())
     )
-    admitted = filters.join(probes, ["n_slots", "slot"]).where(
-        F.col("bits").bitwiseOR(_bits_of_word()) == F.col("bits")
-    )
+    has_all_bits = F.col("bits").bitwiseOR(_bits_of_word()) == F.col("bits")
+    admitted = filters.join(probes, ["n_slots", "slot"]).where(has_all_bits)
     passed = admitted.groupBy("search_id", "book", "n_wanted").count()
     return passed.where(F.col("count") == F.col("n_wanted")).select("search_id", "book")
 

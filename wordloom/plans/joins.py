@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def attach(
@@ -11,11 +12,15 @@ def attach(
     """Join a per-key ``summary`` to ``rows``, in which one key may be very frequent.
 
     Spark broadcasts the summary only if it is under the session's size threshold. Otherwise
-    adaptive execution splits the partitions of frequent keys, but only where both sides come
-    straight from a shuffle, which the output of an aggregation does not. Rebalancing the summary
-    gives it a shuffle of its own.
+    adaptive execution splits the partitions of frequent keys, but not where the join shares its
+    partitioning with an aggregate before it or a window after it. Joining on a hash of the key as
+    well matches the same rows and gives the join a partitioning of its own.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    key = [on] if isinstance(on, str) else on
+    if rows.select(*key).dtypes != summary.select(*key).dtypes:
+        raise TypeError(f"the key {key} must have the same type on both sides")
+    left, right = (side.withColumn("_hash", F.hash(*key)) for side in (rows, summary))
+    return left.join(right, [*key, "_hash"], how).drop("_hash")
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
+
+_ROWS_PER_PARTITION = 4_000_000
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -10,9 +14,11 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *key: Column | str) -> DataFrame:
-    """``rows`` hashed by ``key`` over all shuffle partitions, for rows that are few but costly.
+def spread(rows: DataFrame, n_rows: int, *key: str) -> DataFrame:
+    """About ``n_rows`` rows hashed by ``key``, laid out for a job that passes over them many times.
 
-    Adaptive execution merges partitions by their bytes and would give such rows to one task.
+    Every pass pays for each partition, so there are just enough to fill the cores and to keep each
+    small. Their number is fixed, which lets later joins on ``key`` leave the rows where they are.
     """
-    return rows.repartition(shuffle_width(rows), *key)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(n_cores, math.ceil(n_rows / _ROWS_PER_PARTITION)), *key)

@@ -8,8 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordloom.plans.partitions import shuffle_width
-from wordloom.plans.reuse import materialize
+from wordloom.plans.reuse import materialize_measured
 
 Order = Sequence[Column | str]
 
@@ -20,7 +19,7 @@ def by_score(tie_break: str) -> list[Column]:
 
 
 def top_overall(rows: DataFrame, order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows in ``order``, with their ``rank`` from 1."""
+    """The first ``k`` rows in ``order``, with their ``rank`` from 1. No task sorts more."""
     best = rows.orderBy(*order).limit(k)
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
@@ -64,11 +63,11 @@ def running_totals(
     over from earlier ranges. ``total`` and ``add`` can be any aggregate and its matching merge.
     The ``by`` columns must not be null. The rows come out in sorted partitions, one per range.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    )
+    ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    ranged, last_range = materialize_measured(ranged, F.max("_range"))
     carry = {name: f"_carry_{name}" for name in values}
 
+    # A group has at most one row per range in this window.
     earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy("_range", *by)
@@ -83,7 +82,7 @@ def running_totals(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = ranged.repartitionById(shuffle_width(rows), "_range").withColumns(
+    local = ranged.repartitionById(last_range + 1, "_range").withColumns(
         {name: total(value).over(so_far) for name, value in values.items()}
     )
 

@@ -12,6 +12,8 @@ _SETTINGS = {
     # A common word or a long serial can hold a large part of a join's rows. Splitting its
     # partition pays off even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Word counts have far more keys than the small first-level hash map holds.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -43,19 +43,17 @@ def catch_up(spark: SparkSession, sinks: Sequence[DataStreamWriter]) -> None:
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open. A query copies them as it starts."""
+    context, settings = spark.sparkContext, dict(_STATE_SETTINGS)
+    n_cores = str(context.defaultParallelism)
     # Spark would otherwise look up the files of a micro-batch with one task per file.
-    listing = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        )
-    }
-    unset = {
-        name: value
-        for name, value in (_STATE_SETTINGS | listing).items()
-        if spark.conf.get(name, None) is None
-    }
-    for name, value in unset.items():
-        spark.conf.set(name, value)
+    settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = n_cores
+    if context.master.startswith("local"):
+        # Partitions with state are never merged, and one machine has no use for 200 of them.
+        settings["spark.sql.shuffle.partitions"] = n_cores
+
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
