@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # A task may fail once, as on a cluster.
+        "spark.master": "local[8,2]",
         # No result may depend on the time zone, and no plan may need a Cartesian product.
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.sql.crossJoin.enabled": "false",

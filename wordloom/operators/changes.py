@@ -17,10 +17,8 @@ FILE_UNIT = ("book", "file_name")
 
 def screen_puts(puts: DataFrame) -> Screened:
     """Reject the puts that have no word or no value."""
-    word = F.col("word")
-    return screen(
-        puts, {"no word": word.isNull() | (word == ""), "no value": F.col("avg_count").isNull()}
-    )
+    no_word = F.col("word").isNull() | (F.col("word") == "")
+    return screen(puts, {"no word": no_word, "no value": F.col("avg_count").isNull()})
 
 
 def winning_puts(puts: DataFrame) -> DataFrame:
@@ -48,7 +46,6 @@ def latest_file_changes(changes: DataFrame) -> DataFrame:
 def apply_file_changes(file_counts: DataFrame, changes: DataFrame) -> DataFrame:
     """The counts per word and file after ``changes``. Only the new texts are split into words."""
     rewritten = latest_file_changes(changes).where(F.col("change_type") != "delete")
-    untouched = attach(
-        file_counts, changes.select("file_name").distinct(), "file_name", "left_anti"
-    )
+    changed_names = changes.select("file_name").distinct()
+    untouched = attach(file_counts, changed_names, "file_name", "left_anti")
     return count_words(with_book(rewritten), FILE_UNIT).unionByName(untouched)

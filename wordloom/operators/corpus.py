@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.names import author_of, book_of, names_a_book, title_of
@@ -30,9 +30,7 @@ def screen_file_names(lines: DataFrame) -> Screened:
     return screen(lines, {NO_BOOK: ~names_a_book("file_name")})
 
 
-def tokenize(
-    rows: DataFrame, keep: Sequence[Column | str] = ("book",), text: str = "text"
-) -> DataFrame:
+def tokenize(rows: DataFrame, keep: Sequence[str] = ("book",), text: str = "text") -> DataFrame:
     """One row per word occurrence: the columns ``keep``, then ``word``."""
     return rows.select(*keep, F.explode(words(text)).alias("word"))
 

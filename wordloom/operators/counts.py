@@ -32,11 +32,14 @@ def tally(lines: DataFrame, by: Sequence[str] = ("book",)) -> DataFrame:
     Store the tally and take it apart with :func:`split_tally`.
     """
     usable = names_a_book("file_name")
-    tokens = lines.withColumn("book", book_of("file_name")).select(
-        *by,
-        F.when(~usable, F.struct(*lines.columns)).alias("rejected"),
-        F.when(usable, words("text")).otherwise(F.array(F.lit(""))).alias("line"),
-    ).select(*by, "rejected", F.explode_outer("line").alias("word"))
+    split = lines.withColumns(
+        {
+            "book": book_of("file_name"),
+            "rejected": F.when(~usable, F.struct(*lines.columns)),
+            "words": F.when(usable, words("text")).otherwise(F.array(F.lit(""))),
+        }
+    )
+    tokens = split.select(*by, "rejected", F.explode_outer("words").alias("word"))
     return tokens.groupBy("word", *by, "rejected").agg(F.count("*").alias("tf"))
 
 
@@ -56,7 +59,7 @@ def screen_counts(counts: DataFrame) -> Screened:
     return screen(counts, {**faults, "count below 1": F.col("tf") < 1})
 
 
-def merge_counts(*tables: DataFrame, by: Sequence[Column | str] = ("book",)) -> DataFrame:
+def merge_counts(*tables: DataFrame, by: Sequence[str] = ("book",)) -> DataFrame:
     """Add up partial counts. Averages cannot be merged; derive them from the merged counts."""
     parts = reduce(DataFrame.unionByName, tables)
     return parts.groupBy("word", *by).agg(F.sum("tf").alias("tf"))
@@ -107,8 +110,7 @@ def weigh_by_rarity(counts: DataFrame) -> DataFrame:
     Words found in every book would weigh nothing and are left out.
     """
     counts = shared(counts)
-    rarities = book_frequencies(counts).withColumn(
-        "rarity", F.ln(library_size(counts) / F.col("n_books"))
-    )
+    rarity = F.ln(library_size(counts) / F.col("n_books"))
+    rarities = book_frequencies(counts).withColumn("rarity", rarity)
     weighted = attach(counts, rarities, "word").withColumn("weight", F.col("tf") * F.col("rarity"))
     return weighted.where(F.col("weight") > 0).drop("rarity")

@@ -49,7 +49,7 @@ def similar_books(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    vectors = _unit_vectors_with_tails(materialize(weigh_by_rarity(counts)))
+    vectors = _unit_vectors_with_tails(materialize(weigh_by_rarity(counts).drop("tf")))
     candidates = materialize(_candidates(vectors, threshold, books_per_tile))
     entries = vectors.select("book", "word", "value").toDF("vector", "key", "value")
     cosines = dot_products(candidates, entries).toDF("book_a", "book_b", "similarity")
@@ -65,7 +65,7 @@ def _unit_vectors_with_tails(weighted: DataFrame) -> DataFrame:
     """
     weights = weighted.withColumn("class", F.floor(_CLASSES_PER_DOUBLING * F.log2("n_books")))
     per_book = Window.partitionBy("book")
-    classes = (
+    classes = materialize(
         weights.groupBy("book", "class")
         .agg(F.sum(F.col("weight") ** 2).alias("mass"))
         .select(

@@ -22,16 +22,14 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_export_file(averages: DataFrame, path: str, order: str = "word") -> int:
     """Write ``(word, avg_count)`` as one file with CRLF line ends that replaces ``path``."""
-    return line_files.write_single_file(
-        averages.orderBy(order), _line(), path, line_end=line_files.CRLF
-    )
+    ordered = averages.orderBy(order)
+    return line_files.write_single_file(ordered, _line(), path, line_end=line_files.CRLF)
 
 
 def read_export_file(spark: SparkSession, path: str) -> DataFrame:
     """``(line_no, word, avg_text)`` exactly as :func:`write_export_file` wrote them."""
-    return line_files.read_numbered_lines(spark, path, line_end=line_files.CRLF).select(
-        "line_no", *_fields()
-    )
+    lines = line_files.read_numbered_lines(spark, path, line_end=line_files.CRLF)
+    return lines.select("line_no", *_fields())
 
 
 def restore_export_files(lines: DataFrame, folder: str) -> None:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.formats import keyed_line, line_value, line_word
 from wordloom.functions.text import utf8_text
-from wordloom.plans.reuse import shared
 from wordloom.sources import line_files
 
 DEFAULT_SHARDS = 8
@@ -45,14 +44,13 @@ def write_shards(index: DataFrame, folder: str, n_shards: int = DEFAULT_SHARDS)
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
-    entries = shared(index.select("word", "postings_text")).withColumn(
-        "shard", shard_of(F.col("word"), n_shards)
+    shard = shard_of(F.col("word"), n_shards)
+    entries = index.select("word", "postings_text", shard.alias("shard"))
+    first_words = entries.groupBy("shard").agg(
+        F.min("word").alias("word"), F.lit(True).alias("opens_shard")
     )
     # One row per shard is sent.
-    first_words = F.broadcast(entries.groupBy("shard").agg(F.min("word").alias("first_word")))
-    marked = entries.join(first_words, "shard").withColumn(
-        "opens_shard", F.col("word") == F.col("first_word")
-    )
+    marked = entries.join(F.broadcast(first_words), ["shard", "word"], "left")
     return line_files.write_lines(
         marked.orderBy("shard", "word"),
         keyed_line("word", "postings_text"),

@@ -14,6 +14,7 @@ from wordloom.operators.corpus import LINE_KEY, screen_file_names, tokenize, wit
 from wordloom.operators.counts import count_words, with_average
 from wordloom.operators.reports import by_average
 from wordloom.operators.search import boolean_matches
+from wordloom.plans.joins import attach
 from wordloom.plans.ranking import top_per_group
 from wordloom.plans.reuse import cached
 from wordloom.sources.warehouse import Warehouse
@@ -65,14 +66,13 @@ def maintain_daily_top_words(
             # A filter on the span of days reaches the files' statistics, which a join does not.
             earliest, latest = changed.select(F.min("day"), F.max("day")).first()
             days = all_words.read().where(F.col("day").between(earliest, latest))
-            days = days.join(changed.select("day").distinct(), "day", "left_semi")
+            days = attach(days, changed.select("day").distinct(), "day", "left_semi")
             best = top_per_group(days, ["day"], by_average(), k)
             top_words.upsert(best.select("day", "rank", "word", "total", "n_books", "avg_count"))
 
     dated = with_book(lines).withColumn("day", utc_day("modified_at"))
-    return [
-        batch_sink(warehouse, _running_word_totals(dated, ["day"]), table_name, rank_changed_days)
-    ]
+    daily_totals = _running_word_totals(dated, ["day"])
+    return [batch_sink(warehouse, daily_totals, table_name, rank_changed_days)]
 
 
 def maintain_word_register(
@@ -106,14 +106,8 @@ def raise_search_alerts(
         matches = boolean_matches(count_words(new_lines, line), searches, line)
         alerts.write(batch_number, matches.drop("hits"))
 
-    return [
-        batch_sink(
-            warehouse,
-            first_copies(lines.select(*line, "text"), LINE_KEY),
-            table_name,
-            append_alerts,
-        )
-    ]
+    first_sendings = first_copies(lines.select(*line, "text"), LINE_KEY)
+    return [batch_sink(warehouse, first_sendings, table_name, append_alerts)]
 
 
 def _running_word_totals(book_lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
