@@ -56,19 +56,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table whose text is about to be split into words, on all cores.
 
-    Splitting costs far more than reading. A table with too few row groups to occupy the cores is
-    therefore dealt out in runs of rows first. No other table is shuffled.
+    Splitting costs far more than reading. A table whose scan would leave most cores idle, for want
+    of bytes or of row groups, is therefore dealt out in runs of rows. No other table is shuffled.
     """
     rows = read_table(spark, data_dir, name)
-    cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
-    if 2 * len(files) > cores:
+    n_cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    if 2 * len(files) > n_cores:
         return rows
     row_groups = [Location(spark, unquote(file)).row_group_sizes() for file in files]
-    if 2 * sum(map(len, row_groups)) > cores:
+    n_busy = min(rows.rdd.getNumPartitions(), sum(map(len, row_groups)))
+    if 2 * n_busy > n_cores:
         return rows
-    run_length = max(map(sum, row_groups), default=0) // (cores * _RUNS_PER_CORE) + 1
+    run_length = max(map(sum, row_groups), default=0) // (n_cores * _RUNS_PER_CORE) + 1
     run = F.floor(F.col("_metadata.row_index") / run_length)
-    return rows.repartitionById(cores, run.cast("int"))
+    return rows.repartitionById(n_cores, run.cast("int"))
 
 
 def _table_path(data_dir: str, name: str) -> str:

@@ -11,16 +11,24 @@ from pyspark.sql.types import StructType
 from wordloom.errors import MissingTableError
 from wordloom.sources.batch_log import BatchLog
 from wordloom.sources.counting import write_counted
+from wordloom.sources.filesystem import Location
 
 _VERSION = "_version"
 
+# Upserts are worth folding once they reach this share of the snapshot's bytes, or this number.
+_FOLD_SHARE = 0.25
+_MAX_UPSERTS = 1024
+
 
 class KeyedTable:
     """A snapshot sorted by key, plus the rows upserted since.
 
     Every write adds a version and touches no earlier one. A failed write therefore leaves the
     table as it was, and a job can read the table while it writes the next version. One job at a
-    time may write. After ``max_pending`` upserts the table is folded into a new snapshot.
+    time may write.
+
+    After every ``fold_every`` upserts they are folded into a new snapshot, provided that they have
+    grown large beside the old one. So a trickle of changes does not keep rewriting a large table.
     """
 
     def __init__(
@@ -28,12 +36,12 @@ class KeyedTable:
         spark: SparkSession,
         folder: str,
         key: Sequence[str] = ("word",),
-        max_pending: int = 16,
+        fold_every: int = 16,
     ) -> None:
         self._spark = spark
         self.folder = folder
         self.key = list(key)
-        self._max_pending = max_pending
+        self._fold_every = fold_every
         self._snapshots = BatchLog(spark, f"{folder}/snapshots")
         self._upserts = BatchLog(spark, f"{folder}/upserts")
 
@@ -87,7 +95,7 @@ class KeyedTable:
         version = versions[-1] + 1
         stamp = F.lit(version).cast("bigint").alias(_VERSION, metadata={"key": self.key})
         self._upserts.write(version, rows.select("*", stamp))
-        if len(versions) >= self._max_pending:
+        if len(versions) % self._fold_every == 0 and self._is_worth_folding():
             self.compact()
 
     def compact(self) -> int:
@@ -100,6 +108,11 @@ class KeyedTable:
         folders = self._snapshots.finished() | self._upserts.finished()
         return [folders[version] for version in sorted(folders) if version < oldest_needed]
 
+    def _is_worth_folding(self) -> bool:
+        folders = self._snapshots.finished() | self._upserts.finished()
+        sizes = [Location(self._spark, folders[n]).size() for n in self._current_versions()]
+        return sum(sizes[1:]) >= _FOLD_SHARE * sizes[0] or len(sizes) > _MAX_UPSERTS
+
     def _current_versions(self) -> list[int]:
         """The version of the latest snapshot, then those of the upserts after it."""
         snapshots = self._snapshots.finished()
