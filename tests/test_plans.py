@@ -16,7 +16,7 @@ from wordloom.plans.components import connected_components
 from wordloom.plans.concurrency import run_concurrently
 from wordloom.plans.dot_products import dot_products
 from wordloom.plans.factorization import truncated_svd
-from wordloom.plans.joins import attach
+from wordloom.plans.joins import attach, restrict
 from wordloom.plans.ranking import number_rows, running_totals, top_per_group
 from wordloom.plans.reuse import materialize_counted, shared
 
@@ -88,6 +88,14 @@ def test_attaching_a_summary_splits_the_partition_of_a_frequent_key(spark, confi
         attach(rows, summary.withColumn("key", F.col("key").cast("int")), "key")
 
 
+@pytest.mark.parametrize(("max_listed", "joins"), [(2, False), (1, True)])
+def test_few_wanted_keys_are_a_filter_and_many_a_join(spark, max_listed, joins):
+    wanted = frame(spark, [(3,), (3,), (5,)], "id bigint")
+    restricted = restrict(spark.range(10), wanted, max_listed)
+    assert_same_rows(restricted, [(3,), (5,)])
+    assert ("Join" in final_plan(restricted)) == joins
+
+
 def test_branches_share_one_shuffle_despite_their_own_filters(spark):
     def two_branches(rows):
         return rows.where("key = 1").select("key").union(rows.select("count"))

@@ -12,6 +12,7 @@ from wordloom import queries
 from wordloom.jobs import build, maintenance, reporting, resumable
 from wordloom.jobs.export import export_column, export_table
 from wordloom.jobs.intake import JobReport
+from wordloom.jobs.refresh import refresh_files, store_file_counts
 from wordloom.operators import reports
 from wordloom.operators.cells import FAMILY, QUALIFIER
 from wordloom.sources.index_files import DEFAULT_SHARDS, find_in_shards, read_raw_index_lines
@@ -156,11 +157,15 @@ def extend_index(
 
 
 def store_counts(
-    warehouse: Warehouse, corpus: str, counts_table: str = FILE_COUNTS_TABLE, strict: bool = False
+    warehouse: Warehouse,
+    corpus: str,
+    counts_table: str = FILE_COUNTS_TABLE,
+    table: str = KEYED_TABLE,
+    strict: bool = False,
 ) -> JobReport:
-    """Store the counts per word and file, from which refresh works."""
+    """Store the counts per word and file and the keyed table, for refresh to keep current."""
     lines = _read_corpus(warehouse, corpus)
-    return maintenance.store_file_counts(warehouse, lines, counts_table, strict=strict)
+    return store_file_counts(warehouse, lines, counts_table, table, strict=strict)
 
 
 def refresh(
@@ -171,7 +176,7 @@ def refresh(
 ) -> JobReport:
     """Apply notices of rewritten and deleted files to the stored counts and the keyed table."""
     changes = warehouse.spark.read.parquet(changes_parquet)
-    return maintenance.refresh_files(warehouse, changes, counts_table, table)
+    return refresh_files(warehouse, changes, counts_table, table)
 
 
 def find(

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 
 from wordloom.jobs.intake import JobReport, count_corpus
 from wordloom.operators.cells import word_table
-from wordloom.operators.changes import FILE_UNIT, apply_file_changes, screen_puts, winning_puts
-from wordloom.operators.corpus import screen_file_names
-from wordloom.operators.counts import merge_counts, screen_counts, word_totals
+from wordloom.operators.changes import screen_puts, winning_puts
+from wordloom.operators.counts import merge_counts, screen_counts
 from wordloom.operators.postings import parse_postings, posting_lists, screen_index_lines
 from wordloom.plans.reuse import materialize
 from wordloom.sources.filesystem import Location
@@ -18,9 +17,6 @@ from wordloom.sources.warehouse import Warehouse
 PUTS_QUARANTINE = "puts"
 COUNTS_QUARANTINE = "counts"
 INDEX_LINES_QUARANTINE = "index_lines"
-FILE_CHANGES_QUARANTINE = "file_changes"
-
-_FILE_COUNTS_KEY = ("file_name", "word")
 
 
 def apply_puts(warehouse: Warehouse, puts: DataFrame, table_name: str) -> JobReport:
@@ -62,31 +58,6 @@ def extend_index(
     return JobReport(write_index(posting_lists(merged), folder), n_nameless + n_damaged)
 
 
-def store_file_counts(
-    warehouse: Warehouse, lines: DataFrame, counts_table: str, *, strict: bool = False
-) -> JobReport:
-    """Store the counts per word and file name from which :func:`refresh_files` works."""
-    counts, n_quarantined = count_corpus(warehouse, lines, strict=strict, by=FILE_UNIT)
-    return JobReport(
-        warehouse.keyed_table(counts_table, _FILE_COUNTS_KEY).replace(counts), n_quarantined
-    )
-
-
-def refresh_files(
-    warehouse: Warehouse, changes: DataFrame, counts_table: str, table_name: str
-) -> JobReport:
-    """Apply notices of rewritten and deleted files to the stored counts, then to the keyed table.
-
-    No unchanged text is read. A run that stops between the two tables can simply be repeated.
-    """
-    accepted, rejected = screen_file_names(changes)
-    n_quarantined = warehouse.quarantine(FILE_CHANGES_QUARANTINE, rejected)
-    file_counts = warehouse.keyed_table(counts_table, _FILE_COUNTS_KEY)
-    file_counts.replace(apply_file_changes(file_counts.read(), accepted), presorted=True)
-    totals = word_totals(merge_counts(file_counts.read()))
-    return JobReport(warehouse.keyed_table(table_name).replace(totals), n_quarantined)
-
-
 def migrate_cells(warehouse: Warehouse, dump: DataFrame, table_name: str) -> JobReport:
     """Store a dump of versioned binary cells as a typed table with one row per key."""
     return JobReport(

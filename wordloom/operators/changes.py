@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.operators.corpus import with_book
-from wordloom.operators.counts import count_words
+from wordloom.operators.counts import count_words, merge_counts, with_average, word_totals
 from wordloom.operators.screening import Screened, screen
 from wordloom.plans.joins import attach
 from wordloom.plans.ranking import top_per_group
@@ -49,3 +49,25 @@ def apply_file_changes(file_counts: DataFrame, changes: DataFrame) -> DataFrame:
     changed_names = changes.select("file_name").distinct()
     untouched = attach(file_counts, changed_names, "file_name", "left_anti")
     return count_words(with_book(rewritten), FILE_UNIT).unionByName(untouched)
+
+
+def changed_counts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The counts per word and file that differ ``after`` a change; a vanished one is 0."""
+    key = ["word", *FILE_UNIT]
+    both = before.withColumnRenamed("tf", "old_tf").join(after, key, "full").fillna(0)
+    return both.where(F.col("tf") != F.col("old_tf")).select(*key, "tf")
+
+
+def adjusted_totals(totals: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The library's ``totals`` once the counts ``before`` of some whole books become ``after``."""
+    columns = ["word", "total", "n_books"]
+    taken_out = word_totals(merge_counts(before)).select("word", -F.col("total"), -F.col("n_books"))
+    put_in = word_totals(merge_counts(after)).select(*columns)
+    sums = (
+        totals.select(*columns)
+        .union(taken_out)
+        .union(put_in)
+        .groupBy("word")
+        .agg(F.sum("total").alias("total"), F.sum("n_books").alias("n_books"))
+    )
+    return with_average(sums.where(F.col("n_books") > 0))

@@ -23,6 +23,20 @@ def attach(
     return left.join(right, [*key, "_hash"], how).drop("_hash")
 
 
+def restrict(rows: DataFrame, wanted: DataFrame, max_listed: int = 1000) -> DataFrame:
+    """The ``rows`` whose key is among the values of the one-column table ``wanted``.
+
+    Up to ``max_listed`` values become a filter, which lets a scan skip most of a table sorted by
+    that key. More of them are joined.
+    """
+    [key] = wanted.columns
+    values = wanted.distinct()
+    listed = [value for (value,) in values.limit(max_listed + 1).collect()]
+    if len(listed) <= max_listed:
+        return rows.where(F.col(key).isin(listed))
+    return attach(rows, values, key, "left_semi")
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """``aggregate`` over all of ``rows``, as a value that any other DataFrame can use."""
     return rows.select(aggregate).scalar()

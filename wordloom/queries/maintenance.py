@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordloom.jobs import maintenance
+from wordloom.jobs import maintenance, refresh
 from wordloom.operators import audits, changes
 from wordloom.operators.counts import with_word_averages, word_averages
 from wordloom.operators.postings import screen_index_lines
@@ -51,11 +51,10 @@ def merge_index_with_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table after files were rewritten, added or deleted, without a full rebuild."""
-    warehouse = Warehouse.scratch(spark)
-    maintenance.store_file_counts(warehouse, inputs.corpus_lines(spark, data_dir), "file_counts")
-    maintenance.refresh_files(
-        warehouse, read_table(spark, data_dir, "file_changes"), "file_counts", AVERAGES
-    )
+    warehouse, lines = Warehouse.scratch(spark), inputs.corpus_lines(spark, data_dir)
+    notices = read_table(spark, data_dir, "file_changes")
+    refresh.store_file_counts(warehouse, lines, "file_counts", AVERAGES)
+    refresh.refresh_files(warehouse, notices, "file_counts", AVERAGES)
     return warehouse.read(AVERAGES)
 
 

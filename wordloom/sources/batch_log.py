@@ -43,4 +43,7 @@ class BatchLog:
         folders = [finished[number] for number in (finished if numbers is None else numbers)]
         if not folders:
             raise MissingTableError(f"{self.folder} holds no finished batch")
-        return self._spark.read.parquet(*folders, mergeSchema=len(folders) > 1)
+        # The first task of a write always leaves a file, and one per batch tells its columns.
+        samples = [f"{folder}/part-00000-*" for folder in folders]
+        schema = self._spark.read.parquet(*samples, mergeSchema=True).schema
+        return self._spark.read.schema(schema).parquet(*folders)

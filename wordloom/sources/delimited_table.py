@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wordloom.errors import OutputExistsError
 from wordloom.functions.formats import (
     FIELD_SEPARATOR,
     NULL_MARKER,
@@ -40,13 +41,13 @@ class DelimitedTable:
         self.folder = folder
 
     def create(self) -> DelimitedTable:
-        """Declare the table over its folder, unless the catalog knows it already."""
-        if not self._spark.catalog.tableExists(self.name):
-            location = Location(self._spark, self.folder)
+        """Declare the table over its folder, unless the catalog has it there already."""
+        catalog, location = self._spark.catalog, Location(self._spark, self.folder)
+        if not catalog.tableExists(self.name):
             location.make_folder()
-            self._spark.catalog.createTable(
-                self.name, str(location), "csv", _SCHEMA, **_TEXT_OPTIONS
-            )
+            catalog.createTable(self.name, str(location), "csv", _SCHEMA, **_TEXT_OPTIONS)
+        elif self._declared_folder() != str(location):
+            raise OutputExistsError(f"the catalog has another table named {self.name}")
         return self
 
     def load(self, path: str) -> int:
@@ -71,6 +72,11 @@ class DelimitedTable:
         """Every row of the table."""
         return self._spark.table(self.name)
 
+    def _declared_folder(self) -> str | None:
+        described = self._spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [self.name])
+        folder = described.where(F.col("col_name") == "Location").first()
+        return folder and str(Location(self._spark, folder.data_type))
+
 
 def _quoted_if_needed(word: Column) -> Column:
     """Shield a first character that the CSV parser would take for a byte-order mark or a quote."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,7 @@ from wordloom.sources.counting import write_counted
 from wordloom.sources.filesystem import Location
 
 _VERSION = "_version"
+_DELETED = "_deleted"
 
 # Upserts are worth folding once they reach this share of the snapshot's bytes, or this number.
 _FOLD_SHARE = 0.25
@@ -49,6 +50,10 @@ class KeyedTable:
         """Whether any write to the table has finished."""
         return bool(self._snapshots.finished())
 
+    def version(self) -> int:
+        """A number that rises with every write; 0 before the first."""
+        return max(self._current_versions(), default=0)
+
     def create(self, schema: str) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
@@ -70,7 +75,8 @@ class KeyedTable:
         if len(versions) > 2:
             is_newest = F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(*key))
             upserts = upserts.withColumn("_newest", is_newest).where("_newest").drop("_newest")
-        return untouched.unionByName(upserts.drop(_VERSION), allowMissingColumns=True)
+        written = upserts.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
+        return untouched.unionByName(written, allowMissingColumns=True)
 
     def replace(self, rows: DataFrame, *, presorted: bool = False) -> int:
         """Make ``rows`` the whole table, creating it if need be, and return their number.
@@ -79,22 +85,26 @@ class KeyedTable:
         that already lie in such ranges can be marked ``presorted`` to save the shuffle.
         """
         ordered = rows if presorted else rows.orderBy(*self.key)
-        version = max(self._current_versions(), default=0) + 1
+        version = self.version() + 1
         return write_counted(ordered, lambda snapshot: self._snapshots.write(version, snapshot))
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, *, delete_if: Column | None = None) -> None:
         """Replace the rows with these keys, add the new ones and keep the rest.
 
         Keys must be unique in ``rows`` and not null. The cost follows the size of ``rows``, not
-        that of the table, and repeating the last upsert changes nothing.
+        that of the table, and repeating the last upsert changes nothing. A row that meets
+        ``delete_if`` takes its key out of the table instead.
         """
+        deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
         versions = self._current_versions()
         if not versions:
-            self._snapshots.write(1, rows)
+            self._snapshots.write(1, rows.where(~deleted))
             return
+        if not set(self.key) <= set(self._snapshots.read(versions[:1]).columns):
+            raise ValueError(f"the table at {self.folder} has no key {self.key}")
         version = versions[-1] + 1
         stamp = F.lit(version).cast("bigint").alias(_VERSION, metadata={"key": self.key})
-        self._upserts.write(version, rows.select("*", stamp))
+        self._upserts.write(version, rows.select("*", stamp, deleted.alias(_DELETED)))
         if len(versions) % self._fold_every == 0 and self._is_worth_folding():
             self.compact()
 

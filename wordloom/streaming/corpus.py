@@ -14,7 +14,7 @@ from wordloom.operators.corpus import LINE_KEY, screen_file_names, tokenize, wit
 from wordloom.operators.counts import count_words, with_average
 from wordloom.operators.reports import by_average
 from wordloom.operators.search import boolean_matches
-from wordloom.plans.joins import attach
+from wordloom.plans.joins import restrict
 from wordloom.plans.ranking import top_per_group
 from wordloom.plans.reuse import cached
 from wordloom.sources.warehouse import Warehouse
@@ -63,10 +63,7 @@ def maintain_daily_top_words(
     def rank_changed_days(changed: DataFrame, _: int) -> None:
         with cached(changed):
             all_words.upsert(changed)
-            # A filter on the span of days reaches the files' statistics, which a join does not.
-            earliest, latest = changed.select(F.min("day"), F.max("day")).first()
-            days = all_words.read().where(F.col("day").between(earliest, latest))
-            days = attach(days, changed.select("day").distinct(), "day", "left_semi")
+            days = restrict(all_words.read(), changed.select("day"))
             best = top_per_group(days, ["day"], by_average(), k)
             top_words.upsert(best.select("day", "rank", "word", "total", "n_books", "avg_count"))
 
