@@ -51,17 +51,16 @@ def cluster_books(
     own, least = F.get("distances", "cluster"), F.array_min("distances")
     misplaced = least < own - _MIN_GAIN
     nearest = (F.array_position("distances", least) - 1).cast("int")
+    next_cluster = F.when(misplaced, nearest).otherwise(F.col("cluster")).alias("cluster")
+    # Every step lowers the summed distance, so the steps come to an end.
     while True:
         means = _means(values, assigned, k)
         measured = _with_distances(assigned, values, means, k)
-        books, n_misplaced = materialize_measured(measured, F.count_if(misplaced))
+        measured, n_misplaced = materialize_measured(measured, F.count_if(misplaced))
         if n_misplaced <= tolerance * space.n_books:
-            return BookClusters(
-                space.features, means, books.select("book", "cluster", own.alias("distance"))
-            )
-        assigned = books.select(
-            "book", F.when(misplaced, nearest).otherwise(F.col("cluster")).alias("cluster")
-        )
+            books = measured.select("book", "cluster", own.alias("distance"))
+            return BookClusters(space.features, means, books)
+        assigned = measured.select("book", next_cluster)
 
 
 def _first_clusters(vectors: DataFrame, k: int) -> DataFrame:
@@ -111,6 +110,5 @@ def _with_distances(assigned: DataFrame, values: DataFrame, means: DataFrame, k:
     distances = [
         F.greatest(from_origin[n] + F.zeroifnull(F.col("shifts")[n]), F.lit(0.0)) for n in range(k)
     ]
-    return assigned.join(shifted, "book", "left").select(
-        "book", "cluster", F.array(*distances).alias("distances")
-    )
+    every_book = assigned.join(shifted, "book", "left")
+    return every_book.select("book", "cluster", F.array(*distances).alias("distances"))
