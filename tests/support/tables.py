@@ -27,6 +27,7 @@ AWKWARD_NAMES = [
     "\uff5e1.t.txt.segment", "\U00020b9f1.t.txt.segment", "07.unsigned.txt.segment",
     "08.unsigned.txt.segment", ".txt.segment", "_hidden.txt.segment", "_k=v.txt.segment",
     " padded .txt.segment", "x" * 243 + ".txt.segment", "a.txt", "a.txt.", "bare", "gz", "...",
+    "\xe9.txt.segment", "e\u0301.txt.segment",
 ]
 
 

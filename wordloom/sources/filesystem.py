@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -27,7 +28,7 @@ class Location:
 
     def uri(self) -> str:
         """The location as an absolute, percent-encoded URI."""
-        return self._path.toUri().toASCIIString()
+        return quote(self._path.toUri().toString(), safe="%/:@")
 
     def mounted_path(self) -> str | None:
         """The operating system's path, if the file system is a mounted one."""
