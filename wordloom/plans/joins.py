@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.plans.reuse import materialize_measured
+
+_MAX_BROADCAST_BYTES = 32 << 20
+
 
 def attach(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left"
@@ -23,6 +27,21 @@ def attach(
     return left.join(right, [*key, "_hash"], how).drop("_hash")
 
 
+def attach_measured(
+    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left"
+) -> DataFrame:
+    """Like :func:`attach`, for ``rows`` that are dear to shuffle, such as whole texts.
+
+    The summary is computed and measured first. Up to 32 MB of it are broadcast, so that the rows
+    stay where they are; a larger one is joined through a shuffle.
+    """
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    summary, n_bytes = materialize_measured(summary, F.sum(row_bytes))
+    if n_bytes <= _MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(summary), on, how)
+    return attach(rows, summary, on, how)
+
+
 def restrict(rows: DataFrame, wanted: DataFrame, max_listed: int = 1000) -> DataFrame:
     """The ``rows`` whose key is among the values of the one-column table ``wanted``.
 

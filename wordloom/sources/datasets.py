@@ -50,16 +50,21 @@ _RUNS_PER_CORE = 4
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan the table ``name`` of ``data_dir``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table whose text is about to be split into words, on all cores.
+    """Scan a table whose text is about to be split into words, on all cores."""
+    return on_all_cores(read_table(spark, data_dir, name))
 
-    Splitting costs far more than reading. A table whose scan would leave most cores idle, for want
-    of bytes or of row groups, is therefore dealt out in runs of rows. No other table is shuffled.
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """The Parquet scan ``rows``, laid out for work that costs far more than reading.
+
+    A table whose scan would leave most cores idle, for want of bytes or of row groups, is dealt
+    out in runs of rows. No other table is shuffled.
     """
-    rows = read_table(spark, data_dir, name)
+    spark = rows.sparkSession
     n_cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
     if 2 * len(files) > n_cores:
         return rows
@@ -72,5 +77,6 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.repartitionById(n_cores, run.cast("int"))
 
 
-def _table_path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str) -> str:
+    """Where the table ``name`` lies in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
