@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 
 from wordloom.llm import recipe
 from wordloom.llm.columns import or_empty, word_count
+from wordloom.llm.embedding_dedup import near_duplicate_vectors
+from wordloom.llm.jaccard import similarity_classes
+from wordloom.llm.license_catalog import standard_licenses
+from wordloom.llm.licenses import scan_licenses
 from wordloom.llm.mixing import plan_mix
+from wordloom.llm.page_archives import archive_pages, page_inventory
 from wordloom.llm.sharding import write_shuffled_shards
 from wordloom.llm.tables import read_documents, read_table
 from wordloom.llm.toxicity import with_toxicity
+from wordloom.llm.warc import read_archives
 from wordloom.plans.reuse import materialize
 from wordloom.sources.scratch import scratch_folder
 
@@ -55,8 +61,30 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of documents linked by 90% of their three-word shingles."""
+    return similarity_classes(read_documents(spark, data_dir), n_words=3, threshold=0.9)
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded bytes."""
     tokenizer = recipe.load_tokenizer(spark)
     encoded = tokenizer.encode(read_documents(spark, data_dir).select("doc_id", "text"))
     return encoded.select("doc_id", *recipe.token_digests(tokenizer, "ids"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard licence that each document is, if any, and those whose notices it holds."""
+    found = scan_licenses(read_documents(spark, data_dir), standard_licenses(spark))
+    return found.withColumn("notices", F.array_join("notices", ","))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and class among the vectors of its label, at a cosine of 0.93."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record, read back from web archives that hold each repeated payload once."""
+    pages = read_table(spark, data_dir, "pages")
+    return page_inventory(read_archives(archive_pages(pages, scratch_folder(spark, "archives"))))
