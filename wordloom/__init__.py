@@ -7,4 +7,11 @@ Three relations carry almost everything, and the whole library uses these names
 ``averages``  ``(word, avg_count)``: a word's occurrences per book that contains it.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels with its job, so executors need no installation of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
