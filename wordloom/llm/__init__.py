@@ -3,10 +3,3 @@
 Nothing else in the library depends on this subpackage. Its operators take DataFrames; unless a
 parameter says otherwise, a table of documents has the columns ``doc_id`` and ``text``.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with its job, so executors need no installation of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
