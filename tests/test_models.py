@@ -25,17 +25,21 @@ from wordloom.queries import inputs
 GENRES = "abcdefgh"
 
 
-@pytest.fixture(scope="module")
-def library(spark):
-    """Eight books for each of eight authors, each author with words of their own."""
+def planted_counts(genres: str) -> list[tuple]:
+    """Eight books for each genre or author, each of which has words of its own."""
     rng = random.Random(0)
     rows = []
-    for genre in GENRES:
+    for genre in genres:
         vocabulary = [f"{genre}_{n}" for n in range(20)] + [f"common_{n}" for n in range(20)]
         for number in range(8):
-            drawn = Counter(rng.choices(vocabulary, k=200) + [f"{rng.choice(GENRES)}_0"])
+            drawn = Counter(rng.choices(vocabulary, k=200) + [f"{rng.choice(genres)}_0"])
             rows += [(word, f"{genre}{number}", tf) for word, tf in drawn.items()]
-    return frame(spark, rows, COUNTS)
+    return rows
+
+
+@pytest.fixture(scope="module")
+def library(spark):
+    return frame(spark, planted_counts(GENRES), COUNTS)
 
 
 def test_held_out_books_are_given_to_their_authors(spark, library, tmp_path):
@@ -55,12 +59,9 @@ def test_without_signed_books_no_author_is_named(spark):
     assert rows_of(answers) == [("01.x", None, None)]
 
 
-@pytest.mark.parametrize("max_slots", [1000, 120])
-def test_clusters_are_the_planted_genres_even_if_features_share_slots(library, max_slots):
-    space = feature_space(library, max_slots=max_slots)
-    clustered = rows_of(cluster_books(library, space).books)
+def test_clusters_are_the_planted_genres(library):
+    clustered = rows_of(cluster_books(library, feature_space(library)).books)
     members = {(book[0], cluster) for book, cluster, _ in clustered}
-    assert space.n_slots == min(180, max_slots)
     assert len(members) == 8 and {cluster for _, cluster in members} == set(range(8))
 
 
@@ -105,20 +106,22 @@ def test_books_that_all_have_the_same_words_lie_at_the_origin(spark):
     assert_same_rows(cluster_books(counts, space).books, [("a", 0, 0.0), ("b", 0, 0.0)])
 
 
-def test_singular_values_hold_with_more_features_than_slots(spark, sample_dir):
+def test_singular_values_of_the_sample_are_exact(spark, sample_dir):
     exact = np.linalg.svd(brute_force.unit_vectors(sample_dir)[1], compute_uv=False)[:8]
     counts = inputs.stored_book_counts(spark, sample_dir)
-    space = feature_space(counts, max_slots=2048)
-    found = latent_space(counts, space).books.select("singular_value").distinct()
-    assert space.n_features > space.n_slots
+    found = latent_space(counts, feature_space(counts)).books.select("singular_value").distinct()
     np.testing.assert_allclose(sorted(np.ravel(rows_of(found)), reverse=True), exact, rtol=0.01)
 
 
-def test_the_main_topic_of_a_book_is_led_by_words_of_its_genre(library):
-    described = describe_books(learn_topics(library, feature_space(library)), n_words=30)
-    main_topics = {book: words for book, _, _, words in rows_of(described.orderBy("share"))}
-    fitting = [f"{book[0]}_" in words for book, words in main_topics.items()]
-    assert np.mean(fitting) >= 0.9 and len(set(main_topics.values())) >= 6
+def test_twelve_genres_become_twelve_topics_over_all_words(spark):
+    counts = [*planted_counts("abcdefghijkl"), ("only_once", "a0", 1)]
+    model = learn_topics(frame(spark, counts, COUNTS), k=12)
+    main_topics = rows_of(describe_books(model).where("share > 0.5"))
+    assert len(main_topics) == 12 * 8 and len({topic for _, topic, _, _ in main_topics}) == 12
+    for book, _, _, words in main_topics:
+        assert [word[:2] for word in words.split()] == [f"{book[0]}_"] * 10
+    totals = model.words.groupBy("topic").agg(F.count("*"), F.sum("weight")).drop("topic")
+    assert_same_rows(totals, [(len({word for word, _, _ in counts}), 1.0)] * 12)
 
 
 def test_words_used_alike_become_nearest_words(spark):
@@ -142,23 +145,21 @@ def test_words_used_alike_become_nearest_words(spark):
 
 
 class TestNearestWords:
-    @pytest.fixture
-    def points(self) -> np.ndarray:
-        rng = np.random.default_rng(0)
-        points = rng.normal(size=(60, 16)).repeat(20, axis=0) + 0.4 * rng.normal(size=(1200, 16))
-        return (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
-
-    def recall(self, spark, points, **options) -> float:
-        rows = [(str(n), 100, point) for n, point in enumerate(points.tolist())]
-        vectors = frame(spark, rows, "word string, n_neighbours bigint, vector array<float>")
+    def recall(self, spark, n_words: int, **options) -> float:
+        """Among vectors without any structure, which are the hardest to hash."""
+        points = np.random.default_rng(0).normal(size=(n_words, 16))
+        points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+        rows = [(str(n), point) for n, point in enumerate(points.tolist())]
+        vectors = frame(spark, rows, "word string, vector array<float>")
         found = defaultdict(set)
         for word, _, related, _ in rows_of(nearest_words(vectors, **options)):
             found[int(word)].add(int(related))
         exact = np.argsort(-points @ points.T, axis=1)[:, 1:6]
         return np.mean([len(found[n] & set(nearest)) / 5 for n, nearest in enumerate(exact)])
 
-    def test_a_crowded_bucket_is_searched_in_full(self, spark, points):
-        assert self.recall(spark, points, bucket_size=5000, tile_size=250) == 1
+    def test_a_crowded_bucket_is_searched_in_full(self, spark):
+        assert self.recall(spark, 1200, bucket_size=5000, tile_size=250) == 1
 
-    def test_hashing_finds_nearly_all_true_neighbours(self, spark, points):
-        assert self.recall(spark, points, bucket_size=50) >= 0.95
+    @pytest.mark.parametrize("n_words", [500, 5000])
+    def test_recall_does_not_fall_with_the_size_of_the_vocabulary(self, spark, n_words):
+        assert self.recall(spark, n_words, bucket_size=100) >= 0.95

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.frames import final_plan, frame
+from wordloom.errors import NotConvergedError
 from wordloom.plans.components import connected_components
 from wordloom.plans.concurrency import run_concurrently
 from wordloom.plans.dot_products import dot_products
@@ -161,6 +162,15 @@ def test_leading_singular_triples(spark, spectrum):
     assert np.linalg.norm(dense @ v / factors.singular_values - u, axis=0).max() < 0.01
 
 
+@pytest.mark.parametrize("each_factor", [True, False])
+def test_factors_that_have_not_converged_are_never_returned(spark, each_factor):
+    dense = np.random.default_rng(0).normal(size=(30, 30))
+    entries = [(*cell, float(weight)) for cell, weight in np.ndenumerate(dense)]
+    matrix = frame(spark, entries, "row int, column int, weight double")
+    with pytest.raises(NotConvergedError):
+        truncated_svd(matrix, 2, spare=0, each_factor=each_factor, max_passes=2)
+
+
 def test_concurrent_jobs_keep_their_order_and_report_failure(spark):
     assert run_concurrently(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

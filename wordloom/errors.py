@@ -23,3 +23,7 @@ class RowCountError(WordloomError):
 
 class SharedFolderError(WordloomError):
     """The cluster names no shared folder for intermediate tables."""
+
+
+class NotConvergedError(WordloomError):
+    """An iterative fit did not reach its tolerance in the passes that it was allowed."""

@@ -1,26 +1,20 @@
 """Groups of books with similar word use, by k-means on unit vectors of weighted counts.
 
-Started at random, k-means often splits one true group and joins two others. So MLlib first finds
-several times too many clusters, the closest of those are merged, and plain k-means steps finish
-from there. Those last steps run on tables, so means and distances are exact at any size.
+Plain k-means steps refine a rough first grouping. They run on tables, so means and distances are
+exact at any size.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.models.features import FeatureSpace
+from wordloom.models.seeding import first_clusters
 from wordloom.plans.joins import attach
-from wordloom.plans.reuse import cached, materialize, materialize_measured
-
-# How many small clusters are found for each one that is asked for.
-_SURPLUS = 4
+from wordloom.plans.reuse import materialize, materialize_counted, materialize_measured
 
 # A book changes its cluster only for a gain above floating-point error.
 _MIN_GAIN = 1e-10
@@ -42,11 +36,8 @@ def cluster_books(
     counts: DataFrame, space: FeatureSpace, k: int = 8, tolerance: float = 0.01
 ) -> BookClusters:
     """Sort all books into ``k`` clusters. At most ``tolerance`` of them are nearer another mean."""
-    values = materialize(space.unit_entries(counts).select("book", "word", "slot", "sign", "value"))
-    if space.n_books:
-        assigned = _first_clusters(space.vectors(values, "value"), k)
-    else:
-        assigned = space.books.withColumn("cluster", F.lit(0))
+    values, n_values = materialize_counted(space.unit_entries(counts))
+    assigned = first_clusters(space.books, values, n_values, k)
 
     own, least = F.get("distances", "cluster"), F.array_min("distances")
     misplaced = least < own - _MIN_GAIN
@@ -63,32 +54,6 @@ def cluster_books(
         assigned = measured.select("book", next_cluster)
 
 
-def _first_clusters(vectors: DataFrame, k: int) -> DataFrame:
-    # The block solver fails if there are fewer distinct vectors than clusters.
-    kmeans = KMeans(k=_SURPLUS * k, featuresCol="vector", solver="row", maxIter=10, seed=0)
-    with cached(vectors):
-        model = kmeans.fit(vectors)
-        merged = _merge(np.array(model.clusterCenters()), model.summary.clusterSizes, k)
-        cluster = F.get(F.lit(merged), "prediction").alias("cluster")
-        return materialize(model.transform(vectors).select("book", cluster))
-
-
-def _merge(centres: np.ndarray, sizes: list[int], k: int) -> list[int]:
-    """The group of each centre, after joining groups by Ward's rule until ``k`` are left."""
-    products, weights = centres @ centres.T, np.maximum(sizes[: len(centres)], 1e-9)
-    groups = np.arange(len(centres))
-
-    def cost(pair: tuple[int, int]) -> float:
-        one, other = (weights * (groups == group) for group in pair)
-        gap = one / one.sum() - other / other.sum()
-        return gap @ products @ gap / (1 / one.sum() + 1 / other.sum())
-
-    for _ in range(len(centres) - k):
-        kept, absorbed = min(combinations(np.unique(groups), 2), key=cost)
-        groups[groups == absorbed] = kept
-    return np.unique(groups, return_inverse=True)[1].tolist()
-
-
 def _means(values: DataFrame, assigned: DataFrame, k: int) -> DataFrame:
     """``(word, means)``. The mean of a cluster without books is the origin."""
     sizes = dict(assigned.groupBy("cluster").count().collect())

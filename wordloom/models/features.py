@@ -4,69 +4,37 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.functions.vectors import sparse_vector
 from wordloom.operators.counts import book_frequencies
 from wordloom.plans.joins import attach
-from wordloom.plans.partitions import spread
-from wordloom.plans.ranking import number_rows
-from wordloom.plans.reuse import materialize_counted
+from wordloom.plans.reuse import materialize, materialize_counted
 
 # A feature is a word that at least one book in this many contains. That allows at most this many
 # times the vocabulary of an average book, however many books there are.
 ONE_BOOK_IN = 10
 
-# The longest vector that MLlib gets. It sends its dense models to every executor, and at this
-# length each cluster or topic takes 4 MB.
-MAX_SLOTS = 1 << 19
-
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """The ``books`` of a library and its features ``(word, n_books, rarity, number, slot, sign)``.
-
-    Each feature has a slot of the vector to itself while there are enough. Beyond that, the less
-    widespread features share slots under random signs, which keeps lengths and angles nearly
-    unchanged (Weinberger et al., "Feature Hashing for Large Scale Multitask Learning", 2009).
-    """
+    """The ``books`` of a library and its ``features`` ``(word, n_books, rarity)``."""
 
     books: DataFrame
     features: DataFrame
     n_books: int
-    n_features: int
-    n_slots: int
-
-    def entries(self, counts: DataFrame) -> DataFrame:
-        """The counts of the features, each with the columns of its feature."""
-        return attach(counts, self.features, "word", "inner")
 
     def unit_entries(self, counts: DataFrame) -> DataFrame:
-        """The entries with a ``value`` above 0: ``tf * rarity``, scaled to length 1 per book."""
-        entries = self.entries(counts).where(F.col("rarity") > 0)
-        weight = F.col("tf") * F.col("rarity")
-        lengths = entries.groupBy("book").agg(F.sqrt(F.sum(weight * weight)).alias("length"))
-        return attach(entries, lengths, "book").withColumn("value", weight / F.col("length"))
+        """``(book, word, value)`` above 0: ``tf * rarity``, scaled to length 1 per book."""
+        entries = attach(counts, self.features, "word", "inner").where(F.col("rarity") > 0)
+        return unit_vectors(entries, F.col("tf") * F.col("rarity"))
 
-    def vectors(self, entries: DataFrame, value: str) -> DataFrame:
-        """``(book, vector)`` for every book, from the column ``value`` of its ``entries``."""
-        slots = entries.select("book", "slot", (F.col("sign") * F.col(value)).alias("value"))
-        if self.n_features > self.n_slots:
-            slots = slots.groupBy("book", "slot").agg(F.sum("value").alias("value"))
-        n_entries = self.features.select(F.zeroifnull(F.sum("n_books"))).first()[0]
-        all_books = slots.unionByName(self.books, allowMissingColumns=True)
-        vector = sparse_vector(F.col("slot"), F.col("value"), self.n_slots)
-        return spread(all_books, n_entries, "book").groupBy("book").agg(vector.alias("vector"))
 
-    def by_word(self, weights: np.ndarray, column: str) -> DataFrame:
-        """``(word, <column>, weight)`` of a matrix with a row per slot; columns start at 0."""
-        slot, number = np.indices(weights.shape, dtype=np.int32).reshape(2, -1)
-        cells = pa.table({"slot": slot, column: number, "weight": weights.ravel()})
-        named = self.features.join(self.features.sparkSession.createDataFrame(cells), "slot")
-        return named.select("word", column, (F.col("sign") * F.col("weight")).alias("weight"))
+def unit_vectors(entries: DataFrame, weight: Column) -> DataFrame:
+    """``(book, word, value)``: the ``weight`` of each entry, scaled to length 1 per book."""
+    lengths = entries.groupBy("book").agg(F.sqrt(F.sum(weight * weight)).alias("length"))
+    value = (weight / F.col("length")).alias("value")
+    return attach(entries, lengths, "book").select("book", "word", value)
 
 
 def widespread_words(counts: DataFrame, n_books: int, one_book_in: int = ONE_BOOK_IN) -> DataFrame:
@@ -74,17 +42,9 @@ def widespread_words(counts: DataFrame, n_books: int, one_book_in: int = ONE_BOO
     return book_frequencies(counts).where(F.col("n_books") * one_book_in >= n_books)
 
 
-def feature_space(
-    counts: DataFrame, one_book_in: int = ONE_BOOK_IN, max_slots: int = MAX_SLOTS
-) -> FeatureSpace:
-    """Choose the features, numbered from the most widespread. ``counts`` is read more than once."""
+def feature_space(counts: DataFrame, one_book_in: int = ONE_BOOK_IN) -> FeatureSpace:
+    """Choose the features. ``counts`` is read more than once."""
     books, n_books = materialize_counted(counts.select("book").distinct())
     words = widespread_words(counts, n_books, one_book_in)
-    numbered = number_rows(words, "number", [F.desc("n_books"), "word"])
-    is_flipped = (F.col("number") >= max_slots) & (F.xxhash64("word") < 0)
-    features, n_features = materialize_counted(
-        numbered.withColumn("rarity", F.ln(n_books / F.col("n_books")))
-        .withColumn("slot", F.col("number") % max_slots)
-        .withColumn("sign", F.when(is_flipped, -1.0).otherwise(1.0))
-    )
-    return FeatureSpace(books, features, n_books, n_features, min(max(n_features, 1), max_slots))
+    features = materialize(words.withColumn("rarity", F.ln(n_books / F.col("n_books"))))
+    return FeatureSpace(books, features, n_books)

@@ -25,7 +25,7 @@ class LatentSpace(NamedTuple):
 
 def latent_space(counts: DataFrame, space: FeatureSpace, dimensions: int = 8) -> LatentSpace:
     """Reduce the books to ``dimensions`` coordinates each, or to the rank if that is lower."""
-    entries = space.unit_entries(counts).select("book", "word", "value")
+    entries = space.unit_entries(counts)
     factors = truncated_svd(materialize(entries.toDF("row", "column", "weight")), dimensions)
     values = factors.singular_values.tolist()
 

@@ -1,84 +1,132 @@
-"""Topics of the library, by latent Dirichlet allocation over the counts per word and book."""
+"""Topics of the library, from the counts of all its words in all its books.
+
+A book is a mixture of topics, and a topic a distribution over words. Both are fitted by expectation
+maximization (Hofmann, "Probabilistic Latent Semantic Analysis", 1999), with light smoothing. A pass
+joins every count to the loads of its word and its book, splits it among the topics, and sums the
+parts to new loads. The loads stay tables, so neither vocabulary nor library is limited.
+"""
 
 from __future__ import annotations
 
-from dataclasses import replace
+import math
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.models.features import FeatureSpace
+from wordloom.models.features import unit_vectors
+from wordloom.models.seeding import first_clusters
+from wordloom.operators.counts import weigh_by_rarity
 from wordloom.plans.joins import attach
 from wordloom.plans.lists import joined_in_order
 from wordloom.plans.ranking import top_per_group
-from wordloom.plans.reuse import materialize
+from wordloom.plans.reuse import materialize_counted, materialize_measured
 
-# Online training updates the topics from this many books at a time, or from all if there are fewer.
-_BOOKS_PER_UPDATE = 65_536
+# Occurrences that every word and book is granted in every topic, so that none is ever ruled out.
+_SMOOTHING = 0.001
+# The part of a book that starts in the topic of its cluster; the rest is spread evenly.
+_HEAD_START = 0.5
 
 
 class TopicModel(NamedTuple):
-    """``words`` ``(word, topic, weight)`` and ``books`` ``(book, topic, share)``.
+    """``words`` ``(word, topic, weight, lift)`` and ``books`` ``(book, topic, share)``.
 
-    The weights of a topic sum to 1, and so do the shares of a book.
+    The weights of a topic sum to 1, and so do the shares of a book. ``lift`` is a word's weight
+    divided by its share of the whole library.
     """
 
     words: DataFrame
     books: DataFrame
 
 
-def learn_topics(
-    counts: DataFrame,
-    space: FeatureSpace,
-    k: int = 8,
-    iterations: int = 20,
-    max_book_share: float = 0.5,
-    seed: int = 0,
-) -> TopicModel:
-    """Learn ``k`` topics and every book's mixture of them.
+class _Loads(NamedTuple):
+    """The occurrences per topic of each word, of each book and overall, and how well they fit."""
+
+    words: DataFrame
+    books: DataFrame
+    totals: list[float]
+    log_likelihood: float
+
+
+def learn_topics(counts: DataFrame, k: int = 8, tolerance: float = 0.003) -> TopicModel:
+    """Learn ``k`` topics and every book's mixture of them. ``counts`` is read in every pass.
 
-    Topics consist of the features that come first in their slot. Words in more than
-    ``max_book_share`` of the books would lead every topic and are ignored. A book left without
-    words gets the even mixture.
+    The passes end when one raises the log-likelihood by less than ``tolerance`` per occurrence.
     """
-    max_books = max(max_book_share * space.n_books, 1)
-    telling = (F.col("n_books") <= max_books) & (F.col("number") == F.col("slot"))
-    space = replace(space, features=space.features.where(telling))
-    even = F.array_repeat(F.lit(1 / k), k)
-    if space.features.isEmpty():
-        return TopicModel(space.by_word(np.empty((0, k)), "topic"), _shares(space.books, even))
-
-    vectors = materialize(space.vectors(space.entries(counts), "tf"))
-    model = LDA(
-        k=k,
-        featuresCol="vector",
-        topicDistributionCol="inferred",
-        maxIter=iterations,
-        subsamplingRate=min(_BOOKS_PER_UPDATE / space.n_books, 1.0),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(vectors)
-    weights = model.topicsMatrix().toArray()
-    inferred = vector_to_array("inferred")
-    mixture = F.when(F.array_max(inferred) > 0, inferred).otherwise(even)
+    loads, before = _first_loads(counts, k), -math.inf
+    while True:
+        loads = _improved(counts, loads)
+        if loads.log_likelihood - before <= tolerance * sum(loads.totals):
+            break
+        before = loads.log_likelihood
+
+    weights = F.posexplode(_weights(loads.totals)).alias("topic", "weight")
+    words = loads.words.select("word", weights, _sum("loads").alias("occurrences"))
+    lift = F.col("weight") * sum(loads.totals) / F.col("occurrences")
     return TopicModel(
-        space.by_word(weights / weights.sum(axis=0), "topic"),
-        _shares(model.transform(vectors), mixture),
+        words.select("word", "topic", "weight", lift.alias("lift")),
+        loads.books.select("book", F.posexplode(_shares(k)).alias("topic", "share")),
     )
 
 
 def describe_books(model: TopicModel, n_words: int = 10) -> DataFrame:
-    """``(book, topic, share, leading_words)``, the topic's heaviest words joined by spaces."""
-    leading = top_per_group(model.words, ["topic"], [F.desc("weight"), "word"], n_words)
+    """``(book, topic, share, leading_words)``, with the topic's leading words joined by spaces.
+
+    Those are the words that set it apart most: heavy in it, and lighter in the library. So a word
+    that is common everywhere leads no topic.
+    """
+    distinction = F.col("weight") * F.ln("lift")
+    leading = top_per_group(model.words, ["topic"], [distinction.desc(), "word"], n_words)
     label = joined_in_order(F.col("word"), F.col("rank"), " ").alias("leading_words")
     labelled = attach(model.books, leading.groupBy("topic").agg(label), "topic")
     return labelled.select("book", "topic", "share", "leading_words")
 
 
-def _shares(books: DataFrame, mixture: Column) -> DataFrame:
-    return books.select("book", F.posexplode(mixture).alias("topic", "share"))
+def _first_loads(counts: DataFrame, k: int) -> _Loads:
+    """Loads that lean each book to the topic of its cluster."""
+    # Names abound in one book or series, so words of very few books say little about a topic.
+    telling = F.col("weight") / F.sqrt("tf") * F.ln(F.col("n_books") + 0.1)
+    values, n_values = materialize_counted(unit_vectors(weigh_by_rarity(counts), telling))
+    clusters = first_clusters(counts.select("book").distinct(), values, n_values, k)
+    own = [(F.col("cluster") == topic).cast("int") for topic in range(k)]
+    parts = [_HEAD_START * is_own + (1 - _HEAD_START) / k for is_own in own]
+    return _summed(attach(counts, clusters, "book"), parts)
+
+
+def _improved(counts: DataFrame, loads: _Loads) -> _Loads:
+    k = len(loads.totals)
+    words = loads.words.select("word", _weights(loads.totals).alias("weights"))
+    books = loads.books.select("book", _shares(k).alias("shares"))
+    parts = [F.col("weights")[topic] * F.col("shares")[topic] for topic in range(k)]
+    return _summed(attach(attach(counts, words, "word"), books, "book"), parts)
+
+
+def _summed(counts: DataFrame, parts: list[Column]) -> _Loads:
+    """Split each count in proportion to its ``parts``, and sum by word and by book in one job."""
+    topics = range(len(parts))
+    chance = F.expr(" + ".join(f"parts[{topic}]" for topic in topics))
+    sums = ", ".join(f"sum(tf * parts[{topic}] / chance) + {_SMOOTHING}D" for topic in topics)
+    both = (
+        counts.select("word", "book", "tf", F.array(*parts).alias("parts"))
+        .withColumn("chance", chance)
+        .groupingSets([["word"], ["book"]], "word", "book")
+        .agg(F.expr(f"array({sums}) AS loads"), F.expr("sum(tf * ln(chance)) AS fit"))
+    )
+    is_word = F.col("word").isNotNull()
+    measures = [*(F.col("loads")[topic] for topic in topics), F.col("fit")]
+    both, (*totals, fit) = materialize_measured(
+        both, F.array(*[F.zeroifnull(F.sum(F.when(is_word, value))) for value in measures])
+    )
+    return _Loads(both.where(is_word), both.where(~is_word), totals, fit)
+
+
+def _weights(totals: list[float]) -> Column:
+    return F.array(*[F.col("loads")[topic] / total for topic, total in enumerate(totals)])
+
+
+def _shares(k: int) -> Column:
+    return F.zip_with("loads", F.array_repeat(_sum("loads"), k), lambda load, total: load / total)
+
+
+def _sum(numbers: str) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
