@@ -114,6 +114,10 @@ def _raw_files() -> list[tuple]:
         *zip(AWKWARD_NAMES, prose),
         *[(f"e{n}.txt.segment", content) for n, content in enumerate(contents)],
         *[(f"f{n}.txt.bz2", content) for n, content in enumerate(contents)],
+        ("b.txt._COPYING_", b"still being copied\r\nriver"),
+        ("nameless._COPYING_", b"river"),
+        ("_b.txt._COPYING_", b"hidden"),
+        ("g [1]+%41.txt.GZ", b"not packed"),
         ("..", b"hidden"),
     ]
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import time
+from collections.abc import Callable, Iterable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,8 @@ from wordloom.sources.filesystem import Location
 
 _MARKER = "_FINISHED"
 
+Result = TypeVar("Result")
+
 
 class BatchLog:
     """A folder of write-once batches, for jobs that may stop at any moment.
@@ -25,22 +29,27 @@ class BatchLog:
         self._spark = spark
         self.folder = folder
 
-    def finished(self) -> dict[int, str]:
-        """The subfolder of every finished batch, by batch number."""
-        markers = Location(self._spark, self.folder).glob(f"*/{_MARKER}")
+    def finished(self, number: int | None = None) -> dict[int, str]:
+        """The subfolder of the last finished attempt at every batch, or at just one, by number."""
+        attempts = "*" if number is None else f"{number}_*"
+        markers = Location(self._spark, self.folder).glob(f"{attempts}/{_MARKER}")
         folders = [marker.rpartition("/")[0] for marker in markers]
         return {int(folder.rpartition("/")[2].partition("_")[0]): folder for folder in folders}
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Store ``rows`` as batch ``number`` and record it as finished."""
-        attempt = f"{self.folder}/{unique_name(str(number))}"
-        rows.write.parquet(attempt)
-        Location(self._spark, f"{attempt}/{_MARKER}").make_empty_file()
-
-    def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the finished batches ``numbers``, or of all, with the columns of any."""
-        finished = self.finished()
-        folders = [finished[number] for number in (finished if numbers is None else numbers)]
+        self.attempt(number, rows.write.parquet)
+
+    def attempt(self, number: int, fill: Callable[[str], Result]) -> Result:
+        """Let ``fill`` write a new subfolder, which is batch ``number`` unless that fails."""
+        folder = f"{self.folder}/{unique_name(f'{number}_{time.time_ns()}')}"
+        result = fill(folder)
+        Location(self._spark, f"{folder}/{_MARKER}").make_empty_file()
+        return result
+
+    def read(self, subfolders: Iterable[str] | None = None) -> DataFrame:
+        """The rows of these finished ``subfolders``, or of all, with the columns of any."""
+        folders = list(self.finished().values() if subfolders is None else subfolders)
         if not folders:
             raise MissingTableError(f"{self.folder} holds no finished batch")
         # The first task of a write always leaves a file, and one per batch tells its columns.

@@ -16,6 +16,7 @@ from wordloom.functions.formats import (
 )
 from wordloom.functions.text import utf8_text
 from wordloom.sources import line_files
+from wordloom.sources.batch_log import BatchLog
 from wordloom.sources.filesystem import Location
 
 _SCHEMA = StructType().add("word", "string").add("count", "double")
@@ -62,12 +63,22 @@ class DelimitedTable:
 
     def append(self, rows: DataFrame) -> int:
         """Add ``(word, count)`` rows, keeping the earlier ones, and return how many were added."""
-        word = F.coalesce(_quoted_if_needed(F.col("word")), F.lit(NULL_MARKER))
-        count = F.coalesce(F.col("count").cast("string"), F.lit(NULL_MARKER))
-        n_rows = line_files.write_lines(rows, keyed_line(word, count), self.folder, mode="append")
+        n_rows = line_files.write_lines(rows, _line(), self.folder, mode="append")
         self._spark.catalog.refreshTable(self.name)
         return n_rows
 
+    def append_once(self, rows: DataFrame, staging: BatchLog, number: int) -> None:
+        """Add the rows of batch ``number``, however often this is called for it or breaks off.
+
+        The batch is written to ``staging`` once, and each of its files then moves into the table.
+        """
+        if not staging.finished(number):
+            staging.attempt(number, lambda folder: line_files.write_lines(rows, _line(), folder))
+        for file in Location(self._spark, staging.finished(number)[number]).glob("part-*"):
+            target = Location(self._spark, f"{self.folder}/{file.rpartition('/')[2]}")
+            Location(self._spark, file).publish_as(target)
+        self._spark.catalog.refreshTable(self.name)
+
     def read(self) -> DataFrame:
         """Every row of the table."""
         return self._spark.table(self.name)
@@ -78,6 +89,11 @@ class DelimitedTable:
         return folder and str(Location(self._spark, folder.data_type))
 
 
+def _line() -> Column:
+    word = F.coalesce(_quoted_if_needed(F.col("word")), F.lit(NULL_MARKER))
+    return keyed_line(word, F.coalesce(F.col("count").cast("string"), F.lit(NULL_MARKER)))
+
+
 def _quoted_if_needed(word: Column) -> Column:
     """Shield a first character that the CSV parser would take for a byte-order mark or a quote."""
     quote = F.lit(_QUOTE)

@@ -65,8 +65,12 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths under this folder that match ``pattern``, in order of name."""
-        matches = self._system.globStatus(self._java("hadoop.fs.Path")(self._path, pattern))
-        return [status.getPath().toString() for status in matches or []]
+        return [status.getPath().toString() for status in self._matches(pattern)]
+
+    def file_sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file in this folder whose name matches ``pattern``, by that name."""
+        files = [status for status in self._matches(pattern) if status.isFile()]
+        return {status.getPath().getName(): status.getLen() for status in files}
 
     def make_folder(self) -> None:
         """Create this folder and its parents where they are missing."""
@@ -97,13 +101,6 @@ class Location:
         paths = self._array(self._java("hadoop.fs.Path"), [part._path for part in parts])
         self._system.concat(self._path, paths)
 
-    def make_by_copying(self, parts: Sequence[Location]) -> None:
-        """Create this file from the bytes of ``parts``, passed through a small buffer."""
-        with closing(self._system.create(self._path, False)) as sink:
-            for part in parts:
-                with closing(part._system.open(part._path)) as source:
-                    self._java("hadoop.io.IOUtils").copyBytes(source, sink, self._settings, False)
-
     def publish_as(self, target: Location) -> None:
         """Rename this file to ``target``, in place of any earlier file there."""
         self._system.mkdirs(target._path.getParent())
@@ -111,6 +108,9 @@ class Location:
         overwrite = self._array(options, [options.OVERWRITE])
         self._java("hadoop.fs.FileUtil").rename(self._system, self._path, target._path, overwrite)
 
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
+        return self._system.globStatus(self._java("hadoop.fs.Path")(self._path, pattern)) or []
+
     def _java(self, name: str) -> JavaClass:
         return getattr(self._spark._jvm, f"org.apache.{name}")
 

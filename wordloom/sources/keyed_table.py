@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordloom.errors import MissingTableError
+from wordloom.errors import MissingTableError, RejectedInputError
 from wordloom.sources.batch_log import BatchLog
 from wordloom.sources.counting import write_counted
 from wordloom.sources.filesystem import Location
@@ -63,7 +63,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table's rows as of now. Later writes do not change the returned DataFrame."""
-        versions = self._current_versions()
+        versions = list(self._current_versions().values())
         if not versions:
             raise MissingTableError(f"there is no table at {self.folder}")
         snapshot = self._snapshots.read(versions[:1])
@@ -88,25 +88,26 @@ class KeyedTable:
         version = self.version() + 1
         return write_counted(ordered, lambda snapshot: self._snapshots.write(version, snapshot))
 
-    def upsert(self, rows: DataFrame, *, delete_if: Column | None = None) -> None:
-        """Replace the rows with these keys, add the new ones and keep the rest.
+    def upsert(self, rows: DataFrame, *, delete_if: Column | None = None) -> int:
+        """Replace the rows with these keys, add the new ones, keep the rest; return their number.
 
-        Keys must be unique in ``rows`` and not null. The cost follows the size of ``rows``, not
-        that of the table, and repeating the last upsert changes nothing. A row that meets
-        ``delete_if`` takes its key out of the table instead.
+        A null or repeated key is refused and leaves the table as it was. The cost follows the size
+        of ``rows``, not that of the table, and repeating the last upsert changes nothing. A row
+        that meets ``delete_if`` takes its key out of the table instead.
         """
         deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
         versions = self._current_versions()
         if not versions:
-            self._snapshots.write(1, rows.where(~deleted))
-            return
-        if not set(self.key) <= set(self._snapshots.read(versions[:1]).columns):
+            return self._write_checked(self._snapshots, 1, rows.where(~deleted))
+        if not set(self.key) <= set(self._snapshots.read([versions[min(versions)]]).columns):
             raise ValueError(f"the table at {self.folder} has no key {self.key}")
-        version = versions[-1] + 1
+        version = max(versions) + 1
         stamp = F.lit(version).cast("bigint").alias(_VERSION, metadata={"key": self.key})
-        self._upserts.write(version, rows.select("*", stamp, deleted.alias(_DELETED)))
+        stamped = rows.select("*", stamp, deleted.alias(_DELETED))
+        n_rows = self._write_checked(self._upserts, version, stamped)
         if len(versions) % self._fold_every == 0 and self._is_worth_folding():
             self.compact()
+        return n_rows
 
     def compact(self) -> int:
         """Fold the upserts into a new snapshot and return its number of rows."""
@@ -118,15 +119,29 @@ class KeyedTable:
         folders = self._snapshots.finished() | self._upserts.finished()
         return [folders[version] for version in sorted(folders) if version < oldest_needed]
 
+    def _write_checked(self, log: BatchLog, version: int, rows: DataFrame) -> int:
+        """The keys are checked in the written files, so ``rows`` are computed only once."""
+
+        def write(folder: str) -> int:
+            rows.write.parquet(folder)
+            written = self._spark.read.schema(rows.schema).parquet(folder)
+            # A distinct count leaves out the keys that hold a null.
+            n_rows, n_keys = written.select(F.count("*"), F.count_distinct(*self.key)).first()
+            if n_keys < n_rows:
+                raise RejectedInputError(f"{n_rows - n_keys} rows have a null or repeated key")
+            return n_rows
+
+        return log.attempt(version, write)
+
     def _is_worth_folding(self) -> bool:
-        folders = self._snapshots.finished() | self._upserts.finished()
-        sizes = [Location(self._spark, folders[n]).size() for n in self._current_versions()]
+        folders = self._current_versions().values()
+        sizes = [Location(self._spark, folder).size() for folder in folders]
         return sum(sizes[1:]) >= _FOLD_SHARE * sizes[0] or len(sizes) > _MAX_UPSERTS
 
-    def _current_versions(self) -> list[int]:
-        """The version of the latest snapshot, then those of the upserts after it."""
+    def _current_versions(self) -> dict[int, str]:
+        """The folder of the latest snapshot, then those of the upserts after it, by version."""
         snapshots = self._snapshots.finished()
         if not snapshots:
-            return []
-        base = max(snapshots)
-        return [base, *sorted(version for version in self._upserts.finished() if version > base)]
+            return {}
+        base, folders = max(snapshots), snapshots | self._upserts.finished()
+        return {version: folders[version] for version in sorted(folders) if version >= base}

@@ -7,27 +7,33 @@ from collections.abc import Sequence
 from itertools import accumulate
 from pathlib import Path
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Row, SparkSession
 
 from wordloom.naming import unique_name
 from wordloom.sources.filesystem import Location
 
+_BUFFER_BYTES = 16 << 20
+
 
 def join_parts(spark: SparkSession, parts: Sequence[Location], target: Location) -> None:
     """Put ``parts`` end to end at ``target``. An earlier file stays until the new one is complete.
 
     HDFS links the parts' blocks. On a mounted file system every part is copied to its offset by a
-    task of its own. An object store allows neither, so there the bytes are copied in sequence.
+    task of its own. An object store allows neither, so there an executor streams the parts into a
+    multipart upload. The application itself only ever gives the finished file its name.
     """
     parts = [part for part in parts if part.size() > 0]
     whole = target.sibling(unique_name(".whole"))
-    if parts and target.can_link(parts[0]):
+    if not parts:
+        whole.make_empty_file()
+    elif target.can_link(parts[0]):
         whole = parts[0].sibling(unique_name("whole"))
         whole.make_by_linking(parts)
-    elif parts and target.mounted_path() and parts[0].mounted_path():
+    elif target.mounted_path() and parts[0].mounted_path():
         _copy_side_by_side(spark, parts, Path(whole.mounted_path()))
     else:
-        whole.make_by_copying(parts)
+        _upload(spark, parts, whole)
     whole.publish_as(target)
 
 
@@ -44,3 +50,18 @@ def _copy_side_by_side(spark: SparkSession, parts: Sequence[Location], whole: Pa
     whole.parent.mkdir(parents=True, exist_ok=True)
     whole.touch(exist_ok=False)
     spark.range(len(parts), numPartitions=len(parts)).foreach(copy)
+
+
+def _upload(spark: SparkSession, parts: Sequence[Location], whole: Location) -> None:
+    """A retried task starts the file anew."""
+    sources, destination = [part.uri() for part in parts], whole.uri()
+
+    def upload(_: Row) -> None:
+        store, path = FileSystem.from_uri(destination)
+        with store.open_output_stream(path, compression=None) as sink:
+            for system, part in map(FileSystem.from_uri, sources):
+                with system.open_input_stream(part, compression=None) as source:
+                    shutil.copyfileobj(source, sink, _BUFFER_BYTES)
+
+    whole.sibling(".").make_folder()
+    spark.range(1, numPartitions=1).foreach(upload)

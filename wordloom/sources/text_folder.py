@@ -6,8 +6,9 @@ LF, CRLF or a lone CR. Hidden files, whose names start with an underscore or a d
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.text import utf8_text
 from wordloom.sources.filesystem import Location
+from wordloom.sources.plain_files import read_plain_files
 
 # The extensions for which Spark's text source decompresses a file, whatever the file holds.
 _CODEC_EXTENSIONS = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
 
-# A line and its ending. The last line of a file needs no ending, unless it is empty.
-_LINE = r"(?!\z)([^\r\n]*+)(?:\r\n|\r|\n|\z)"
+# Spark's listings leave out the names with this ending.
+_UNLISTED = "._COPYING_"
 
 
 def read_text_folder(spark: SparkSession, folder: str, *, decompress: bool = False) -> DataFrame:
@@ -30,16 +32,36 @@ def read_text_folder(spark: SparkSession, folder: str, *, decompress: bool = Fal
     Large files are read by many tasks. The extensions of a file say nothing about its content
     unless ``decompress`` is set; then ``.gz``, ``.bz2`` and the like are unpacked on the way.
     """
-    lines = _visible(spark.read.text(folder), utf8_text(F.col("value")).alias("text"))
+    lines = _text_lines(spark, [folder])
     if decompress:
-        return lines
-    files = _visible(spark.read.load(folder, "binaryFile"), "content")
-    looks_packed = F.lower(F.substring_index("file_name", ".", -1)).isin(*_CODEC_EXTENSIONS)
-    return lines.where(~looks_packed).union(_split_lines(files.where(looks_packed)))
+        return _with_plain_files(lines, folder, unlisted_files(spark, folder))
+    any_case = ["".join(f"[{sign}{sign.upper()}]" for sign in name) for name in _CODEC_EXTENSIONS]
+    endings = ",".join([*any_case, _UNLISTED[1:]])
+    mistaken = Location(spark, folder).file_sizes(f"[^._]*.{{{endings}}}")
+    looks_packed = F.lower(F.regexp_extract("file_name", r"\.(\w+)\z", 1)).isin(*_CODEC_EXTENSIONS)
+    return _with_plain_files(lines.where(~looks_packed), folder, mistaken)
+
+
+def read_text_files(spark: SparkSession, folder: str, sizes: Mapping[str, int]) -> DataFrame:
+    """The lines of just the files whose ``sizes`` are given by name. ``folder`` is not listed."""
+    packed = tuple(f".{extension}" for extension in _CODEC_EXTENSIONS)
+    mistaken = {
+        name: size
+        for name, size in sizes.items()
+        if name.endswith(_UNLISTED) or name.lower().endswith(packed)
+    }
+    literal_names = [re.sub(r"[][{}*?\\]", r"\\\g<0>", name) for name in sizes.keys() - mistaken]
+    lines = _text_lines(spark, [f"{folder}/{name}" for name in literal_names])
+    return _with_plain_files(lines, folder, mistaken)
+
 
+def unlisted_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size, by name, of each file in ``folder`` that is not hidden but that Spark skips."""
+    return Location(spark, folder).file_sizes(f"[^._]*{_UNLISTED}")
 
-def watch_file_names(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of the ``file_name`` of each file that appears in ``folder``, however old it is.
+
+def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream of ``(file_name, length)`` for each file that appears in ``folder``, however old.
 
     A micro-batch can name a file more than once. Spark's file stream repeats a batch's files when
     one of their names holds a bracket or a wildcard, so it must not be trusted with their lines.
@@ -51,7 +73,7 @@ def watch_file_names(spark: SparkSession, folder: str, files_per_batch: int) ->
         maxFilesPerTrigger=files_per_batch,
         maxFileAge="36500d",
     )
-    return _visible(files)
+    return _visible(files, "length")
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -88,7 +110,12 @@ def _visible(files: DataFrame, *columns: Column | str) -> DataFrame:
     return named.where(~F.substring("file_name", 1, 1).isin("_", "."))
 
 
-def _split_lines(files: DataFrame) -> DataFrame:
-    text = F.regexp_replace(utf8_text(F.col("content")), r"\A\ufeff", "")
-    lines = F.regexp_extract_all(text, F.lit(_LINE))
-    return files.select("file_name", F.explode(lines).alias("text"))
+def _text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return _visible(spark.read.text(paths), utf8_text(F.col("value")).alias("text"))
+
+
+def _with_plain_files(lines: DataFrame, folder: str, sizes: Mapping[str, int]) -> DataFrame:
+    if not sizes:
+        return lines
+    plain = read_plain_files(lines.sparkSession, folder, sizes)
+    return lines.union(plain.withColumn("text", utf8_text(F.col("text"))))

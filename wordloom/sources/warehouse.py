@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.errors import MissingTableError
+from wordloom.errors import MissingTableError, OutputExistsError
 from wordloom.sources.batch_log import BatchLog
 from wordloom.sources.counting import write_counted
 from wordloom.sources.delimited_table import DelimitedTable
@@ -19,6 +19,7 @@ from wordloom.sources.keyed_table import KeyedTable
 from wordloom.sources.scratch import scratch_folder
 
 _NAME = r"[A-Za-z][A-Za-z0-9_]*"
+_ANY_KIND = "{keyed,batches,delimited}"
 
 
 def quarantine_of(table_name: str) -> str:
@@ -28,7 +29,10 @@ def quarantine_of(table_name: str) -> str:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Finds stored tables by name under ``root``, so jobs need no metastore to share them."""
+    """Finds stored tables by name under ``root``, so jobs need no metastore to share them.
+
+    A name belongs to one table; asking for it as a table of another kind is an error.
+    """
 
     spark: SparkSession
     root: str
@@ -47,24 +51,25 @@ class Warehouse:
 
     def keyed_table(self, name: str, key: Sequence[str] = ("word",)) -> KeyedTable:
         """The table ``name`` with one row per ``key``. It need not exist yet."""
-        return KeyedTable(self.spark, self.path("keyed", name), key)
+        return KeyedTable(self.spark, self._table_folder("keyed", name), key)
 
     def delimited_table(self, name: str) -> DelimitedTable:
         """The tab-delimited SQL table ``name``, created empty if it is missing."""
-        return DelimitedTable(self.spark, name, self.path("delimited", name)).create()
+        return DelimitedTable(self.spark, name, self._table_folder("delimited", name)).create()
 
     def batch_log(self, name: str) -> BatchLog:
         """The table ``name`` that grows by numbered batches. It need not exist yet."""
-        return BatchLog(self.spark, self.path("batches", name))
+        return BatchLog(self.spark, self._table_folder("batches", name))
 
     def read(self, name: str) -> DataFrame:
         """The rows of the table ``name``, of whichever kind, or else of that catalog table."""
-        if self.keyed_table(name).exists():
-            return self.keyed_table(name).read()
-        if self.batch_log(name).finished():
-            return self.batch_log(name).read()
-        if Location(self.spark, self.path("delimited", name)).exists():
-            return self.delimited_table(name).read()
+        tables = {
+            "keyed": self.keyed_table,
+            "batches": self.batch_log,
+            "delimited": self.delimited_table,
+        }
+        if kinds := self._kinds_of(name):
+            return tables[kinds.pop()](name).read()
         if self.spark.catalog.tableExists(name):
             return self.spark.table(name)
         raise MissingTableError(f"there is no table {name} in {self.root} or in the catalog")
@@ -72,7 +77,7 @@ class Warehouse:
     def sql(self, statement: str) -> DataFrame:
         """Run a Spark SQL statement, which can use the warehouse's tables by their names."""
         mentioned = set(re.findall(_NAME, statement))
-        for folder in Location(self.spark, self.root).glob("{keyed,batches,delimited}/*"):
+        for folder in Location(self.spark, self.root).glob(f"{_ANY_KIND}/*"):
             kind, name = folder.split("/")[-2:]
             if name in mentioned and kind == "delimited":
                 self.delimited_table(name)
@@ -95,3 +100,14 @@ class Warehouse:
 
     def _quarantine(self, name: str) -> BatchLog:
         return BatchLog(self.spark, self.path("quarantine", name))
+
+    def _kinds_of(self, name: str) -> set[str]:
+        if not re.fullmatch(_NAME, name):
+            return set()
+        folders = Location(self.spark, self.root).glob(f"{_ANY_KIND}/{name}")
+        return {folder.split("/")[-2] for folder in folders}
+
+    def _table_folder(self, kind: str, name: str) -> str:
+        if others := self._kinds_of(name) - {kind}:
+            raise OutputExistsError(f"{name} is already a table of another kind: {others.pop()}")
+        return self.path(kind, name)

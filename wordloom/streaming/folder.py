@@ -8,32 +8,56 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wordloom.functions.names import book_of
 from wordloom.operators.counts import split_tally, tally
-from wordloom.plans.reuse import cached
-from wordloom.sources.text_folder import read_text_folder, watch_file_names
+from wordloom.plans.reuse import cached, materialize
+from wordloom.sources.keyed_table import KeyedTable
+from wordloom.sources.text_folder import read_text_files, unlisted_files, watch_files
 from wordloom.sources.warehouse import Warehouse, quarantine_of
 from wordloom.streaming.sinks import batch_sink, with_stored_sums
 
+# The quarantine batch that holds the rejects of the latest sweep. Micro-batches count from 0.
+_SWEEP = -1
+
 
 def index_new_files(
     warehouse: Warehouse, folder: str, table_name: str, files_per_batch: int = 10_000
 ) -> list[DataStreamWriter]:
-    """Keep the flat index ``(word, book, tf)`` current as whole files appear in ``folder``.
+    """Keep the flat index ``(word, book, tf, ...)`` current as whole files appear in ``folder``.
+
+    Each micro-batch opens up to ``files_per_batch`` new files, and no others, and adds their counts
+    to those already stored for the same books. Files whose name gives no book go to quarantine.
 
-    Each micro-batch reads up to ``files_per_batch`` new files and adds their counts to those
-    already stored for the same books. Files whose name gives no book go to quarantine.
+    No stream sees a name that ends in ``._COPYING_``, so such files are counted in this call, at
+    every start of the job. Their part of ``tf`` is kept as ``unlisted`` and taken out again once
+    they are gone, so an upload that was still under way does not count twice.
     """
-    spark = warehouse.spark
+    spark, quarantine = warehouse.spark, quarantine_of(table_name)
     table = warehouse.keyed_table(table_name, ("book", "word"))
-    table.create("word string, book string, tf bigint, last_batch bigint")
-
-    def add_files(names: DataFrame, batch_number: int) -> None:
-        files = names.distinct().withColumn("book", book_of("file_name")).collect()
-        is_new = F.col("file_name").isin([file.file_name for file in files])
+    table.create("word string, book string, tf bigint, unlisted bigint, last_batch bigint")
+
+    if unlisted := unlisted_files(spark, folder):
+        counts, rejected = split_tally(materialize(tally(read_text_files(spark, folder, unlisted))))
+        warehouse.quarantine(quarantine, rejected, _SWEEP)
+        _replace_unlisted(table, counts)
+    elif not table.read().where(F.col("unlisted") > 0).isEmpty():
+        _replace_unlisted(table, table.read().limit(0))
+
+    def add_files(new_files: DataFrame, batch_number: int) -> None:
+        files = new_files.distinct().withColumn("book", book_of("file_name")).collect()
+        lines = read_text_files(spark, folder, {file.file_name: file.length for file in files})
         stored = table.read().where(F.col("book").isin([file.book for file in files]))
-        with cached(tally(read_text_folder(spark, folder).where(is_new))) as tallied:
+        with cached(tally(lines)) as tallied:
             counts, rejected = split_tally(tallied)
-            warehouse.quarantine(quarantine_of(table_name), rejected, batch_number)
-            table.upsert(with_stored_sums(counts, stored, table.key, batch_number))
+            warehouse.quarantine(quarantine, rejected, batch_number)
+            increments = counts.withColumn("unlisted", F.lit(0))
+            table.upsert(with_stored_sums(increments, stored, table.key, batch_number))
+
+    return [batch_sink(warehouse, watch_files(spark, folder, files_per_batch), table_name, add_files)]
+
 
-    new_names = watch_file_names(spark, folder, files_per_batch)
-    return [batch_sink(warehouse, new_names, table_name, add_files)]
+def _replace_unlisted(table: KeyedTable, counts: DataFrame) -> None:
+    """Make ``counts`` the table's unlisted part, and leave what the stream has added as it is."""
+    before, now = F.zeroifnull("unlisted"), F.zeroifnull("now")
+    both = table.read().join(counts.select(*table.key, F.col("tf").alias("now")), table.key, "full")
+    tf = (F.zeroifnull("tf") - before + now).alias("tf")
+    changed = both.where(before != now).select(*table.key, tf, now.alias("unlisted"), "last_batch")
+    table.upsert(changed, delete_if=F.col("tf") == 0)
