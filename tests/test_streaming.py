@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,10 +12,13 @@ import pytest
 from tests.support.comparing import assert_same_rows
 from tests.support.frames import AVERAGES, arrow_table, frame
 from tests.support.tables import at
+from wordloom import commands
+from wordloom.errors import OutputExistsError
 from wordloom.naming import unique_name
+from wordloom.plans.reuse import cached
 from wordloom.sources.datasets import SCHEMAS
 from wordloom.sources.warehouse import Warehouse
-from wordloom.streaming import corpus, running, tables
+from wordloom.streaming import corpus, folder, running, tables
 from wordloom.streaming.folder import index_new_files
 
 
@@ -22,10 +26,10 @@ def forget_last_commits(warehouse: Warehouse) -> None:
     """Leave the progress as if each sink had crashed just after writing its last micro-batch."""
     folders = list(Path(warehouse.root).glob("progress/*/commits"))
     assert folders
-    for folder in folders:
-        last = max(int(commit.name) for commit in folder.glob("[0-9]*"))
-        (folder / str(last)).unlink()
-        (folder / f".{last}.crc").unlink(missing_ok=True)
+    for commits in folders:
+        last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
 class Feed:
@@ -51,9 +55,9 @@ def line(file_id: int, line_no: int, text: str, hours: float = 0) -> tuple:
 def test_averages_follow_the_stream_and_only_changed_words_are_written(spark, warehouse):
     feed = Feed(warehouse, "corpus_lines", lambda s: corpus.maintain_averages(warehouse, s, "t"))
     feed.deliver(line(1, 1, "w w still"), (9, 1, "nameless", "w", 1, at(0)))
-    assert_same_rows(warehouse.read("t"), [("w", 2, 1, 2.0), ("still", 1, 1, 1.0)])
+    assert_same_rows(warehouse.read("t"), [("w", 2, 1, 2.0, 0), ("still", 1, 1, 1.0, 0)])
     feed.deliver(line(1, 2, "w"), line(2, 1, "w w"))
-    assert_same_rows(warehouse.read("t"), [("w", 5, 2, 2.5), ("still", 1, 1, 1.0)])
+    assert_same_rows(warehouse.read("t"), [("w", 5, 2, 2.5, 1), ("still", 1, 1, 1.0, 0)])
 
     last_upsert = max(Path(warehouse.keyed_table("t").folder).glob("upserts/*"))
     assert_same_rows(spark.read.parquet(str(last_upsert)).select("word"), [("w",)])
@@ -62,6 +66,21 @@ def test_averages_follow_the_stream_and_only_changed_words_are_written(spark, wa
     )
 
 
+@pytest.mark.parametrize("job", [corpus.maintain_averages, corpus.maintain_daily_top_words])
+def test_streamed_lines_are_split_once_and_never_reach_python(warehouse, monkeypatch, job):
+    plans = []
+
+    def cached_and_noted(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return cached(rows)
+
+    monkeypatch.setattr(corpus, "cached", cached_and_noted)
+    Feed(warehouse, "corpus_lines", lambda s: job(warehouse, s, "t")).deliver(line(1, 1, "w"))
+    [plan] = plans
+    assert plan.count("Generate explode") == 1 and not re.search("Python|Arrow|Pandas", plan)
+    assert not list(Path(warehouse.root).glob("progress/*/state/*"))
+
+
 @pytest.mark.parametrize(("resent_lines", "tf"), [(True, 2), (False, 4)])
 def test_resent_lines_are_recognized_across_restarts(warehouse, resent_lines, tf):
     feed = Feed(
@@ -117,16 +136,29 @@ def test_late_and_retried_puts_do_not_undo_newer_ones(spark, warehouse):
     )
 
 
-def test_export_lines_are_appended_exactly_once(warehouse):
+def test_streamed_export_lines_join_the_loaded_ones_exactly_once(spark, warehouse, tmp_path):
+    name = unique_name("loaded")
+    (tmp_path / "export").write_text("old\t400.0\n")
+    warehouse.delimited_table(name).load(str(tmp_path / "export"))
     feed = Feed(
-        warehouse, "export_lines", lambda s: tables.load_exports(warehouse, s, "t", "report")
+        warehouse, "export_lines", lambda s: tables.load_exports(warehouse, s, name, "report")
     )
     feed.deliver((1, "f", "w\t301.0\r"), (2, "f", ""))
     feed.deliver((3, "f", "w\t301.0"), (4, "f", "v\tbad"))
-    assert_same_rows(warehouse.read("t"), [("w", 301.0), ("w", 301.0), ("v", None)])
+    rows = [("old", 400.0), ("w", 301.0), ("w", 301.0), ("v", None)]
+    assert_same_rows(spark.table(name), rows)
+    assert_same_rows(warehouse.read(name), rows)
+    assert_same_rows(commands.top(warehouse, name).select("word", "count"), rows)
+    assert_same_rows(commands.above(warehouse, name).select("word"), [("old",), ("w",), ("w",)])
     assert_same_rows(warehouse.read("report"), [("f", 3, 1, 1, 2, 301.0)])
 
 
+def test_exports_are_not_streamed_under_the_name_of_another_table(spark, warehouse):
+    warehouse.keyed_table("taken").create(AVERAGES)
+    with pytest.raises(OutputExistsError, match="another kind"):
+        tables.load_exports(warehouse, frame(spark, [], SCHEMAS["export_lines"]), "taken", "report")
+
+
 def test_a_request_counts_once_in_each_of_its_windows(spark, warehouse):
     averages = frame(spark, [("w", 1.0)], AVERAGES)
     feed = Feed(
@@ -159,6 +191,29 @@ class TestWatchedFolder:
             warehouse.quarantined("t_rejected").select("file_name"), [("nameless",)]
         )
 
+    def test_a_micro_batch_looks_up_only_its_own_files(
+        self, spark, warehouse, books_folder, monkeypatch
+    ):
+        looked_up = []
+
+        def cached_and_noted(rows):
+            looked_up.append(rows.inputFiles())
+            return cached(rows)
+
+        monkeypatch.setattr(folder, "cached", cached_and_noted)
+        running.catch_up(spark, index_new_files(warehouse, str(books_folder), "t", 2))
+        files = sum(looked_up, [])
+        assert max(map(len, looked_up)) == 2 and len(files) == len(set(files)) >= 3
+
+    def test_an_upload_under_way_counts_once_when_it_is_renamed(self, spark, warehouse, tmp_path):
+        (inbox := tmp_path / "inbox").mkdir()
+        (inbox / "b.txt.seg._COPYING_").write_text("w w")
+        running.catch_up(spark, index_new_files(warehouse, str(inbox), "t"))
+        assert_same_rows(warehouse.read("t").select("book", "tf"), [("b.txt", 2)])
+        (inbox / "b.txt.seg._COPYING_").rename(inbox / "b.txt.seg")
+        running.catch_up(spark, index_new_files(warehouse, str(inbox), "t"))
+        assert_same_rows(warehouse.read("t").select("book", "tf"), [("b", 2)])
+
     def test_a_running_job_picks_up_new_files(self, spark, warehouse, tmp_path):
         inbox, settings = tmp_path / "inbox", spark.conf.getAll
         inbox.mkdir()
@@ -171,5 +226,5 @@ class TestWatchedFolder:
             query.processAllAvailable()
         finally:
             query.stop()
-        assert_same_rows(warehouse.read("t").drop("last_batch"), [("w", "b", 2)])
+        assert_same_rows(warehouse.read("t").select("word", "book", "tf"), [("w", "b", 2)])
         assert spark.conf.getAll == settings

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordloom.naming import unique_name
 from wordloom.operators.postings import posting_lists
 from wordloom.plans.reuse import materialize
 from wordloom.queries.inputs import AVERAGES, warehouse_with_averages
@@ -25,7 +26,7 @@ def stream_word_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table of averages, kept current while corpus lines arrive."""
     warehouse, feed = Warehouse.scratch(spark), read_table(spark, data_dir, "corpus_lines")
     replay_rows(feed, lambda lines: corpus.maintain_averages(warehouse, lines, AVERAGES))
-    return warehouse.read(AVERAGES)
+    return warehouse.read(AVERAGES).drop("last_batch")
 
 
 def stream_index_resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,8 @@ def stream_put_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load report per source file, after appending each arriving export line exactly once."""
     warehouse, feed = Warehouse.scratch(spark), read_table(spark, data_dir, "export_lines")
-    replay_rows(feed, lambda lines: tables.load_exports(warehouse, lines, "word_counts", "report"))
+    sql_table = unique_name("word_counts")
+    replay_rows(feed, lambda lines: tables.load_exports(warehouse, lines, sql_table, "report"))
     return warehouse.read("report")
 
 

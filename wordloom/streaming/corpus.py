@@ -10,16 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wordloom.functions.text import words
 from wordloom.functions.times import utc_day
-from wordloom.operators.corpus import LINE_KEY, screen_file_names, tokenize, with_book
-from wordloom.operators.counts import count_words, with_average
+from wordloom.operators.corpus import LINE_KEY, screen_file_names, with_book
+from wordloom.operators.counts import count_words, split_tally, tally, with_average
 from wordloom.operators.reports import by_average
 from wordloom.operators.search import boolean_matches
 from wordloom.plans.joins import restrict
 from wordloom.plans.ranking import top_per_group
 from wordloom.plans.reuse import cached
-from wordloom.sources.warehouse import Warehouse
+from wordloom.sources.warehouse import Warehouse, quarantine_of
 from wordloom.streaming.copies import first_copies
-from wordloom.streaming.sinks import batch_sink, quarantine_sink, upsert_sink
+from wordloom.streaming.sinks import batch_sink, quarantine_sink, upsert_sink, with_stored_sums
 
 
 def maintain_index(
@@ -42,11 +42,15 @@ def maintain_index(
 def maintain_averages(
     warehouse: Warehouse, lines: DataFrame, table_name: str
 ) -> list[DataStreamWriter]:
-    """Keep ``(word, total, n_books, avg_count)`` current, writing only the words that changed."""
-    return [
-        upsert_sink(warehouse, _running_word_totals(with_book(lines)), table_name),
-        quarantine_sink(warehouse, screen_file_names(lines).rejected, table_name),
-    ]
+    """Keep ``(word, total, n_books, avg_count, ...)`` current, writing only changed words."""
+
+    def add_lines(new_lines: DataFrame, batch_number: int) -> None:
+        with cached(tally(new_lines)) as tallied:
+            counts, rejected = split_tally(tallied)
+            warehouse.quarantine(quarantine_of(table_name), rejected, batch_number)
+            _add_to_totals(warehouse, table_name, counts, batch_number)
+
+    return [batch_sink(warehouse, lines, table_name, add_lines)]
 
 
 def maintain_daily_top_words(
@@ -57,19 +61,18 @@ def maintain_daily_top_words(
     An average can fall, so any word may come to the top later. The figures of all words are kept
     in ``<table_name>_all``, and the days that a micro-batch touches are ranked again from there.
     """
-    all_words = warehouse.keyed_table(f"{table_name}_all", ("day", "word"))
+    all_words = f"{table_name}_all"
     top_words = warehouse.keyed_table(table_name, ("day", "rank"))
 
-    def rank_changed_days(changed: DataFrame, _: int) -> None:
-        with cached(changed):
-            all_words.upsert(changed)
-            days = restrict(all_words.read(), changed.select("day"))
-            best = top_per_group(days, ["day"], by_average(), k)
-            top_words.upsert(best.select("day", "rank", "word", "total", "n_books", "avg_count"))
+    def rank_changed_days(new_lines: DataFrame, batch_number: int) -> None:
+        with cached(count_words(new_lines, ["day", "book"])) as counts:
+            _add_to_totals(warehouse, all_words, counts, batch_number, ["day"])
+            days = restrict(warehouse.read(all_words), counts.select("day"))
+        best = top_per_group(days, ["day"], by_average(), k)
+        top_words.upsert(best.select("day", "rank", "word", "total", "n_books", "avg_count"))
 
-    dated = with_book(lines).withColumn("day", utc_day("modified_at"))
-    daily_totals = _running_word_totals(dated, ["day"])
-    return [batch_sink(warehouse, daily_totals, table_name, rank_changed_days)]
+    dated = with_book(lines).select(utc_day("modified_at").alias("day"), "book", "text")
+    return [batch_sink(warehouse, dated, table_name, rank_changed_days)]
 
 
 def maintain_word_register(
@@ -107,16 +110,31 @@ def raise_search_alerts(
     return [batch_sink(warehouse, first_sendings, table_name, append_alerts)]
 
 
-def _running_word_totals(book_lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Streaming ``(*by, word, total, n_books, avg_count)``.
+def _add_to_totals(
+    warehouse: Warehouse,
+    table_name: str,
+    counts: DataFrame,
+    batch_number: int,
+    by: Sequence[str] = (),
+) -> None:
+    """Take a micro-batch's counts into ``(*by, word, total, n_books, avg_count, last_batch)``.
 
-    A stream cannot count distinct books. Instead, every occurrence adds to ``total``, and a
-    word's first occurrence in a book also adds to ``n_books``.
+    A book adds to ``n_books`` only in the batch that first brings it with the word, and
+    ``<table_name>_books`` remembers which that was. So either write can safely be repeated.
     """
-    tokens = tokenize(book_lines, [*by, "book"])
-    occurrences = tokens.select(*by, "word", F.lit(1).alias("total"), F.lit(0).alias("n_books"))
-    first_uses = first_copies(tokens, tokens.columns).select(*by, "word", F.lit(0), F.lit(1))
-    sums = occurrences.union(first_uses).groupBy(*by, "word").agg(
-        F.sum("total").alias("total"), F.sum("n_books").alias("n_books")
+    totals = warehouse.keyed_table(table_name, [*by, "word"])
+    pairs = warehouse.keyed_table(f"{table_name}_books", ["book", *by, "word"])
+    key = counts.select(*totals.key).schema.toNullable().toDDL()
+    totals.create(f"{key}, total bigint, n_books bigint, avg_count double, last_batch bigint")
+    pairs.create(f"book string, {key}, first_batch bigint")
+
+    first_batch = F.col("first_batch")
+    known = restrict(pairs.read(), counts.select("book")).where(first_batch < batch_number)
+    marked = counts.join(known, pairs.key, "left")
+    increments = marked.groupBy(*totals.key).agg(
+        F.sum("tf").alias("total"), F.count_if(first_batch.isNull()).alias("n_books")
     )
-    return with_average(sums)
+    sums = with_stored_sums(increments, totals.read(), totals.key, batch_number)
+    totals.upsert(with_average(sums))
+    this_batch = F.lit(batch_number).cast("bigint").alias("first_batch")
+    pairs.upsert(marked.where(first_batch.isNull()).select(*pairs.key, this_batch))

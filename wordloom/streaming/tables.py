@@ -10,6 +10,7 @@ from wordloom.functions.formats import export_fields, export_line
 from wordloom.operators.changes import screen_puts, winning_puts
 from wordloom.operators.lookups import look_up
 from wordloom.operators.reports import DEFAULT_THRESHOLD
+from wordloom.sources.batch_log import BatchLog
 from wordloom.sources.warehouse import Warehouse
 from wordloom.streaming.copies import first_copies
 from wordloom.streaming.sinks import batch_sink, quarantine_sink, upsert_sink, with_stored_sums
@@ -34,7 +35,7 @@ def load_exports(
     report_name: str,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> list[DataStreamWriter]:
-    """Append arriving export lines to a table ``(word, count)`` and report per source file."""
+    """Append arriving export lines to the SQL table, once each, and report per source file."""
     trimmed = lines.select("source_file", export_line(F.col("raw_line")).alias("line"))
     parsed = trimmed.select("*", *export_fields("line"))
     loaded, word, count = F.col("line") != "", F.col("word"), F.col("count")
@@ -45,10 +46,14 @@ def load_exports(
         F.count_if(count > threshold).alias("n_above"),
         F.max(count).alias("max_count"),
     )
-    table = warehouse.batch_log(table_name)
-    rows = parsed.where(loaded).select("word", "count")
+    table = warehouse.delimited_table(table_name)
+    staging = BatchLog(warehouse.spark, warehouse.path("progress", table_name, "staged"))
+
+    def append(rows: DataFrame, batch_number: int) -> None:
+        table.append_once(rows, staging, batch_number)
+
     return [
-        batch_sink(warehouse, rows, table_name, lambda batch, number: table.write(number, batch)),
+        batch_sink(warehouse, parsed.where(loaded).select("word", "count"), table_name, append),
         upsert_sink(warehouse, report, report_name, ("source_file",)),
     ]
 
