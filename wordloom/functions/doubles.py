@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,10 +31,13 @@ def double_to_text(number: Column) -> Column:
     """The shortest decimal that reads back as ``number``: ``1.0``, ``2.5E-4``, ``1.0E7``, ``NaN``.
 
     A cast gives this layout too, but before Java 19 it can print needless digits, such as
-    ``1.9999999999999998E23`` for ``2.0E23``. Jackson, which ships with Spark, does not.
+    ``1.9999999999999998E23`` for ``2.0E23``. Jackson, which ships with Spark, does not. It is
+    called only for long results: no two decimals of up to 15 digits read back as one normal double.
     """
+    plain = number.cast("string")
+    is_shortest = (F.length(plain) <= 16) & (F.abs(number) >= sys.float_info.min)
     text = _java("com.fasterxml.jackson.core.io.NumberOutput", "toString", number, F.lit(True))
-    return F.when(number.isNotNull(), text)
+    return F.when(is_shortest, plain).when(number.isNotNull(), text)
 
 
 def double_from_text(text: Column) -> Column:

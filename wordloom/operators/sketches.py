@@ -22,6 +22,8 @@ DEFAULT_PERMILLES = (250, 500, 750, 900, 950, 990, 999)
 
 # A HyperLogLog sketch of 2^14 registers takes at most 16 KB and errs by about 0.8%.
 _LOG_REGISTERS = 14
+# Every word has a sketch of its books, so those are a quarter of that and err by about 1.6%.
+_LOG_REGISTERS_PER_WORD = 12
 
 # A book's Bloom filter has at least one 64-bit slot for every 4 words, and a word sets 6 bits of
 # its slot. At most about 0.4% of absent words then pass.
@@ -37,7 +39,7 @@ def estimated_averages(book_lines: DataFrame) -> DataFrame:
     hashed = book_lines.select(F.xxhash64("book").alias("book"), "text")
     sketched = tokenize(hashed).groupBy("word").agg(
         F.count("*").alias("total"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("book", _LOG_REGISTERS)).alias("estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("book", _LOG_REGISTERS_PER_WORD)).alias("estimate"),
     )
     n_books = F.greatest(F.least("estimate", "total"), F.lit(1))
     return sketched.select(
