@@ -6,6 +6,7 @@ Each ``check_<query>`` takes the query's result and its data folder, and fails i
 from __future__ import annotations
 
 import math
+import random
 import re
 import struct
 from collections import Counter, defaultdict
@@ -259,18 +260,59 @@ def check_latent_semantic_index(result: pa.Table, data_dir: str) -> None:
 
 
 def check_book_topics(result: pa.Table, data_dir: str) -> None:
+    """Beyond their shape: books lean to a topic, and use its leading words more than others do."""
     index = corpus_index(data_dir)
-    books = {book for found in index.values() for book in found}
-    assert_same_rows(result.select(["book", "topic"]), [(b, n) for b in books for n in range(8)])
-    totals = Counter()
-    for book, _, share, leading_words in rows_of(result):
-        assert share >= 0 and set(words_of(leading_words)) <= index.keys()
+    lengths = Counter()
+    for found in index.values():
+        lengths.update(found)
+    assert_same_rows(result.select(["book", "topic"]), [(b, n) for b in lengths for n in range(8)])
+    totals, main_topics = Counter(), {}
+    for book, _, share, leading_words in rows_of(result.sort_by("share")):
+        assert share >= 0 and len(index.keys() & words_of(leading_words)) == min(10, len(index))
         totals[book] += share
+        main_topics[book] = share, words_of(leading_words)
     np.testing.assert_allclose(list(totals.values()), 1)
 
+    def is_well_described(book: str) -> bool:
+        share, words = main_topics[book]
+        own = sum(index[word][book] for word in words) / lengths[book]
+        return share > 0.25 and own > sum(index[word].total() for word in words) / lengths.total()
+
+    assert sum(map(is_well_described, lengths)) >= 0.75 * len(lengths)
+
+
+def check_split_unsegmented_text(result: pa.Table, data_dir: str) -> None:
+    rows = read_rows(data_dir, "corpus_lines")
+    lines = {(row["file_id"], row["line_no"]): words_of(row["text"]) for row in rows}
+    lexicon = Counter(word for line in lines.values() for word in line if len(word) <= 12)
+    total = lexicon.total()
+    runs = {
+        (*key, pos): word
+        for key, line in lines.items()
+        for pos, word in enumerate(line)
+        if len(word) > 12
+    }
+
+    def score_of(piece: str) -> float:
+        is_piece = len(piece) == 1 or piece in lexicon
+        return math.log((lexicon[piece] + 1) / (total + 1)) if is_piece else -math.inf
+
+    assert_same_rows(result.select(["file_id", "line_no", "pos"]), runs)
+    for *key, split_text, score in rows_of(result):
+        run, best = runs[tuple(key)], [0.0]
+        for end in range(1, len(run) + 1):
+            best.append(max(best[at] + score_of(run[at:end]) for at in range(max(end - 12, 0), end)))
+        assert split_text.replace(" ", "") == run
+        np.testing.assert_allclose([score, sum(map(score_of, split_text.split(" ")))], best[-1])
+
 
 def check_related_words(result: pa.Table, data_dir: str) -> None:
-    with_neighbours = {word for line in corpus_words(data_dir) if len(line) > 1 for word in line}
+    """Beyond their shape: a word's nearest keeps more of its company than another word's does."""
+    company = defaultdict(set)
+    for line in corpus_words(data_dir):
+        for pos, word in enumerate(line):
+            company[word].update(line[max(pos - 2, 0) : pos], line[pos + 1 : pos + 3])
+    with_neighbours = {word for word, others in company.items() if others}
     lists = defaultdict(list)
     for word, rank, related_word, similarity in sorted(rows_of(result)):
         assert related_word != word and related_word in with_neighbours and -1 <= similarity <= 1
@@ -280,3 +322,12 @@ def check_related_words(result: pa.Table, data_dir: str) -> None:
         ranks, similarities = zip(*entries)
         assert list(ranks) == list(range(1, min(5, len(with_neighbours) - 1) + 1))
         assert list(similarities) == sorted(similarities, reverse=True)
+
+    def likeness(word: str, other: str) -> float:
+        return len(company[word] & company[other]) / len(company[word] | company[other])
+
+    if len(with_neighbours) > 1000:
+        words, nearest = zip(*[(row[0], row[2]) for row in rows_of(result) if row[1] == 1])
+        by_chance = np.mean(list(map(likeness, words, random.Random(0).sample(nearest, len(words)))))
+        assert np.mean(list(map(likeness, words, nearest))) > 2 * by_chance
+        assert len(set(result["related_word"].to_pylist())) > 0.8 * len(words)

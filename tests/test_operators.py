@@ -20,6 +20,7 @@ from wordloom.operators.corpus import with_book
 from wordloom.operators.counts import count_words, merge_counts
 from wordloom.operators.positions import positional_index
 from wordloom.operators.postings import posting_lists
+from wordloom.operators.search import proximity_matches
 from wordloom.operators.similarity import similar_books
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -174,3 +175,31 @@ def test_sketches_give_the_vocabulary_of_any_run_of_deliveries(spark):
     assert sketches.vocabulary_between(summaries, 1, 3) == pytest.approx(70_000, rel=0.03)
     assert sketches.vocabulary_between(summaries, 8, 9) == 0
     assert summaries.select(F.max(F.length("sketch"))).first()[0] < 17_000
+
+
+def test_sorted_words_ascend_by_their_bytes_across_partitions(spark):
+    words = sorted(f"{start}{n}" for n in range(100) for start in ["W", "w", "\uffee", "\U00020b9f"])
+    shuffled = frame(spark, [(w, 1.0) for w in random.Random(0).sample(words, len(words))], AVERAGES)
+    found = rows_of(reports.sort_by_word(shuffled).select("word", F.spark_partition_id()))
+    assert [word for word, _ in found] == words and len({part for _, part in found}) > 1
+
+
+@pytest.mark.parametrize("distance", [0, 4])
+def test_proximity_hits_are_the_shortest_stretches_even_across_pieces(spark, distance):
+    text = random.Random(0).choices("abcde", k=200)
+    rows = [(1, n, " ".join(text[n : n + 3])) for n in range(0, len(text), 3)]
+    index = positional_index(frame(spark, rows, "file_id bigint, line_no bigint, text string"))
+    searches = dict(enumerate(["a", "a b", "c b a a", "a z", ""]))
+
+    def holds(terms: str, start: int, end: int) -> bool:
+        return set(terms.split()) <= set(text[start : end + 1])
+
+    expected = [
+        (number, 1, start, end)
+        for (number, terms), end in product(searches.items(), range(len(text)))
+        for start in range(max(end - distance, 0), end + 1)
+        if holds(terms, start, end)
+        and not (holds(terms, start + 1, end) or holds(terms, start, end - 1))
+    ]
+    wanted = frame(spark, searches.items(), "search_id bigint, terms string")
+    assert_same_rows(proximity_matches(index, wanted, distance, piece_size=7), expected)

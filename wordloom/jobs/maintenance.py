@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wordloom.jobs.intake import JobReport, count_corpus
-from wordloom.operators.cells import word_table
-from wordloom.operators.changes import screen_puts, winning_puts
+from wordloom.operators.cells import CELL_KEY, word_table
+from wordloom.operators.changes import screen_puts, winning_cells, winning_puts
 from wordloom.operators.counts import merge_counts, screen_counts
 from wordloom.operators.postings import parse_postings, posting_lists, screen_index_lines
+from wordloom.operators.segmentation import DEFAULT_MAX_WORD_CHARS, split_runs, with_runs_split
 from wordloom.plans.reuse import materialize
 from wordloom.sources.filesystem import Location
 from wordloom.sources.index_files import write_index
@@ -20,12 +21,27 @@ INDEX_LINES_QUARANTINE = "index_lines"
 
 
 def apply_puts(warehouse: Warehouse, puts: DataFrame, table_name: str) -> JobReport:
-    """Merge each word's latest put into the keyed table. Applying a batch twice changes nothing."""
+    """Merge each word's latest put into the keyed table, be it typed or in cells.
+
+    Only the changed rows are written, and applying a batch twice changes nothing.
+    """
     accepted, rejected = screen_puts(puts)
     n_quarantined = warehouse.quarantine(PUTS_QUARANTINE, rejected)
-    table = warehouse.keyed_table(table_name)
-    table.upsert(winning_puts(accepted).select("word", "avg_count"))
-    return JobReport(table.compact(), n_quarantined)
+    table, winners = warehouse.keyed_table(table_name), winning_puts(accepted)
+    if table.exists() and "row_key" in (stored := table.read()).columns:
+        cells = winning_cells(winners, stored)
+        return JobReport(warehouse.keyed_table(table_name, CELL_KEY).upsert(cells), n_quarantined)
+    return JobReport(table.upsert(winners.select("word", "avg_count")), n_quarantined)
+
+
+def repair_corpus(
+    lines: DataFrame, folder: str, max_word_chars: int = DEFAULT_MAX_WORD_CHARS
+) -> DataFrame:
+    """Write ``lines`` to a new Parquet ``folder`` with unsegmented runs split; return the splits."""
+    Location(lines.sparkSession, folder).require_unused()
+    splits = materialize(split_runs(lines, max_word_chars))
+    with_runs_split(lines, splits, max_word_chars).write.parquet(folder)
+    return splits
 
 
 def merge_batches(warehouse: Warehouse, partial_counts: DataFrame, table_name: str) -> JobReport:

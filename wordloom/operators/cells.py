@@ -6,6 +6,8 @@ and may hold several versions of a cell.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,14 +31,15 @@ QUALIFIER = "average num"
 
 
 def encode_cells(
-    averages: DataFrame, family: str = FAMILY, qualifier: str = QUALIFIER
+    averages: DataFrame, family: str = FAMILY, qualifier: str = QUALIFIER, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One cell per ``(word, avg_count)`` row."""
+    """One cell per ``(word, avg_count)`` row, followed by the columns ``keep``."""
     return averages.select(
         F.col("word").cast("binary").alias("row_key"),
         F.lit(family).alias("family"),
         F.lit(qualifier).alias("qualifier"),
         double_to_bytes(F.col("avg_count")).alias("cell_value"),
+        *keep,
     )
 
 
@@ -47,13 +50,14 @@ def decode_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def in_hex(cells: DataFrame) -> DataFrame:
-    """The cells with key and value in upper-case hexadecimal, for display."""
+def in_hex(cells: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The cells with key and value in upper-case hexadecimal, and the columns ``keep``."""
     return cells.select(
         F.hex("row_key").alias("row_key_hex"),
         "family",
         "qualifier",
         F.hex("cell_value").alias("value_hex"),
+        *keep,
     )
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.operators.cells import CELL_KEY, encode_cells
 from wordloom.operators.corpus import with_book
 from wordloom.operators.counts import count_words, merge_counts, with_average, word_totals
 from wordloom.operators.screening import Screened, screen
@@ -30,11 +33,26 @@ def winning_puts(puts: DataFrame) -> DataFrame:
     return latest.select("word", "put.avg_count", "put.put_id", "put.put_at")
 
 
-def with_put_status(after: DataFrame, before: DataFrame, winners: DataFrame) -> DataFrame:
-    """Add to the table ``after`` an upsert whether each word was inserted, updated or kept."""
-    stored = before.select("word", F.lit("updated").alias("status"))
-    touched = winners.select("word").join(stored, "word", "left").fillna({"status": "inserted"})
-    return after.join(touched, "word", "left").fillna({"status": "kept"})
+def winning_cells(winners: DataFrame, stored: DataFrame) -> DataFrame:
+    """The :func:`winning_puts` as cells for the table ``stored``.
+
+    If that table has ``written_at``, a put older than its stored cell is left out.
+    """
+    if "written_at" not in stored.columns:
+        return encode_cells(winners)
+    cells = encode_cells(winners.withColumnRenamed("put_at", "written_at"), keep=["written_at"])
+    times = stored.select(*CELL_KEY, F.col("written_at").alias("stored_at"))
+    is_current = F.col("stored_at").isNull() | (F.col("written_at") >= F.col("stored_at"))
+    return cells.join(times, list(CELL_KEY), "left").where(is_current).drop("stored_at")
+
+
+def with_put_status(
+    after: DataFrame, before: DataFrame, winners: DataFrame, key: Sequence[str] = ("word",)
+) -> DataFrame:
+    """Add to the table ``after`` an upsert whether each row was inserted, updated or kept."""
+    stored = before.select(*key, F.lit("updated").alias("status"))
+    touched = winners.select(*key).join(stored, list(key), "left").fillna({"status": "inserted"})
+    return after.join(touched, list(key), "left").fillna({"status": "kept"})
 
 
 def latest_file_changes(changes: DataFrame) -> DataFrame:

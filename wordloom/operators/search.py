@@ -8,16 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import passage, words
 from wordloom.operators.corpus import LINE_KEY, tokenize, tokenize_in_place, with_next_word
 from wordloom.operators.counts import book_frequencies
-from wordloom.plans.joins import attach, overall
+from wordloom.plans.joins import attach, overall, restrict
+from wordloom.plans.lists import PIECE_SIZE
 from wordloom.plans.ranking import by_score, top_per_group
 from wordloom.plans.reuse import shared
 
+DEFAULT_DISTANCE = 10
+
 
 def search_words(searches: DataFrame) -> DataFrame:
     """``(search_id, n_wanted, word)`` for each of a search's ``n_wanted`` distinct wanted words."""
@@ -95,7 +98,7 @@ def phrase_matches(book_lines: DataFrame, searches: DataFrame) -> DataFrame:
         F.col("pos").alias("offset"),
         F.when(F.col("n_words") == 1, F.col("word")).otherwise(pair).alias("link"),
     )
-    tokens = with_next_word(book_lines, ["book", *LINE_KEY])
+    tokens = restrict(with_next_word(book_lines, ["book", *LINE_KEY]), tokenize(phrases, []))
     occurrences = tokens.withColumn("link", F.explode(F.array("word", pair)))
 
     start = (F.col("pos") - F.col("offset")).alias("start")
@@ -126,5 +129,43 @@ def concordance(lines: DataFrame, searches: DataFrame, width: int = 5) -> DataFr
         passage("line", pos - n_before, n_before).alias("left_context"),
         passage("line", pos + 1, width).alias("right_context"),
     )
-    hits = attach(occurrences, keywords.distinct(), "word", "inner")
-    return hits.select(*occurrences.columns).distinct()
+    return restrict(occurrences, keywords).select(*occurrences.columns).distinct()
+
+
+def proximity_matches(
+    index: DataFrame,
+    searches: DataFrame,
+    distance: int = DEFAULT_DISTANCE,
+    piece_size: int = PIECE_SIZE,
+) -> DataFrame:
+    """``(search_id, file_id, start_pos, end_pos)`` from the positional ``index`` alone.
+
+    A hit is a stretch of a file with all words of a search, at most ``distance`` places from first
+    to last, that holds no shorter such stretch. A file is searched in pieces of about ``piece_size``
+    places that overlap by ``distance``, so a common word in a long file spreads over many tasks.
+    """
+    if distance < 0:
+        raise ValueError("distance must not be negative")
+    terms = search_words(searches).where(F.col("n_wanted") <= distance + 1)
+    positions = F.explode(F.split("positions", ",").cast("array<bigint>")).alias("pos")
+    occurrences = restrict(index, terms.select("word")).select("word", "file_id", positions)
+    pos, size = F.col("pos"), max(piece_size, distance)
+    pieces = F.explode(F.sequence(F.floor(pos / size), F.floor((pos + distance) / size)))
+    in_reach = Window.partitionBy("search_id", "file_id", "piece").orderBy("pos")
+    in_reach = in_reach.rangeBetween(-distance, Window.currentRow)
+    ends = (
+        attach(occurrences, terms, "word", "inner")
+        .withColumn("piece", pieces)
+        .withColumn("behind", F.reverse(F.collect_list(F.struct("word", "pos")).over(in_reach)))
+        .where(F.col("piece") == F.floor(pos / size))
+    )
+    # Looking back from its end, a hit starts at the last word to turn up for the first time.
+    met = F.array_distinct("behind.word")
+    length = F.array_position("behind.word", F.element_at(met, -1)).cast("int")
+    could_end_sooner = F.array_contains(F.slice("behind.word", 2, length - 1), F.col("word"))
+    return ends.where((F.size(met) == F.col("n_wanted")) & ~could_end_sooner).select(
+        "search_id",
+        "file_id",
+        F.element_at("behind.pos", length).alias("start_pos"),
+        pos.alias("end_pos"),
+    )

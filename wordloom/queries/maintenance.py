@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.jobs import maintenance, refresh
-from wordloom.operators import audits, changes
+from wordloom.operators import audits, cells, changes
 from wordloom.operators.counts import with_word_averages, word_averages
 from wordloom.operators.postings import screen_index_lines
 from wordloom.queries import inputs
 from wordloom.queries.inputs import AVERAGES
 from wordloom.sources.datasets import read_table
 from wordloom.sources.index_files import read_index
+from wordloom.sources.scratch import scratch_folder
 from wordloom.sources.warehouse import Warehouse
 
 
@@ -24,6 +25,24 @@ def upsert_average_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.with_put_status(warehouse.read(AVERAGES), before, winners)
 
 
+def upsert_cell_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of binary cells after a batch of puts, each marked inserted, updated or kept."""
+    warehouse, puts = Warehouse.scratch(spark), read_table(spark, data_dir, "average_puts")
+    table = warehouse.keyed_table(AVERAGES, cells.CELL_KEY)
+    table.replace(cells.latest_cells(read_table(spark, data_dir, "store_cells")).drop("n_versions"))
+    before = table.read()
+    maintenance.apply_puts(warehouse, puts, AVERAGES)
+    winners = changes.winning_cells(changes.winning_puts(changes.screen_puts(puts).accepted), before)
+    marked = changes.with_put_status(table.read(), before, winners, cells.CELL_KEY)
+    return cells.in_hex(marked, keep=["written_at", "status"])
+
+
+def split_unsegmented_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest words of every run of text without spaces, after writing the repaired corpus."""
+    lines = inputs.corpus_lines(spark, data_dir)
+    return maintenance.repair_corpus(lines, scratch_folder(spark, "repaired"))
+
+
 def merge_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts from separate batches merged into one stored table, each with its word's average."""
     warehouse = Warehouse.scratch(spark)

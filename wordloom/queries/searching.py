@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordloom.jobs.typed_indexes import store_positional_index
 from wordloom.operators import lookups, search
 from wordloom.queries import inputs
 from wordloom.sources.datasets import read_table
+from wordloom.sources.warehouse import Warehouse
 
 
 def lookup_word_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +42,13 @@ def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.phrase_matches(inputs.book_lines(spark, data_dir), _searches(spark, data_dir))
 
 
+def proximity_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place where a saved search's words stand within ten places, from the stored index."""
+    warehouse = Warehouse.scratch(spark)
+    store_positional_index(warehouse, inputs.corpus_lines(spark, data_dir), "positions")
+    return search.proximity_matches(warehouse.read("positions"), _searches(spark, data_dir))
+
+
 def keyword_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of a one-word saved search, with the five words on either side."""
     return search.concordance(inputs.corpus_lines(spark, data_dir), _searches(spark, data_dir))
