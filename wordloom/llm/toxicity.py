@@ -42,7 +42,8 @@ _SIEVE_BITS = 22
 
 _STEPS = 200
 _LEARNING_RATE = 0.1
-_WEIGHT_DECAY = 0.003
+# How hard a weight is pulled back to its first guess, against the loss on one toxic example.
+_PULL = 0.005
 
 
 class ToxicityModel(NamedTuple):
@@ -102,9 +103,7 @@ def train(
         return no_model
     features, in_examples = _common_features(examples, max_features)
     in_corpus = np.maximum(_document_frequencies(unlabelled, features), 1)
-    expected = in_corpus * n_examples / n_unlabelled
-    evidence = in_examples * np.log(in_examples / expected) - (in_examples - expected)
-    cues = features[(in_examples > 2 * expected) & (evidence >= _MIN_EVIDENCE)]
+    cues, guess = _choose_cues(features, in_examples, in_corpus * n_examples / n_unlabelled, prior)
     if not len(cues):
         return no_model
 
@@ -114,7 +113,7 @@ def train(
 
     def fit_shard(shard: pa.Table) -> pa.Table:
         texts, counts = _passages(shard["found"].combine_chunks()), shard["count"].to_numpy()
-        fitted = _fit(_passages(shared_positives.value), texts, counts, prior, len(cues))
+        fitted = _fit(_passages(shared_positives.value), texts, counts, prior, guess)
         share = counts.sum() / n_unlabelled
         return pa.table({"index": np.arange(len(fitted)), "value": fitted * share})
 
@@ -187,6 +186,20 @@ def _document_frequencies(docs: DataFrame, features: np.ndarray) -> np.ndarray:
     return _summed(docs.select("text").mapInArrow(count, "index long, value double"), len(features))
 
 
+def _choose_cues(
+    features: np.ndarray, found: np.ndarray, expected: np.ndarray, prior: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features ``found`` in clearly more examples than ``expected``, and their first weights.
+
+    A cue that is well attested and mostly toxic starts high. So it still tells in a short text,
+    even if the examples that held it had so many others that the loss never needed it.
+    """
+    evidence = found * np.log(found / expected) - (found - expected)
+    is_cue = (found > 2 * expected) & (evidence >= _MIN_EVIDENCE)
+    toxic_share = np.minimum(prior * found / expected, 1)
+    return features[is_cue], np.log(evidence[is_cue]) * toxic_share[is_cue]
+
+
 def _summed(entries: DataFrame, length: int) -> np.ndarray:
     """The vector whose elements are the sums of ``(index, value)``."""
     sums = entries.groupBy("index").agg(F.sum("value").alias("value")).toArrow()
@@ -287,13 +300,13 @@ def _mean_score(
 
 
 def _fit(
-    toxic: _Passages, unlabelled: _Passages, counts: np.ndarray, prior: float, n_cues: int
+    toxic: _Passages, unlabelled: _Passages, counts: np.ndarray, prior: float, guess: np.ndarray
 ) -> np.ndarray:
     """Cue weights, none negative, and then the bias, by Adam on the non-negative risk."""
     toxic_shares, shares = np.full(toxic.n_texts, 1 / toxic.n_texts), counts / counts.sum()
-    parameters = np.append(np.ones(n_cues), math.log(prior / (1 - prior)))
-    decay = np.append(np.full(n_cues, _WEIGHT_DECAY * prior / toxic.n_texts), 0)
-    momentum = spread = np.zeros(n_cues + 1)
+    parameters = start = np.append(guess, math.log(prior / (1 - prior)))
+    pull = np.append(np.full(len(guess), _PULL * prior / toxic.n_texts), 0)
+    momentum = spread = np.zeros(len(start))
     for step in range(1, _STEPS + 1):
         toxic_score, toxic_slope = _mean_score(toxic, toxic_shares, parameters)
         overall_score, overall_slope = _mean_score(unlabelled, shares, parameters)
@@ -303,11 +316,11 @@ def _fit(
         else:
             # No true risk is negative: the model has begun to memorize its examples. Step back.
             gradient = -clean_slope
-        gradient = gradient + decay * parameters
+        gradient = gradient + pull * (parameters - start)
         momentum = 0.9 * momentum + 0.1 * gradient
         spread = 0.99 * spread + 0.01 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-12)
-        parameters -= _LEARNING_RATE * direction
+        parameters = parameters - _LEARNING_RATE * direction
         parameters[:-1] = parameters[:-1].clip(min=0)
     return parameters
 
