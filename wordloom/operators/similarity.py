@@ -27,7 +27,8 @@ from wordloom.plans.joins import attach
 from wordloom.plans.reuse import materialize
 
 # The slack as a share of the threshold. More slack means fewer joined rows and more exact checks.
-_SLACK_SHARE = 0.75
+# Chance meetings add next to nothing, so even the little that is left rules nearly all of them out.
+_SLACK_SHARE = 0.97
 
 # Tails between 1 and the slack fall into this many bands of equal width on a logarithmic scale.
 _BANDS = 8
