@@ -70,13 +70,14 @@ class Tokenizer:
         The ids depend on neither ``chunk_chars`` nor ``overlap``. Where two chunks share no
         boundary, as inside a pre-token longer than the overlap, the rest of the text is one piece.
 
-        Null and empty texts have no ids. Every row is kept, repeated or not, with its other
-        columns; one named like ``output`` is replaced. Equal long texts are encoded only once.
+        Null and empty texts have no ids, and invalid UTF-8 counts as U+FFFD. Every row is kept,
+        repeated or not, with its other columns; one named like ``output`` is replaced. Equal long
+        texts are encoded only once.
         """
         if not 0 < overlap <= chunk_chars:
             raise ValueError("overlap must be from 1 to chunk_chars")
         key, ids = unique_name("key"), unique_name("ids")
-        content = or_empty(column(text))
+        content = F.make_valid_utf8(or_empty(column(text)))
         # Counting bytes is free, and spares most texts the counting of characters.
         is_long = (F.octet_length(content) > chunk_chars) & (F.length(content) > chunk_chars)
         short = docs.where(~is_long).withColumn(ids, self._ids(content))

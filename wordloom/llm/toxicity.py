@@ -96,6 +96,8 @@ def train(
     """
     if not 0 < prior < 1:
         raise ValueError("prior must lie between 0 and 1")
+    valid = F.make_valid_utf8("text").alias("text")
+    toxic, unlabelled = toxic.select("doc_id", valid), unlabelled.select("doc_id", valid)
     examples, n_examples = _sample(toxic, max_toxic)
     n_unlabelled = unlabelled.count()
     no_model = ToxicityModel(np.empty(0, np.int64), np.empty(0), math.log(prior / (1 - prior)))
@@ -142,7 +144,7 @@ def with_toxicity(
         return pa.array(_sigmoid(evidence + bias))
 
     # Else a filter on the score would make Spark compute it twice.
-    return docs.withColumn(output, toxicity.asNondeterministic()(column(text)))
+    return docs.withColumn(output, toxicity.asNondeterministic()(F.make_valid_utf8(column(text))))
 
 
 def _sample(docs: DataFrame, limit: int) -> tuple[DataFrame, int]:
