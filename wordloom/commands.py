@@ -15,6 +15,7 @@ from wordloom.jobs.intake import JobReport
 from wordloom.jobs.refresh import refresh_files, store_file_counts
 from wordloom.operators import reports
 from wordloom.operators.cells import FAMILY, QUALIFIER
+from wordloom.operators.segmentation import DEFAULT_MAX_WORD_CHARS
 from wordloom.sources.index_files import DEFAULT_SHARDS, find_in_shards, read_raw_index_lines
 from wordloom.sources.text_folder import read_text_folder
 from wordloom.sources.warehouse import Warehouse
@@ -147,6 +148,17 @@ def apply_puts(warehouse: Warehouse, puts_parquet: str, table: str = KEYED_TABLE
     return maintenance.apply_puts(warehouse, warehouse.spark.read.parquet(puts_parquet), table)
 
 
+def repair(
+    warehouse: Warehouse,
+    lines_parquet: str,
+    output_folder: str,
+    max_word_chars: int = DEFAULT_MAX_WORD_CHARS,
+) -> DataFrame:
+    """Write the lines to a new folder with unsegmented text split into words; show the splits."""
+    lines = warehouse.spark.read.parquet(lines_parquet)
+    return maintenance.repair_corpus(lines, output_folder, max_word_chars)
+
+
 def extend_index(
     warehouse: Warehouse, old_index: str, corpus: str, new_index: str, strict: bool = False
 ) -> JobReport:
@@ -231,6 +243,7 @@ ALL = (
     top,
     run_all,
     apply_puts,
+    repair,
     extend_index,
     store_counts,
     refresh,

@@ -15,6 +15,7 @@ from wordloom.models.features import FeatureSpace
 from wordloom.models.seeding import first_clusters
 from wordloom.plans.joins import attach
 from wordloom.plans.reuse import materialize, materialize_counted, materialize_measured
+from wordloom.sources.scratch import pass_folders
 
 # A book changes its cluster only for a gain above floating-point error.
 _MIN_GAIN = 1e-10
@@ -43,11 +44,12 @@ def cluster_books(
     misplaced = least < own - _MIN_GAIN
     nearest = (F.array_position("distances", least) - 1).cast("int")
     next_cluster = F.when(misplaced, nearest).otherwise(F.col("cluster")).alias("cluster")
+    folders = pass_folders(counts.sparkSession, n_kept=2)
     # Every step lowers the summed distance, so the steps come to an end.
     while True:
-        means = _means(values, assigned, k)
+        means = materialize(_means(values, assigned, k), next(folders))
         measured = _with_distances(assigned, values, means, k)
-        measured, n_misplaced = materialize_measured(measured, F.count_if(misplaced))
+        measured, n_misplaced = materialize_measured(measured, F.count_if(misplaced), next(folders))
         if n_misplaced <= tolerance * space.n_books:
             books = measured.select("book", "cluster", own.alias("distance"))
             return BookClusters(space.features, means, books)
@@ -63,7 +65,7 @@ def _means(values: DataFrame, assigned: DataFrame, k: int) -> DataFrame:
         for cluster in range(k)
     ]
     members = attach(values, assigned, "book")
-    return materialize(members.groupBy("word").agg(F.array(*means).alias("means")))
+    return members.groupBy("word").agg(F.array(*means).alias("means"))
 
 
 def _with_distances(assigned: DataFrame, values: DataFrame, means: DataFrame, k: int) -> DataFrame:

@@ -21,6 +21,7 @@ from wordloom.plans.joins import attach
 from wordloom.plans.lists import joined_in_order
 from wordloom.plans.ranking import top_per_group
 from wordloom.plans.reuse import materialize_counted, materialize_measured
+from wordloom.sources.scratch import pass_folders
 
 # Occurrences that every word and book is granted in every topic, so that none is ever ruled out.
 _SMOOTHING = 0.001
@@ -53,9 +54,10 @@ def learn_topics(counts: DataFrame, k: int = 8, tolerance: float = 0.003) -> Top
 
     The passes end when one raises the log-likelihood by less than ``tolerance`` per occurrence.
     """
-    loads, before = _first_loads(counts, k), -math.inf
-    while True:
-        loads = _improved(counts, loads)
+    folders = pass_folders(counts.sparkSession)
+    loads, before = _first_loads(counts, k, next(folders)), -math.inf
+    for folder in folders:
+        loads = _improved(counts, loads, folder)
         if loads.log_likelihood - before <= tolerance * sum(loads.totals):
             break
         before = loads.log_likelihood
@@ -82,7 +84,7 @@ def describe_books(model: TopicModel, n_words: int = 10) -> DataFrame:
     return labelled.select("book", "topic", "share", "leading_words")
 
 
-def _first_loads(counts: DataFrame, k: int) -> _Loads:
+def _first_loads(counts: DataFrame, k: int, folder: str) -> _Loads:
     """Loads that lean each book to the topic of its cluster."""
     # Names abound in one book or series, so words of very few books say little about a topic.
     telling = F.col("weight") / F.sqrt("tf") * F.ln(F.col("n_books") + 0.1)
@@ -90,18 +92,18 @@ def _first_loads(counts: DataFrame, k: int) -> _Loads:
     clusters = first_clusters(counts.select("book").distinct(), values, n_values, k)
     own = [(F.col("cluster") == topic).cast("int") for topic in range(k)]
     parts = [_HEAD_START * is_own + (1 - _HEAD_START) / k for is_own in own]
-    return _summed(attach(counts, clusters, "book"), parts)
+    return _summed(attach(counts, clusters, "book"), parts, folder)
 
 
-def _improved(counts: DataFrame, loads: _Loads) -> _Loads:
+def _improved(counts: DataFrame, loads: _Loads, folder: str) -> _Loads:
     k = len(loads.totals)
     words = loads.words.select("word", _weights(loads.totals).alias("weights"))
     books = loads.books.select("book", _shares(k).alias("shares"))
     parts = [F.col("weights")[topic] * F.col("shares")[topic] for topic in range(k)]
-    return _summed(attach(attach(counts, words, "word"), books, "book"), parts)
+    return _summed(attach(attach(counts, words, "word"), books, "book"), parts, folder)
 
 
-def _summed(counts: DataFrame, parts: list[Column]) -> _Loads:
+def _summed(counts: DataFrame, parts: list[Column], folder: str) -> _Loads:
     """Split each count in proportion to its ``parts``, and sum by word and by book in one job."""
     topics = range(len(parts))
     chance = F.expr(" + ".join(f"parts[{topic}]" for topic in topics))
@@ -115,7 +117,7 @@ def _summed(counts: DataFrame, parts: list[Column]) -> _Loads:
     is_word = F.col("word").isNotNull()
     measures = [*(F.col("loads")[topic] for topic in topics), F.col("fit")]
     both, (*totals, fit) = materialize_measured(
-        both, F.array(*[F.zeroifnull(F.sum(F.when(is_word, value))) for value in measures])
+        both, F.array(*[F.zeroifnull(F.sum(F.when(is_word, value))) for value in measures]), folder
     )
     return _Loads(both.where(is_word), both.where(~is_word), totals, fit)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from wordloom.plans.components import connected_components
 from wordloom.plans.joins import attach
 from wordloom.plans.partitions import spread
 from wordloom.plans.reuse import cached, materialize_counted, materialize_measured, shared
+from wordloom.sources.scratch import pass_folders
 
 
 def link_ranks(
@@ -36,9 +39,9 @@ def link_ranks(
 
     state, total_received = nodes.select("node", "n_pieces", F.lit(0.0).alias("received")), 0.0
     with cached(_link_pieces(pairs.where(linked), n_pairs, nodes)) as links:
-        for _ in range(iterations):
+        for folder in islice(pass_folders(lines.sparkSession), iterations):
             passed = _pass_scores(state.select("*", score(total_received)), links, damping)
-            state, total_received = materialize_measured(passed, F.sum("received"))
+            state, total_received = materialize_measured(passed, F.sum("received"), folder)
     return nodes.join(state, "node").select("word", score(total_received))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wordloom.plans.joins import attach
 from wordloom.plans.reuse import materialize, shared
+from wordloom.sources.scratch import pass_folders
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,9 +22,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     one_end, other_end = links.columns
     edges = _edges(links, F.greatest(one_end, other_end), F.least(one_end, other_end))
-    edges = materialize(edges.distinct())
+    folders = pass_folders(links.sparkSession)
+    edges = materialize(edges.distinct(), next(folders))
     while not _is_star_forest(edges):
-        edges = materialize(_link_smaller_neighbours(shared(_link_larger_neighbours(edges))))
+        relinked = _link_smaller_neighbours(shared(_link_larger_neighbours(edges)))
+        edges = materialize(relinked, next(folders))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

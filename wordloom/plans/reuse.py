@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -21,22 +22,24 @@ def shared(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct(*rows.columns))))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared scratch folder and return them as a scan of that table.
 
     This serves rows that several jobs read. It cuts their lineage, and lost executors cost
-    nothing afterwards.
+    nothing afterwards. An iteration can name the new ``folder``, so as to give it up later.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
+    folder = folder or scratch_folder(spark, "table")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, total: Column) -> tuple[DataFrame, float]:
+def materialize_measured(
+    rows: DataFrame, total: Column, folder: str | None = None
+) -> tuple[DataFrame, Any]:
     """Like :func:`materialize`, and take the aggregate ``total``, or 0, during the write."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, total.alias("total")))
+    stored = materialize(rows.observe(observation, total.alias("total")), folder)
     return stored, observation.get["total"] or 0
 
 

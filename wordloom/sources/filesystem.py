@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from urllib.parse import quote
@@ -90,6 +91,15 @@ class Location:
         finally:
             self._system.delete(folder, True)
 
+    def rolling_subfolders(self, n_kept: int) -> Iterator[str]:
+        """Random new subfolder names. Taking one removes all but the ``n_kept`` taken before it."""
+        taken = deque()
+        while True:
+            if len(taken) > n_kept:
+                self._system.delete(taken.popleft(), True)
+            taken.append(self._java("hadoop.fs.Path")(self._path, unique_name("pass")))
+            yield taken[-1].toString()
+
     def can_link(self, other: Location) -> bool:
         """Whether both lie on one file system that can join files without copying, as HDFS can."""
         can_concat = self._system.hasPathCapability(self._path, "fs.capability.paths.concat")

@@ -26,6 +26,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root}/{unique_name(label)}"
 
 
+def pass_folders(spark: SparkSession, n_kept: int = 1) -> Iterator[str]:
+    """Unused paths for the tables of an iteration that needs only the last ``n_kept`` of them."""
+    return Location(spark, scratch_folder(spark, "passes")).rolling_subfolders(n_kept)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the scratch of the enclosed work in a folder of its own, and remove that at the end.
