@@ -227,20 +227,21 @@ def _candidate_tiles(entries: DataFrame, members: DataFrame) -> DataFrame:
 
     A list is joined with its families, not its sets, so a crowd makes no pairs of its members.
     """
-    readers = _allocate_probes(entries).withColumn("reads", F.lit(True))
-    listed = entries.select("member", *_LIST, F.lit(False).alias("reads"))
-    sides = materialize(
-        readers.union(listed).join(members.select("member", "family", "block", "n_blocks"), "member")
-    )
-    opposite = sides.select(
-        *_LIST, (~F.col("reads")).alias("reads"), F.col("family").alias("other"), "n_blocks"
-    )
+    places = members.select("member", "family", "block", "n_blocks")
+
+    def families_in(sets: DataFrame) -> DataFrame:
+        return sets.select(*_LIST, "family", "n_blocks").distinct().toDF(*_LIST, "other", "n_other")
+
+    readers = materialize(_allocate_probes(entries).join(places, "member"))
+    listed = attach(entries.select("member", *_LIST), families_in(readers), _LIST, "inner")
+    listed = materialize(listed.join(places, "member"))
     meetings = (
-        attach(sides.drop("n_blocks"), opposite.distinct(), [*_LIST, "reads"], "inner")
+        attach(readers, families_in(listed), _LIST, "inner")
+        .unionByName(listed)
         .where((F.col("family") != F.col("other")) | (F.col("family") >= 0))
-        .select("member", F.xxhash64("family", "block").alias("own"), "other", "n_blocks")
+        .select("member", F.xxhash64("family", "block").alias("own"), "other", "n_other")
         .distinct()
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_other") - 1)))
     )
     blocks = [F.col("own"), F.xxhash64("other", "block")]
     return meetings.select("member", F.xxhash64(F.least(*blocks), F.greatest(*blocks)).alias("tile"))
