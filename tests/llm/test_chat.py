@@ -43,11 +43,11 @@ def test_the_exact_text_and_mask(spark):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize("template", [Template(), Template("<|im_start|>", "<|sep|>", "<|im_end|>")])
+@pytest.mark.parametrize("template", [Template(), Template("<|start|>", "<|sep|>", "<|end|>")])
 def test_hostile_odd_and_oversized_conversations_are_read_back(spark, template):
     rng = random.Random(0)
     halves = [half for marker in template.markers for half in (marker[:3], marker[3:])]
-    fragments = [*template.markers, *halves, "\\", "\\\\", "\n", "$1", "\U0001f600", "assistant", " "]
+    fragments = [*template.markers, *halves, "\\", "\\\\", "\n", "$1", "\U0001f600", "assistant "]
     roles = ["user", "assistant", "assistant", None, template.role_end]
     rows = [
         (

@@ -29,7 +29,8 @@ def planted_vectors() -> tuple[np.ndarray, np.ndarray]:
 
 def brute_force(vectors: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     units = vectors / np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)
-    is_link = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    is_link = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    np.fill_diagonal(is_link, False)
     roots = smallest_reachable(range(len(units)), zip(*np.nonzero(np.triu(is_link))))
     return is_link.sum(axis=1), np.array(list(roots.values()))
 
@@ -49,7 +50,8 @@ def test_recall_within_and_across_shards(spark, shard_rows):
 
 def test_the_sample_equals_brute_force(spark, sample_dir):
     table = read_table(spark, sample_dir, "embeddings").toArrow().sort_by("vec_id")
-    n_links, roots = brute_force(np.array(table["embedding"].to_pylist()), table["label"].to_numpy())
+    vectors = np.array(table["embedding"].to_pylist())
+    n_links, roots = brute_force(vectors, table["label"].to_numpy())
     ids = table["vec_id"].to_numpy()
     expected = zip(*[values.tolist() for values in (ids, n_links, ids[roots], ids == ids[roots])])
     assert_same_rows(queries.similar_embeddings(spark, sample_dir), expected)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import pyarrow as pa
 import pytest
@@ -117,10 +117,6 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
 
 
 def test_word_hashes_tell_apart_words_of_any_length():
-    words = [f"{'x' * before}{sign}{'x' * after}" for sign in "y\0" for before, after in _splits(26)]
+    words = ["x" * a + sign + "x" * b for a, sign, b in product(range(20), "y\0", range(20))]
     hashes = hash_words(find_words(pa.array([" ".join(words), None, words[-1]]), folding("")))
     assert len(set(hashes)) == len(words) and hashes[-1] == hashes[-2]
-
-
-def _splits(limit: int) -> list[tuple[int, int]]:
-    return [(before, total - before) for total in range(limit) for before in range(total + 1)]

@@ -1,4 +1,4 @@
-"""A licence is recognized through every change that leaves its terms alone, and through no other."""
+"""A licence is recognized through every change that leaves its terms alone, and no other."""
 
 from __future__ import annotations
 
@@ -35,7 +35,8 @@ def test_only_the_terms_decide_a_match(spark):
         (f"The MIT License (MIT)\n\nCopyright (c) 2031 Quill & Ink\n\n{MIT}", "MIT"),
         (f"/* © 2031 Ana Ejemplo\r\n{commented} */", "MIT"),
         (MIT.upper().replace("SUBLICENSE", "Sub-Licence").replace('"', "“"), "MIT"),
-        (f"Copyright 2031 Ink\nAll rights reserved.\n{BSD.replace('HOLDER', 'OWNER')}", "BSD-3-Clause"),
+        (f"Copyright 2031 Ink\nAll rights reserved.\n{BSD}", "BSD-3-Clause"),
+        (BSD.replace("HOLDER", "OWNER"), "BSD-3-Clause"),
         (re.sub(r"\d\. ", "- ", BSD).replace(" and ", " & "), "BSD-3-Clause"),
         (APACHE.replace("http:", "https:"), "Apache-2.0"),
         (MIT.replace("without restriction", "with restriction"), None),
@@ -44,7 +45,8 @@ def test_only_the_terms_decide_a_match(spark):
     ]
     docs = frame(spark, [(n, text) for n, (text, _) in enumerate(cases)], DOCS)
     found = scan_licenses(docs, standard_licenses(spark)).select("doc_id", "license", "notices")
-    assert_same_rows(found, [(n, name, [name] if name else []) for n, (_, name) in enumerate(cases)])
+    expected = [(n, name, [name] if name else []) for n, (_, name) in enumerate(cases)]
+    assert_same_rows(found, expected)
     assert not re.search("Python|Arrow", final_plan(found))
 
 
@@ -68,10 +70,12 @@ def test_odd_rows_against_a_folder_of_own_licences(spark, tmp_path):
         (None, None, "", None, []),
         (1, "", "", None, []),
         (2, "Do as you please!", "doasyouplease", "A", ["A"]),
-        (3, "x " * 500_000 + "\n\n\ndo as\nyou please", "x" * 500_000 + "doasyouplease", None, ["A"]),
+        (3, "x " * 10**6 + "\n\n\ndo as\nyou please", "x" * 10**6 + "doasyouplease", None, ["A"]),
     ]
     docs = with_clashing_columns(frame(spark, [case[:2] for case in cases] * 2, DOCS))
-    expected = [(n, hashlib.sha256(terms.encode()).hexdigest(), *rest) for n, _, terms, *rest in cases]
+    expected = [
+        (n, hashlib.sha256(terms.encode()).hexdigest(), *rest) for n, _, terms, *rest in cases
+    ]
     assert_same_rows(scan_licenses(docs, known), expected)
     assert scan_licenses(docs, known.limit(0)).where("license IS NULL").count() == len(cases)
     assert scan_licenses(frame(spark, [], DOCS), known).isEmpty()

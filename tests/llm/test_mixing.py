@@ -25,7 +25,7 @@ def plain_targets(sizes: Counter) -> dict:
     open_weights, targets = dict(zip(in_order, cycle([5, 2, 1]))), {}
     while open_weights:
         level = (sizes.total() - sum(targets.values())) / sum(open_weights.values())
-        full = [source for source, weight in open_weights.items() if weight * level > 3 * sizes[source]]
+        full = [name for name, weight in open_weights.items() if weight * level > 3 * sizes[name]]
         for source in full or list(open_weights):
             targets[source] = min(open_weights.pop(source) * level, 3.0 * sizes[source])
     return targets

@@ -54,7 +54,8 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(spark, tmp_path):
     ]
     assert first == again != other
     files = sorted((tmp_path / "0" / "shard=1").glob("part-*"))
-    assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == [*range(67)]
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert slots == list(range(67))
 
 
 def test_odd_rows_are_kept_and_a_crowd_of_copies_is_scattered(spark, tmp_path):

@@ -78,6 +78,7 @@ def test_held_out_labels_of_the_sample_are_predicted(spark, sample_dir):
 def test_held_out_labels_do_not_reach_the_model(spark, sample_dir):
     docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     flipped = F.when(recipe.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    one, other = (recipe.train_toxicity(docs, x) for x in (labels, labels.withColumn("toxic", flipped)))
+    one = recipe.train_toxicity(docs, labels)
+    other = recipe.train_toxicity(docs, labels.withColumn("toxic", flipped))
     np.testing.assert_array_equal(one.cues, other.cues)
     np.testing.assert_allclose(one.weights, other.weights)

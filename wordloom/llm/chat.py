@@ -132,7 +132,8 @@ def _with_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
         return rows.select("*", whole)
     marked = attach_measured(keyed, oversized, "key")
     order = [F.asc_nulls_last("turn"), "role", "text"]
-    long = running_totals(marked.where(F.col("total").isNotNull()), {"end": _size()}, order, ["key"])
+    long = marked.where(F.col("total").isNotNull())
+    long = running_totals(long, {"end": _size()}, order, ["key"])
     part = F.floor((F.col("end") - _size()) / part_bytes)
     short = marked.where(F.col("total").isNull())
     return short.select(*rows.columns, whole).union(long.select(*rows.columns, part))

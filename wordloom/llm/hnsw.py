@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from wordloom.llm.buffers import ranges
+from wordloom.llm.buffers import owners_of, ranges
 
 DEGREE = 32
 _LAYER_RATIO = 16
@@ -132,9 +132,7 @@ def _insert(layers: Layers, vectors: np.ndarray, new: np.ndarray) -> None:
     source, target = source[is_wanted], target[is_wanted]
     targets, n_offers = np.unique(target, return_counts=True)
     offers = np.full((len(targets), n_offers.max(initial=0)), -1)
-    offers[np.repeat(np.arange(len(targets)), n_offers), ranges(0, n_offers)] = source[
-        np.argsort(target, kind="stable")
-    ]
+    offers[owners_of(n_offers), ranges(0, n_offers)] = source[np.argsort(target, kind="stable")]
     merged = np.sort(np.hstack([links[targets], offers[:, :DEGREE]]))[:, ::-1]
     links[targets] = merged[:, :DEGREE]
     n_links = (merged >= 0).sum(axis=1)

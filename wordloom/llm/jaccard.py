@@ -23,7 +23,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordloom.llm.shingles import ENTRY_SCHEMA, SEGMENT_SCHEMA, SET_SCHEMA, Scheme
+from wordloom.llm.shingles import ENTRY_SCHEMA, LINK_SCHEMA, SEGMENT_SCHEMA, SET_SCHEMA, Scheme
 from wordloom.naming import unique_name
 from wordloom.plans.components import connected_components
 from wordloom.plans.joins import attach, attach_measured
@@ -88,7 +88,8 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
 def _with_first_copy(sets: DataFrame) -> DataFrame:
     """Add ``first_id``, the smallest id with the same set; null for rows that cannot link."""
     digest = ["n_shingles", "high", "low"]
-    firsts = sets.where(F.col("n_shingles") > 0).groupBy(*digest).agg(F.min("doc_id").alias("first"))
+    filled = sets.where(F.col("n_shingles") > 0)
+    firsts = filled.groupBy(*digest).agg(F.min("doc_id").alias("first"))
     first_id = F.when(F.col("doc_id").isNotNull(), F.col("first")).alias("first_id")
     described = ["doc_id", "n_shingles", "need_even", "need_odd"]
     return materialize(attach(sets, firsts, digest).select(*described, first_id))
@@ -213,7 +214,8 @@ def _tree_tiles(crowds: DataFrame) -> DataFrame:
 def _with_connected_families(members: DataFrame, links: DataFrame) -> DataFrame:
     """Make each large connected component a family of its own, marked by a negative number."""
     roots = connected_components(links).toDF("doc_id", "root")
-    rooted = shared(attach(members, roots, "doc_id").withColumn("root", F.coalesce("root", "doc_id")))
+    root = F.coalesce("root", "doc_id")
+    rooted = shared(attach(members, roots, "doc_id").withColumn("root", root))
     large = (
         rooted.groupBy("root")
         .agg((-1 - F.min("member")).alias("connected"), F.sum("share").alias("total"))
@@ -244,9 +246,10 @@ def _candidate_tiles(entries: DataFrame, members: DataFrame) -> DataFrame:
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_other") - 1)))
     )
     blocks = [F.col("own"), F.xxhash64("other", "block")]
-    return meetings.select("member", F.xxhash64(F.least(*blocks), F.greatest(*blocks)).alias("tile"))
+    tile = F.xxhash64(F.least(*blocks), F.greatest(*blocks))
+    return meetings.select("member", tile.alias("tile"))
 
 
 def _verify(visits: DataFrame, suspects: DataFrame, scheme: Scheme) -> DataFrame:
     tiles = visits.join(suspects, "member").select("tile", "doc_id", "text").groupBy("tile")
-    return tiles.applyInArrow(lambda tile: scheme.spanning_links(tile), "doc_id long, linked_id long")
+    return tiles.applyInArrow(lambda tile: scheme.spanning_links(tile), LINK_SCHEMA)

@@ -19,7 +19,8 @@ from wordloom.plans.joins import attach_measured
 
 # A copyright statement with its "all rights reserved", or the number of an item, at a line's start.
 _MARGIN = r"[^\p{L}\p{N}\n(©]*+"
-_COPYRIGHT = r"(?:copyright[ \t:]*+(?:\(c\)|[©\d\[<{])|(?:\(c\)|©)[ \t]*+(?:\d{4}|copyright))[^\n]*+"
+_SIGN = r"(?:\(c\)|©)"
+_COPYRIGHT = rf"(?:copyright[ \t:]*+(?:{_SIGN}|[\d\[<])|{_SIGN}[ \t]*+(?:\d\d|copyright))[^\n]*+"
 _RESERVED = rf"\n{_MARGIN}all rights reserved"
 _ITEM_NUMBER = r"\(?\d{1,2}[.)](?=[ \t]+\p{L})"
 _NOT_PART_OF_TERMS = rf"\n{_MARGIN}(?:{_COPYRIGHT}(?:{_RESERVED})?|{_ITEM_NUMBER})"

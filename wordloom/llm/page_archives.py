@@ -109,7 +109,8 @@ def _with_record_ids(rows: DataFrame) -> DataFrame:
     single = counted.where(F.col("n_rows") == 1).withColumn("copy", F.lit(0).cast("long"))
     repeated = numbered_copies(counted.where(F.col("n_rows") > 1), "n_rows", "copy", "page_id")
     name = F.md5(F.to_json(F.struct("page_id", "url", "digest", "copy")))
-    uuid = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    uuid = F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
     return materialize(single.union(repeated).select(*rows.columns, uuid.alias("record_id")))
 
 

@@ -18,6 +18,7 @@ from wordloom.llm.words import STRIDE, find_words, folding, hash_words, number_w
 SET_SCHEMA = "doc_id long, n_shingles long, high long, low long, need_even long, need_odd long"
 SEGMENT_SCHEMA = "key long, doc_id long"
 ENTRY_SCHEMA = "key long, member long, is_deletion boolean, segment int, spare int"
+LINK_SCHEMA = "doc_id long, linked_id long"
 
 _FOLDING = folding("\t\n\v\f\r")
 # Segments beyond the pigeonhole's minimum, so that a set can do without its most common ones.
