@@ -7,6 +7,8 @@ costs more than a part of one stage. All but the last return the columns of ``do
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from wordloom.llm.tables import read_documents, read_table
 from wordloom.llm.toxicity import with_toxicity
 from wordloom.naming import unique_name
 from wordloom.plans.reuse import materialize
+from wordloom.session import create_session
+from wordloom.sources.scratch import scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +70,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and remove its intermediate tables at the end."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    options, spark = parser.parse_args(), create_session("corpus pipeline")
+    with scratch_scope(spark):
+        run(spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
