@@ -301,7 +301,8 @@ def check_split_unsegmented_text(result: pa.Table, data_dir: str) -> None:
     for *key, split_text, score in rows_of(result):
         run, best = runs[tuple(key)], [0.0]
         for end in range(1, len(run) + 1):
-            best.append(max(best[at] + score_of(run[at:end]) for at in range(max(end - 12, 0), end)))
+            starts = range(max(end - 12, 0), end)
+            best.append(max(best[start] + score_of(run[start:end]) for start in starts))
         assert split_text.replace(" ", "") == run
         np.testing.assert_allclose([score, sum(map(score_of, split_text.split(" ")))], best[-1])
 
@@ -328,6 +329,7 @@ def check_related_words(result: pa.Table, data_dir: str) -> None:
 
     if len(with_neighbours) > 1000:
         words, nearest = zip(*[(row[0], row[2]) for row in rows_of(result) if row[1] == 1])
-        by_chance = np.mean(list(map(likeness, words, random.Random(0).sample(nearest, len(words)))))
+        shuffled = random.Random(0).sample(nearest, len(words))
+        by_chance = np.mean(list(map(likeness, words, shuffled)))
         assert np.mean(list(map(likeness, words, nearest))) > 2 * by_chance
         assert len(set(result["related_word"].to_pylist())) > 0.8 * len(words)

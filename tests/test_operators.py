@@ -178,8 +178,8 @@ def test_sketches_give_the_vocabulary_of_any_run_of_deliveries(spark):
 
 
 def test_sorted_words_ascend_by_their_bytes_across_partitions(spark):
-    words = sorted(f"{start}{n}" for n in range(100) for start in ["W", "w", "\uffee", "\U00020b9f"])
-    shuffled = frame(spark, [(w, 1.0) for w in random.Random(0).sample(words, len(words))], AVERAGES)
+    words = sorted(f"{start}{n}" for n in range(100) for start in "Ww\uffee\U00020b9f")
+    shuffled = frame(spark, zip(random.Random(0).sample(words, len(words))), "word string")
     found = rows_of(reports.sort_by_word(shuffled).select("word", F.spark_partition_id()))
     assert [word for word, _ in found] == words and len({part for _, part in found}) > 1
 

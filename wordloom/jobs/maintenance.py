@@ -37,7 +37,7 @@ def apply_puts(warehouse: Warehouse, puts: DataFrame, table_name: str) -> JobRep
 def repair_corpus(
     lines: DataFrame, folder: str, max_word_chars: int = DEFAULT_MAX_WORD_CHARS
 ) -> DataFrame:
-    """Write ``lines`` to a new Parquet ``folder`` with unsegmented runs split; return the splits."""
+    """Write ``lines`` to a new Parquet ``folder`` with their runs split; return the splits."""
     Location(lines.sparkSession, folder).require_unused()
     splits = materialize(split_runs(lines, max_word_chars))
     with_runs_split(lines, splits, max_word_chars).write.parquet(folder)

@@ -141,7 +141,7 @@ def proximity_matches(
     """``(search_id, file_id, start_pos, end_pos)`` from the positional ``index`` alone.
 
     A hit is a stretch of a file with all words of a search, at most ``distance`` places from first
-    to last, that holds no shorter such stretch. A file is searched in pieces of about ``piece_size``
+    to last, that holds no shorter such stretch. A file is searched in pieces of ``piece_size``
     places that overlap by ``distance``, so a common word in a long file spreads over many tasks.
     """
     if distance < 0:

@@ -55,7 +55,8 @@ def with_runs_split(
 ) -> DataFrame:
     """Every row of ``lines``, with the runs replaced by their ``splits`` and all else unchanged."""
     by_run = F.struct(F.replace("split_text", F.lit(" "), F.lit("")), "split_text")
-    repairs = splits.groupBy(*LINE_KEY).agg(F.map_from_entries(F.collect_set(by_run)).alias("_cuts"))
+    cuts = F.map_from_entries(F.collect_set(by_run))
+    repairs = splits.groupBy(*LINE_KEY).agg(cuts.alias("_cuts"))
     stretches = F.regexp_extract_all("text", F.lit(f"{_IN_WORD}+|{WORD_SEPARATOR}+"), 0)
     repaired = F.transform(stretches, lambda stretch: F.coalesce(F.col("_cuts")[stretch], stretch))
     has_run = _has_run(max_word_chars)
@@ -88,7 +89,8 @@ def _best_cut(pieces: list[dict]) -> tuple[str, float]:
     best = [(0.0, "")] + [(-math.inf, "")] * end
     for piece in pieces:
         reached = piece["start"] + len(piece["word"])
-        best[reached] = max(best[reached], (best[piece["start"]][0] + piece["score"], piece["word"]))
+        score = best[piece["start"]][0] + piece["score"]
+        best[reached] = max(best[reached], (score, piece["word"]))
     score, backwards = best[end][0], []
     while end:
         backwards.append(best[end][1])

@@ -32,13 +32,14 @@ def upsert_cell_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table.replace(cells.latest_cells(read_table(spark, data_dir, "store_cells")).drop("n_versions"))
     before = table.read()
     maintenance.apply_puts(warehouse, puts, AVERAGES)
-    winners = changes.winning_cells(changes.winning_puts(changes.screen_puts(puts).accepted), before)
+    latest_puts = changes.winning_puts(changes.screen_puts(puts).accepted)
+    winners = changes.winning_cells(latest_puts, before)
     marked = changes.with_put_status(table.read(), before, winners, cells.CELL_KEY)
     return cells.in_hex(marked, keep=["written_at", "status"])
 
 
 def split_unsegmented_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likeliest words of every run of text without spaces, after writing the repaired corpus."""
+    """The likeliest words of every run of text without spaces; the repaired corpus is written."""
     lines = inputs.corpus_lines(spark, data_dir)
     return maintenance.repair_corpus(lines, scratch_folder(spark, "repaired"))
 

@@ -3,12 +3,12 @@ WITH occurrences AS (
     FROM (SELECT DISTINCT file_id, line_no, words FROM split_lines)
 ),
 numbered AS (
-    SELECT file_id, word, row_number() OVER (PARTITION BY file_id ORDER BY line_no, place) - 1 AS pos
+    SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY line_no, place) - 1 AS pos
     FROM occurrences
 ),
 found AS MATERIALIZED (
     SELECT * FROM numbered JOIN (
-        SELECT search_id, len(list_distinct(wanted)) AS n_wanted, unnest(list_distinct(wanted)) AS word
+        SELECT search_id, list_unique(wanted) AS n_wanted, unnest(list_distinct(wanted)) AS word
         FROM searches
     ) USING (word)
 ),

@@ -39,7 +39,7 @@ def read_plain_files(
             while some := list(islice(lines, _LINES_AT_ONCE)):
                 yield pa.record_batch({"file_name": [name] * len(some), "text": some})
 
-    files = spark.createDataFrame(pa.table({"file_name": list(sizes), "size": list(sizes.values())}))
+    files = spark.createDataFrame(pa.table({"file_name": [*sizes], "size": [*sizes.values()]}))
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(piece_bytes))
     n_cores = spark.sparkContext.defaultParallelism
     n_tasks = min(len(sizes), n_cores) + sum(sizes.values()) // piece_bytes

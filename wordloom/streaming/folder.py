@@ -51,7 +51,8 @@ def index_new_files(
             increments = counts.withColumn("unlisted", F.lit(0))
             table.upsert(with_stored_sums(increments, stored, table.key, batch_number))
 
-    return [batch_sink(warehouse, watch_files(spark, folder, files_per_batch), table_name, add_files)]
+    arrivals = watch_files(spark, folder, files_per_batch)
+    return [batch_sink(warehouse, arrivals, table_name, add_files)]
 
 
 def _replace_unlisted(table: KeyedTable, counts: DataFrame) -> None:
