@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.buffers import list_column, offsets_of, owners_of, ranges, slices, small_batches
+from wordloom.llm.buffers import list_column, owners_of, ranges, slices, small_batches
 from wordloom.llm.columns import column
 from wordloom.llm.words import find_words, folding, hash_words
 from wordloom.plans.joins import attach_measured
