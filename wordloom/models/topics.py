@@ -49,7 +49,7 @@ class _Loads(NamedTuple):
     log_likelihood: float
 
 
-def learn_topics(counts: DataFrame, k: int = 8, tolerance: float = 0.003) -> TopicModel:
+def learn_topics(counts: DataFrame, k: int = 8, tolerance: float = 0.005) -> TopicModel:
     """Learn ``k`` topics and every book's mixture of them. ``counts`` is read in every pass.
 
     The passes end when one raises the log-likelihood by less than ``tolerance`` per occurrence.
@@ -86,8 +86,8 @@ def describe_books(model: TopicModel, n_words: int = 10) -> DataFrame:
 
 def _first_loads(counts: DataFrame, k: int, folder: str) -> _Loads:
     """Loads that lean each book to the topic of its cluster."""
-    # Names abound in one book or series, so words of very few books say little about a topic.
-    telling = F.col("weight") / F.sqrt("tf") * F.ln(F.col("n_books") + 0.1)
+    # Names abound in one book or series, so a word counts by the number of books that use it.
+    telling = F.col("weight") * F.col("n_books")
     values, n_values = materialize_counted(unit_vectors(weigh_by_rarity(counts), telling))
     clusters = first_clusters(counts.select("book").distinct(), values, n_values, k)
     own = [(F.col("cluster") == topic).cast("int") for topic in range(k)]
