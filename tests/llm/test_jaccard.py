@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, product
 
@@ -68,6 +69,16 @@ def test_classes_equal_those_of_all_pairs_even_in_tiny_blocks(spark, n_words, th
     assert_same_rows(found, expected)
 
 
+def test_every_link_is_counted_once_on_request(spark):
+    texts = borderline_texts(random.Random(0))
+    texts += [None, "", *texts[:40], *[text.upper() for text in texts[:20]]]
+    degrees = Counter(end for link in all_links(texts, 5, "0.8") for end in link)
+    docs = frame(spark, [*enumerate(texts), (None, texts[0])], DOCS)
+    found = similarity_classes(docs, count_links=True, block_bytes=20_000)
+    expected = [(n, degrees[n]) for n in [*range(len(texts)), None]]
+    assert_same_rows(found.select("doc_id", "n_links"), expected)
+
+
 @pytest.mark.parametrize(("n_words", "threshold"), [(3, "0.9"), (1, "0.5")])
 def test_the_allocated_probes_alone_meet_every_similar_pair(spark, n_words, threshold):
     texts = borderline_texts(random.Random(0))

@@ -32,11 +32,17 @@ from wordloom.plans.reuse import materialize, shared
 
 _MAX_TEXTS_PER_BLOCK = 256
 _TREE_FANOUT = 16
+_DIGEST = ["n_shingles", "high", "low"]
 _LIST = ["key", "is_deletion"]
 
 
 def similarity_classes(
-    docs: DataFrame, *, n_words: int = 5, threshold: float = 0.8, block_bytes: int = 1 << 20
+    docs: DataFrame,
+    *,
+    n_words: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = False,
+    block_bytes: int = 1 << 20,
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``(doc_id, text, ...)``.
 
@@ -45,6 +51,9 @@ def similarity_classes(
     a Jaccard similarity of ``threshold`` or more, ties included. ``component_id`` is the smallest
     id reachable by links. ``block_bytes`` bounds the text in a task and never changes the result.
 
+    ``count_links`` adds ``n_links``, the number of other rows that a row links with directly. That
+    takes a comparison of every two different texts in a crowd, which the classes alone do not.
+
     Null, empty and blank texts have no shingles and link with nothing. Rows that share an id are
     one document with the links of all its texts. Rows without an id link with nothing and have no
     component. Other columns are ignored.
@@ -56,11 +65,19 @@ def similarity_classes(
     sets = materialize(texts.mapInArrow(scheme.describe_sets, SET_SCHEMA))
     sets = _with_first_copy(sets)
     suspects = _suspects(texts.where(F.col("doc_id").isNotNull()), sets, scheme)
-    links = _similar_links(suspects, scheme, block_bytes).union(sets.select("doc_id", "first_id"))
-    roots = connected_components(links).toDF("doc_id", "root")
-    return attach(sets, roots, "doc_id").select(
-        "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
-    )
+    if count_links:
+        suspects = _with_copies(suspects, sets, scheme)
+    findings = materialize(_compare(suspects, scheme, block_bytes, every_pair=count_links))
+
+    links = findings.select("doc_id", "linked_id").union(sets.select("doc_id", "first_id"))
+    classes = attach(sets, connected_components(links).toDF("doc_id", "root"), "doc_id")
+    described = ["doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")]
+    if not count_links:
+        return classes.select(*described)
+    totals = findings.join(suspects, "member").groupBy(*_DIGEST).agg(F.sum("n_links").alias("n"))
+    n_links = F.when(F.col("first_id").isNull(), 0).otherwise(F.col("n_copies") - 1)
+    n_links = (n_links + F.zeroifnull("n")).alias("n_links")
+    return attach(classes, totals, _DIGEST).select(*described, n_links)
 
 
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
@@ -86,13 +103,11 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
 
 
 def _with_first_copy(sets: DataFrame) -> DataFrame:
-    """Add ``first_id``, the smallest id with the same set; null for rows that cannot link."""
-    digest = ["n_shingles", "high", "low"]
-    filled = sets.where(F.col("n_shingles") > 0)
-    firsts = filled.groupBy(*digest).agg(F.min("doc_id").alias("first"))
-    first_id = F.when(F.col("doc_id").isNotNull(), F.col("first")).alias("first_id")
-    described = ["doc_id", "n_shingles", "need_even", "need_odd"]
-    return materialize(attach(sets, firsts, digest).select(*described, first_id))
+    """Add the set's ``n_copies`` and smallest id, ``first_id``; null for rows that cannot link."""
+    firsts = sets.where(F.col("n_shingles") > 0).groupBy(*_DIGEST)
+    firsts = firsts.agg(F.min("doc_id").alias("first_id"), F.count("doc_id").alias("n_copies"))
+    first_id = F.when(F.col("doc_id").isNotNull(), F.col("first_id"))
+    return materialize(attach(sets, firsts, _DIGEST).withColumn("first_id", first_id))
 
 
 def _suspects(texts: DataFrame, sets: DataFrame, scheme: Scheme) -> DataFrame:
@@ -126,8 +141,17 @@ def _suspects(texts: DataFrame, sets: DataFrame, scheme: Scheme) -> DataFrame:
     return materialize(rows.withColumn("member", F.monotonically_increasing_id()))
 
 
-def _similar_links(suspects: DataFrame, scheme: Scheme, block_bytes: int) -> DataFrame:
-    """``(doc_id, linked_id)``: verified links that connect the suspects as all links would."""
+def _with_copies(suspects: DataFrame, sets: DataFrame, scheme: Scheme) -> DataFrame:
+    """One suspect for each set, with its digest and ``n_copies``."""
+    numbered = suspects.select(F.col("member").alias("doc_id"), "text")
+    described = numbered.mapInArrow(scheme.describe_sets, SET_SCHEMA)
+    members = described.groupBy(*_DIGEST).agg(F.min("doc_id").alias("member"))
+    copies = members.join(sets.select(*_DIGEST, "n_copies").distinct(), _DIGEST)
+    return materialize(suspects.join(copies, "member"))
+
+
+def _compare(suspects: DataFrame, scheme: Scheme, block_bytes: int, every_pair: bool) -> DataFrame:
+    """The findings of tiles that hold ``every_pair`` of similar sets, or enough to connect them."""
     entries = _shared_entries(suspects, scheme)
     # A family is the sets that share most lists with the same first member: likely near copies.
     families = entries.groupBy("member").agg(F.mode("first_member", True).alias("family"))
@@ -136,7 +160,7 @@ def _similar_links(suspects: DataFrame, scheme: Scheme, block_bytes: int) -> Dat
         suspects.select("member", "doc_id", share.alias("share")).join(families, "member")
     )
     crowds = members.where(F.col("n_blocks") > 1)
-    if crowds.isEmpty():
+    if every_pair or crowds.isEmpty():
         return _verify(_candidate_tiles(entries, members), suspects, scheme)
     crowd_links = materialize(_verify(_tree_tiles(crowds), suspects, scheme))
     members = _in_blocks(_with_connected_families(members, crowd_links))
@@ -203,17 +227,18 @@ def _in_blocks(members: DataFrame) -> DataFrame:
 
 
 def _tree_tiles(crowds: DataFrame) -> DataFrame:
-    """``(member, tile)``, where a tile joins a block to its parent in a tree of the family."""
+    """``(member, tile, side)``, where a tile joins a block to its parent in the family's tree."""
     block = F.col("block")
     children = F.sequence(block * _TREE_FANOUT + 1, (block + 1) * _TREE_FANOUT)
     tiles = F.filter(F.array_append(children, block), lambda n: (n > 0) & (n < F.col("n_blocks")))
     visits = crowds.select("member", "family", F.explode(tiles).alias("child"))
-    return visits.select("member", F.xxhash64("family", "child").alias("tile"))
+    tile = F.xxhash64("family", "child")
+    return visits.select("member", tile.alias("tile"), F.lit(0).alias("side"))
 
 
-def _with_connected_families(members: DataFrame, links: DataFrame) -> DataFrame:
+def _with_connected_families(members: DataFrame, findings: DataFrame) -> DataFrame:
     """Make each large connected component a family of its own, marked by a negative number."""
-    roots = connected_components(links).toDF("doc_id", "root")
+    roots = connected_components(findings.select("doc_id", "linked_id")).toDF("doc_id", "root")
     root = F.coalesce("root", "doc_id")
     rooted = shared(attach(members, roots, "doc_id").withColumn("root", root))
     large = (
@@ -225,7 +250,7 @@ def _with_connected_families(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _candidate_tiles(entries: DataFrame, members: DataFrame) -> DataFrame:
-    """``(member, tile)`` such that a set shares a tile with every set in a list that it reads.
+    """``(member, tile, side)`` such that a set shares a tile with all sets in the lists it reads.
 
     A list is joined with its families, not its sets, so a crowd makes no pairs of its members.
     """
@@ -245,11 +270,14 @@ def _candidate_tiles(entries: DataFrame, members: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_other") - 1)))
     )
-    blocks = [F.col("own"), F.xxhash64("other", "block")]
-    tile = F.xxhash64(F.least(*blocks), F.greatest(*blocks))
-    return meetings.select("member", tile.alias("tile"))
+    own, other = F.col("own"), F.xxhash64("other", "block")
+    tile = F.xxhash64(F.least(own, other), F.greatest(own, other))
+    side = (own > other).cast("int") - (own < other).cast("int")
+    return meetings.select("member", tile.alias("tile"), side.alias("side"))
 
 
 def _verify(visits: DataFrame, suspects: DataFrame, scheme: Scheme) -> DataFrame:
-    tiles = visits.join(suspects, "member").select("tile", "doc_id", "text").groupBy("tile")
-    return tiles.applyInArrow(lambda tile: scheme.spanning_links(tile), LINK_SCHEMA)
+    n_copies = F.col("n_copies") if "n_copies" in suspects.columns else F.lit(1).cast("long")
+    texts = suspects.select("member", "doc_id", "text", n_copies.alias("n_copies"))
+    tiles = visits.join(texts, "member").groupBy("tile")
+    return tiles.applyInArrow(lambda tile: scheme.verify_tile(tile), LINK_SCHEMA)

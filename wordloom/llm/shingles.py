@@ -18,7 +18,7 @@ from wordloom.llm.words import STRIDE, find_words, folding, hash_words, number_w
 SET_SCHEMA = "doc_id long, n_shingles long, high long, low long, need_even long, need_odd long"
 SEGMENT_SCHEMA = "key long, doc_id long"
 ENTRY_SCHEMA = "key long, member long, is_deletion boolean, segment int, spare int"
-LINK_SCHEMA = "doc_id long, linked_id long"
+LINK_SCHEMA = "doc_id long, linked_id long, member long, n_links long"
 
 _FOLDING = folding("\t\n\v\f\r")
 # Segments beyond the pigeonhole's minimum, so that a set can do without its most common ones.
@@ -97,19 +97,26 @@ class Scheme(NamedTuple):
                 }
                 yield pa.record_batch(columns)
 
-    def spanning_links(self, tile: pa.Table) -> pa.Table:
-        """Links that connect the texts of a tile just as all their similar pairs would.
+    def verify_tile(self, tile: pa.Table) -> pa.Table:
+        """Per text with a similar one in the tile: the smallest id it reaches, and its links.
 
-        The words themselves are compared here, not their hashes.
+        The words themselves are compared here, not their hashes. A link counts by the other text's
+        ``n_copies``, and only towards the opposite ``side``, which for side 0 is the same one.
         """
         tile = tile.sort_by("doc_id")
         overlaps, sizes = self._overlaps(tile["text"].combine_chunks())
         unions = sizes[:, None] + sizes - overlaps
         is_link = overlaps * self.threshold.denominator >= unions * self.threshold.numerator
+        np.fill_diagonal(is_link, False)
         roots = merge_groups(np.arange(len(sizes)), *np.nonzero(is_link))
-        linked = np.flatnonzero(roots != np.arange(len(sizes)))
-        ids = tile["doc_id"]
-        return pa.table({"doc_id": ids.take(linked), "linked_id": ids.take(roots[linked])})
+        side = tile["side"].to_numpy()
+        findings = {
+            "doc_id": tile["doc_id"],
+            "linked_id": tile["doc_id"].take(roots),
+            "member": tile["member"],
+            "n_links": (is_link & (side[:, None] == -side)) @ tile["n_copies"].to_numpy(),
+        }
+        return pa.table(findings).filter(is_link.any(axis=1))
 
     def _largest_partner(self, sizes: np.ndarray) -> np.ndarray:
         return sizes * self.threshold.denominator // self.threshold.numerator
