@@ -8,6 +8,7 @@ from wordloom.jobs.intake import JobReport, count_corpus
 from wordloom.operators.cells import CELL_KEY, encode_cells
 from wordloom.operators.counts import word_averages
 from wordloom.operators.postings import posting_lists
+from wordloom.plans.concurrency import in_background
 from wordloom.sources.filesystem import Location
 from wordloom.sources.index_files import DEFAULT_SHARDS, write_index, write_shards
 from wordloom.sources.text_folder import read_text_folder
@@ -26,13 +27,15 @@ def build_index(
 ) -> JobReport:
     """From one reading of ``lines``, write the index files and replace the table of averages.
 
-    The folder must be new. The table is replaced last, so any failure leaves it as it was.
+    The folder must be new. Both outputs are written side by side, but the table changes last, so
+    any failure leaves it as it was.
     """
     Location(warehouse.spark, index_folder).require_unused()
     table = warehouse.keyed_table(table_name)
-    counts, n_quarantined = count_corpus(warehouse, lines, strict=strict)
-    write_index(posting_lists(counts), index_folder)
-    return JobReport(table.replace(word_averages(counts)), n_quarantined)
+    counts, n_quarantined, n_books = count_corpus(warehouse, lines, strict=strict)
+    lists = posting_lists(counts, n_books=n_books)
+    with in_background(warehouse.spark, lambda: write_index(lists, index_folder)) as indexing:
+        return JobReport(table.replace(word_averages(counts), after=indexing), n_quarantined)
 
 
 def build_from_folder(
@@ -57,7 +60,7 @@ def build_cell_table(
 ) -> JobReport:
     """Create or replace the table with one binary cell per word, and write no index."""
     table = warehouse.keyed_table(table_name, CELL_KEY)
-    counts, n_quarantined = count_corpus(warehouse, lines, strict=strict)
+    counts, n_quarantined, _ = count_corpus(warehouse, lines, strict=strict)
     return JobReport(table.replace(encode_cells(word_averages(counts))), n_quarantined)
 
 
@@ -71,5 +74,6 @@ def build_sharded_index(
 ) -> JobReport:
     """Write the index to a new ``folder`` as sorted shards, each word in exactly one."""
     Location(warehouse.spark, folder).require_unused()
-    counts, n_quarantined = count_corpus(warehouse, lines, strict=strict)
-    return JobReport(write_shards(posting_lists(counts), folder, n_shards), n_quarantined)
+    counts, n_quarantined, n_books = count_corpus(warehouse, lines, strict=strict)
+    lists = posting_lists(counts, n_books=n_books)
+    return JobReport(write_shards(lists, folder, n_shards), n_quarantined)

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wordloom.errors import RejectedInputError
 from wordloom.operators.counts import split_tally, tally
-from wordloom.plans.reuse import materialize
+from wordloom.plans.reuse import materialize_measured
 from wordloom.sources.warehouse import Warehouse
 
 # The quarantine for corpus rows whose file name gives no book.
@@ -24,10 +25,11 @@ class JobReport(NamedTuple):
 
 
 class CountedCorpus(NamedTuple):
-    """The stored counts of a corpus, and the number of rows that went to quarantine instead."""
+    """The stored counts of a corpus, the rows that went to quarantine, and roughly its books."""
 
     counts: DataFrame
     n_quarantined: int
+    n_books: int
 
 
 def count_corpus(
@@ -37,10 +39,11 @@ def count_corpus(
 
     With ``strict``, such a row fails the job instead, before it has written any output.
     """
-    counts, rejected = split_tally(materialize(tally(lines, by)))
+    tallied, n_books = materialize_measured(tally(lines, by), F.approx_count_distinct("book"))
+    counts, rejected = split_tally(tallied)
     if not strict:
-        return CountedCorpus(counts, warehouse.quarantine(LINES_QUARANTINE, rejected))
+        return CountedCorpus(counts, warehouse.quarantine(LINES_QUARANTINE, rejected), n_books)
     example = rejected.select("file_name").first()
     if example is not None:
         raise RejectedInputError(f"the file name {example.file_name!r} gives no book")
-    return CountedCorpus(counts, 0)
+    return CountedCorpus(counts, 0, n_books)

@@ -68,7 +68,7 @@ def extend_index(
 ) -> JobReport:
     """Write an existing index, plus the counts of newly delivered ``lines``, to a new folder."""
     Location(warehouse.spark, folder).require_unused()
-    counts, n_nameless = count_corpus(warehouse, lines, strict=strict)
+    counts, n_nameless, _ = count_corpus(warehouse, lines, strict=strict)
     postings, n_damaged = recover_postings(warehouse, index_lines)
     merged = materialize(merge_counts(counts, postings.select(*counts.columns)))
     return JobReport(write_index(posting_lists(merged), folder), n_nameless + n_damaged)

@@ -32,7 +32,7 @@ def store_file_counts(
     strict: bool = False,
 ) -> JobReport:
     """Store the counts per word and file, and the table ``(word, total, n_books, avg_count)``."""
-    counts, n_quarantined = count_corpus(warehouse, lines, strict=strict, by=FILE_UNIT)
+    counts, n_quarantined, _ = count_corpus(warehouse, lines, strict=strict, by=FILE_UNIT)
     _file_counts(warehouse, counts_table).replace(counts)
     n_words = _publish(warehouse, counts_table, table_name, word_totals(merge_counts(counts)))
     return JobReport(n_words, n_quarantined)

@@ -35,7 +35,7 @@ def store_posting_blocks(
     warehouse: Warehouse, lines: DataFrame, table_name: str, block_size: int = DEFAULT_BLOCK_SIZE
 ) -> JobReport:
     """Store the posting lists in blocks of ``block_size`` books, so that no record grows large."""
-    counts, n_quarantined = count_corpus(warehouse, lines)
+    counts, n_quarantined, _ = count_corpus(warehouse, lines)
     table = warehouse.keyed_table(table_name, ("word", "block_no"))
     return JobReport(table.replace(posting_blocks(counts, block_size)), n_quarantined)
 
@@ -48,7 +48,7 @@ def store_positional_index(warehouse: Warehouse, lines: DataFrame, table_name: s
 
 def store_matrix(warehouse: Warehouse, lines: DataFrame, table_name: str) -> JobReport:
     """Store the counts as a sparse matrix, beside ``<name>_words`` and ``<name>_books``."""
-    counts, n_quarantined = count_corpus(warehouse, lines)
+    counts, n_quarantined, _ = count_corpus(warehouse, lines)
     words = warehouse.keyed_table(f"{table_name}_words", ("word_id",))
     books = warehouse.keyed_table(f"{table_name}_books", ("book_id",))
     numbers = dictionaries(counts)

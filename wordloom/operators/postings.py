@@ -25,15 +25,18 @@ class Dictionaries(NamedTuple):
     books: DataFrame
 
 
-def posting_lists(counts: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
+def posting_lists(
+    counts: DataFrame, piece_size: int = PIECE_SIZE, n_books: int | None = None
+) -> DataFrame:
     """``(word, postings_text, total, n_books, avg_count)``, with each word's books in order.
 
     A word has at most one posting per book, so in a library of up to ``piece_size`` books every
     list is small. A larger library is cut into consecutive runs of that many books, and each run
-    of a list is sorted and rendered on its own. ``counts`` is read more than once.
+    of a list is sorted and rendered on its own. ``counts`` is read more than once; an estimate of
+    ``n_books`` saves the reading that would count them.
     """
     books = counts.select("book").distinct()
-    if books.count() <= piece_size:
+    if (books.count() if n_books is None else n_books) <= piece_size:
         parts, merged = counts, _list_of_postings()
     else:
         runs = number_rows(books, "pos", ["book"]).withColumn("piece", piece_of("pos", piece_size))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,8 +23,21 @@ def run_concurrently(
     The jobs keep the caller's job group and scheduler pool. After a failure no new job starts.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [_submit(pool, spark, job, item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def in_background(spark: SparkSession, job: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run ``job`` beside the enclosed work, and wait for it at the end."""
+    with ThreadPoolExecutor(1) as pool:
+        future = _submit(pool, spark, job)
+        yield future
+        future.result()
+
+
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, job: Callable, *items: object) -> Future:
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(job), *items)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordloom.jobs import build, resumable, typed_indexes
 from wordloom.operators import cells, corpus, counts, postings
-from wordloom.plans.reuse import materialize
+from wordloom.plans.reuse import materialize_measured
 from wordloom.queries import inputs
 from wordloom.queries.inputs import AVERAGES
 from wordloom.sources.datasets import read_table, read_text_table
@@ -108,7 +109,9 @@ def annotated_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def postings_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word's rendered postings and average over a document table, one book per source."""
-    lists = postings.posting_lists(materialize(inputs.source_counts(spark, data_dir)))
+    source_counts = inputs.source_counts(spark, data_dir)
+    stored, n_books = materialize_measured(source_counts, F.approx_count_distinct("book"))
+    lists = postings.posting_lists(stored, n_books=n_books)
     return lists.select("word", "postings_text", "avg_count")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import Future
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -78,15 +79,24 @@ class KeyedTable:
         written = upserts.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
         return untouched.unionByName(written, allowMissingColumns=True)
 
-    def replace(self, rows: DataFrame, *, presorted: bool = False) -> int:
+    def replace(
+        self, rows: DataFrame, *, presorted: bool = False, after: Future | None = None
+    ) -> int:
         """Make ``rows`` the whole table, creating it if need be, and return their number.
 
         Files hold sorted ranges of keys, so a filter on the key skips nearly all of them. Rows
-        that already lie in such ranges can be marked ``presorted`` to save the shuffle.
+        that already lie in such ranges can be marked ``presorted`` to save the shuffle. The new
+        version is written at once, but counts only ``after`` that other job has succeeded.
         """
         ordered = rows if presorted else rows.orderBy(*self.key)
-        version = self.version() + 1
-        return write_counted(ordered, lambda snapshot: self._snapshots.write(version, snapshot))
+
+        def write(folder: str) -> int:
+            n_rows = write_counted(ordered, lambda snapshot: snapshot.write.parquet(folder))
+            if after:
+                after.result()
+            return n_rows
+
+        return self._snapshots.attempt(self.version() + 1, write)
 
     def upsert(self, rows: DataFrame, *, delete_if: Column | None = None) -> int:
         """Replace the rows with these keys, add the new ones, keep the rest; return their number.
