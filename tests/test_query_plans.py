@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.frames import final_plan
+from wordloom.operators.counts import tally
 from wordloom.operators.reports import above_threshold
 from wordloom.queries import catalog, inputs
 from wordloom.sources.datasets import read_table
@@ -56,6 +57,11 @@ def test_the_top_report_reads_two_columns_and_combines_before_each_shuffle(spark
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
+def test_a_tally_reads_only_the_columns_that_counts_and_quarantine_need(spark, sample_dir):
+    plan = final_plan(tally(read_table(spark, sample_dir, "corpus_lines")))
+    assert "ReadSchema: struct<file_id:bigint,line_no:bigint,file_name:string,text:string>" in plan
+
+
 def test_filters_reach_the_scans(spark, sample_dir):
     above = above_threshold(read_table(spark, sample_dir, "stored_averages"))
     assert "GreaterThan(avg_count,300.0)" in final_plan(above)

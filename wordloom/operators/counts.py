@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.names import book_of, names_a_book
 from wordloom.functions.text import words
-from wordloom.operators.corpus import NO_BOOK, tokenize
+from wordloom.operators.corpus import LINE_KEY, NO_BOOK, tokenize
 from wordloom.operators.screening import Screened, screen
 from wordloom.plans.joins import attach, overall
 from wordloom.plans.reuse import shared
@@ -28,14 +28,16 @@ def count_words(rows: DataFrame, by: Sequence[str] = ("book",), text: str = "tex
 def tally(lines: DataFrame, by: Sequence[str] = ("book",)) -> DataFrame:
     """Count words, and in the same reading keep the rows whose file name gives no book.
 
-    Such a row passes through the aggregation whole, as a key of its own under the empty word.
-    Store the tally and take it apart with :func:`split_tally`.
+    Such a row passes through the aggregation as a key of its own under the empty word. It keeps its
+    name, its text and what identifies it in the input, so no other column is read. Store the tally
+    and take it apart with :func:`split_tally`.
     """
     usable = names_a_book("file_name")
+    kept = [name for name in lines.columns if name in (*LINE_KEY, "file_name", "text")]
     split = lines.withColumns(
         {
             "book": book_of("file_name"),
-            "rejected": F.when(~usable, F.struct(*lines.columns)),
+            "rejected": F.when(~usable, F.struct(*kept)),
             "words": F.when(usable, words("text")).otherwise(F.array(F.lit(""))),
         }
     )
