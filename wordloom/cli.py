@@ -7,7 +7,7 @@ import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
-from typing import get_type_hints
+from typing import NamedTuple, get_type_hints
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,22 @@ from wordloom.sources.scratch import scratch_scope
 from wordloom.sources.warehouse import Warehouse
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+class Program(NamedTuple):
+    """A set of commands under one name. Each is a function of a warehouse and its arguments."""
+
+    name: str
+    description: str
+    commands: Sequence[Callable]
+
+
+BOOKS = Program("wordloom", "Index and analyse books.", commands.ALL)
+
+
+def main(
+    argv: Sequence[str] | None = None, spark: SparkSession | None = None, program: Program = BOOKS
+) -> int:
     """Run one command, on ``spark`` or on a new session, and return its exit status."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(program).parse_args(argv))
     command, root = options.pop("command"), options.pop("warehouse")
     save_to, n_rows = options.pop("save_to", None), options.pop("rows", 0)
 
@@ -31,7 +44,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         with scratch_scope(spark):
             _deliver(command(warehouse, **options), save_to, n_rows)
     except (WordloomError, PySparkException, ValueError) as error:
-        print(f"wordloom: failed: {error}", file=sys.stderr)
+        print(f"{program.name}: failed: {error}", file=sys.stderr)
         return 1
     return 0
 
@@ -45,13 +58,13 @@ def _deliver(result: DataFrame | tuple | None, save_to: str | None, n_rows: int)
         result.show(n_rows, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wordloom", description="Index and analyse books.")
+def _parser(program: Program) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program.name, description=program.description)
     parser.add_argument(
         "--warehouse", help="folder of the tables (default: spark.sql.warehouse.dir)"
     )
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for command in commands.ALL:
+    for command in program.commands:
         text = inspect.getdoc(command)
         name = command.__name__.replace("_", "-")
         subparser = subparsers.add_parser(name, help=text.splitlines()[0], description=text)
