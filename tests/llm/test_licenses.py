@@ -6,6 +6,9 @@ import hashlib
 import re
 import textwrap
 from importlib.resources import files
+from pathlib import Path
+
+import pytest
 
 from tests.llm.support import DOCS, with_clashing_columns
 from tests.support.comparing import assert_same_rows, rows_of
@@ -19,6 +22,7 @@ MIT, BSD, APACHE = (
     files("wordloom.llm").joinpath("license_texts", f"{name}.txt").read_text()
     for name in ("MIT", "BSD-3-Clause", "Apache-2.0")
 )
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 NOTICES = {
     "All rights reserved.": "LicenseRef-All-Rights-Reserved",
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
@@ -50,6 +54,22 @@ def test_only_the_terms_decide_a_match(spark):
     assert not re.search("Python|Arrow", final_plan(found))
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system ships no licence texts")
+def test_long_licences_are_known_in_any_layout_with_or_without_their_appendix(spark):
+    names = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0", "MPL-2.0": "MPL-2.0"}
+    cases = []
+    for file, name in names.items():
+        text = (SYSTEM_LICENSES / file).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        commented = textwrap.indent(text.upper(), "# ").replace("\n", "\r\n")
+        # A made-up change of the terms.
+        altered = text.replace("may", "must")
+        cases += [(text, name), (terms, name), (commented, name), (altered, None)]
+    docs = frame(spark, [(n, text) for n, (text, _) in enumerate(cases)], DOCS)
+    found = scan_licenses(docs, standard_licenses(spark)).select("doc_id", "license")
+    assert_same_rows(found, [(n, name) for n, (_, name) in enumerate(cases)])
+
+
 def test_the_notices_of_the_sample_are_found_and_nothing_else(spark, sample_dir):
     texts = rows_of(read_table(spark, sample_dir, "documents").select("doc_id", "text"))
     expected = [

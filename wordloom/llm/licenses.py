@@ -55,22 +55,17 @@ SPELLINGS = {
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """``(doc_id, digest, license, notices)`` from ``(doc_id, text)`` and ``known (license, text)``.
+    """``(doc_id, digest, license, notices)`` for ``(doc_id, text)``, by ``(license, digest)``.
 
     ``digest`` is that of the whole canonical text, and ``license`` the licence that the whole text
     is, or null. ``notices`` lists in order the licences that it or any paragraph or line of it is.
     If several licences have the same text, the first name stands for them.
 
     Null and empty texts, and those without letters or digits, match nothing; known licences without
-    name or text are ignored. Rows with the same id, null too, and the same canonical text give one
-    row. Other columns are ignored.
+    name or digest are ignored. Rows with the same id, null too, and the same canonical text give
+    one row. Other columns are ignored.
     """
-    catalog = (
-        known.select("license", _joined(canonical_lines("text")).alias("terms"))
-        .where(F.col("terms") != "")
-        .groupBy(F.sha2("terms", 256).alias("unit"))
-        .agg(F.min("license").alias("found"))
-    )
+    catalog = known.groupBy(F.col("digest").alias("unit")).agg(F.min("license").alias("found"))
     lines = F.col("lines")
     paragraphs = F.transform(F.split(lines, "\n\n"), _joined)
     parts = F.array_distinct(F.concat(paragraphs, F.split(lines, "\n")))
@@ -91,6 +86,12 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def license_digests(texts: DataFrame) -> DataFrame:
+    """``(license, digest)`` for each row of ``(license, text)`` that has letters or digits."""
+    terms = computed_once(texts, "terms", _joined(canonical_lines("text")))
+    return terms.where(F.col("terms") != "").select("license", F.sha2("terms", 256).alias("digest"))
+
+
 def canonical_lines(text: Column | str) -> Column:
     """The lower-case letters and digits of each line of ``text``, in one spelling.
 
