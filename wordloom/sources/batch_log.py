@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterable
+from functools import cached_property
+from itertools import groupby
+from posixpath import basename, dirname
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +34,18 @@ class BatchLog:
 
     def finished(self, number: int | None = None) -> dict[int, str]:
         """The subfolder of the last finished attempt at every batch, or at just one, by number."""
-        attempts = "*" if number is None else f"{number}_*"
-        markers = Location(self._spark, self.folder).glob(f"{attempts}/{_MARKER}")
-        folders = [marker.rpartition("/")[0] for marker in markers]
-        return {int(folder.rpartition("/")[2].partition("_")[0]): folder for folder in folders}
+        return self._marked(["*" if number is None else f"{number}_*"])
+
+    def latest(self) -> dict[int, str]:
+        """:meth:`finished` for only the highest finished batch. Earlier ones are not opened."""
+        for _, attempts in groupby(sorted(self._attempts(), key=_number, reverse=True), _number):
+            if found := self._marked(attempts):
+                return found
+        return {}
+
+    def finished_after(self, number: int) -> dict[int, str]:
+        """:meth:`finished` for only the batches above ``number``. The others are not opened."""
+        return self._marked(name for name in self._attempts() if _number(name) > number)
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Store ``rows`` as batch ``number`` and record it as finished."""
@@ -56,3 +67,20 @@ class BatchLog:
         samples = [f"{folder}/part-00000-*" for folder in folders]
         schema = self._spark.read.parquet(*samples, mergeSchema=True).schema
         return self._spark.read.schema(schema).parquet(*folders)
+
+    @cached_property
+    def _location(self) -> Location:
+        return Location(self._spark, self.folder)
+
+    def _attempts(self) -> list[str]:
+        """The names of all subfolders, finished or not, from one listing."""
+        return [basename(path) for path in self._location.glob("{-,}[0-9]*_*")]
+
+    def _marked(self, attempts: Iterable[str]) -> dict[int, str]:
+        markers = ",".join(f"{name}/{_MARKER}" for name in attempts)
+        folders = map(dirname, self._location.glob(f"{{{markers}}}")) if markers else []
+        return {_number(basename(folder)): folder for folder in sorted(folders)}
+
+
+def _number(attempt: str) -> int:
+    return int(attempt.partition("_")[0])

@@ -66,7 +66,15 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths under this folder that match ``pattern``, in order of name."""
-        return [status.getPath().toString() for status in self._matches(pattern)]
+        matches = self._matches(pattern)
+        if not matches:
+            return []
+        # Every call into the JVM is a round trip, so all paths come over in one.
+        paths = self._java("hadoop.fs.FileUtil").stat2Paths(matches)
+        context = self._spark.sparkContext
+        objects = context._gateway.new_array(context._jvm.java.lang.Object, len(paths))
+        context._jvm.java.lang.System.arraycopy(paths, 0, objects, 0, len(paths))
+        return self._java("commons.lang3.StringUtils").joinWith("\0", objects).split("\0")
 
     def file_sizes(self, pattern: str) -> dict[str, int]:
         """The bytes of each file in this folder whose name matches ``pattern``, by that name."""

@@ -49,7 +49,7 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether any write to the table has finished."""
-        return bool(self._snapshots.finished())
+        return bool(self._snapshots.latest())
 
     def version(self) -> int:
         """A number that rises with every write; 0 before the first."""
@@ -150,8 +150,7 @@ class KeyedTable:
 
     def _current_versions(self) -> dict[int, str]:
         """The folder of the latest snapshot, then those of the upserts after it, by version."""
-        snapshots = self._snapshots.finished()
-        if not snapshots:
+        snapshot = self._snapshots.latest()
+        if not snapshot:
             return {}
-        base, folders = max(snapshots), snapshots | self._upserts.finished()
-        return {version: folders[version] for version in sorted(folders) if version >= base}
+        return snapshot | dict(sorted(self._upserts.finished_after(max(snapshot)).items()))
