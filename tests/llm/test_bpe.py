@@ -17,7 +17,7 @@ from tests.llm.support import CLASHING, DOCS, with_clashing_columns
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.frames import frame
 from wordloom.llm import queries, recipe
-from wordloom.llm.bpe import SPLIT_PATTERN
+from wordloom.llm.bpe import BATCH_BYTES_SETTING, SPLIT_PATTERN
 from wordloom.llm.tables import read_table
 
 # Made-up fragments whose neighbours change where pre-tokens end.
@@ -79,3 +79,13 @@ def test_empty_tables_null_arrays_and_unknown_ids(spark, tokenizer):
     assert rows_of(one_row.select(tokenizer.decode(F.lit(None).cast("array<int>")))) == [(b"",)]
     with pytest.raises(PySparkException):
         one_row.select(tokenizer.decode(F.lit([60_000]))).collect()
+
+
+def test_a_chosen_batch_size_is_kept_and_changes_no_result(spark, configure, encode_whole):
+    configure({BATCH_BYTES_SETTING: "64"})
+    tokenizer = recipe.load_tokenizer(spark)
+    assert spark.conf.get(BATCH_BYTES_SETTING) == "64"
+    texts = [" ".join(FRAGMENTS[:n]) for n in range(len(FRAGMENTS))]
+    encoded = tokenizer.encode(frame(spark, enumerate(texts), DOCS))
+    found = encoded.select("doc_id", "ids", tokenizer.decode("ids").cast("string").alias("text"))
+    assert_same_rows(found, [(n, encode_whole(text), text) for n, text in enumerate(texts)])

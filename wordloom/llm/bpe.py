@@ -19,7 +19,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordloom.llm.buffers import list_column, offsets_of, string_bytes
+from wordloom.llm.buffers import list_column, offsets_of, slices, string_bytes
 from wordloom.llm.columns import column, computed_once, or_empty
 from wordloom.naming import unique_name
 from wordloom.plans.joins import attach
@@ -28,16 +28,26 @@ from wordloom.plans.reuse import shared
 # The pre-tokens of the GPT-2 family: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The most characters beyond a boundary on which that boundary can depend.
 _LOOKAHEAD = 2
 # The encoder's regex engine runs out of stack on runs of white space not far beyond this length.
 _LONG_SPACE = 100_000
+_ID_BYTES = 4
 
 
 class Tokenizer:
-    """A vocabulary of ranked byte strings, sent to each executor once. No token is special."""
+    """A vocabulary of ranked byte strings, sent to each executor once. No token is special.
+
+    A batch of texts and its ids lie outside the heap several times over, in the JVM and in Python.
+    So a session that has set no size for its Arrow batches is given one of 2 MB.
+    """
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int]) -> None:
+        if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(BATCH_BYTES_SETTING, "2m")
+
         def encoder(pattern: str) -> tiktoken.Encoding:
             return tiktoken.Encoding(
                 "ranks", pat_str=pattern, mergeable_ranks=dict(ranks), special_tokens={}
@@ -97,13 +107,9 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def token_bytes(lists: pa.Array) -> pa.Array:
-            tokens = vocabulary.value.take(lists.flatten())
-            if tokens.null_count:
-                raise ValueError("a token id is not in the vocabulary")
-            data, token_offsets = string_bytes(tokens)
-            offsets = token_offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-            return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
+            n_bytes = lists.value_lengths().fill_null(0).to_numpy().astype(np.int64) * _ID_BYTES
+            parts = [_spelled(some, vocabulary.value) for some in slices(lists, n_bytes)]
+            return pa.concat_arrays(parts)
 
         return token_bytes(ids)
 
@@ -145,6 +151,17 @@ class Tokenizer:
         return texts.select("key", F.concat(F.flatten("parts.ids"), last_ids))
 
 
+def _spelled(lists: pa.Array, vocabulary: pa.Array) -> pa.Array:
+    """The bytes of each list of ids. On the way, every token takes several times its own size."""
+    tokens = vocabulary.take(lists.flatten())
+    if tokens.null_count:
+        raise ValueError("a token id is not in the vocabulary")
+    data, token_offsets = string_bytes(tokens)
+    offsets = token_offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
+
+
 def _cut(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
     """``(key, chunk_no, chunk)``, spread over the tasks; a chunk runs on into the next one."""
 
