@@ -144,6 +144,27 @@ def test_words_used_alike_become_nearest_words(spark):
     assert np.mean([word[:2] == related[:2] for word, related in pairs]) >= 0.95
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_nearest_words_are_those_of_an_exact_factorization(spark, seed):
+    n_words = 400
+    chances = 1 / np.arange(10, n_words + 10)
+    lines = np.random.default_rng(0).choice(n_words, (2000, 12), p=chances / chances.sum())
+    pairs = np.zeros((n_words, n_words))
+    for gap in (1, 2):
+        np.add.at(pairs, (lines[:, :-gap], lines[:, gap:]), 1)
+    pairs = pairs + pairs.T
+    totals = pairs.sum(axis=1)
+    information = np.log1p(pairs / totals[:, None] / (totals**0.75 / np.sum(totals**0.75)))
+    points = np.linalg.svd(information)[0][:, :32]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    exact = np.argsort(-points @ points.T, axis=1)[:, 1:6]
+
+    texts = frame(spark, [(" ".join(map(str, line)),) for line in lines], "text string")
+    found = rows_of(nearest_words(learn_word_vectors(texts, seed=seed)))
+    assert len(found) == exact.size
+    assert np.mean([int(related) in exact[int(word)] for word, _, related, _ in found]) >= 0.95
+
+
 class TestNearestWords:
     def recall(self, spark, n_words: int, **options) -> float:
         """Among vectors without any structure, which are the hardest to hash."""
