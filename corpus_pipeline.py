@@ -16,7 +16,7 @@ from wordloom.llm import recipe
 from wordloom.llm.jaccard import drop_near_duplicates
 from wordloom.llm.mixing import mix_sources
 from wordloom.llm.tables import read_documents, read_table
-from wordloom.llm.toxicity import with_toxicity
+from wordloom.llm.toxicity import train_from_labels, with_toxicity
 from wordloom.naming import unique_name
 from wordloom.plans.reuse import materialize
 from wordloom.session import create_session
@@ -28,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts stay, repeated rows share their fate, and without toxic labels all stay.
     """
-    model = recipe.train_toxicity(docs, read_table(spark, sf_dir, "labels"))
+    model = train_from_labels(docs, read_table(spark, sf_dir, "labels"))
     score = unique_name("score")
     scored = with_toxicity(docs, model, output=score)
     return scored.where(F.col(score) < recipe.TOXIC_FROM).drop(score)

@@ -48,6 +48,19 @@ def test_the_decisions_of_each_stage_take_effect(spark, tmp_path):
     assert_same_rows(decoded, [(n, everything[n] or "") for n in kept["source_mix"].elements()])
 
 
+def test_the_filter_learns_from_every_label(spark, tmp_path):
+    rng = random.Random(0)
+    held_out = spark.range(300).toDF("doc_id").where(recipe.is_held_out())
+    toxic = {n for (n,) in rows_of(held_out) if n < 120}
+    # Made-up words that stand for insults.
+    texts = [prose(rng, 100) + " snarfle vexwit" * (n in toxic) for n in range(300)]
+    rows = [(n, text, None, None, None) for n, text in enumerate(texts)]
+    labels = [(n, 1, int(n in toxic)) for n in range(300)]
+    folder = write_tables(tmp_path, documents=rows, labels=labels)
+    kept = corpus_pipeline.drop_toxic(spark, read_table(spark, folder, "documents"), folder)
+    assert_same_rows(kept.select("doc_id"), [(n,) for n in range(300) if n not in toxic])
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path, documents=[], labels=[]))
     assert result.columns == ["doc_id", "source", "n_tokens", "ids"] and result.isEmpty()

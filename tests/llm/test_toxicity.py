@@ -82,3 +82,16 @@ def test_held_out_labels_do_not_reach_the_model(spark, sample_dir):
     other = recipe.train_toxicity(docs, labels.withColumn("toxic", flipped))
     np.testing.assert_array_equal(one.cues, other.cues)
     np.testing.assert_allclose(one.weights, other.weights)
+
+
+def test_held_out_texts_count_as_unlabelled(spark):
+    """A word that fills the held-out texts is common in the corpus, so it is no cue."""
+    ids = spark.range(600).toDF("doc_id")
+    is_toxic = F.col("doc_id") % 10 == 0
+    clean = F.when(F.col("doc_id") % 4 == 1, "tea").otherwise("sun")
+    # "vex" is a made-up insult.
+    text = F.when(recipe.is_held_out(), "tea").when(is_toxic, "tea vex").otherwise(clean)
+    labels = ids.withColumn("toxic", is_toxic.cast("int"))
+    model = recipe.train_toxicity(ids.withColumn("text", text), labels)
+    common, plain, cue = scores(spark, model, ["tea", "sun", "vex"])
+    assert len(model.cues) == 1 and common == plain < cue

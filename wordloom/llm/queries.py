@@ -41,7 +41,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity, by a model that has seen nothing of the held-out third."""
+    """Every document's toxicity, by a model that has seen no label of the held-out third."""
     docs = read_documents(spark, data_dir)
     model = recipe.train_toxicity(docs, read_table(spark, data_dir, "labels"))
     return with_toxicity(docs.select("doc_id", "text"), model).select(

@@ -22,8 +22,8 @@ def is_held_out() -> Column:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """A toxicity model that has seen neither the labels nor the texts of the held-out third."""
-    return train_from_labels(docs.where(~is_held_out()), labels.where(~is_held_out()))
+    """A toxicity model that has seen all texts, but no label of the held-out third."""
+    return train_from_labels(docs, labels.where(~is_held_out()))
 
 
 def load_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
