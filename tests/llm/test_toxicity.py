@@ -51,6 +51,17 @@ def test_length_case_and_punctuation_hide_nothing(spark, model):
     assert clean < 0.3 and min(toxic) >= 0.7
 
 
+def test_a_rare_cue_is_found_behind_any_number_of_ordinary_words(spark):
+    ordinary = " ".join(f"w{n}" for n in range(270_000))
+    # "vex" is a made-up insult, in fewer of the toxic texts than each ordinary word.
+    texts = [ordinary] * 3 + ["vex"] * 2 + [ordinary] * 9 + ["sun"] * 136
+    docs = frame(spark, enumerate(texts), DOCS)
+    model = train(docs.where("doc_id < 5"), docs, prior=5 / 150)
+    assert len(model.cues) == 1
+    insult, plain = scores(spark, model, ["vex", "sun"])
+    assert insult > plain
+
+
 def test_odd_rows_are_kept_and_score_as_clean(spark, model):
     docs = with_clashing_columns(frame(spark, [(None, None), (1, ""), (1, ""), (2, "?")], DOCS))
     scored = with_toxicity(docs.withColumn("score", F.lit("stale")), model)

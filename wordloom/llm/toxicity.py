@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from wordloom.llm.buffers import list_column, owners_of, ranges, slices, small_batches
 from wordloom.llm.columns import column
 from wordloom.llm.words import find_words, folding, hash_words
-from wordloom.plans.joins import attach_measured
-from wordloom.plans.reuse import materialize_counted
+from wordloom.plans.joins import attach, attach_measured
+from wordloom.plans.reuse import materialize, materialize_counted
 
 _FOLDING = folding(string.whitespace + string.punctuation)
 _OTHER_SIGNS = r"[^\x00-\x7F\pL\pM\pN]+"
@@ -39,6 +39,7 @@ _PASSAGE_WORDS = 256
 # A feature is a cue if the log-likelihood ratio of its excess among the toxic texts reaches this.
 _MIN_EVIDENCE = 4.0
 _SIEVE_BITS = 22
+_TEXT_COUNTS = "feature long, n_texts long"
 
 _STEPS = 200
 _LEARNING_RATE = 0.1
@@ -84,15 +85,14 @@ def train(
     prior: float,
     *,
     max_toxic: int = 20_000,
-    max_features: int = 1 << 18,
     shard_rows: int = 50_000,
 ) -> ToxicityModel:
     """Fit a model to two tables of ``(doc_id, text)``; ``prior`` is the second's toxic share.
 
-    At most ``max_toxic`` toxic examples are used, chosen by hash, and the ``max_features`` most
-    common features of those may become cues. ``unlabelled`` is used whole, in shards of about
-    ``shard_rows``. Null texts are empty and repeated rows count again. If either table is empty
-    or no cue is found, the model gives every text the prior.
+    At most ``max_toxic`` toxic examples are used, chosen by hash, and every feature that two of
+    them share may become a cue. ``unlabelled`` is used whole, in shards of about ``shard_rows``.
+    Null texts are empty and repeated rows count again. If either table is empty or no cue is
+    found, the model gives every text the prior.
     """
     if not 0 < prior < 1:
         raise ValueError("prior must lie between 0 and 1")
@@ -103,9 +103,8 @@ def train(
     no_model = ToxicityModel(np.empty(0, np.int64), np.empty(0), math.log(prior / (1 - prior)))
     if not n_examples or not n_unlabelled:
         return no_model
-    features, in_examples = _common_features(examples, max_features)
-    in_corpus = np.maximum(_document_frequencies(unlabelled, features), 1)
-    cues, guess = _choose_cues(features, in_examples, in_corpus * n_examples / n_unlabelled, prior)
+    candidates = _with_corpus_counts(materialize(_shared_features(examples)), unlabelled)
+    cues, guess = _choose_cues(candidates, n_examples, n_unlabelled, prior)
     if not len(cues):
         return no_model
 
@@ -157,49 +156,62 @@ def _sample(docs: DataFrame, limit: int) -> tuple[DataFrame, int]:
     return rows.where(F.col("draw") <= last), limit
 
 
-def _common_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features of most ``examples``, two at least, in ascending order; and those numbers."""
+def _shared_features(examples: DataFrame) -> DataFrame:
+    """``(feature, in_examples)`` for every feature that two or more ``examples`` have."""
 
-    def distinct_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             features, text, _ = _features(batch["text"])
-            distinct, numbers = np.unique(features, return_inverse=True)
-            counts = np.bincount(_once_per_text(numbers, text), minlength=len(distinct))
-            yield pa.record_batch({"feature": distinct, "n_texts": counts})
+            yield _text_counts(features, text)
+
+    counts = examples.select("text").mapInArrow(count, _TEXT_COUNTS)
+    totals = counts.groupBy("feature").agg(F.sum("n_texts").alias("in_examples"))
+    return totals.where(F.col("in_examples") > 1)
 
-    counts = examples.select("text").mapInArrow(distinct_features, "feature long, n_texts long")
-    totals = counts.groupBy("feature").agg(F.sum("n_texts").alias("n_texts"))
-    common = totals.where(F.col("n_texts") > 1).orderBy(F.desc("n_texts"), "feature").limit(limit)
-    table = common.toArrow().sort_by("feature")
-    return table["feature"].to_numpy(), table["n_texts"].to_numpy()
 
+def _with_corpus_counts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add ``in_corpus``: in how many of all ``docs`` the ``feature`` occurs, or null for none.
 
-def _document_frequencies(docs: DataFrame, features: np.ndarray) -> np.ndarray:
-    """In how many of all ``docs`` each of the ``features`` occurs."""
-    wanted = docs.sparkSession.sparkContext.broadcast(features)
+    A sieve of fixed size keeps most other features out of the shuffle; every candidate passes it.
+    """
+    low_bits = F.col("feature").bitwiseAND((1 << _SIEVE_BITS) - 1).alias("bits")
+    marked = candidates.select(low_bits).distinct().toArrow()["bits"].to_numpy()
+    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(marked))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, sieve = np.zeros(len(wanted.value)), _sieve(wanted.value)
         for batch in small_batches(batches, "text"):
-            numbers, text, _ = _look_up(batch["text"], wanted.value, sieve)
-            np.add.at(totals, _once_per_text(numbers, text), 1.0)
-        yield pa.record_batch({"index": np.flatnonzero(totals), "value": totals[totals > 0]})
+            features, text, _ = _features(batch["text"])
+            likely = sieve.value[features & (len(sieve.value) - 1)]
+            yield _text_counts(features[likely], text[likely])
+
+    counts = docs.select("text").mapInArrow(count, _TEXT_COUNTS)
+    totals = counts.groupBy("feature").agg(F.sum("n_texts").alias("in_corpus"))
+    return attach(candidates, totals, "feature")
+
 
-    return _summed(docs.select("text").mapInArrow(count, "index long, value double"), len(features))
+def _text_counts(features: np.ndarray, text: np.ndarray) -> pa.RecordBatch:
+    """The distinct ``features``, each with the number of texts that it occurs in."""
+    distinct, numbers = np.unique(features, return_inverse=True)
+    counts = np.bincount(_once_per_text(numbers, text), minlength=len(distinct))
+    return pa.record_batch({"feature": distinct, "n_texts": counts})
 
 
 def _choose_cues(
-    features: np.ndarray, found: np.ndarray, expected: np.ndarray, prior: float
+    candidates: DataFrame, n_examples: int, n_unlabelled: int, prior: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features ``found`` in clearly more examples than ``expected``, and their first weights.
+    """The features in clearly more examples than expected, ascending, and their first weights.
 
     A cue that is well attested and mostly toxic starts high. So it still tells in a short text,
     even if the examples that held it had so many others that the loss never needed it.
     """
-    evidence = found * np.log(found / expected) - (found - expected)
-    is_cue = (found > 2 * expected) & (evidence >= _MIN_EVIDENCE)
-    toxic_share = np.minimum(prior * found / expected, 1)
-    return features[is_cue], np.log(evidence[is_cue]) * toxic_share[is_cue]
+    found = F.col("in_examples")
+    expected = F.coalesce("in_corpus", F.lit(1)) * float(n_examples) / n_unlabelled
+    evidence = found * F.ln(found / expected) - (found - expected)
+    toxic_share = F.least(prior * found / expected, F.lit(1.0))
+    cues = candidates.where((found > 2 * expected) & (evidence >= _MIN_EVIDENCE))
+    guess = (F.ln(evidence) * toxic_share).alias("guess")
+    table = cues.select("feature", guess).toArrow().sort_by("feature")
+    return table["feature"].to_numpy(), table["guess"].to_numpy()
 
 
 def _summed(entries: DataFrame, length: int) -> np.ndarray:
