@@ -7,14 +7,15 @@ import random
 from collections import Counter
 from itertools import cycle
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import CLASHING, with_clashing_columns
 from tests.support.comparing import assert_same_rows, rows_of
-from tests.support.frames import frame
+from tests.support.frames import arrow_table, final_plan, frame
 from wordloom.llm import queries
 from wordloom.llm.mixing import cyclic_weights, mix_sources, named_weights, plan_mix
-from wordloom.llm.tables import read_table
+from wordloom.llm.tables import SCHEMAS, read_table
 from wordloom.plans import joins
 
 DOCS = "doc_id bigint, source string, text string"
@@ -46,6 +47,20 @@ def test_the_sample_has_the_targets_of_the_plain_version(spark, sample_dir):
     assert plan.count() == docs.count() and plan.where("taken > 3 * size").isEmpty()
 
 
+def test_taken_words_are_summed_from_the_emitted_copies(spark, tmp_path):
+    texts = [(n, "b", "w " * n) for n in range(30)] + [(1, None, None)]
+    texts += [(None, "a", "no id"), (3, "a", "twice")] * 2
+    rows = [(n, text, None, source, None) for n, source, text in texts]
+    pq.write_table(arrow_table(rows, SCHEMAS["documents"]), tmp_path / "documents.parquet")
+    result = queries.source_mix(spark, str(tmp_path))
+    assert "explode(array_repeat(" in final_plan(result)
+
+    planned = plan_mix(frame(spark, texts, DOCS), cyclic_weights([5, 2, 1]))
+    expected = rows_of(planned.selectExpr("doc_id", "mix.size * mix.copies", "mix.copies"))
+    assert {0, 3} <= {copies for _, _, copies in expected}
+    assert_same_rows(result.select("doc_id", "taken", "copies"), expected)
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_copies_follow_the_rates_with_or_without_a_broadcast(spark, monkeypatch):
     rng = random.Random(0)

@@ -58,6 +58,11 @@ def mix_sources(
     planned = plan_mix(
         docs, weighting, plan, size=size, budget_share=budget_share, max_rate=max_rate, seed=seed
     )
+    return emit_copies(planned, plan)
+
+
+def emit_copies(planned: DataFrame, plan: str = "mix") -> DataFrame:
+    """Each row of :func:`plan_mix` as often as its struct ``plan`` says, without that column."""
     once_per_copy = F.explode(F.array_repeat(F.lit(0), planned[plan].copies))
     return planned.withColumn(plan, once_per_copy).drop(plan)
 

@@ -14,7 +14,7 @@ from wordloom.llm.embedding_dedup import near_duplicate_vectors
 from wordloom.llm.jaccard import similarity_classes
 from wordloom.llm.license_catalog import standard_licenses
 from wordloom.llm.licenses import scan_licenses
-from wordloom.llm.mixing import plan_mix
+from wordloom.llm.mixing import emit_copies, plan_mix
 from wordloom.llm.page_archives import archive_pages, page_inventory
 from wordloom.llm.sharding import write_shuffled_shards
 from wordloom.llm.tables import read_documents, read_table
@@ -53,12 +53,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix takes from each document, beside the target of its source."""
+    """How many words the mix emits of each document, beside the target of its source."""
     docs = read_documents(spark, data_dir)
-    sizes = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
-    plan = plan_mix(sizes, recipe.SOURCE_WEIGHTS, size="size").select("doc_id", "source", "mix.*")
-    taken = (F.col("size") * F.col("copies")).alias("taken")
-    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    # Ids can be null or repeated, so the stored rows get numbers of their own.
+    row = F.monotonically_increasing_id().alias("row")
+    sizes = materialize(docs.select(row, "doc_id", "source", word_count("text").alias("size")))
+    planned = plan_mix(sizes, recipe.SOURCE_WEIGHTS, size="size")
+    totals = F.sum("size").alias("taken"), F.count("*").cast("int").alias("copies")
+    emitted = emit_copies(planned).groupBy("row").agg(*totals)
+    plan = planned.select("row", "doc_id", "source", "mix.size", "mix.source_size", "mix.target")
+    mixed = plan.join(emitted, "row", "left").fillna(0, ["taken", "copies"])
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
