@@ -124,6 +124,25 @@ def test_twelve_genres_become_twelve_topics_over_all_words(spark):
     assert_same_rows(totals, [(len({word for word, _, _ in counts}), 1.0)] * 12)
 
 
+def test_further_passes_would_hardly_move_the_mixtures(spark):
+    rng = np.random.default_rng(0)
+    genres = 0.7 / 120 + 0.3 * np.kron(np.eye(3), np.full(40, 1 / 40))
+    mixtures = 0.7 * np.eye(3).repeat(8, axis=0) + 0.3 * rng.dirichlet([0.3] * 3, 24)
+    tf = np.array([rng.multinomial(5000, chances) for chances in mixtures @ genres])
+    rows = [(f"{w:03}", f"{b:02}", int(n)) for (b, w), n in np.ndenumerate(tf) if n]
+    names = [(f"name_{b // 8}", f"{b:02}", 20) for b in range(24)]
+    tf = np.hstack([tf, 20 * np.eye(3).repeat(8, axis=0)])
+    model = learn_topics(frame(spark, rows + names, COUNTS), k=3)
+
+    weights = np.reshape([row[2] for row in sorted(rows_of(model.words))], (-1, 3))
+    shares = learned = np.reshape([row[2] for row in sorted(rows_of(model.books))], (-1, 3))
+    for _ in range(500):
+        misfit = tf / (shares @ weights.T)
+        shares, weights = shares * (misfit @ weights), weights * (misfit.T @ shares)
+        shares, weights = shares / shares.sum(axis=1, keepdims=True), weights / weights.sum(axis=0)
+    assert np.abs(shares - learned).sum(axis=1).mean() / 2 < 0.03
+
+
 def test_words_used_alike_become_nearest_words(spark):
     rng = random.Random(0)
 

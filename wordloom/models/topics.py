@@ -4,6 +4,9 @@ A book is a mixture of topics, and a topic a distribution over words. Both are f
 maximization (Hofmann, "Probabilistic Latent Semantic Analysis", 1999), with light smoothing. A pass
 joins every count to the loads of its word and its book, splits it among the topics, and sums the
 parts to new loads. The loads stay tables, so neither vocabulary nor library is limited.
+
+Where topics overlap, plain passes creep on in one direction for hundreds of steps. So each pass
+starts from loads that carry the last step further, with Nesterov's momentum on their logarithms.
 """
 
 from __future__ import annotations
@@ -41,25 +44,33 @@ class TopicModel(NamedTuple):
 
 
 class _Loads(NamedTuple):
-    """The occurrences per topic of each word, of each book and overall, and how well they fit."""
+    """The occurrences per topic of each word, of each book and overall, and how well they fit.
+
+    Beside its ``loads``, a word or book has those ``ahead``, from which the next pass starts.
+    ``moved`` is the mean part of a book's mixture that the last pass gave to other topics.
+    """
 
     words: DataFrame
     books: DataFrame
     totals: list[float]
+    totals_ahead: list[float]
     log_likelihood: float
+    moved: float
 
 
-def learn_topics(counts: DataFrame, k: int = 8, tolerance: float = 0.005) -> TopicModel:
+def learn_topics(counts: DataFrame, k: int = 8, tolerance: float = 0.0005) -> TopicModel:
     """Learn ``k`` topics and every book's mixture of them. ``counts`` is read in every pass.
 
-    The passes end when one raises the log-likelihood by less than ``tolerance`` per occurrence.
+    The passes end when one moves less than the part ``tolerance`` of a mixture, on average.
     """
     folders = pass_folders(counts.sparkSession)
-    loads, before = _first_loads(counts, k, next(folders)), -math.inf
+    loads, before, n_gains = _first_loads(counts, k, next(folders)), -math.inf, 0
     for folder in folders:
-        loads = _improved(counts, loads, folder)
-        if loads.log_likelihood - before <= tolerance * sum(loads.totals):
+        loads = _improved(counts, loads, n_gains / (n_gains + 3), folder)
+        if loads.moved <= tolerance:
             break
+        # A worse fit means that the momentum overshot, so it builds up anew.
+        n_gains = n_gains + 1 if loads.log_likelihood > before else 0
         before = loads.log_likelihood
 
     weights = F.posexplode(_weights(loads.totals)).alias("topic", "weight")
@@ -92,42 +103,57 @@ def _first_loads(counts: DataFrame, k: int, folder: str) -> _Loads:
     clusters = first_clusters(counts.select("book").distinct(), values, n_values, k)
     own = [(F.col("cluster") == topic).cast("int") for topic in range(k)]
     parts = [_HEAD_START * is_own + (1 - _HEAD_START) / k for is_own in own]
-    return _summed(attach(counts, clusters, "book"), parts, folder)
+    both = _summed(attach(counts, clusters, "book"), parts)
+    return _stored(both.withColumn("earlier", F.col("loads")), k, 0.0, folder)
 
 
-def _improved(counts: DataFrame, loads: _Loads, folder: str) -> _Loads:
-    k = len(loads.totals)
-    words = loads.words.select("word", _weights(loads.totals).alias("weights"))
-    books = loads.books.select("book", _shares(k).alias("shares"))
+def _improved(counts: DataFrame, loads: _Loads, momentum: float, folder: str) -> _Loads:
+    k, ahead = len(loads.totals), {"loads": F.col("ahead")}
+    weights = _weights(loads.totals_ahead).alias("weights")
+    words = loads.words.withColumns(ahead).select("word", weights)
+    books = loads.books.withColumns(ahead).select("book", _shares(k).alias("shares"))
     parts = [F.col("weights")[topic] * F.col("shares")[topic] for topic in range(k)]
-    return _summed(attach(attach(counts, words, "word"), books, "book"), parts, folder)
+    both = _summed(attach(attach(counts, words, "word"), books, "book"), parts)
 
+    # Unlike a null, a struct that holds a null finds its equal in a join.
+    key = F.struct("word", "book").alias("key")
+    earlier = loads.words.union(loads.books).select(key, F.col("loads").alias("earlier"))
+    return _stored(attach(both.select("*", key), earlier, "key").drop("key"), k, momentum, folder)
 
-def _summed(counts: DataFrame, parts: list[Column], folder: str) -> _Loads:
+
+def _summed(counts: DataFrame, parts: list[Column]) -> DataFrame:
     """Split each count in proportion to its ``parts``, and sum by word and by book in one job."""
     topics = range(len(parts))
     chance = F.expr(" + ".join(f"parts[{topic}]" for topic in topics))
     sums = ", ".join(f"sum(tf * parts[{topic}] / chance) + {_SMOOTHING}D" for topic in topics)
-    both = (
+    return (
         counts.select("word", "book", "tf", F.array(*parts).alias("parts"))
         .withColumn("chance", chance)
         .groupingSets([["word"], ["book"]], "word", "book")
         .agg(F.expr(f"array({sums}) AS loads"), F.expr("sum(tf * ln(chance)) AS fit"))
     )
+
+
+def _stored(both: DataFrame, k: int, momentum: float, folder: str) -> _Loads:
+    """Measure the step from the ``earlier`` loads, and carry it further by ``momentum``."""
+    ahead = F.zip_with("loads", "earlier", lambda new, old: new * (new / old) ** momentum)
+    changes = F.zip_with(_shares(k), _shares(k, "earlier"), lambda new, old: F.abs(new - old))
     is_word = F.col("word").isNotNull()
-    measures = [*(F.col("loads")[topic] for topic in topics), F.col("fit")]
-    both, (*totals, fit) = materialize_measured(
-        both, F.array(*[F.zeroifnull(F.sum(F.when(is_word, value))) for value in measures]), folder
+    both = both.withColumns({"ahead": ahead, "moved": F.when(~is_word, _sum(changes) / 2)})
+    summed = [*(F.col(name)[topic] for name in ("loads", "ahead") for topic in range(k)), both.fit]
+    measures = [*(F.sum(F.when(is_word, value)) for value in summed), F.avg("moved")]
+    both, (*totals, fit, moved) = materialize_measured(
+        both.drop("earlier"), F.array(*map(F.zeroifnull, measures)), folder
     )
-    return _Loads(both.where(is_word), both.where(~is_word), totals, fit)
+    return _Loads(both.where(is_word), both.where(~is_word), totals[:k], totals[k:], fit, moved)
 
 
 def _weights(totals: list[float]) -> Column:
     return F.array(*[F.col("loads")[topic] / total for topic, total in enumerate(totals)])
 
 
-def _shares(k: int) -> Column:
-    return F.zip_with("loads", F.array_repeat(_sum("loads"), k), lambda load, total: load / total)
+def _shares(k: int, loads: str = "loads") -> Column:
+    return F.zip_with(loads, F.array_repeat(_sum(loads), k), lambda load, total: load / total)
 
 
 def _sum(numbers: str) -> Column:
