@@ -16,7 +16,9 @@ from wordloom.llm.tables import SCHEMAS
 DOCS = "doc_id bigint, text string"
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = "key size count rank row part first label_ group bucket digest lines member a.b".split()
+CLASHING = (
+    "key size count rank row part first label_ group bucket digest lines member _hash _range a.b"
+).split()
 
 
 def prose(rng: random.Random, n_words: int, vocabulary: int = 5000) -> str:
