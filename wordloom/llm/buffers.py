@@ -48,6 +48,11 @@ def small_batches(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.R
         yield from slices(batch, pc.binary_length(batch[text]).fill_null(0).to_numpy())
 
 
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The same texts in slices of about half a megabyte, or of one text."""
+    return slices(texts, pc.binary_length(texts).fill_null(0).to_numpy())
+
+
 def slices(rows: pa.RecordBatch | pa.Array, n_bytes: np.ndarray) -> Iterator:
     """``rows`` in consecutive, non-empty slices whose ``n_bytes`` make about half a megabyte."""
     slice_numbers = offsets_of(n_bytes)[:-1] // _SLICE_BYTES

@@ -9,11 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wordloom.llm.buffers import mix, offsets_of, ranges, string_bytes
+from wordloom.llm.buffers import mix, offsets_of, owners_of, ranges, string_bytes
 
 _SPACE = 0x20
 # An odd multiplier with well-spread bits: 2^64 divided by the golden ratio.
 STRIDE = 0x9E3779B97F4A7C15
+# A byte table under which words end at ASCII white space and are otherwise left as they are.
+AS_WRITTEN = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -67,3 +69,23 @@ def number_words(words: Words) -> np.ndarray:
     buffers = [None, pa.py_buffer(offsets_of(words.lengths)), pa.py_buffer(data[data != _SPACE])]
     spelled = pa.Array.from_buffers(pa.large_binary(), len(words.starts), buffers)
     return spelled.dictionary_encode().indices.to_numpy().astype(np.uint64) + 1
+
+
+def repeated_windows(words: Words, width: int, times: int) -> np.ndarray:
+    """The first word of every window of ``width`` words that its text holds ``times`` or more."""
+    hashes = np.append(hash_words(words), np.zeros(width, np.uint64))
+    rolled = mix(owners_of(words.per_text))
+    for shift in range(width):
+        rolled *= STRIDE
+        rolled += hashes[shift : shift - width]
+    firsts = ranges(offsets_of(words.per_text)[:-1], np.maximum(words.per_text - width + 1, 0))
+    firsts = firsts[np.argsort(rolled[firsts])]
+    keys = rolled[firsts]
+    n_equal = np.diff(np.flatnonzero(keys[1:] != keys[:-1]), prepend=-1, append=len(keys) - 1)
+    return firsts[np.repeat(n_equal >= times, n_equal)]
+
+
+def covered(starts: np.ndarray, ends: np.ndarray, n_words: int) -> np.ndarray:
+    """Whether each of ``n_words`` lies in any of the stretches from ``starts`` up to ``ends``."""
+    opened, closed = (np.bincount(edges, minlength=n_words + 1) for edges in (starts, ends))
+    return np.cumsum(opened - closed)[:n_words] > 0
