@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tests.llm.support import CLASHING, DOCS, with_clashing_columns
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.frames import frame
-from wordloom.llm import queries, recipe
-from wordloom.llm.bpe import BATCH_BYTES_SETTING, SPLIT_PATTERN
+from wordloom.llm import bpe, queries, recipe
+from wordloom.llm.bpe import SPLIT_PATTERN
 from wordloom.llm.tables import read_table
+from wordloom.session import BATCH_BYTES_SETTING
 
 # Made-up fragments whose neighbours change where pre-tokens end.
 FRAGMENTS = [
@@ -40,7 +41,7 @@ def encode_whole():
     return lambda text: plain.encode_ordinary(text or "")
 
 
-@pytest.mark.parametrize(("chunk_chars", "overlap"), [(4, 4), (16, 12), (64, 32)])
+@pytest.mark.parametrize(("chunk_chars", "overlap"), [(2, 2), (4, 4), (16, 12), (64, 32)])
 def test_chunks_are_stitched_to_the_ids_of_the_whole(
     spark, tokenizer, encode_whole, chunk_chars, overlap
 ):
@@ -54,6 +55,21 @@ def test_chunks_are_stitched_to_the_ids_of_the_whole(
     assert_same_rows(encoded.withColumn("decoded", tokenizer.decode("ids")), expected)
 
 
+def test_a_long_pre_token_joins_only_the_chunks_that_it_touches(spark):
+    text = "word " * 190 + "=" * 400 + " word" * 5730
+    texts = frame(spark, [(b"key", text)], "key binary, text string")
+    pieces = [row[2] for row in sorted(rows_of(bpe._stitch(bpe._cut(texts, 1000, 50), 1000, 50)))]
+    assert "".join(pieces) == text and len(pieces) == 29
+    assert len(pieces[0]) <= 2050 and max(map(len, pieces[1:])) <= 1050
+
+
+def test_encoding_leaves_a_session_as_it_was(spark, sample_dir, configure):
+    configure({BATCH_BYTES_SETTING: "1m"})
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    assert not queries.token_round_trip(spark, sample_dir).isEmpty()
+    assert spark.conf.get(BATCH_BYTES_SETTING, None) is None
+
+
 def test_the_sample_has_the_digests_of_plain_encoding(spark, sample_dir, encode_whole):
     def digests(text: str) -> tuple[int, str, str]:
         ids = encode_whole(text)

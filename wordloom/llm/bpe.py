@@ -4,7 +4,8 @@ A long text is cut into chunks that overlap, and the chunks are pre-tokenised on
 A chunk may begin inside a pre-token, so its first boundaries can be wrong. But the split pattern
 never looks back, so from the first boundary that two neighbours share, they agree for good. The
 chunks are stitched there, the pieces between the stitches are encoded, again in parallel, and their
-ids are exactly those of the whole text. A text that fits one chunk is encoded where it lies.
+ids are exactly those of the whole text. Two chunks that share no boundary are one piece, and the
+next seam resynchronises by itself. A text that fits one chunk is encoded where it lies.
 """
 
 from __future__ import annotations
@@ -23,15 +24,17 @@ from wordloom.llm.buffers import list_column, offsets_of, slices, string_bytes
 from wordloom.llm.columns import column, computed_once, or_empty
 from wordloom.naming import unique_name
 from wordloom.plans.joins import attach
+from wordloom.plans.lists import joined_in_order
 from wordloom.plans.reuse import shared
 
 # The pre-tokens of the GPT-2 family: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 # The most characters beyond a boundary on which that boundary can depend.
 _LOOKAHEAD = 2
+# A reading that begins inside a pre-token can err only by taking its first characters for a
+# contraction. So every boundary beyond the longest of those is a true one.
+_MAX_FALSE_END = len("'ll")
 # The encoder's regex engine runs out of stack on runs of white space not far beyond this length.
 _LONG_SPACE = 100_000
 _ID_BYTES = 4
@@ -41,13 +44,10 @@ class Tokenizer:
     """A vocabulary of ranked byte strings, sent to each executor once. No token is special.
 
     A batch of texts and its ids lie outside the heap several times over, in the JVM and in Python.
-    So a session that has set no size for its Arrow batches is given one of 2 MB.
+    So keep Arrow batches small, as the sessions of :mod:`wordloom.session` do.
     """
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int]) -> None:
-        if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-            spark.conf.set(BATCH_BYTES_SETTING, "2m")
-
         def encoder(pattern: str) -> tiktoken.Encoding:
             return tiktoken.Encoding(
                 "ranks", pat_str=pattern, mergeable_ranks=dict(ranks), special_tokens={}
@@ -77,12 +77,12 @@ class Tokenizer:
     ) -> DataFrame:
         """Add ``output``, the token ids of the whole of ``text``.
 
-        The ids depend on neither ``chunk_chars`` nor ``overlap``. Where two chunks share no
-        boundary, as inside a pre-token longer than the overlap, the rest of the text is one piece.
+        The ids depend on neither ``chunk_chars`` nor ``overlap``. A pre-token longer than the
+        overlap joins just the chunks that it touches into one piece.
 
         Null and empty texts have no ids, and invalid UTF-8 counts as U+FFFD. Every row is kept,
         repeated or not, with its other columns; one named like ``output`` is replaced. Equal long
-        texts are encoded only once.
+        texts are encoded only once. An empty table stays empty.
         """
         if not 0 < overlap <= chunk_chars:
             raise ValueError("overlap must be from 1 to chunk_chars")
@@ -136,19 +136,10 @@ class Tokenizer:
         return token_ids.asNondeterministic()(text)
 
     def _encode_pieces(self, pieces: DataFrame) -> DataFrame:
-        """``(key, ids)``: the closed pieces encoded apart, then what follows them as one."""
-        closed = F.col("is_closed")
-        encoded = pieces.select(
-            "key",
-            "chunk_no",
-            self._ids(F.when(closed, F.col("piece")).otherwise("")).alias("ids"),
-            F.when(~closed, F.col("piece")).alias("rest"),
-        )
-        texts = encoded.groupBy("key").agg(
-            F.sort_array(F.collect_list(F.struct("chunk_no", "ids", "rest"))).alias("parts")
-        )
-        last_ids = self._ids(F.array_join("parts.rest", ""))
-        return texts.select("key", F.concat(F.flatten("parts.ids"), last_ids))
+        """``(key, ids)``: the pieces encoded apart, and their ids put end to end."""
+        encoded = pieces.select("key", "piece_no", self._ids(F.col("piece")).alias("ids"))
+        in_order = F.sort_array(F.collect_list(F.struct("piece_no", "ids")))
+        return encoded.groupBy("key").agg(F.flatten(in_order["ids"]))
 
 
 def _spelled(lists: pa.Array, vocabulary: pa.Array) -> pa.Array:
@@ -175,47 +166,49 @@ def _cut(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
 
 
 def _stitch(chunks: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
-    """``(key, chunk_no, piece, is_closed)``; the pieces of a key add up to its text.
+    """``(key, piece_no, piece)``: pieces between true boundaries that add up to the key's text.
 
-    A closed piece has a true pre-token boundary at both ends. Only the boundaries inside the
-    overlaps travel to find the stitches; the chunks stay where they are.
+    Only the boundaries inside the overlaps travel to find the stitches. The chunks stay where they
+    are, except those on both sides of a seam without a stitch.
     """
 
     @F.arrow_udf("array<int>")
     def boundaries_in_overlaps(texts: pa.Array) -> pa.Array:
         found = [
-            [at for at in _boundaries(text.as_py()) if at <= overlap or at >= chunk_chars]
-            for text in texts
+            [*_boundaries(chunk, 0, overlap), *_boundaries(chunk, chunk_chars, len(chunk))]
+            for chunk in texts.to_pylist()
         ]
         return pa.array(found, pa.list_(pa.int32()))
 
     in_text = Window.partitionBy("key").orderBy("chunk_no")
-    from_before = F.transform(F.lag("found").over(in_text), lambda at: at - chunk_chars)
-    agreed = F.array_min(F.array_intersect(from_before, "found"))
-    is_in_step = F.every(F.col("start").isNotNull()).over(in_text)
+    certain = F.filter(F.lag("found").over(in_text), lambda at: at > _MAX_FALSE_END)
+    agreed = F.array_min(F.array_intersect(F.transform(certain, lambda at: at - chunk_chars), "found"))
+    last_stitched = F.max(F.when(F.col("start").isNotNull(), F.col("chunk_no"))).over(in_text)
     stitches = (
         chunks.select("key", "chunk_no", boundaries_in_overlaps("chunk").alias("found"))
         .withColumn("start", F.when(F.col("chunk_no") == 0, 0).otherwise(agreed))
-        .withColumn("start", F.when(is_in_step, F.col("start")))
-        .select("key", "chunk_no", "start", F.lead("start").over(in_text).alias("run_on"))
+        .withColumns({"run_on": F.lead("start", 1, 0).over(in_text), "piece_no": last_stitched})
     )
     start, run_on = F.zeroifnull("start"), F.zeroifnull("run_on")
-    return chunks.join(stitches, ["key", "chunk_no"]).select(
-        "key",
-        "chunk_no",
-        F.substring("chunk", start + 1, chunk_chars - start + run_on).alias("piece"),
-        F.col("run_on").isNotNull().alias("is_closed"),
+    parts = chunks.join(shared(stitches.drop("found")), ["key", "chunk_no"]).withColumn(
+        "piece", F.substring("chunk", start + 1, chunk_chars - start + run_on)
     )
+    is_closed = F.col("start").isNotNull() & F.col("run_on").isNotNull()
+    joined = joined_in_order(F.col("piece"), F.col("chunk_no"))
+    merged = parts.where(~is_closed).groupBy("key", "piece_no").agg(joined)
+    return parts.where(is_closed).select("key", "piece_no", "piece").union(merged)
 
 
-def _boundaries(chunk: str) -> Iterator[int]:
-    """The ends of pre-tokens at which ``chunk`` may be cut, whatever follows it.
+def _boundaries(chunk: str, first: int, last: int) -> Iterator[int]:
+    """The ends of pre-tokens from ``first`` to ``last`` at which ``chunk`` may be cut.
 
     White space is split by what comes after it, so a piece must not end with any.
     """
-    for match in regex.finditer(SPLIT_PATTERN, chunk):
+    reach = min(last + _LOOKAHEAD, len(chunk))
+    run_up = max(first - _MAX_FALSE_END - 1, 0)
+    for match in regex.finditer(SPLIT_PATTERN, chunk, pos=run_up, endpos=reach):
         end = match.end()
-        if end + _LOOKAHEAD <= len(chunk) and not chunk[end - 1].isspace():
+        if first <= end <= reach - _LOOKAHEAD and not chunk[end - 1].isspace():
             yield end
 
 

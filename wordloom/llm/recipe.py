@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from wordloom.llm.bpe import Tokenizer
 from wordloom.llm.mixing import cyclic_weights
 from wordloom.llm.toxicity import ToxicityModel, train_from_labels
+from wordloom.plans.reuse import materialize
+from wordloom.session import BATCH_BYTES, BATCH_BYTES_SETTING
 
 TOXIC_FROM = 0.7
 SOURCE_WEIGHTS = cyclic_weights([5, 2, 1])
@@ -32,6 +34,21 @@ def load_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
     return Tokenizer.from_file(spark, os.path.join(folder, VOCABULARY_FILE))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, computed in small Arrow batches even in a session that has set no size for them.
+
+    Such a session has the size only while the rows are stored, and is then left as it was.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is not None:
+        return rows
+    settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    try:
+        return materialize(rows)
+    finally:
+        settings.unset(BATCH_BYTES_SETTING)
+
+
 def token_digests(tokenizer: Tokenizer, ids: str) -> list[Column]:
     """The number of ``ids``, and SHA-256 digests of their decimal list and their decoded bytes."""
     decimals = F.concat_ws(",", F.col(ids).cast("array<string>"))
