@@ -92,6 +92,19 @@ def test_chats_embeddings_and_pages(run, stored, tmp_path):
     assert len(values(run("archive-pages", pages, tmp_path / "archives"), "path", "path")) == 1
 
 
+def test_chats_are_repaired_and_documents_cleaned(run, stored):
+    # The turns and the texts are made up.
+    turns = stored([(1, 0, "user", "Hi?"), (1, 1, "user", "Hello.")], SCHEMAS["conversations"])
+    assert values(run("repair-chats", turns), "audit", "conv_id") == ["KR"]
+    looping = stored([(1, "so" + " on and" * 20, None)], SOURCED_DOCS)
+    assert values(run("collapse-loops", looping), "text") == ["so on and"]
+    rng = random.Random(0)
+    texts = [prose(rng, 40).replace(" ", " " if n % 2 else "$$$ ") for n in range(60)]
+    docs = stored([(n, text, None) for n, text in enumerate(texts)], SOURCED_DOCS)
+    labels = stored([(n, n % 2) for n in range(40)], "doc_id bigint, quality int")
+    assert values(run("filter-quality", docs, labels), "doc_id") == list(range(1, 60, 2))
+
+
 @pytest.mark.parametrize("weights", ["books=1", "[1]", "{}"])
 def test_unusable_weights_fail_with_a_message(spark, stored, capsys, weights):
     assert cli.main(["mix", str(stored([], SOURCED_DOCS)), weights], spark, PROGRAM) == 1

@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.cli import Program
-from wordloom.llm import jaccard, licenses, mixing, page_archives, recipe
+from wordloom.llm import conversation_repair, jaccard, licenses, mixing, page_archives, recipe
 from wordloom.llm.bpe import Tokenizer
 from wordloom.llm.chat import format_conversations
 from wordloom.llm.embedding_dedup import near_duplicate_vectors
 from wordloom.llm.fingerprints import fingerprint_text, with_fingerprint
 from wordloom.llm.license_catalog import read_licenses, standard_licenses
+from wordloom.llm.periodic_runs import with_periodic_runs
+from wordloom.llm.quality import Thresholds, train_quality, with_quality
 from wordloom.llm.sharding import write_shuffled_shards
 from wordloom.llm.toxicity import train_from_labels, with_toxicity
+from wordloom.naming import unique_name
 from wordloom.sources.warehouse import Warehouse
 
 
@@ -99,6 +102,30 @@ def archive_pages(warehouse: Warehouse, pages: str, folder: str) -> DataFrame:
     return page_archives.archive_pages(_read(warehouse, pages), folder)
 
 
+def repair_chats(warehouse: Warehouse, conversations: str) -> DataFrame:
+    """Bring (conv_id, turn, role, text) into alternating roles with the cheapest edits."""
+    return conversation_repair.repair_conversations(_read(warehouse, conversations))
+
+
+def collapse_loops(
+    warehouse: Warehouse, documents: str, min_words: int = 24, min_repeats: int = 3
+) -> DataFrame:
+    """Cut every periodic run of words down to one period, and list the runs that were found."""
+    docs = _read(warehouse, documents)
+    searched = with_periodic_runs(docs, min_words=min_words, min_repeats=min_repeats)
+    return searched.withColumn("text", F.col("collapsed")).drop("collapsed")
+
+
+def filter_quality(
+    warehouse: Warehouse, documents: str, labels: str, min_probability: float = 0.5
+) -> DataFrame:
+    """Keep the documents that pass the rules and a model of the table (doc_id, quality)."""
+    docs, verdict = _read(warehouse, documents), unique_name("verdict")
+    model = train_quality(docs, _read(warehouse, labels))
+    judged = with_quality(docs, model, "text", verdict, Thresholds(min_probability=min_probability))
+    return judged.where(F.col(verdict)["kept"]).drop(verdict)
+
+
 def _read(warehouse: Warehouse, path: str) -> DataFrame:
     return warehouse.spark.read.parquet(path)
 
@@ -114,5 +141,8 @@ ALL = (
     format_chats,
     group_embeddings,
     archive_pages,
+    repair_chats,
+    collapse_loops,
+    filter_quality,
 )
 PROGRAM = Program("wordloom.llm", "Prepare training data for language models.", ALL)

@@ -16,8 +16,10 @@ from wordloom.llm.license_catalog import standard_licenses
 from wordloom.llm.licenses import scan_licenses
 from wordloom.llm.mixing import emit_copies, plan_mix
 from wordloom.llm.page_archives import archive_pages, page_inventory
+from wordloom.llm.quality import train_quality, with_quality
 from wordloom.llm.sharding import write_shuffled_shards
 from wordloom.llm.tables import read_documents, read_table
+from wordloom.llm.text_signals import SIGNALS
 from wordloom.llm.toxicity import with_toxicity
 from wordloom.llm.warc import read_archives
 from wordloom.plans.reuse import materialize
@@ -75,7 +77,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded bytes."""
     tokenizer = recipe.load_tokenizer(spark)
     encoded = tokenizer.encode(read_documents(spark, data_dir).select("doc_id", "text"))
-    return encoded.select("doc_id", *recipe.token_digests(tokenizer, "ids"))
+    digests = encoded.select("doc_id", *recipe.token_digests(tokenizer, "ids"))
+    return recipe.in_small_batches(digests)
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +96,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's record, read back from web archives that hold each repeated payload once."""
     pages = read_table(spark, data_dir, "pages")
     return page_inventory(read_archives(archive_pages(pages, scratch_folder(spark, "archives"))))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts and verdict, by the fixed rules and a model of the quality labels."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    model = train_quality(docs, read_table(spark, data_dir, "labels"))
+    fields = [*SIGNALS, "base_failed", "kept", "probability"]
+    return with_quality(docs, model).select("doc_id", *[f"quality.{name}" for name in fields])
