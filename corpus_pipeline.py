@@ -26,7 +26,9 @@ from wordloom.sources.scratch import scratch_scope
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a model learned from the table ``labels`` does not find toxic.
 
-    Null and empty texts stay, repeated rows share their fate, and without toxic labels all stay.
+    Null and empty texts stay, repeated rows share their fate, and without toxic labels all stay. A
+    text of any length is judged whole, and a score exactly at the limit goes. Other columns stay,
+    whatever their names, and an empty table stays empty.
     """
     model = train_from_labels(docs, read_table(spark, sf_dir, "labels"))
     score = unique_name("score")
@@ -38,6 +40,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """The document of smallest id from each group linked by 80% of their five-word shingles.
 
     Texts without words and rows without an id are in no group. Of a repeated id one row stays.
+    Texts of any length are compared whole, and exactly 80% is a link. Other columns stay, whatever
+    their names, and an empty table stays empty.
     """
     return drop_near_duplicates(docs, n_words=5, threshold=0.8)
 
@@ -45,15 +49,22 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document from zero to three times, so that the sources come near their weights.
 
-    The null source is a source of its own, null texts count no words, and copies keep their id.
+    The null source is a source of its own, null texts count no words, and copies keep their id. A
+    text of any length is taken whole or not at all, and repeated rows count again. Other columns
+    stay, whatever their names, and an empty table stays empty.
     """
     return mix_sources(docs, recipe.SOURCE_WEIGHTS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, source, n_tokens, ids)`` for every row, repeats too; null texts have no tokens."""
+    """``(doc_id, source, n_tokens, ids)`` for every row, repeated ones too.
+
+    Null and empty texts have no tokens, and a long text is encoded whole, in chunks on several
+    tasks. Other columns are ignored, whatever their names, and an empty table gives no rows.
+    """
     encoded = recipe.load_tokenizer(spark).encode(docs.select("doc_id", "source", "text"))
-    return encoded.select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return recipe.in_small_batches(encoded.select("doc_id", "source", n_tokens, "ids"))
 
 
 STAGES = [
