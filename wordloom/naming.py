@@ -1,8 +1,17 @@
-"""Names that no other run will choose."""
+"""Names that nothing else has."""
 
 import uuid
+from collections.abc import Iterable
 
 
 def unique_name(label: str) -> str:
     """``label`` with a random suffix, fit to name a folder or a table."""
     return f"{label}_{uuid.uuid4().hex}"
+
+
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, lengthened until no column ``taken`` has it. Plans stay the same from run to run."""
+    lowered = {other.lower() for other in taken}
+    while name.lower() in lowered:
+        name += "_"
+    return name

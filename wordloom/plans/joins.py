@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.naming import unique_name
+from wordloom.naming import unused_name
 from wordloom.plans.reuse import materialize_measured
 
 _MAX_BROADCAST_BYTES = 32 << 20
@@ -24,7 +24,7 @@ def attach(
     key = [on] if isinstance(on, str) else on
     if rows.select(*key).dtypes != summary.select(*key).dtypes:
         raise TypeError(f"the key {key} must have the same type on both sides")
-    hashed = unique_name("hash")
+    hashed = unused_name("_hash", [*rows.columns, *summary.columns])
     left, right = (side.withColumn(hashed, F.hash(*key)) for side in (rows, summary))
     return left.join(right, [*key, hashed], how).drop(hashed)
 
