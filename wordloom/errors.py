@@ -27,3 +27,7 @@ class SharedFolderError(WordloomError):
 
 class NotConvergedError(WordloomError):
     """An iterative fit did not reach its tolerance in the passes that it was allowed."""
+
+
+class UnsupportedStoreError(WordloomError):
+    """A store cannot take one file from many tasks, or its client library is not installed."""

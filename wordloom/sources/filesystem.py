@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Iterator, Sequence
+import re
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from urllib.parse import quote
 
@@ -13,6 +14,9 @@ from pyspark.sql import SparkSession
 from wordloom.errors import OutputExistsError
 from wordloom.naming import unique_name
 
+# The subfolders that this run has made, by their parent. No others are ever removed.
+_own_subfolders: dict[str, set[str]] = defaultdict(set)
+
 
 class Location:
     """A file or folder on any file system that the session can reach."""
@@ -28,13 +32,29 @@ class Location:
         return self._path.toString()
 
     def uri(self) -> str:
-        """The location as an absolute, percent-encoded URI."""
-        return quote(self._path.toUri().toString(), safe="%/:@")
+        """The location as an absolute, percent-encoded URI, as clients outside Hadoop spell it."""
+        return re.sub("^s3[an]:", "s3:", quote(self._path.toUri().toString(), safe="%/:@"))
+
+    def resolved(self) -> Location:
+        """The same place on the file system that holds it, if this path is in a mount table."""
+        if self._path.toUri().getScheme() != "viewfs":
+            return self
+        if self.exists():
+            return Location(self._spark, self._system.resolvePath(self._path).toString())
+        return self.parent().resolved().child(self._path.getName())
 
     def mounted_path(self) -> str | None:
         """The operating system's path, if the file system is a mounted one."""
         return self._path.toUri().getPath() if self._system.getScheme() == "file" else None
 
+    def parent(self) -> Location:
+        """The folder that holds this location."""
+        return Location(self._spark, self._path.getParent().toString())
+
+    def child(self, name: str) -> Location:
+        """The location ``name`` in this folder."""
+        return Location(self._spark, f"{self}/{name}")
+
     def sibling(self, name: str) -> Location:
         """The location ``name`` in the same folder."""
         return Location(self._spark, f"{self._path.getParent().toString()}/{name}")
@@ -56,6 +76,10 @@ class Location:
         """The bytes in this file, or in all files under this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def sizes_of(self, paths: Iterable[str]) -> list[int]:
+        """:meth:`size` for each of these paths in this folder."""
+        return [self._system.getContentSummary(self._inside(path)).getLength() for path in paths]
+
     def row_group_sizes(self) -> list[int]:
         """The number of rows in each row group of this Parquet file, from its footer."""
         file = self._java("parquet.hadoop.util.HadoopInputFile").fromPath(
@@ -89,6 +113,36 @@ class Location:
         """Create an empty file here; fail if there is one."""
         self._system.create(self._path, False).close()
 
+    def write_text(self, text: str) -> None:
+        """Create a small file here; fail if there is one."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        """The content of this small file."""
+        with closing(self._system.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def new_subfolder(self, label: str) -> str:
+        """A random name for a subfolder, which this run then owns and may remove."""
+        _own_subfolders[str(self)].add(name := unique_name(label))
+        return name
+
+    def own_subfolders(self) -> list[str]:
+        """The names that this run has from :meth:`new_subfolder` and has not removed."""
+        return sorted(_own_subfolders[str(self)])
+
+    def remove_own_subfolder(self, name: str) -> int:
+        """Remove one of :meth:`own_subfolders`, and return the bytes that it held."""
+        if name not in _own_subfolders[str(self)]:
+            raise ValueError(f"{self}/{name} was not made by this run")
+        n_bytes = sum(self.sizes_of([name] if self._system.exists(self._inside(name)) else []))
+        self._system.delete(self._inside(name), True)
+        if self._system.exists(self._inside(name)):
+            raise OSError(f"{self}/{name} could not be removed")
+        _own_subfolders[str(self)].remove(name)
+        return n_bytes
+
     @contextmanager
     def temporary_subfolder(self, label: str) -> Iterator[str]:
         """Make a new subfolder with a random name, and remove just that one afterwards."""
@@ -108,16 +162,16 @@ class Location:
             taken.append(self._java("hadoop.fs.Path")(self._path, unique_name("pass")))
             yield taken[-1].toString()
 
-    def can_link(self, other: Location) -> bool:
-        """Whether both lie on one file system that can join files without copying, as HDFS can."""
-        can_concat = self._system.hasPathCapability(self._path, "fs.capability.paths.concat")
-        return can_concat and self._system.getUri().equals(other._system.getUri())
+    def can_link(self) -> bool:
+        """Whether the file system can join files without copying them, as HDFS can."""
+        return self._system.hasPathCapability(self._path, "fs.capability.paths.concat")
 
     def make_by_linking(self, parts: Sequence[Location]) -> None:
         """Create this file from the blocks of ``parts``, non-empty files in the same folder."""
         self.make_empty_file()
-        paths = self._array(self._java("hadoop.fs.Path"), [part._path for part in parts])
-        self._system.concat(self._path, paths)
+        if parts:
+            paths = self._array(self._java("hadoop.fs.Path"), [part._path for part in parts])
+            self._system.concat(self._path, paths)
 
     def publish_as(self, target: Location) -> None:
         """Rename this file to ``target``, in place of any earlier file there."""
@@ -127,7 +181,10 @@ class Location:
         self._java("hadoop.fs.FileUtil").rename(self._system, self._path, target._path, overwrite)
 
     def _matches(self, pattern: str) -> Sequence[JavaObject]:
-        return self._system.globStatus(self._java("hadoop.fs.Path")(self._path, pattern)) or []
+        return self._system.globStatus(self._inside(pattern)) or []
+
+    def _inside(self, path: str) -> JavaObject:
+        return self._java("hadoop.fs.Path")(self._path, path)
 
     def _java(self, name: str) -> JavaClass:
         return getattr(self._spark._jvm, f"org.apache.{name}")

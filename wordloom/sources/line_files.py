@@ -14,8 +14,7 @@ from wordloom.errors import OutputExistsError
 from wordloom.plans.ranking import number_rows
 from wordloom.sources.counting import write_counted
 from wordloom.sources.filesystem import Location
-from wordloom.sources.scratch import scratch_folder
-from wordloom.sources.single_file import join_parts
+from wordloom.sources.single_file import joining_into
 
 LF = "\n"
 CRLF = "\r\n"
@@ -60,14 +59,18 @@ def write_single_file(rows: DataFrame, line: Column, path: str, *, line_end: str
     All tasks share the sorting and formatting; their finished parts are then joined end to end.
     """
     spark = rows.sparkSession
-    target, staged = Location(spark, path), scratch_folder(spark, "parts")
+    target = Location(spark, path).resolved()
     if target.is_folder():
         raise OutputExistsError(f"{target} is a folder")
     first_of_all = F.monotonically_increasing_id() == 0
-    n_lines = write_lines(rows, line, staged, line_end=line_end, opens_file=first_of_all)
-    parts = Location(spark, staged).glob("part-*")
-    parts.sort(key=lambda part: int(re.search(_PART_NUMBER, part)[1]))
-    join_parts(spark, [Location(spark, part) for part in parts], target)
+    # Beside the target, a store can link or copy the parts by itself.
+    staging = target.parent().temporary_subfolder(".parts")
+    with joining_into(spark, target) as join, staging as hidden:
+        staged = Location(spark, f"{hidden}/lines")
+        n_lines = write_lines(rows, line, str(staged), line_end=line_end, opens_file=first_of_all)
+        sizes = staged.file_sizes("part-*")
+        in_order = sorted(sizes, key=lambda name: int(re.search(_PART_NUMBER, name)[1]))
+        join(staged, {name: sizes[name] for name in in_order})
     return n_lines
 
 

@@ -1,67 +1,60 @@
-"""Joining the part files of a job into one file, without one task handling every row."""
+"""Joining the part files of a job into one file, without any task handling more than one part."""
 
 from __future__ import annotations
 
-import shutil
-from collections.abc import Sequence
-from itertools import accumulate
-from pathlib import Path
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial
 
-from pyarrow.fs import FileSystem
-from pyspark.sql import Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from wordloom.naming import unique_name
+from wordloom.sources.file_parts import plan_parts
 from wordloom.sources.filesystem import Location
+from wordloom.sources.uploads import Upload, begin_upload
 
-_BUFFER_BYTES = 16 << 20
+Sizes = Mapping[str, int]
+Joiner = Callable[[Location, Sizes], None]
 
 
-def join_parts(spark: SparkSession, parts: Sequence[Location], target: Location) -> None:
-    """Put ``parts`` end to end at ``target``. An earlier file stays until the new one is complete.
+@contextmanager
+def joining_into(spark: SparkSession, target: Location) -> Iterator[Joiner]:
+    """Gives the function that puts a folder's files, sizes by name, end to end at ``target``.
 
-    HDFS links the parts' blocks. On a mounted file system every part is copied to its offset by a
-    task of its own. An object store allows neither, so there an executor streams the parts into a
-    multipart upload. The application itself only ever gives the finished file its name.
+    HDFS links the files' blocks. Every other store gets one upload, of which each task sends one
+    part, and the application only commits. A store that allows neither is refused on entering,
+    before any work is done. An earlier file stays until the new one is complete.
     """
-    parts = [part for part in parts if part.size() > 0]
-    whole = target.sibling(unique_name(".whole"))
-    if not parts:
-        whole.make_empty_file()
-    elif target.can_link(parts[0]):
-        whole = parts[0].sibling(unique_name("whole"))
-        whole.make_by_linking(parts)
-    elif target.mounted_path() and parts[0].mounted_path():
-        _copy_side_by_side(spark, parts, Path(whole.mounted_path()))
-    else:
-        _upload(spark, parts, whole)
+    if target.can_link():
+        yield partial(_link, target)
+        return
+    upload = begin_upload(target)
+    try:
+        yield partial(_send, spark, upload, target)
+    except BaseException:
+        upload.abort()
+        raise
+
+
+def _link(target: Location, folder: Location, sizes: Sizes) -> None:
+    whole = folder.child(unique_name("whole"))
+    whole.make_by_linking([folder.child(name) for name, size in sizes.items() if size])
     whole.publish_as(target)
 
 
-def _copy_side_by_side(spark: SparkSession, parts: Sequence[Location], whole: Path) -> None:
-    """A retried task writes the same bytes to the same place, so it does no harm."""
-    paths = [part.mounted_path() for part in parts]
-    offsets = list(accumulate((part.size() for part in parts), initial=0))
+def _send(
+    spark: SparkSession, upload: Upload, target: Location, folder: Location, sizes: Sizes
+) -> None:
+    parent, context = folder.uri(), spark.sparkContext
+    files = {f"{parent}/{name}": size for name, size in sizes.items()}
+    parts = plan_parts(files, upload.limits, context.defaultParallelism)
 
-    def copy(part: Row) -> None:
-        with open(paths[part.id], "rb") as source, open(whole, "r+b") as sink:
-            sink.seek(offsets[part.id])
-            shutil.copyfileobj(source, sink)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            receipts = [upload.send(parts[index]) for index in batch["id"].to_pylist()]
+            yield pa.record_batch({"id": batch["id"], "receipt": receipts})
 
-    whole.parent.mkdir(parents=True, exist_ok=True)
-    whole.touch(exist_ok=False)
-    spark.range(len(parts), numPartitions=len(parts)).foreach(copy)
-
-
-def _upload(spark: SparkSession, parts: Sequence[Location], whole: Location) -> None:
-    """A retried task starts the file anew."""
-    sources, destination = [part.uri() for part in parts], whole.uri()
-
-    def upload(_: Row) -> None:
-        store, path = FileSystem.from_uri(destination)
-        with store.open_output_stream(path, compression=None) as sink:
-            for system, part in map(FileSystem.from_uri, sources):
-                with system.open_input_stream(part, compression=None) as source:
-                    shutil.copyfileobj(source, sink, _BUFFER_BYTES)
-
-    whole.sibling(".").make_folder()
-    spark.range(1, numPartitions=1).foreach(upload)
+    tasks = spark.range(len(parts), numPartitions=len(parts))
+    sent = tasks.mapInArrow(send, "id long, receipt string").collect()
+    upload.commit(target, [receipt for _, receipt in sorted(sent)])
