@@ -12,7 +12,6 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.errors import MissingTableError
-from wordloom.naming import unique_name
 from wordloom.sources.filesystem import Location
 
 _MARKER = "_FINISHED"
@@ -25,7 +24,7 @@ class BatchLog:
 
     Every attempt writes to a subfolder of its own and then adds a marker file. Readers see only
     marked subfolders, one per number, so half-written output is ignored and a repeated batch
-    counts once. Nothing is renamed or deleted, which suits object stores.
+    counts once. Nothing is renamed or changed, which suits object stores.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -53,7 +52,7 @@ class BatchLog:
 
     def attempt(self, number: int, fill: Callable[[str], Result]) -> Result:
         """Let ``fill`` write a new subfolder, which is batch ``number`` unless that fails."""
-        folder = f"{self.folder}/{unique_name(f'{number}_{time.time_ns()}')}"
+        folder = f"{self.folder}/{self._location.new_subfolder(f'{number}_{time.time_ns()}')}"
         result = fill(folder)
         Location(self._spark, f"{folder}/{_MARKER}").make_empty_file()
         return result
@@ -68,6 +67,17 @@ class BatchLog:
         schema = self._spark.read.parquet(*samples, mergeSchema=True).schema
         return self._spark.read.schema(schema).parquet(*folders)
 
+    def unneeded(self, last_number: int, needed: Iterable[str]) -> dict[str, int]:
+        """The bytes of each attempt up to ``last_number``, finished or not, but the ``needed``."""
+        names = _others(self._attempts(), last_number, needed)
+        folders = [f"{self._location}/{name}" for name in names]
+        return dict(zip(folders, self._location.sizes_of(names)))
+
+    def free(self, last_number: int, needed: Iterable[str]) -> list[int]:
+        """Remove what this run made of the :meth:`unneeded` attempts; return the bytes of each."""
+        names = _others(self._location.own_subfolders(), last_number, needed)
+        return [self._location.remove_own_subfolder(name) for name in names]
+
     @cached_property
     def _location(self) -> Location:
         return Location(self._spark, self.folder)
@@ -84,3 +94,8 @@ class BatchLog:
 
 def _number(attempt: str) -> int:
     return int(attempt.partition("_")[0])
+
+
+def _others(attempts: Iterable[str], last_number: int, needed: Iterable[str]) -> list[str]:
+    unneeded = set(attempts) - set(map(basename, needed))
+    return sorted((name for name in unneeded if _number(name) <= last_number), key=_number)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import Future
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from wordloom.errors import MissingTableError, RejectedInputError
 from wordloom.sources.batch_log import BatchLog
+from wordloom.sources.buckets import Buckets, buckets_of, fitting_count, read_buckets
 from wordloom.sources.counting import write_counted
 from wordloom.sources.filesystem import Location
 
@@ -20,6 +22,16 @@ _DELETED = "_deleted"
 # Upserts are worth folding once they reach this share of the snapshot's bytes, or this number.
 _FOLD_SHARE = 0.25
 _MAX_UPSERTS = 1024
+# A table is dealt into more buckets once it would fill this many times as many.
+_MAX_BUCKET_GROWTH = 4
+
+
+class Freed(NamedTuple):
+    """The folders that a cleaning removed, their bytes, and the replaced ones that it left."""
+
+    n_folders: int
+    n_bytes: int
+    left_by_other_runs: list[str]
 
 
 class KeyedTable:
@@ -31,6 +43,10 @@ class KeyedTable:
 
     After every ``fold_every`` upserts they are folded into a new snapshot, provided that they have
     grown large beside the old one. So a trickle of changes does not keep rewriting a large table.
+
+    Reading never shuffles the snapshot. Spark broadcasts upserts within the session's size limit.
+    The first upsert that passes it has the table rewritten in hash buckets, once, and from then on
+    the upserts go to those buckets.
     """
 
     def __init__(
@@ -67,11 +83,13 @@ class KeyedTable:
         versions = list(self._current_versions().values())
         if not versions:
             raise MissingTableError(f"there is no table at {self.folder}")
-        snapshot = self._snapshots.read(versions[:1])
+        snapshot, buckets = self._read_snapshot(versions[0])
         if len(versions) == 1:
             return snapshot
         upserts = self._upserts.read(versions[1:])
         key = upserts.schema[_VERSION].metadata["key"]
+        if buckets and buckets.key == key:
+            upserts = buckets.deal(upserts)
         untouched = snapshot.join(upserts, key, "left_anti").select(*snapshot.columns)
         if len(versions) > 2:
             is_newest = F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(*key))
@@ -79,19 +97,34 @@ class KeyedTable:
         written = upserts.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
         return untouched.unionByName(written, allowMissingColumns=True)
 
+    def buckets(self) -> Buckets | None:
+        """The hash buckets of the current snapshot, if it lies in any."""
+        folders = list(self._snapshots.latest().values())
+        return buckets_of(self._spark, folders[0]) if folders else None
+
     def replace(
-        self, rows: DataFrame, *, presorted: bool = False, after: Future | None = None
+        self,
+        rows: DataFrame,
+        *,
+        presorted: bool = False,
+        n_buckets: int = 0,
+        after: Future | None = None,
     ) -> int:
         """Make ``rows`` the whole table, creating it if need be, and return their number.
 
         Files hold sorted ranges of keys, so a filter on the key skips nearly all of them. Rows
-        that already lie in such ranges can be marked ``presorted`` to save the shuffle. The new
+        that already lie in such ranges can be marked ``presorted`` to save the shuffle. A table
+        that will take large upserts is better written in ``n_buckets`` from the start. The new
         version is written at once, but counts only ``after`` that other job has succeeded.
         """
-        ordered = rows if presorted else rows.orderBy(*self.key)
+        if n_buckets:
+            buckets = Buckets(self.key, n_buckets)
+            placed, store = buckets.deal(rows), buckets.write
+        else:
+            placed, store = rows if presorted else rows.orderBy(*self.key), _write_plain
 
         def write(folder: str) -> int:
-            n_rows = write_counted(ordered, lambda snapshot: snapshot.write.parquet(folder))
+            n_rows = write_counted(placed, lambda snapshot: store(snapshot, folder))
             if after:
                 after.result()
             return n_rows
@@ -101,33 +134,55 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, *, delete_if: Column | None = None) -> int:
         """Replace the rows with these keys, add the new ones, keep the rest; return their number.
 
-        A null or repeated key is refused and leaves the table as it was. The cost follows the size
-        of ``rows``, not that of the table, and repeating the last upsert changes nothing. A row
-        that meets ``delete_if`` takes its key out of the table instead.
+        A null or repeated key is refused and leaves the table as it was. Apart from the occasional
+        folding, the cost follows the size of ``rows``, not that of the table. Repeating the last
+        upsert changes nothing. A row that meets ``delete_if`` takes its key out instead.
         """
         deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
         versions = self._current_versions()
         if not versions:
             return self._write_checked(self._snapshots, 1, rows.where(~deleted))
-        if not set(self.key) <= set(self._snapshots.read([versions[min(versions)]]).columns):
+        snapshot, _ = self._read_snapshot(versions[min(versions)])
+        if not set(self.key) <= set(snapshot.columns):
             raise ValueError(f"the table at {self.folder} has no key {self.key}")
         version = max(versions) + 1
         stamp = F.lit(version).cast("bigint").alias(_VERSION, metadata={"key": self.key})
         stamped = rows.select("*", stamp, deleted.alias(_DELETED))
         n_rows = self._write_checked(self._upserts, version, stamped)
-        if len(versions) % self._fold_every == 0 and self._is_worth_folding():
+        if self._is_worth_folding():
             self.compact()
         return n_rows
 
-    def compact(self) -> int:
-        """Fold the upserts into a new snapshot and return its number of rows."""
-        return self.replace(self.read())
+    def compact(self, n_buckets: int = 0) -> int:
+        """Fold the upserts into a new snapshot and return its number of rows.
+
+        Without ``n_buckets``, the table gets the layout that its size and its upserts call for. If
+        it keeps its buckets, each is merged where it lies.
+        """
+        return self.replace(self.read(), n_buckets=n_buckets or self._n_buckets_due(self._sizes()))
+
+    def superseded(self) -> dict[str, int]:
+        """The bytes in each folder that the table no longer needs: old versions, failed writes."""
+        needed = self._current_versions()
+        unneeded = (max(needed, default=0), needed.values())
+        return self._snapshots.unneeded(*unneeded) | self._upserts.unneeded(*unneeded)
 
-    def superseded(self) -> list[str]:
-        """The folders of old versions, which can be expired once nobody is reading them."""
-        oldest_needed = min(self._current_versions(), default=0)
-        folders = self._snapshots.finished() | self._upserts.finished()
-        return [folders[version] for version in sorted(folders) if version < oldest_needed]
+    def free_superseded(self) -> Freed:
+        """Remove the :meth:`superseded` folders that this run has written, and name the others.
+
+        Nothing that the current table consists of is touched, so a cleaning that stops midway does
+        no harm and can be repeated. DataFrames that were read from a removed version stop working.
+        Folders of other runs are never removed, as this one cannot know who still reads them.
+        """
+        needed = self._current_versions()
+        unneeded = (max(needed, default=0), needed.values())
+        sizes = self._upserts.free(*unneeded) + self._snapshots.free(*unneeded)
+        return Freed(len(sizes), sum(sizes), list(self.superseded()))
+
+    def _read_snapshot(self, folder: str) -> tuple[DataFrame, Buckets | None]:
+        if buckets := buckets_of(self._spark, folder):
+            return read_buckets(self._spark, folder), buckets
+        return self._snapshots.read([folder]), None
 
     def _write_checked(self, log: BatchLog, version: int, rows: DataFrame) -> int:
         """The keys are checked in the written files, so ``rows`` are computed only once."""
@@ -144,9 +199,24 @@ class KeyedTable:
         return log.attempt(version, write)
 
     def _is_worth_folding(self) -> bool:
-        folders = self._current_versions().values()
-        sizes = [Location(self._spark, folder).size() for folder in folders]
-        return sum(sizes[1:]) >= _FOLD_SHARE * sizes[0] or len(sizes) > _MAX_UPSERTS
+        sizes, buckets = self._sizes(), self.buckets()
+        n_due = self._n_buckets_due(sizes)
+        if n_due and buckets != Buckets(self.key, n_due):
+            return True
+        is_large = sum(sizes[1:]) >= _FOLD_SHARE * sizes[0] or len(sizes) > _MAX_UPSERTS
+        return is_large and (len(sizes) - 1) % self._fold_every == 0
+
+    def _n_buckets_due(self, sizes: list[int]) -> int:
+        """0 while the upserts can be broadcast; else the present number, unless it is outgrown."""
+        n_fitting = fitting_count(self._spark, sum(sizes))
+        if buckets := self.buckets():
+            return n_fitting if n_fitting >= _MAX_BUCKET_GROWTH * buckets.count else buckets.count
+        limit = self._spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        return n_fitting if sum(sizes[1:]) > max(limit, 0) else 0
+
+    def _sizes(self) -> list[int]:
+        """The bytes of the snapshot, then those of each upsert after it."""
+        return Location(self._spark, self.folder).sizes_of(self._current_versions().values())
 
     def _current_versions(self) -> dict[int, str]:
         """The folder of the latest snapshot, then those of the upserts after it, by version."""
@@ -154,3 +224,7 @@ class KeyedTable:
         if not snapshot:
             return {}
         return snapshot | dict(sorted(self._upserts.finished_after(max(snapshot)).items()))
+
+
+def _write_plain(rows: DataFrame, folder: str) -> None:
+    rows.write.parquet(folder)
