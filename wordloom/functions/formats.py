@@ -52,8 +52,8 @@ def is_index_line(line: Column) -> Column:
 
 
 def split_postings(postings: Column | str) -> Column:
-    """The postings of a well-formed list, each still as text."""
-    return F.regexp_extract_all(postings, F.lit(_POSTING), 0)
+    """The postings of a well-formed list, each still as text. A book's name may be empty."""
+    return F.regexp_extract_all(postings, F.lit(r"[^:]*+:[0-9]++; "), 0)
 
 
 def posting_book(posting: Column | str) -> Column:

@@ -25,29 +25,41 @@ class Dictionaries(NamedTuple):
     books: DataFrame
 
 
-def posting_lists(
+def posting_pieces(
     counts: DataFrame, piece_size: int = PIECE_SIZE, n_books: int | None = None
 ) -> DataFrame:
-    """``(word, postings_text, total, n_books, avg_count)``, with each word's books in order.
+    """``(word, piece, postings_text, total, n_books)``: each word's list in bounded pieces.
 
-    A word has at most one posting per book, so in a library of up to ``piece_size`` books every
-    list is small. A larger library is cut into consecutive runs of that many books, and each run
-    of a list is sorted and rendered on its own. ``counts`` is read more than once; an estimate of
+    The library is cut into consecutive runs of ``piece_size`` books, and each run of a list is
+    sorted and rendered on its own. A word has at most one posting per book, so a library of one run
+    needs no column ``piece`` and gets none. ``counts`` is read more than once; an estimate of
     ``n_books`` saves the reading that would count them.
     """
+    if piece_size < 1:
+        raise ValueError("piece_size must be at least 1")
     books = counts.select("book").distinct()
     if (books.count() if n_books is None else n_books) <= piece_size:
-        parts, merged = counts, _list_of_postings()
-    else:
-        runs = number_rows(books, "pos", ["book"]).withColumn("piece", piece_of("pos", piece_size))
-        parts = attach(counts, runs, "book").groupBy("word", "piece").agg(*_list_of_postings())
-        merged = [
+        # Grouping within ranges of words lets a sorted output do without a shuffle of its own.
+        return counts.repartitionByRange("word").groupBy("word").agg(*_list_of_postings())
+    runs = number_rows(books, "pos", ["book"]).withColumn("piece", piece_of("pos", piece_size))
+    return attach(counts, runs, "book").groupBy("word", "piece").agg(*_list_of_postings())
+
+
+def posting_lists(
+    counts: DataFrame, piece_size: int = PIECE_SIZE, n_books: int | None = None
+) -> DataFrame:
+    """``(word, postings_text, total, n_books, avg_count)``, with each word's books in order.
+
+    This puts a word's :func:`posting_pieces` into one value. Files are written from the pieces.
+    """
+    lists = posting_pieces(counts, piece_size, n_books)
+    if "piece" in lists.columns:
+        lists = lists.groupBy("word").agg(
             joined_in_order(F.col("postings_text"), F.col("piece")).alias("postings_text"),
             F.sum("total").alias("total"),
             F.sum("n_books").alias("n_books"),
-        ]
-    # Grouping within ranges of words lets a sorted output do without a shuffle of its own.
-    return with_average(parts.repartitionByRange("word").groupBy("word").agg(*merged))
+        )
+    return with_average(lists)
 
 
 def annotated_entries(lists: DataFrame) -> DataFrame:
@@ -106,11 +118,16 @@ def parse_postings(valid_lines: DataFrame) -> DataFrame:
     entries = valid_lines.select(
         *other,
         formats.line_word("raw_line").alias("word"),
-        formats.line_value("raw_line").alias("postings"),
-    )
-    postings = entries.select(
-        *other, "word", F.posexplode(formats.split_postings("postings")).alias("pos", "posting")
+        formats.line_value("raw_line").alias("postings_text"),
     )
+    return split_lists(entries)
+
+
+def split_lists(lists: DataFrame) -> DataFrame:
+    """Replace ``(word, postings_text)`` by ``(pos, word, book, tf)`` for each posting."""
+    other = [name for name in lists.columns if name not in ("word", "postings_text")]
+    numbered = F.posexplode(formats.split_postings("postings_text")).alias("pos", "posting")
+    postings = lists.select(*other, "word", numbered)
     return postings.select(
         *other,
         "pos",

@@ -1,4 +1,8 @@
-"""Index files: one ``word<TAB>postings`` line per word, in word order, whole or in shards."""
+"""Index files: one ``word<TAB>postings`` line per word, in word order, whole or in shards.
+
+The writers take ``(word, postings_text)``. With a further column ``piece``, a word may have any
+number of rows, which are streamed into its line in that order and never put together in memory.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +11,15 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.formats import keyed_line, line_value, line_word
 from wordloom.functions.text import utf8_text
-from wordloom.sources import line_files
+from wordloom.sources import line_files, streamed_lines
 
 DEFAULT_SHARDS = 8
 
 
 def write_index(index: DataFrame, folder: str) -> int:
-    """Write ``(word, postings_text)`` to a new ``folder``, ascending by word across its files."""
+    """Write the index to a new ``folder``, ascending by word across its files."""
+    if "piece" in index.columns:
+        return streamed_lines.write_from_pieces(index, folder)
     ordered = index.select("word", "postings_text").orderBy("word")
     return line_files.write_lines(ordered, keyed_line("word", "postings_text"), folder)
 
@@ -45,6 +51,8 @@ def write_shards(index: DataFrame, folder: str, n_shards: int = DEFAULT_SHARDS)
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
     shard = shard_of(F.col("word"), n_shards)
+    if "piece" in index.columns:
+        return streamed_lines.write_from_pieces(index, folder, F.format_string("shard=%s/", shard))
     entries = index.select("word", "postings_text", shard.alias("shard"))
     first_words = entries.groupBy("shard").agg(
         F.min("word").alias("word"), F.lit(True).alias("opens_shard")
