@@ -34,10 +34,13 @@ def build_index(
     table: str = KEYED_TABLE,
     strict: bool = False,
     decompress: bool = False,
+    buckets: int = 0,
 ) -> JobReport:
     """Write the index files to a new folder and replace the keyed table of averages."""
     lines = _read_corpus(warehouse, corpus, decompress)
-    return build.build_index(warehouse, lines, index_folder, table, strict=strict)
+    return build.build_index(
+        warehouse, lines, index_folder, table, strict=strict, n_buckets=buckets
+    )
 
 
 def build_cells(
@@ -148,6 +151,27 @@ def apply_puts(warehouse: Warehouse, puts_parquet: str, table: str = KEYED_TABLE
     return maintenance.apply_puts(warehouse, warehouse.spark.read.parquet(puts_parquet), table)
 
 
+def upsert_corpus(
+    warehouse: Warehouse, corpus: str, table: str = KEYED_TABLE, strict: bool = False
+) -> JobReport:
+    """Put the averages of a corpus into the keyed table, and keep the table's other words."""
+    lines = _read_corpus(warehouse, corpus)
+    return maintenance.upsert_corpus(warehouse, lines, table, strict=strict)
+
+
+def compact(
+    warehouse: Warehouse, table: str = KEYED_TABLE, key: str = "word", buckets: int = 0
+) -> JobReport:
+    """Fold a keyed table's upserts into a new snapshot; the key's columns are joined by commas."""
+    return JobReport(warehouse.keyed_table(table, key.split(",")).compact(buckets), 0)
+
+
+def replaced(warehouse: Warehouse, table: str = KEYED_TABLE) -> DataFrame:
+    """Show the folders that a keyed table no longer needs, to be removed once nobody reads them."""
+    folders = warehouse.keyed_table(table).superseded()
+    return warehouse.spark.createDataFrame(folders.items(), "folder string, n_bytes bigint")
+
+
 def repair(
     warehouse: Warehouse,
     lines_parquet: str,
@@ -243,6 +267,9 @@ ALL = (
     top,
     run_all,
     apply_puts,
+    upsert_corpus,
+    compact,
+    replaced,
     repair,
     extend_index,
     store_counts,

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from wordloom.jobs.intake import JobReport, count_corpus
 from wordloom.operators.cells import CELL_KEY, encode_cells
 from wordloom.operators.counts import word_averages
-from wordloom.operators.postings import posting_lists
+from wordloom.operators.postings import posting_pieces
 from wordloom.plans.concurrency import in_background
+from wordloom.plans.lists import PIECE_SIZE
 from wordloom.sources.filesystem import Location
 from wordloom.sources.index_files import DEFAULT_SHARDS, write_index, write_shards
 from wordloom.sources.text_folder import read_text_folder
@@ -24,18 +25,22 @@ def build_index(
     table_name: str,
     *,
     strict: bool = False,
+    piece_size: int = PIECE_SIZE,
+    n_buckets: int = 0,
 ) -> JobReport:
     """From one reading of ``lines``, write the index files and replace the table of averages.
 
     The folder must be new. Both outputs are written side by side, but the table changes last, so
-    any failure leaves it as it was.
+    any failure leaves it as it was. No value ever holds more than about ``piece_size`` postings.
+    A table that is to take large upserts can be given its ``n_buckets`` at once.
     """
     Location(warehouse.spark, index_folder).require_unused()
     table = warehouse.keyed_table(table_name)
     counts, n_quarantined, n_books = count_corpus(warehouse, lines, strict=strict)
-    lists = posting_lists(counts, n_books=n_books)
-    with in_background(warehouse.spark, lambda: write_index(lists, index_folder)) as indexing:
-        return JobReport(table.replace(word_averages(counts), after=indexing), n_quarantined)
+    pieces = posting_pieces(counts, piece_size, n_books)
+    with in_background(warehouse.spark, lambda: write_index(pieces, index_folder)) as indexing:
+        n_words = table.replace(word_averages(counts), n_buckets=n_buckets, after=indexing)
+        return JobReport(n_words, n_quarantined)
 
 
 def build_from_folder(
@@ -55,6 +60,15 @@ def build_from_folder(
     )
 
 
+def build_table(
+    warehouse: Warehouse, lines: DataFrame, table_name: str, *, strict: bool = False
+) -> JobReport:
+    """Create or replace the typed table of averages, and write no index."""
+    table = warehouse.keyed_table(table_name)
+    counts, n_quarantined, _ = count_corpus(warehouse, lines, strict=strict)
+    return JobReport(table.replace(word_averages(counts)), n_quarantined)
+
+
 def build_cell_table(
     warehouse: Warehouse, lines: DataFrame, table_name: str, *, strict: bool = False
 ) -> JobReport:
@@ -75,5 +89,5 @@ def build_sharded_index(
     """Write the index to a new ``folder`` as sorted shards, each word in exactly one."""
     Location(warehouse.spark, folder).require_unused()
     counts, n_quarantined, n_books = count_corpus(warehouse, lines, strict=strict)
-    lists = posting_lists(counts, n_books=n_books)
-    return JobReport(write_shards(lists, folder, n_shards), n_quarantined)
+    pieces = posting_pieces(counts, n_books=n_books)
+    return JobReport(write_shards(pieces, folder, n_shards), n_quarantined)

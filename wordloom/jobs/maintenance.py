@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wordloom.errors import MissingTableError
 from wordloom.jobs.intake import JobReport, count_corpus
 from wordloom.operators.cells import CELL_KEY, word_table
 from wordloom.operators.changes import screen_puts, winning_cells, winning_puts
-from wordloom.operators.counts import merge_counts, screen_counts
-from wordloom.operators.postings import parse_postings, posting_lists, screen_index_lines
+from wordloom.operators.counts import merge_counts, screen_counts, word_averages
+from wordloom.operators.postings import parse_postings, posting_pieces, screen_index_lines
 from wordloom.operators.segmentation import DEFAULT_MAX_WORD_CHARS, split_runs, with_runs_split
 from wordloom.plans.reuse import materialize
 from wordloom.sources.filesystem import Location
 from wordloom.sources.index_files import write_index
+from wordloom.sources.keyed_table import Freed
 from wordloom.sources.warehouse import Warehouse
 
 PUTS_QUARANTINE = "puts"
@@ -34,6 +36,25 @@ def apply_puts(warehouse: Warehouse, puts: DataFrame, table_name: str) -> JobRep
     return JobReport(table.upsert(winners.select("word", "avg_count")), n_quarantined)
 
 
+def upsert_corpus(
+    warehouse: Warehouse, lines: DataFrame, table_name: str, *, strict: bool = False
+) -> JobReport:
+    """Put the average of every word of ``lines`` into the keyed table, and keep its other words."""
+    counts, n_quarantined, _ = count_corpus(warehouse, lines, strict=strict)
+    return JobReport(warehouse.keyed_table(table_name).upsert(word_averages(counts)), n_quarantined)
+
+
+def free_replaced(warehouse: Warehouse, table_name: str) -> Freed:
+    """Free the storage of the keyed table's replaced versions, as far as this run has written them.
+
+    The current rows, with all puts since the last rebuild, stay as they are.
+    """
+    table = warehouse.keyed_table(table_name)
+    if not table.exists():
+        raise MissingTableError(f"there is no keyed table {table_name} in {warehouse.root}")
+    return table.free_superseded()
+
+
 def repair_corpus(
     lines: DataFrame, folder: str, max_word_chars: int = DEFAULT_MAX_WORD_CHARS
 ) -> DataFrame:
@@ -71,7 +92,7 @@ def extend_index(
     counts, n_nameless, _ = count_corpus(warehouse, lines, strict=strict)
     postings, n_damaged = recover_postings(warehouse, index_lines)
     merged = materialize(merge_counts(counts, postings.select(*counts.columns)))
-    return JobReport(write_index(posting_lists(merged), folder), n_nameless + n_damaged)
+    return JobReport(write_index(posting_pieces(merged), folder), n_nameless + n_damaged)
 
 
 def migrate_cells(warehouse: Warehouse, dump: DataFrame, table_name: str) -> JobReport:

@@ -13,6 +13,7 @@ from wordloom.queries.inputs import AVERAGES
 from wordloom.sources.datasets import read_table, read_text_table
 from wordloom.sources.index_files import read_index, read_shards
 from wordloom.sources.scratch import scratch_folder
+from wordloom.sources.streamed_lines import read_in_pieces
 from wordloom.sources.text_folder import read_text_folder, write_files
 from wordloom.sources.warehouse import Warehouse
 
@@ -60,6 +61,15 @@ def write_sharded_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_shards(spark, warehouse.path("shards"))
 
 
+def write_index_in_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every posting of index files that were written and read without ever holding a whole line."""
+    warehouse, lines = Warehouse.scratch(spark), inputs.corpus_lines(spark, data_dir)
+    folder = warehouse.path("index")
+    build.build_index(warehouse, lines, folder, AVERAGES, piece_size=postings.DEFAULT_BLOCK_SIZE)
+    found = postings.split_lists(read_in_pieces(spark, folder))
+    return found.select("word", (F.col("n_before") + F.col("pos")).alias("pos"), "book", "tf")
+
+
 def scan_text_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of a folder of text files, with the base name of its file."""
     return read_text_folder(spark, _unpacked_files(spark, data_dir))

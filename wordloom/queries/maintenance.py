@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordloom.jobs import maintenance, refresh
+from wordloom.jobs import build, maintenance, refresh
 from wordloom.operators import audits, cells, changes
 from wordloom.operators.counts import with_word_averages, word_averages
 from wordloom.operators.postings import screen_index_lines
+from wordloom.plans.partitions import shuffle_width
 from wordloom.queries import inputs
 from wordloom.queries.inputs import AVERAGES
 from wordloom.sources.datasets import read_table
@@ -38,6 +39,24 @@ def upsert_cell_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.in_hex(marked, keep=["written_at", "status"])
 
 
+def upsert_bucketed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed table after a whole corpus and a batch of puts, read without moving its buckets."""
+    warehouse, stored = Warehouse.scratch(spark), read_table(spark, data_dir, "stored_averages")
+    warehouse.keyed_table(AVERAGES).replace(stored, n_buckets=shuffle_width(stored))
+    maintenance.upsert_corpus(warehouse, inputs.corpus_lines(spark, data_dir), AVERAGES)
+    maintenance.apply_puts(warehouse, read_table(spark, data_dir, "average_puts"), AVERAGES)
+    return warehouse.read(AVERAGES)
+
+
+def free_replaced_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed table after a rebuild, a batch of puts and the removal of the replaced version."""
+    warehouse = inputs.warehouse_with_averages(spark, data_dir)
+    build.build_table(warehouse, inputs.corpus_lines(spark, data_dir), AVERAGES)
+    maintenance.apply_puts(warehouse, read_table(spark, data_dir, "average_puts"), AVERAGES)
+    maintenance.free_replaced(warehouse, AVERAGES)
+    return warehouse.read(AVERAGES)
+
+
 def split_unsegmented_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest words of every run of text without spaces; the repaired corpus is written."""
     lines = inputs.corpus_lines(spark, data_dir)
