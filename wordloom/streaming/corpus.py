@@ -134,7 +134,8 @@ def _add_to_totals(
     increments = marked.groupBy(*totals.key).agg(
         F.sum("tf").alias("total"), F.count_if(first_batch.isNull()).alias("n_books")
     )
-    sums = with_stored_sums(increments, totals.read(), totals.key, batch_number)
+    touched = restrict(totals.read(), counts.select("word"))
+    sums = with_stored_sums(increments, touched, totals.key, batch_number)
     totals.upsert(with_average(sums))
     this_batch = F.lit(batch_number).cast("bigint").alias("first_batch")
     pairs.upsert(marked.where(first_batch.isNull()).select(*pairs.key, this_batch))
