@@ -80,17 +80,18 @@ def _substrings(runs: DataFrame, max_chars: int) -> DataFrame:
 
 
 def _best_cuts(choices: pa.Array) -> pa.Array:
-    return pa.array([_best_cut(pieces.as_py()) for pieces in choices], _CUT)
+    columns = (run.values.flatten() for run in choices)
+    cuts = [_best_cut(*(x.to_numpy(zero_copy_only=False).tolist() for x in own)) for own in columns]
+    return pa.array(cuts, _CUT)
 
 
-def _best_cut(pieces: list[dict]) -> tuple[str, float]:
+def _best_cut(starts: list[int], words: list[str], scores: list[float]) -> tuple[str, float]:
     """The best path through one run's pieces, which come in the order of their starts."""
-    end = pieces[-1]["start"] + 1
+    end = starts[-1] + 1
     best = [(0.0, "")] + [(-math.inf, "")] * end
-    for piece in pieces:
-        reached = piece["start"] + len(piece["word"])
-        score = best[piece["start"]][0] + piece["score"]
-        best[reached] = max(best[reached], (score, piece["word"]))
+    for start, word, score in zip(starts, words, scores):
+        reached = start + len(word)
+        best[reached] = max(best[reached], (best[start][0] + score, word))
     score, backwards = best[end][0], []
     while end:
         backwards.append(best[end][1])
