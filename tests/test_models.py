@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import brute_force
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.frames import COUNTS, frame
+from wordloom.errors import NotConvergedError
 from wordloom.models import attribution
 from wordloom.models.clustering import cluster_books
 from wordloom.models.features import feature_space
@@ -124,6 +125,11 @@ def test_twelve_genres_become_twelve_topics_over_all_words(spark):
     assert_same_rows(totals, [(len({word for word, _, _ in counts}), 1.0)] * 12)
 
 
+def test_topics_that_have_not_settled_are_never_returned(spark):
+    with pytest.raises(NotConvergedError):
+        learn_topics(frame(spark, planted_counts("ab"), COUNTS), k=2, max_passes=1)
+
+
 def test_further_passes_would_hardly_move_the_mixtures(spark):
     rng = np.random.default_rng(0)
     genres = 0.7 / 120 + 0.3 * np.kron(np.eye(3), np.full(40, 1 / 40))

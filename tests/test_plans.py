@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.frames import final_plan, frame
 from wordloom.errors import NotConvergedError
+from wordloom.plans import joins
 from wordloom.plans.components import connected_components
 from wordloom.plans.concurrency import run_concurrently
 from wordloom.plans.dot_products import dot_products
 from wordloom.plans.factorization import truncated_svd
+from wordloom.plans.grid import COLUMN, ROW, Grid, Update
 from wordloom.plans.joins import attach, restrict
 from wordloom.plans.ranking import number_rows, running_totals, top_per_group
 from wordloom.plans.reuse import materialize_counted, shared
@@ -162,6 +164,43 @@ def test_leading_singular_triples(spark, spectrum):
     assert np.linalg.norm(dense @ v / factors.singular_values - u, axis=0).max() < 0.01
 
 
+def test_passes_over_a_grid_need_the_matrix_no_more(spark, tmp_path):
+    dense = np.random.default_rng(0).normal(size=(30, 50))
+    dense[dense < 0.5] = 0
+    dense[0] = dense[:, 0] = 1
+    entries = [(*cell, float(weight)) for cell, weight in np.ndenumerate(dense) if weight]
+    readings = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        readings.add(1)
+        return batches
+
+    matrix = frame(spark, entries, "row int, column int, weight double")
+    grid = Grid(matrix.mapInArrow(counted, matrix.schema), keys_per_block=8)
+    before = readings.value
+
+    def multiply(tile, sent):
+        return {ROW: tile.sum_by(ROW, [tile.weights * sent[COLUMN][tile.places[COLUMN], 0]])}
+
+    def keep(side, sums, earlier):
+        return Update(sums, sums, sums.sum(axis=0))
+
+    numbers = spark.range(50).selectExpr("int(id) AS column", "array(id) AS vector")
+    product = grid.sweep(grid.load(COLUMN, numbers, keep), multiply, [ROW], keep)
+    expected = dense @ np.arange(50)
+    assert readings.value == before and product.summaries[ROW] == pytest.approx(expected.sum())
+    found = grid.kept_vectors(product, ROW, np.negative).selectExpr("row", "-vector[0]")
+    assert_same_rows(found, enumerate(expected.tolist()))
+
+
+@pytest.mark.parametrize("max_bytes", [0, 1000])
+def test_a_join_keeps_columns_named_like_its_own(spark, monkeypatch, max_bytes):
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_BYTES", max_bytes)
+    rows = frame(spark, [(1, "a"), (2, "b")], "key int, _HASH string")
+    joined = joins.attach_measured(rows, frame(spark, [(1, "c")], "key int, _hash_ string"), "key")
+    assert_same_rows(joined, [(1, "a", "c"), (2, "b", None)])
+
+
 @pytest.mark.parametrize("each_factor", [True, False])
 def test_factors_that_have_not_converged_are_never_returned(spark, each_factor):
     dense = np.random.default_rng(0).normal(size=(30, 30))

@@ -2,8 +2,9 @@
 
 A book is a mixture of topics, and a topic a distribution over words. Both are fitted by expectation
 maximization (Hofmann, "Probabilistic Latent Semantic Analysis", 1999), with light smoothing. A pass
-joins every count to the loads of its word and its book, splits it among the topics, and sums the
-parts to new loads. The loads stay tables, so neither vocabulary nor library is limited.
+splits every count among the topics by the loads of its word and its book, and sums the parts to new
+loads. The counts lie in tiles that never move, and the loads stay on the executors, so neither
+vocabulary nor library is limited.
 
 Where topics overlap, plain passes creep on in one direction for hundreds of steps. So each pass
 starts from loads that carry the last step further, with Nesterov's momentum on their logarithms.
@@ -14,18 +15,21 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.errors import NotConvergedError
 from wordloom.models.features import unit_vectors
 from wordloom.models.seeding import first_clusters
 from wordloom.operators.counts import weigh_by_rarity
+from wordloom.plans.grid import SIDES, Grid, State, Tile, Update, Vectors
 from wordloom.plans.joins import attach
 from wordloom.plans.lists import joined_in_order
 from wordloom.plans.ranking import top_per_group
-from wordloom.plans.reuse import materialize_counted, materialize_measured
-from wordloom.sources.scratch import pass_folders
+from wordloom.plans.reuse import materialize_counted
 
+_BOOKS, _WORDS = SIDES
 # Occurrences that every word and book is granted in every topic, so that none is ever ruled out.
 _SMOOTHING = 0.001
 # The part of a book that starts in the topic of its cluster; the rest is spread evenly.
@@ -46,40 +50,35 @@ class TopicModel(NamedTuple):
 class _Loads(NamedTuple):
     """The occurrences per topic of each word, of each book and overall, and how well they fit.
 
-    Beside its ``loads``, a word or book has those ``ahead``, from which the next pass starts.
+    A word or book keeps its loads, and sends those ahead, from which the next pass starts.
     ``moved`` is the mean part of a book's mixture that the last pass gave to other topics.
     """
 
-    words: DataFrame
-    books: DataFrame
-    totals: list[float]
-    totals_ahead: list[float]
+    state: State
+    totals: np.ndarray
+    totals_ahead: np.ndarray
     log_likelihood: float
     moved: float
 
 
-def learn_topics(counts: DataFrame, k: int = 8, tolerance: float = 0.0005) -> TopicModel:
-    """Learn ``k`` topics and every book's mixture of them. ``counts`` is read in every pass.
+def learn_topics(
+    counts: DataFrame, k: int = 8, tolerance: float = 0.0005, max_passes: int = 500
+) -> TopicModel:
+    """Learn ``k`` topics and every book's mixture of them. ``counts`` is read a few times in all.
 
     The passes end when one moves less than the part ``tolerance`` of a mixture, on average.
+    Mixtures that have not got there after ``max_passes`` raise an error.
     """
-    folders = pass_folders(counts.sparkSession)
-    loads, before, n_gains = _first_loads(counts, k, next(folders)), -math.inf, 0
-    for folder in folders:
-        loads = _improved(counts, loads, n_gains / (n_gains + 3), folder)
+    grid = Grid(counts.select("book", "word", "tf").toDF(_BOOKS, _WORDS, "weight"))
+    loads, before, n_gains = _first_loads(grid, counts, k), -math.inf, 0
+    for _ in range(max_passes):
+        loads = _improved(grid, loads, n_gains / (n_gains + 3))
         if loads.moved <= tolerance:
-            break
+            return _model(grid, loads)
         # A worse fit means that the momentum overshot, so it builds up anew.
         n_gains = n_gains + 1 if loads.log_likelihood > before else 0
         before = loads.log_likelihood
-
-    weights = F.posexplode(_weights(loads.totals)).alias("topic", "weight")
-    words = loads.words.select("word", weights, _sum("loads").alias("occurrences"))
-    lift = F.col("weight") * sum(loads.totals) / F.col("occurrences")
-    return TopicModel(
-        words.select("word", "topic", "weight", lift.alias("lift")),
-        loads.books.select("book", F.posexplode(_shares(k)).alias("topic", "share")),
-    )
+    raise NotConvergedError(f"the mixtures are not within {tolerance} after {max_passes} passes")
 
 
 def describe_books(model: TopicModel, n_words: int = 10) -> DataFrame:
@@ -95,66 +94,61 @@ def describe_books(model: TopicModel, n_words: int = 10) -> DataFrame:
     return labelled.select("book", "topic", "share", "leading_words")
 
 
-def _first_loads(counts: DataFrame, k: int, folder: str) -> _Loads:
+def _first_loads(grid: Grid, counts: DataFrame, k: int) -> _Loads:
     """Loads that lean each book to the topic of its cluster."""
     # Names abound in one book or series, so a word counts by the number of books that use it.
     telling = F.col("weight") * F.col("n_books")
     values, n_values = materialize_counted(unit_vectors(weigh_by_rarity(counts), telling))
     clusters = first_clusters(counts.select("book").distinct(), values, n_values, k)
     own = [(F.col("cluster") == topic).cast("int") for topic in range(k)]
-    parts = [_HEAD_START * is_own + (1 - _HEAD_START) / k for is_own in own]
-    both = _summed(attach(counts, clusters, "book"), parts)
-    return _stored(both.withColumn("earlier", F.col("loads")), k, 0.0, folder)
-
-
-def _improved(counts: DataFrame, loads: _Loads, momentum: float, folder: str) -> _Loads:
-    k, ahead = len(loads.totals), {"loads": F.col("ahead")}
-    weights = _weights(loads.totals_ahead).alias("weights")
-    words = loads.words.withColumns(ahead).select("word", weights)
-    books = loads.books.withColumns(ahead).select("book", _shares(k).alias("shares"))
-    parts = [F.col("weights")[topic] * F.col("shares")[topic] for topic in range(k)]
-    both = _summed(attach(attach(counts, words, "word"), books, "book"), parts)
-
-    # Unlike a null, a struct that holds a null finds its equal in a join.
-    key = F.struct("word", "book").alias("key")
-    earlier = loads.words.union(loads.books).select(key, F.col("loads").alias("earlier"))
-    return _stored(attach(both.select("*", key), earlier, "key").drop("key"), k, momentum, folder)
-
-
-def _summed(counts: DataFrame, parts: list[Column]) -> DataFrame:
-    """Split each count in proportion to its ``parts``, and sum by word and by book in one job."""
-    topics = range(len(parts))
-    chance = F.expr(" + ".join(f"parts[{topic}]" for topic in topics))
-    sums = ", ".join(f"sum(tf * parts[{topic}] / chance) + {_SMOOTHING}D" for topic in topics)
-    return (
-        counts.select("word", "book", "tf", F.array(*parts).alias("parts"))
-        .withColumn("chance", chance)
-        .groupingSets([["word"], ["book"]], "word", "book")
-        .agg(F.expr(f"array({sums}) AS loads"), F.expr("sum(tf * ln(chance)) AS fit"))
+    shares = F.array(*[_HEAD_START * is_own + (1 - _HEAD_START) / k for is_own in own])
+    leanings = clusters.select("book", shares).toDF(_BOOKS, "vector")
+    state = grid.load(_BOOKS, leanings, lambda _, given, __: Update(given, given, np.zeros(1)))
+    return _improved(grid, _Loads(state, np.ones(k), np.ones(k), -math.inf, 1.0), momentum=0.0)
+
+
+def _improved(grid: Grid, loads: _Loads, momentum: float) -> _Loads:
+    """One pass, whose step is carried further by ``momentum``."""
+    k, totals_ahead = len(loads.totals), loads.totals_ahead
+
+    def split_counts(tile: Tile, ahead: Vectors) -> Vectors:
+        parts = _shares(ahead[_BOOKS]).T.take(tile.places[_BOOKS], axis=1)
+        if _WORDS in ahead:
+            parts *= (ahead[_WORDS] / totals_ahead).T.take(tile.places[_WORDS], axis=1)
+        chances = parts.sum(axis=0)
+        terms = [*(parts * (tile.weights / chances)), tile.weights * np.log(chances)]
+        return {side: tile.sum_by(side, terms) for side in SIDES}
+
+    def update(side: str, sums: np.ndarray, earlier: np.ndarray | None) -> Update:
+        new = sums[:, :k] + _SMOOTHING
+        old = new if earlier is None else earlier
+        ahead, moved = new * (new / old) ** momentum, np.abs(_shares(new) - _shares(old)).sum() / 2
+        summary = [*new.sum(axis=0), *ahead.sum(axis=0), sums[:, k].sum(), moved, len(new)]
+        return Update(new, ahead, np.array(summary))
+
+    state = grid.sweep(loads.state, split_counts, list(SIDES), update)
+    books, words = (state.summaries.get(side, np.zeros(2 * k + 3)) for side in SIDES)
+    moved, n_books = books[-2:]
+    return _Loads(state, words[:k], words[k : 2 * k], words[2 * k], moved / max(n_books, 1))
+
+
+def _model(grid: Grid, loads: _Loads) -> TopicModel:
+    totals = loads.totals
+
+    def weights_and_share(own: np.ndarray) -> np.ndarray:
+        return np.column_stack([own / totals, own.sum(axis=1) / totals.sum()])
+
+    words = grid.kept_vectors(loads.state, _WORDS, weights_and_share).select(
+        F.col(_WORDS).alias("word"),
+        F.posexplode(F.slice("vector", 1, len(totals))).alias("topic", "weight"),
+        F.element_at("vector", -1).alias("share"),
     )
-
-
-def _stored(both: DataFrame, k: int, momentum: float, folder: str) -> _Loads:
-    """Measure the step from the ``earlier`` loads, and carry it further by ``momentum``."""
-    ahead = F.zip_with("loads", "earlier", lambda new, old: new * (new / old) ** momentum)
-    changes = F.zip_with(_shares(k), _shares(k, "earlier"), lambda new, old: F.abs(new - old))
-    is_word = F.col("word").isNotNull()
-    both = both.withColumns({"ahead": ahead, "moved": F.when(~is_word, _sum(changes) / 2)})
-    summed = [*(F.col(name)[topic] for name in ("loads", "ahead") for topic in range(k)), both.fit]
-    measures = [*(F.sum(F.when(is_word, value)) for value in summed), F.avg("moved")]
-    both, (*totals, fit, moved) = materialize_measured(
-        both.drop("earlier"), F.array(*map(F.zeroifnull, measures)), folder
+    books = grid.kept_vectors(loads.state, _BOOKS, _shares).select(_BOOKS, F.posexplode("vector"))
+    return TopicModel(
+        words.withColumn("lift", F.col("weight") / F.col("share")).drop("share"),
+        books.toDF("book", "topic", "share"),
     )
-    return _Loads(both.where(is_word), both.where(~is_word), totals[:k], totals[k:], fit, moved)
-
-
-def _weights(totals: list[float]) -> Column:
-    return F.array(*[F.col("loads")[topic] / total for topic, total in enumerate(totals)])
-
-
-def _shares(k: int, loads: str = "loads") -> Column:
-    return F.zip_with(loads, F.array_repeat(_sum(loads), k), lambda load, total: load / total)
 
 
-def _sum(numbers: str) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+def _shares(loads: np.ndarray) -> np.ndarray:
+    return loads / loads.sum(axis=1, keepdims=True)
