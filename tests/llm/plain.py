@@ -1,4 +1,4 @@
-"""Slow, plain versions of the repair, run and quality operators, straight from their definitions."""
+"""Slow, plain versions of several operators, straight from their definitions."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import pairwise
 
+from wordloom.llm.licenses import GRANTS, HOLDER_SLOTS, SPELLINGS, TERM_WORDS
 from wordloom.llm.turn_grammar import Costs
 
 
@@ -41,7 +42,8 @@ def cheapest_repair(turns: list[tuple], costs: Costs) -> tuple[int, str, tuple]:
             if fault not in ("blank", "duplicate"):
                 more = costs.truncated * (fault == "truncated")
                 moves.append((more, "K", 1, ((role, text),)))
-                moves += [(more + costs.rerole, "R", 1, ((r, text),)) for r in ("user", "assistant")]
+                for other in ("user", "assistant"):
+                    moves.append((more + costs.rerole, "R", 1, ((other, text),)))
         for price, edit, n_more, added in moves:
             heapq.heappush(scripts, (cost + price, audit + edit, n_read + n_more, made + added))
 
@@ -77,7 +79,7 @@ def all_runs(words: list, min_length: int = 24, min_repeats: int = 3) -> list[tu
         matches = "".join("=" if a == b else " " for a, b in zip(words, words[period:]))
         for stretch in re.finditer("=+", matches):
             periods.setdefault((stretch.start(), len(stretch[0]) + period), period)
-    runs = [(*span, q) for span, q in periods.items() if span[1] >= max(min_length, min_repeats * q)]
+    runs = [(at, n, q) for (at, n), q in periods.items() if n >= max(min_length, min_repeats * q)]
     return sorted(runs, key=lambda run: (run[0], run[2]))
 
 
@@ -109,3 +111,37 @@ def signal_row(text: str | None) -> tuple:
         len(repeats),
         len(words) < 20 or 100 * len(repeats) > 30 * len(words),
     )
+
+
+def without_statements(line: str) -> str:
+    """A lower-case line less its leading copyright statements, or else less its item number."""
+    start = re.match(r"(?:(?![(©])[\W_])*", line).end()
+    opening = r"copyright[ \t:]*(\(c\)|[©\d\[<{])|(\(c\)|©)\s*(\d\d|copyright)"
+    if not re.match(opening, line[start:]):
+        return re.sub(r"^\(?\d\d?[.)](?=\s+[^\W\d])", "", line[start:])
+    words, last = line[start:].split(), ""
+    while words:
+        has_ended = last[-1:] in tuple(".!?;") and not re.search(r"(^|\.)[^\W\d]\.$", last)
+        is_term = re.match(r"[\W_]*([^\W_]*)", words[0])[1] in TERM_WORDS
+        if is_term or has_ended and not re.match(r"[<(&]|(and|or|inc|ltd)\b", words[0]):
+            break
+        last = words.pop(0)
+    return without_statements(" ".join(words))
+
+
+def canonical_text(text: str | None) -> str:
+    lines = re.split(r"\r\n|\r|\n", (text or "").lower())
+    terms = " ".join(map(without_statements, lines)).replace("&", " and ")
+    terms = " ".join(re.findall(r"[^\W_]+", terms))
+    for grant in GRANTS:
+        terms = terms.replace(f"all rights reserved {grant}", grant)
+    for before, after in HOLDER_SLOTS:
+        first, *others = terms.split(f"{before} ")
+        for n, rest in enumerate(others):
+            name = rest.partition(after)[0].split()
+            if after in rest and len(name) <= 16 and not set(name) & set(TERM_WORDS):
+                others[n] = rest[rest.index(after) :]
+        terms = f"{before} ".join([first, *others])
+    for variant, standard in SPELLINGS.items():
+        terms = terms.replace(variant, standard)
+    return terms.replace(" ", "")

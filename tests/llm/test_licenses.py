@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.llm import plain
 from tests.llm.support import DOCS, with_clashing_columns
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.frames import final_plan, frame
@@ -23,8 +24,9 @@ MIT, BSD, APACHE = (
     for name in ("MIT", "BSD-3-Clause", "Apache-2.0")
 )
 SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+RESERVED = "LicenseRef-All-Rights-Reserved"
 NOTICES = {
-    "All rights reserved.": "LicenseRef-All-Rights-Reserved",
+    "All rights reserved.": RESERVED,
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
     "Released under the MIT License.": "MIT",
@@ -44,7 +46,7 @@ def test_only_the_terms_decide_a_match(spark):
         (re.sub(r"\d\. ", "- ", BSD).replace(" and ", " & "), "BSD-3-Clause"),
         (APACHE.replace("http:", "https:"), "Apache-2.0"),
         (MIT.replace("without restriction", "with restriction"), None),
-        (f"{MIT}\nNot for use on Tuesdays.", None),
+        (f"{MIT.strip()}\nNot for use on Tuesdays.", None),
         (APACHE.replace("2.0", "3.0"), None),
     ]
     docs = frame(spark, [(n, text) for n, (text, _) in enumerate(cases)], DOCS)
@@ -54,9 +56,33 @@ def test_only_the_terms_decide_a_match(spark):
     assert not re.search("Python|Arrow", final_plan(found))
 
 
+def test_only_the_statement_and_the_holders_name_are_left_out(spark):
+    # The copyright holders and their added terms are made up.
+    own_bsd = BSD.replace("the copyright holder", "Quill & Ink, Inc.")
+    own_bsd = re.sub("THE COPYRIGHT HOLDERS?", "THE REGENTS", own_bsd)
+    cases = [
+        ("Copyright (c) 2020 Ann. Licensed under the MIT License.", "MIT", ["MIT"]),
+        (f"Copyright (c) 2020 Ann. {' '.join(MIT.split())}", "MIT", ["MIT"]),
+        (f"Copyright 2020 A. B. Ink, Inc. <a@b.example>; (c) 2021 Bo\n{MIT}", "MIT", ["MIT"]),
+        (f"Copyright (c) 2020 Ann. Commercial use is forbidden.\n{MIT}", None, []),
+        (f"Copyright (c) 2020 Ink Inc. Ask us first.\n{MIT}", None, []),
+        (f"Copyright (c) 2020 Ann (non-commercial)\n\n{MIT}", None, ["MIT"]),
+        (f"{MIT}\nNot for use on Tuesdays.", None, ["MIT"]),
+        ("Copyright 2020 Ann. All rights reserved.", RESERVED, [RESERVED]),
+        (f"Copyright (c) Ink. All rights reserved.\n\n{own_bsd}", "BSD-3-Clause", ["BSD-3-Clause"]),
+        (MIT.replace("THE AUTHORS", "ANYONE EXCEPT THE AUTHORS"), None, []),
+        (f"#!/bin/sh\n\n{textwrap.indent(MIT, '# ', bool)}\necho hi\n", None, ["MIT"]),
+    ]
+    docs = frame(spark, [(n, case[0]) for n, case in enumerate(cases)], DOCS)
+    digests = [plain.sha256(plain.canonical_text(case[0])) for case in cases]
+    expected = [(n, digests[n], *case[1:]) for n, case in enumerate(cases)]
+    assert_same_rows(scan_licenses(docs, standard_licenses(spark)), expected)
+
+
 @pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system ships no licence texts")
 def test_long_licences_are_known_in_any_layout_with_or_without_their_appendix(spark):
-    names = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0", "MPL-2.0": "MPL-2.0"}
+    names = {name: name for name in ("Apache-2.0", "GFDL-1.3", "LGPL-2.1", "MPL-2.0")}
+    names |= {"BSD": "BSD-3-Clause", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0"}
     cases = []
     for file, name in names.items():
         text = (SYSTEM_LICENSES / file).read_text()
@@ -79,6 +105,8 @@ def test_the_notices_of_the_sample_are_found_and_nothing_else(spark, sample_dir)
     assert any(notices for _, notices in expected)
     found = queries.document_licenses(spark, sample_dir)
     assert_same_rows(found.select("doc_id", "notices"), expected)
+    digests = [(doc_id, plain.sha256(plain.canonical_text(text))) for doc_id, text in texts]
+    assert_same_rows(found.select("doc_id", "digest"), digests)
 
 
 def test_odd_rows_against_a_folder_of_own_licences(spark, tmp_path):

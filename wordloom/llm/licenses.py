@@ -1,29 +1,61 @@
 """Licence scans by canonical digest.
 
-Copies of a licence differ in case, punctuation, line breaks, copyright lines and spelling, none of
-which changes its terms. A text is reduced to what remains, and the SHA-256 of that is hash-joined
-to the digests of known licences. A match is therefore the licence itself, word for word: a text
-with one term changed, or one that only talks about a licence, does not match.
-
-The entire text is looked up, and so is each entire paragraph and line, which finds a notice in a
-longer document. All runs in Spark's own functions, and no text is shuffled.
+Copies of a licence differ in case, punctuation, line breaks, copyright statements, the holder's
+name and spelling, none of which changes its terms. A text is reduced to what remains, whose SHA-256
+is hash-joined to the digests of known licences. A match is therefore the licence itself, word for
+word: a text with one term changed, or one that only talks about a licence, does not match.
+
+The entire text is looked up, and so is each entire line, paragraph and run of paragraphs that could
+be a licence, which finds one in a longer document. All runs in Spark's own functions, and no text
+is shuffled.
 """
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.errors import RejectedInputError
 from wordloom.llm.columns import computed_once, or_empty
 from wordloom.plans.joins import attach_measured
-
-# A copyright statement with its "all rights reserved", or the number of an item, at a line's start.
+from wordloom.plans.reuse import materialize
+
+# Words that belong to terms. A holder's name ends before any of them, so that no term is lost.
+TERM_WORDS = (
+    "all are commercial confidential distributed except everyone forbidden is licence licenced"
+    " license licensed may must no non noncommercial not only permission permitted prohibited"
+    " proprietary redistribution released shall spdx this under unless use"
+).split()
+# The words before and after each place where a licence's clauses name the holder.
+HOLDER_SLOTS = (
+    ("neither", "nor the names of"),
+    ("nor the names of", "contributors may"),
+    ("is provided by", "as is"),
+    ("no event shall", "be liable"),
+)
+# The beginnings of grants, before which "all rights reserved" is a mere formula.
+GRANTS = ("licenced under", "licensed under", "permission", "redistribution", "this source code")
+
+_GAP = r"[^\p{L}\p{N}]++"
 _MARGIN = r"[^\p{L}\p{N}\n(©]*+"
 _SIGN = r"(?:\(c\)|©)"
-_COPYRIGHT = rf"(?:copyright[ \t:]*+(?:{_SIGN}|[\d\[<])|{_SIGN}[ \t]*+(?:\d\d|copyright))[^\n]*+"
-_RESERVED = rf"\n{_MARGIN}all rights reserved"
+_NO_TERM = rf"(?!(?:{'|'.join(TERM_WORDS)})(?![\p{{L}}\p{{N}}]))"
+# A sentence goes on after an initial, and after an abbreviation that more of the name follows.
+_GOES_ON = r"(?:(?<![.!?;])|(?<=[ .]\p{L}\.)|(?=[ \t]*+(?:[<(&]|(?:and|or|inc|ltd)\b)))"
+_HOLDER = rf"(?:{_GOES_ON}[ \t]*+(?=[^\s\p{{L}}\p{{N}}]*+{_NO_TERM})\S++)*+"
+_CLAIM = rf"copyright[ \t:]*+(?:{_SIGN}|[\d\[<{{])|{_SIGN}[ \t]*+(?:\d\d|copyright)"
+_COPYRIGHT = rf"(?={_CLAIM}){_HOLDER}"
+_RESERVED = rf"all{_GAP}rights{_GAP}reserved(?={_GAP}(?:{'|'.join(GRANTS).replace(' ', _GAP)}))"
 _ITEM_NUMBER = r"\(?\d{1,2}[.)](?=[ \t]+\p{L})"
-_NOT_PART_OF_TERMS = rf"\n{_MARGIN}(?:{_COPYRIGHT}(?:{_RESERVED})?|{_ITEM_NUMBER})"
+_NOT_PART_OF_TERMS = rf"\n(?:(?:{_MARGIN}{_COPYRIGHT})++|{_MARGIN}{_ITEM_NUMBER})"
+
+OPENING_CHARS = 8
+# Shorter licences are one-sentence notices, which do not span paragraphs.
+_MIN_RUN_CHARS = 120
+_MAX_OUTLINES = 20_000
 
 # Equivalent spellings, as parts of lower-case words, each with the form that stands for it.
 SPELLINGS = {
@@ -55,24 +87,30 @@ SPELLINGS = {
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """``(doc_id, digest, license, notices)`` for ``(doc_id, text)``, by ``(license, digest)``.
+    """``(doc_id, digest, license, notices)`` for ``(doc_id, text)``, by :func:`license_digests`.
 
     ``digest`` is that of the whole canonical text, and ``license`` the licence that the whole text
-    is, or null. ``notices`` lists in order the licences that it or any paragraph or line of it is.
-    If several licences have the same text, the first name stands for them.
+    is, or null. ``notices`` lists in order the licences that it, a line or a run of its paragraphs
+    is; the rest of the text may restrict them. If several licences have the same text, the first
+    name stands for them.
 
     Null and empty texts, and those without letters or digits, match nothing; known licences without
-    name or digest are ignored. Rows with the same id, null too, and the same canonical text give
-    one row. Other columns are ignored.
+    name or digest are ignored. A text of any length is scanned whole. Rows with the same id, null
+    too, and the same canonical text give one row. Other columns are ignored, and an empty table
+    gives no rows.
     """
+    known = materialize(known)
     catalog = known.groupBy(F.col("digest").alias("unit")).agg(F.min("license").alias("found"))
     lines = F.col("lines")
-    paragraphs = F.transform(F.split(lines, "\n\n"), _joined)
-    parts = F.array_distinct(F.concat(paragraphs, F.split(lines, "\n")))
-    units = F.array_union(F.array("digest"), F.transform(parts, lambda part: F.sha2(part, 256)))
+    paragraphs = F.array_remove(F.transform(F.split(lines, "\n\n"), _joined), "")
+    parts = F.concat("paragraphs", F.split(lines, "\n"), _runs(F.col("paragraphs"), known))
+    hashed = F.transform(F.array_distinct(parts), lambda part: F.sha2(part, 256))
+    units = F.array_union(F.array("digest"), hashed)
     texts = computed_once(docs.select("doc_id", "text"), "lines", canonical_lines("text"))
-    digests = texts.withColumn("digest", F.sha2(_joined(lines), 256)).select(
-        "doc_id", "digest", F.explode(units).alias("unit")
+    digests = (
+        computed_once(texts, "paragraphs", paragraphs)
+        .withColumn("digest", F.sha2(_joined(lines), 256))
+        .select("doc_id", "digest", F.explode(units).alias("unit"))
     )
     is_whole = F.col("unit") == F.col("digest")
     return (
@@ -87,18 +125,29 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def license_digests(texts: DataFrame) -> DataFrame:
-    """``(license, digest)`` for each row of ``(license, text)`` that has letters or digits."""
+    """``(license, digest, opening, length)`` for each ``(license, text)`` that has any terms."""
     terms = computed_once(texts, "terms", _joined(canonical_lines("text")))
-    return terms.where(F.col("terms") != "").select("license", F.sha2("terms", 256).alias("digest"))
+    return terms.where(F.col("terms") != "").select(
+        "license",
+        F.sha2("terms", 256).alias("digest"),
+        F.left("terms", F.lit(OPENING_CHARS)).alias("opening"),
+        F.length("terms").alias("length"),
+    )
 
 
 def canonical_lines(text: Column | str) -> Column:
     """The lower-case letters and digits of each line of ``text``, in one spelling.
 
-    Copyright statements and the numbers of list items are left out; line feeds are kept.
+    Left out are the numbers of list items, the holder's name in clauses, and a copyright statement
+    at the start of a line, up to the end of its sentence or a word of terms. Line feeds are kept.
     """
     lines = F.regexp_replace(F.concat(F.lit("\n"), F.lower(or_empty(text))), r"\r\n?", "\n")
-    terms = F.replace(F.regexp_replace(lines, _NOT_PART_OF_TERMS, "\n"), F.lit("&"), F.lit("and"))
+    terms = F.regexp_replace(F.regexp_replace(lines, _NOT_PART_OF_TERMS, "\n"), _RESERVED, "")
+    name = rf"(?:{_NO_TERM}[\p{{L}}\p{{N}}]++ ){{0,16}}?"
+    for before, after in HOLDER_SLOTS:
+        slot = f"{before} {name}(?={after})".replace(" ", _GAP)
+        terms = F.regexp_replace(terms, slot, f"{before} ")
+    terms = F.replace(terms, F.lit("&"), F.lit("and"))
     for variant, standard in SPELLINGS.items():
         terms = F.replace(terms, F.lit(variant), F.lit(standard))
     return F.regexp_replace(terms, r"[^\p{L}\p{N}\n]+", "")
@@ -106,3 +155,27 @@ def canonical_lines(text: Column | str) -> Column:
 
 def _joined(lines: Column) -> Column:
     return F.replace(lines, F.lit("\n"), F.lit(""))
+
+
+def _runs(paragraphs: Column, known: DataFrame) -> Column:
+    """From each paragraph that opens like a known licence, the run that reaches its length."""
+    outlines = known.where(F.col("length") >= _MIN_RUN_CHARS).select("opening", "length").dropna()
+    outlines = outlines.distinct().limit(_MAX_OUTLINES + 1).collect()
+    if len(outlines) > _MAX_OUTLINES:
+        raise RejectedInputError(f"one scan takes at most {_MAX_OUTLINES} long licences")
+    lengths = defaultdict(list)
+    for opening, length in outlines:
+        lengths[opening].append(length)
+    by_opening = F.from_json(F.lit(json.dumps(lengths)), "map<string, array<int>>")
+
+    def run(first: Column, n_before: Column, length: Column) -> Column:
+        def extended(text: Column, more: Column) -> Column:
+            return F.when(F.length(text) < length, F.concat(text, more)).otherwise(text)
+
+        return F.aggregate(F.slice(paragraphs, n_before + 2, length), first, extended)
+
+    def runs_from(first: Column, n_before: Column) -> Column:
+        wanted = F.coalesce(by_opening[F.left(first, F.lit(OPENING_CHARS))], F.array())
+        return F.transform(wanted, lambda length: run(first, n_before, length))
+
+    return F.flatten(F.transform(paragraphs, runs_from))
