@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -13,9 +14,9 @@ from pyspark.errors import PySparkException
 
 from tests.llm.support import dying_once, run_sql, with_clashing_columns
 from tests.support.comparing import assert_same_rows, assert_same_table, rows_of
-from tests.support.frames import frame
+from tests.support.frames import final_plan, frame
 from wordloom.errors import OutputExistsError
-from wordloom.llm import queries
+from wordloom.llm import page_archives, queries
 from wordloom.llm.page_archives import archive_pages, page_inventory
 from wordloom.llm.statements import ARCHIVED_PAGES_SQL
 from wordloom.llm.tables import SCHEMAS
@@ -93,6 +94,31 @@ def test_chunks_carry_running_digests_and_are_copied_once_by_tasks_that_die(spar
         write_archives(chunks.where("chunk_no <> 1"), str(tmp_path / "gapped"))
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("min_revisit_bytes", [0, 10**9])
+def test_payloads_are_cut_and_thinned_before_any_shuffle(spark, monkeypatch, min_revisit_bytes):
+    monkeypatch.setattr(page_archives, "write_archives", lambda chunks, _: chunks)
+    pages = frame(spark, [(n, "u", "x" * 10) for n in range(50)], SCHEMAS["pages"])
+    chunks = archive_pages(pages, "", chunk_bytes=4, min_revisit_bytes=min_revisit_bytes)
+    steps = r"hashpartitioning\(digest.*\n.*WindowGroupLimit.*Partial\n(.*\n){1,3}.*posexplode"
+    assert re.search(steps, final_plan(chunks))
+    expected = [(b"x" * size, end, sha256(b"x" * end)) for size, end in [(4, 4), (4, 8), (2, 10)]]
+    filled = chunks.where("bytes_so_far > 0").select("data", "bytes_so_far", "sha256_so_far")
+    assert_same_rows(filled, expected * (50 if min_revisit_bytes else 1))
+
+
+def test_an_endless_head_and_a_changed_chunk_fail_the_job(spark, tmp_path):
+    # A made-up record whose HTTP head never ends.
+    head = b"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: 17000000\r\n\r\n"
+    (tmp_path / "endless.warc").write_bytes(head + b"x" * 17_000_000 + b"\r\n\r\n")
+    with pytest.raises(PySparkException, match="header block is longer"):
+        read_archives(list_archives(spark, str(tmp_path))).collect()
+    (tmp_path / "endless.warc").write_bytes(FOREIGN)
+    chunks = read_archives(list_archives(spark, str(tmp_path)))
+    with pytest.raises(PySparkException, match="does not match its digest"):
+        write_archives(chunks.withColumn("data", chunks.http_head), str(tmp_path / "copy"))
+
+
 @pytest.mark.parametrize("damaged", [FOREIGN[:-8], FOREIGN.replace(b"10", b"9"), b"no archive\n"])
 def test_a_damaged_archive_fails_the_job(spark, tmp_path, damaged):
     (tmp_path / "damaged.warc").write_bytes(damaged)

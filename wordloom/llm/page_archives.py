@@ -1,14 +1,15 @@
 """Archiving web pages as WARC, with each repeated payload stored once, and reading them back.
 
-Who revisits whom is decided on digests alone. The payloads cross the network once, after every task
-has thinned out its own copies, so a page that was fetched a billion times costs only its headers.
+Who revisits whom is decided on digests alone. Payloads are cut into chunks where they are read, and
+cross the network once, after every task has thinned out its own copies. So no shuffled row holds
+more than a chunk, and a page that was fetched a billion times costs only its headers.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.llm.columns import numbered_copies, or_empty
@@ -39,8 +40,8 @@ def archive_pages(
     ``fetched_at``, by default now.
 
     Null html is an empty payload, and a null or empty url is ``about:blank``. A null id ranks last,
-    ties go to the first url, and repeated rows are separate records. Other columns are ignored. An
-    empty table gives an empty folder.
+    ties go to the first url, and repeated rows are separate records. A page of any length is one
+    record. Other columns are ignored, and an empty table gives an empty folder.
     """
     payload = or_empty("html").cast("binary")
     rows = pages.select(
@@ -51,27 +52,25 @@ def archive_pages(
         payload.alias("payload"),
     )
     is_small = F.col("n_bytes") < min_revisit_bytes
-    # Small payloads travel with their records, since all their copies are written.
-    records = _with_record_ids(rows.withColumn("payload", F.when(is_small, F.col("payload"))))
+    # A small payload of one chunk travels with its record, since all its copies are written.
+    is_inline = is_small & (F.col("n_bytes") <= chunk_bytes)
+    records = _with_record_ids(rows.withColumn("payload", F.when(is_inline, F.col("payload"))))
 
     rank = F.struct(F.col("page_id").isNull(), "page_id", "url", "record_id")
     large = records.where(~is_small).drop("payload")
-    originals = materialize(large.groupBy("digest").agg(F.min(rank).alias("original")))
-    payloads = rows.where(~is_small).select("digest", "n_bytes", "payload")
-    responses = (
-        payloads.dropDuplicates(["digest"])
-        .join(originals, "digest")
-        .select("original.*", "digest", "n_bytes", "payload")
-        .select(*records.columns)
-    )
+    originals = materialize(large.groupBy("digest", "n_bytes").agg(F.min(rank).alias("original")))
+    responses = originals.select("original.*", "digest", "n_bytes").select(*large.columns)
+    responses = responses.union(records.where(is_small & ~is_inline).drop("payload"))
+    chunks = _one_copy(rows.where(~is_inline), chunk_bytes).join(responses, "digest")
     revisits = (
-        attach(large, originals, "digest")
+        attach(large, originals.drop("n_bytes"), "digest")
         .where(F.col("record_id") != F.col("original.record_id"))
         .withColumn("payload", F.lit(b""))
     )
-    everything = responses.union(records.where(is_small)).unionByName(revisits, True)
-    headed = _with_heads(everything, fetched_at or datetime.now(timezone.utc))
-    return write_archives(cut_into_chunks(headed, chunk_bytes), folder)
+    single = cut_into_chunks(revisits.unionByName(records.where(is_inline), True), chunk_bytes)
+    in_order = chunks.sortWithinPartitions("digest", "record_id", "chunk_no")
+    everything = single.unionByName(in_order, allowMissingColumns=True)
+    return write_archives(_with_heads(everything, fetched_at or datetime.now(timezone.utc)), folder)
 
 
 def page_inventory(chunks: DataFrame) -> DataFrame:
@@ -103,6 +102,14 @@ def page_inventory(chunks: DataFrame) -> DataFrame:
     return responses.select(*described).unionByName(resolved.select(*described, "refers_to"), True)
 
 
+def _one_copy(rows: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The chunks of one row per ``digest``. Spark filters the rank before the shuffle too."""
+    copies = rows.select("digest", "payload", F.monotonically_increasing_id().alias("copy"))
+    rank = F.rank().over(Window.partitionBy("digest").orderBy("copy"))
+    ranked = cut_into_chunks(copies, chunk_bytes).withColumn("rank", rank)
+    return ranked.where(F.col("rank") == 1).drop("copy", "rank")
+
+
 def _with_record_ids(rows: DataFrame) -> DataFrame:
     """Add a name-based UUID that is the same in every run and differs between repeated rows."""
     counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows")))
@@ -130,14 +137,12 @@ def _with_heads(records: DataFrame, fetched_at: datetime) -> DataFrame:
         "WARC-Refers-To-Date": F.when(is_revisit, date),
         _PAGE_ID: F.col("page_id"),
         "Content-Type": F.lit(_HTTP_RESPONSE),
-        "Content-Length": F.length(http_head).cast("long") + F.length("payload"),
+        "Content-Length": F.length(http_head) + F.col("n_bytes") * (~is_revisit).cast("long"),
     }
     # A field whose value is null is left out.
     lines = [F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items()]
     warc_head = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit("\r\n"))
-    return records.select(
-        "record_id", warc_head.alias("warc_head"), http_head.alias("http_head"), "payload"
-    )
+    return records.withColumns({"warc_head": warc_head, "http_head": http_head})
 
 
 def _header_uri(url: Column) -> Column:

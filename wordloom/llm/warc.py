@@ -1,7 +1,7 @@
 """Web archives (WARC 1.1) as a table of chunks.
 
 A record of any size is a run of rows ``(record_id, chunk_no, ...)`` with one bounded piece of its
-payload each. Writer and reader stream those rows and never hold a whole record. The reader's rows
+payload each. Writer and reader stream those rows and never hold a whole record. The rows of both
 carry the length and digest of the payload so far, so a record's last row describes all of it.
 
 Executors open the archives themselves, through PyArrow: on a shared mount, HDFS, S3 or GCS.
@@ -12,6 +12,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -25,8 +26,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
+from wordloom.llm.columns import column
 from wordloom.plans.partitions import shuffle_width
 from wordloom.plans.reuse import materialize
 from wordloom.sources.filesystem import Location
@@ -39,6 +41,7 @@ CHUNK_SCHEMA = (
 )
 CHUNK_BYTES = 1 << 16
 
+_CHUNKS = "array<struct<data binary, bytes_so_far long, sha256_so_far string>>"
 _RECORD_END = b"\r\n\r\n"
 _MAX_HEAD_BYTES = 1 << 24
 _BATCH_BYTES = 1 << 22
@@ -50,18 +53,29 @@ def header_field(name: str, head: Column | str = "warc_head") -> Column:
 
 
 def cut_into_chunks(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Chunk rows for ``(record_id, warc_head, http_head, payload)``; an empty payload has one."""
-    last = F.floor(F.greatest(F.length("payload") - 1, F.lit(0)) / chunk_bytes)
-    numbered = records.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last)))
-    start = (F.col("chunk_no") * chunk_bytes + 1).cast("int")
-    return numbered.select(
-        "record_id",
-        "chunk_no",
-        (F.col("chunk_no") == last).alias("is_last"),
-        "warc_head",
-        "http_head",
-        F.substring("payload", start, chunk_bytes).alias("data"),
+    """Replace the binary column ``payload`` by the columns of its chunks; an empty one has one."""
+
+    def cut(payload: pa.Buffer) -> Iterator[tuple]:
+        digest = hashlib.sha256()
+        for start in range(0, len(payload), chunk_bytes):
+            digest.update(data := payload[start : start + chunk_bytes])
+            yield data.to_pybytes(), start + len(data), digest.hexdigest()
+
+    @F.arrow_udf(_CHUNKS)
+    def several(payloads: pa.Array) -> pa.Array:
+        lists = [list(cut(value.as_buffer())) if value.is_valid else None for value in payloads]
+        return pa.array(lists, chunks_type)
+
+    chunks_type = to_arrow_type(T.DataType.fromDDL(_CHUNKS))
+    payload, n_bytes = F.col("payload"), F.length("payload")
+    one = F.array(F.struct(payload, n_bytes, F.sha2(payload, 256))).cast(_CHUNKS)
+    chunks = F.coalesce(several(F.when(n_bytes > chunk_bytes, payload)), one)
+    others = [column(name) for name in records.columns if name != "payload"]
+    numbered = records.select(
+        *others, n_bytes.alias("bytes_in_all"), F.posexplode(chunks).alias("chunk_no", "data")
     )
+    is_last = F.col("data.bytes_so_far") == F.col("bytes_in_all")
+    return numbered.select(*others, "chunk_no", is_last.alias("is_last"), "data.*")
 
 
 def write_archives(chunks: DataFrame, folder: str, *, level: int = 1) -> DataFrame:
@@ -70,7 +84,8 @@ def write_archives(chunks: DataFrame, folder: str, *, level: int = 1) -> DataFra
     Every record is a gzip member of compression ``level``, as indexing tools expect. The chunks of
     a record must follow each other, as they do from the reader and :func:`cut_into_chunks`; after a
     shuffle, partition by ``record_id`` and sort. A file gets its name only once it is complete, and
-    a repeated task replaces it, so lost executors leave no record twice or in part.
+    a repeated task replaces it, so lost executors leave no record twice or in part. A chunk that
+    does not match its running digest fails the job.
     """
     target = Location(chunks.sparkSession, folder)
     target.require_unused()
@@ -89,7 +104,7 @@ def write_archives(chunks: DataFrame, folder: str, *, level: int = 1) -> DataFra
         files.move(unfinished, f"{parent}/{name}")
         yield pa.record_batch({"path": [f"{uri}/{name}"]})
 
-    needed = chunks.select("record_id", "chunk_no", "is_last", "warc_head", "http_head", "data")
+    needed = chunks.select(*T.StructType.fromDDL(CHUNK_SCHEMA).names).drop("bytes_so_far")
     return materialize(needed.mapInArrow(write, "path string"))
 
 
@@ -136,15 +151,19 @@ def _field(name: str, head: str) -> str:
 
 def _gzip_members(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[bytes]:
     """The bytes of an archive, from its chunk rows."""
-    packer = awaited = None
+    packer = digest = awaited = None
     for batch in batches:
         for row in zip(*batch.columns):
-            record_id, chunk_no, is_last, warc_head, http_head, data = (v.as_py() for v in row)
+            record_id, chunk_no, is_last, warc_head, http_head, data, due = (v.as_py() for v in row)
             if (record_id, chunk_no) != (awaited or (record_id, 0)):
                 raise ValueError(f"chunk {chunk_no} of record {record_id} is out of order")
             if chunk_no == 0:
                 packer = zlib.compressobj(level, wbits=16 + zlib.MAX_WBITS)
+                digest = hashlib.sha256()
                 yield packer.compress(warc_head.encode() + http_head)
+            digest.update(data)
+            if digest.hexdigest() != due:
+                raise ValueError(f"chunk {chunk_no} of {record_id} does not match its digest")
             yield packer.compress(data)
             if is_last:
                 yield packer.compress(_RECORD_END) + packer.flush()
@@ -157,28 +176,29 @@ def _read_file(uri: str, chunk_bytes: int) -> Iterator[dict]:
     files, path = FileSystem.from_uri(quote(uri, safe="%/:@"))
     with files.open_input_stream(path, None, _BATCH_BYTES) as raw:
         stream = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else io.BufferedReader(raw)
-        while head := _read_head(stream, _MAX_HEAD_BYTES).decode(errors="replace"):
+        while head := _read_head(stream).decode(errors="replace"):
             if not head.startswith("WARC/") or not _field("Content-Length", head).strip().isdigit():
                 raise ValueError(f"{uri} has no WARC record at {head[:40]!r}")
             yield from _read_block(stream, head, chunk_bytes)
 
 
-def _read_head(stream: BinaryIO, limit: int) -> bytes:
-    """The lines up to and including the first empty one, or ``limit`` bytes of them."""
-    lines = []
-    while line := stream.readline(limit):
-        lines.append(line)
-        limit -= len(line)
+def _read_head(stream: BinaryIO, n_left: float = math.inf) -> bytes:
+    """The lines up to and including the first empty one, or up to the block's end in ``n_left``."""
+    head = bytearray()
+    while line := stream.readline(min(n_left, _MAX_HEAD_BYTES + 1) - len(head)):
+        head += line
         if line in (b"\r\n", b"\n"):
             break
-    return b"".join(lines)
+    if len(head) > _MAX_HEAD_BYTES:
+        raise ValueError(f"a header block is longer than {_MAX_HEAD_BYTES} bytes")
+    return bytes(head)
 
 
 def _read_block(stream: BinaryIO, head: str, chunk_bytes: int) -> Iterator[dict]:
     """The chunk rows of the record whose header block ``head`` was just read."""
     record_id, n_left = _field("WARC-Record-ID", head), int(_field("Content-Length", head))
     is_http = _field("Content-Type", head).lower().startswith("application/http")
-    http_head = _read_head(stream, min(n_left, _MAX_HEAD_BYTES)) if is_http else b""
+    http_head = _read_head(stream, n_left) if is_http else b""
     n_bytes, digest = n_left - len(http_head), hashlib.sha256()
     for chunk_no, start in enumerate(range(0, max(n_bytes, 1), chunk_bytes)):
         end = min(start + chunk_bytes, n_bytes)
