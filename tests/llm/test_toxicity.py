@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from tests.support.frames import frame
 from wordloom.llm import queries, recipe
 from wordloom.llm.tables import read_table
 from wordloom.llm.toxicity import train, train_from_labels, with_toxicity
+from wordloom.llm.toxicity_risk import Patterns, minimize_risk, pack_occurrences
 
 LABELS = "doc_id bigint, toxic int"
 # Made-up words that stand for insults in these tests.
@@ -32,11 +34,62 @@ def scores(spark, model, texts: list[str | None]) -> np.ndarray:
 
 
 @pytest.fixture(scope="module")
-def model(spark):
-    """Of 300 toxic texts among 3,000, only 60 are confirmed; the rest hide in the unlabelled."""
+def corpus(spark):
     rng = random.Random(0)
-    docs = frame(spark, [(n, made_up_text(rng, n % 10 == 0)) for n in range(3000)], DOCS)
-    return train(docs.where("doc_id % 30 = 0"), docs, prior=0.1, max_toxic=60, shard_rows=1000)
+    return frame(spark, [(n, made_up_text(rng, n % 10 == 0)) for n in range(3000)], DOCS)
+
+
+@pytest.fixture(scope="module")
+def model(corpus):
+    """Of 300 toxic texts among 3,000, only 60 are confirmed; the rest hide in the unlabelled."""
+    return train(corpus.where("doc_id % 30 = 0"), corpus, prior=0.1, max_toxic=60)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_several_shards_give_the_model_of_one(corpus, model):
+    sharded = train(corpus.where("doc_id % 30 = 0"), corpus, 0.1, max_toxic=60, shard_entries=300)
+    np.testing.assert_array_equal(sharded.cues, model.cues)
+    np.testing.assert_allclose([*sharded.weights, sharded.bias], [*model.weights, model.bias])
+
+
+def test_neutral_words_in_front_change_no_score(spark, model):
+    found = scores(spark, model, ["- so " * n + "vexwit so snarfle" for n in range(600)])
+    assert len(set(found)) == 1 and found[0] >= 0.7
+    near, far = scores(spark, model, [f"vexwit {'so ' * n}snarfle" for n in (254, 255)])
+    assert far < near == found[0]
+
+
+def test_scores_and_gradients_equal_those_of_sliding_a_window():
+    rng = np.random.default_rng(0)
+    texts = [rng.integers(rng.choice([8, 200]), size=rng.integers(700)) for _ in range(12)]
+    parameters, counts = np.append(rng.random(6), -3), rng.integers(4, size=(2, len(texts)))
+
+    def plain_sums(parameters: np.ndarray) -> np.ndarray:
+        def score(words: np.ndarray) -> float:
+            windows = [np.bincount(words[at : at + 256], None, 6)[:6] for at in range(len(words))]
+            worst = max((window.clip(max=2) @ parameters[:-1] for window in windows), default=0)
+            return 1 / (1 + np.exp(-worst - parameters[-1]))
+
+        return counts @ [score(words) for words in texts]
+
+    packed = [pack_occurrences(words[words < 6], np.flatnonzero(words < 6)) for words in texts]
+    found = Patterns.of(pa.array(packed)).score_sums(counts, parameters)
+    sums = plain_sums(parameters)
+    slopes = [(plain_sums(parameters + nudge) - sums) / 1e-7 for nudge in 1e-7 * np.eye(7)]
+    np.testing.assert_allclose(found, np.column_stack([*slopes, sums]), atol=1e-5)
+
+
+def test_the_fit_ends_at_the_least_risk_of_a_grid():
+    patterns, prior = Patterns.of(pa.array([[], [0]], pa.list_(pa.int64()))), 0.1
+    shares = np.array([[0.2, 0.8], [0.9, 0.1]])
+
+    def plain_risk(weight: float, bias: float) -> float:
+        toxic, overall = shares @ (1 / (1 + np.exp([-bias, -bias - weight])))
+        return prior * (1 - toxic) + max(0, overall - prior * toxic)
+
+    fitted = minimize_risk(lambda at: patterns.score_sums(shares, at), prior, np.ones(1), 1000)
+    least = min(plain_risk(weight, -depth) for weight in range(30) for depth in range(15))
+    assert plain_risk(*fitted) == pytest.approx(least, abs=0.002)
 
 
 def test_new_texts_are_told_apart(spark, model):

@@ -8,9 +8,9 @@ class prior ascribes to toxic text:
     prior * loss(toxic as toxic) + max(0, loss(all as clean) - prior * loss(toxic as clean))
 
 The features are cues: words and word stems that are clearly more frequent in the toxic examples
-than in the corpus. A passage scores by the cues in it, and a text by its worst passage, so length
-neither hides an insult nor piles up chance evidence. All unlabelled text is counted and trained on:
-each shard of it fits a NumPy classifier in its own task, and their weights are averaged.
+than in the corpus. A window of 256 words scores by the cues in it, and a text by its worst window
+at any offset, so length neither hides an insult nor piles up chance evidence. All unlabelled text
+is counted and trained on: every step sums risk and gradient over all its shards, for one model.
 """
 
 from __future__ import annotations
@@ -26,25 +26,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.buffers import list_column, owners_of, ranges, slices, small_batches
+from wordloom.errors import RejectedInputError
+from wordloom.llm.buffers import list_column, owners_of, small_batches, text_slices
 from wordloom.llm.columns import column
+from wordloom.llm.logistic import sigmoid
+from wordloom.llm.toxicity_risk import WINDOW_WORDS, Patterns, minimize_risk, pack_occurrences
 from wordloom.llm.words import find_words, folding, hash_words
 from wordloom.plans.joins import attach, attach_measured
-from wordloom.plans.reuse import materialize, materialize_counted
+from wordloom.plans.reuse import materialize, materialize_counted, materialize_measured
 
 _FOLDING = folding(string.whitespace + string.punctuation)
 _OTHER_SIGNS = r"[^\x00-\x7F\pL\pM\pN]+"
 _STEM_BYTES = (4, 5)
-_PASSAGE_WORDS = 256
 # A feature is a cue if the log-likelihood ratio of its excess among the toxic texts reaches this.
 _MIN_EVIDENCE = 4.0
 _SIEVE_BITS = 22
 _TEXT_COUNTS = "feature long, n_texts long"
-
-_STEPS = 200
-_LEARNING_RATE = 0.1
-# How hard a weight is pulled back to its first guess, against the loss on one toxic example.
-_PULL = 0.005
+# A model is sent to every executor, and this many cues make one of 32 MB.
+_MAX_CUES = 1 << 21
+_COUNTS = ("n_toxic", "n_unlabelled")
 
 
 class ToxicityModel(NamedTuple):
@@ -55,15 +55,6 @@ class ToxicityModel(NamedTuple):
     bias: float
 
 
-class _Passages(NamedTuple):
-    """The cues of several texts, as a sparse matrix with one row per passage that has any."""
-
-    cue: np.ndarray
-    passage: np.ndarray
-    text_of_passage: np.ndarray
-    n_texts: int
-
-
 def train_from_labels(docs: DataFrame, labels: DataFrame, **options: int) -> ToxicityModel:
     """:func:`train` on ``docs``, of which ``labels (doc_id, toxic)`` confirms some as toxic.
 
@@ -85,14 +76,15 @@ def train(
     prior: float,
     *,
     max_toxic: int = 20_000,
-    shard_rows: int = 50_000,
+    shard_entries: int = 2_000_000,
 ) -> ToxicityModel:
     """Fit a model to two tables of ``(doc_id, text)``; ``prior`` is the second's toxic share.
 
     At most ``max_toxic`` toxic examples are used, chosen by hash, and every feature that two of
-    them share may become a cue. ``unlabelled`` is used whole, in shards of about ``shard_rows``.
-    Null texts are empty and repeated rows count again. If either table is empty or no cue is
-    found, the model gives every text the prior.
+    them share may become a cue. ``unlabelled`` is used whole, in shards of about ``shard_entries``
+    cue occurrences, which do not change the model. Texts of any length are read whole, null texts
+    are empty and repeated rows count again. If either table is empty or no cue is found, the model
+    gives every text the prior.
     """
     if not 0 < prior < 1:
         raise ValueError("prior must lie between 0 and 1")
@@ -108,22 +100,14 @@ def train(
     if not len(cues):
         return no_model
 
-    found = _found_cues(examples, cues).alias("found")
-    positives = examples.select(found).toArrow()["found"].combine_chunks()
-    shared_positives = toxic.sparkSession.sparkContext.broadcast(positives)
-
-    def fit_shard(shard: pa.Table) -> pa.Table:
-        texts, counts = _passages(shard["found"].combine_chunks()), shard["count"].to_numpy()
-        fitted = _fit(_passages(shared_positives.value), texts, counts, prior, guess)
-        share = counts.sum() / n_unlabelled
-        return pa.table({"index": np.arange(len(fitted)), "value": fitted * share})
-
-    n_shards = math.ceil(n_unlabelled / shard_rows)
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)).alias("shard")
-    patterns = unlabelled.select(shard, found).groupBy("shard", "found").count()
-    fits = patterns.groupBy("shard").applyInArrow(fit_shard, "index long, value double")
-    averaged = _summed(fits, len(cues) + 1)
-    return ToxicityModel(cues, averaged[:-1], float(averaged[-1]))
+    both = examples.select("text", F.lit(True).alias("is_toxic"))
+    both = both.union(unlabelled.select("text", F.lit(False)))
+    patterns = both.groupBy(_pattern(both, cues).alias("pattern")).agg(
+        F.count_if("is_toxic").alias("n_toxic"), F.count_if(~both.is_toxic).alias("n_unlabelled")
+    )
+    n_texts = np.array([[n_examples], [n_unlabelled]])
+    fitted = _fit(patterns, shard_entries, n_texts, prior, guess)
+    return ToxicityModel(cues, fitted[:-1], float(fitted[-1]))
 
 
 def with_toxicity(
@@ -131,16 +115,17 @@ def with_toxicity(
 ) -> DataFrame:
     """Add ``output``, from 0 to 1, which depends on the whole of ``text`` and on nothing else.
 
-    Null and empty texts score like any text without cues. Every row is kept, repeated or not, with
-    its other columns; one named like ``output`` is replaced.
+    Null and empty texts score like any text without cues, and a very long one by its worst window.
+    Every row is kept, repeated or not, with its other columns; one named like ``output`` is
+    replaced. An empty table stays empty.
     """
     shared_model = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
         cues, weights, bias = shared_model.value
-        evidence, _ = _worst_passages(_passages(_cue_lists(texts, cues)), weights)
-        return pa.array(_sigmoid(evidence + bias))
+        evidence, _ = Patterns.of(_patterns(texts, cues)).worst_windows(weights)
+        return pa.array(sigmoid(evidence + bias))
 
     # Else a filter on the score would make Spark compute it twice.
     return docs.withColumn(output, toxicity.asNondeterministic()(F.make_valid_utf8(column(text))))
@@ -210,29 +195,65 @@ def _choose_cues(
     toxic_share = F.least(prior * found / expected, F.lit(1.0))
     cues = candidates.where((found > 2 * expected) & (evidence >= _MIN_EVIDENCE))
     guess = (F.ln(evidence) * toxic_share).alias("guess")
-    table = cues.select("feature", guess).toArrow().sort_by("feature")
+    cues, n_cues = materialize_counted(cues.select("feature", guess))
+    if n_cues > _MAX_CUES:
+        raise RejectedInputError(f"{n_cues} cues are too many for one model; lower max_toxic")
+    table = cues.toArrow().sort_by("feature")
     return table["feature"].to_numpy(), table["guess"].to_numpy()
 
 
-def _summed(entries: DataFrame, length: int) -> np.ndarray:
-    """The vector whose elements are the sums of ``(index, value)``."""
-    sums = entries.groupBy("index").agg(F.sum("value").alias("value")).toArrow()
-    return np.bincount(sums["index"].to_numpy(), sums["value"].to_numpy(), minlength=length)
+def _fit(
+    patterns: DataFrame, shard_entries: int, n_texts: np.ndarray, prior: float, guess: np.ndarray
+) -> np.ndarray:
+    """Each step is a job over all shards. A lone shard takes the same steps inside its task."""
+    patterns, n_entries = materialize_measured(patterns, F.sum(F.size("pattern") + 1))
+    shards = patterns.coalesce(math.ceil(n_entries / shard_entries))
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Patterns, np.ndarray]]:
+        for batch in batches:
+            counts = np.array([batch[name].to_numpy() for name in _COUNTS], float)
+            yield Patterns.of(batch["pattern"]), counts
+
+    def fit_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(unpacked(batches))
+
+        def mean_scores(parameters: np.ndarray) -> np.ndarray:
+            return sum(texts.score_sums(counts, parameters) for texts, counts in held) / n_texts
+
+        yield pa.record_batch({"value": minimize_risk(mean_scores, prior, guess, n_texts[0, 0])})
+
+    def mean_scores_of_shards(parameters: np.ndarray) -> np.ndarray:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((len(_COUNTS), len(parameters) + 1))
+            for texts, counts in unpacked(batches):
+                sums += texts.score_sums(counts, parameters)
+            yield pa.record_batch({"index": np.arange(sums.size), "value": sums.ravel()})
+
+        parts = shards.mapInArrow(add_up, "index long, value double")
+        totals = parts.groupBy("index").agg(F.sum("value").alias("value")).toArrow()
+        return totals.sort_by("index")["value"].to_numpy().reshape(len(_COUNTS), -1) / n_texts
 
+    if n_entries <= shard_entries:
+        return shards.mapInArrow(fit_alone, "value double").toArrow()["value"].to_numpy()
+    return minimize_risk(mean_scores_of_shards, prior, guess, n_texts[0, 0])
 
-def _found_cues(docs: DataFrame, cues: np.ndarray) -> Column:
-    """:func:`_cue_lists` of the column ``text``."""
+
+def _pattern(docs: DataFrame, cues: np.ndarray) -> Column:
+    """:func:`_patterns` of the column ``text``."""
     wanted = docs.sparkSession.sparkContext.broadcast(cues)
 
     @F.arrow_udf("array<long>")
-    def found_cues(texts: pa.Array) -> pa.Array:
-        return _cue_lists(texts, wanted.value)
+    def pattern(texts: pa.Array) -> pa.Array:
+        return _patterns(texts, wanted.value)
 
-    return found_cues("text")
+    return pattern("text")
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash, text and passage of every word and of every stem that is shorter than its word."""
+    """The hash, text and place of every word and of every stem that is shorter than its word.
+
+    Places count words, and skip a whole window between two texts.
+    """
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SIGNS, " ")
     words = find_words(plain, _FOLDING)
     hashes, sources = [hash_words(words)], [np.arange(len(words.starts))]
@@ -242,8 +263,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hashes.append(~hash_words(stems))
         sources.append(longer)
     word = np.concatenate(sources)
-    text, passage = owners_of(words.per_text), ranges(0, words.per_text) // _PASSAGE_WORDS
-    return np.concatenate(hashes).view(np.int64), text[word], passage[word]
+    text = owners_of(words.per_text)[word]
+    return np.concatenate(hashes).view(np.int64), text, word + text * WINDOW_WORDS
 
 
 def _sieve(wanted: np.ndarray) -> np.ndarray:
@@ -256,13 +277,13 @@ def _sieve(wanted: np.ndarray) -> np.ndarray:
 def _look_up(
     texts: pa.Array, wanted: np.ndarray, sieve: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The index in ``wanted``, text and passage of every occurrence of a wanted feature."""
-    features, text, passage = _features(texts)
+    """The index in ``wanted``, text and place of every occurrence of a wanted feature."""
+    features, text, place = _features(texts)
     likely = np.flatnonzero(sieve[features & (len(sieve) - 1)])
     distinct, back = np.unique(features[likely], return_inverse=True)
     numbers = np.searchsorted(wanted, distinct).clip(max=len(wanted) - 1)[back]
     is_hit = wanted[numbers] == features[likely]
-    return numbers[is_hit], text[likely[is_hit]], passage[likely[is_hit]]
+    return numbers[is_hit], text[likely[is_hit]], place[likely[is_hit]]
 
 
 def _once_per_text(numbers: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -270,74 +291,11 @@ def _once_per_text(numbers: np.ndarray, text: np.ndarray) -> np.ndarray:
     return pairs[np.diff(pairs, prepend=-1) != 0] & 0xFFFFFFFF
 
 
-def _cue_lists(texts: pa.Array, cues: np.ndarray) -> pa.Array:
-    """Per text, the ascending list of ``passage << 32 | cue`` for each occurrence of a cue."""
+def _patterns(texts: pa.Array, cues: np.ndarray) -> pa.Array:
+    """The pattern of each text, which does not depend on where its first cue stands."""
     sieve, lists = _sieve(cues), []
-    for some in slices(texts, pc.binary_length(texts).fill_null(0).to_numpy()):
-        numbers, text, passage = _look_up(some, cues, sieve)
-        entries = passage << 32 | numbers
+    for some in text_slices(texts):
+        numbers, text, place = _look_up(some, cues, sieve)
         lengths = np.bincount(text, minlength=len(some))
-        lists.append(list_column(lengths, entries[np.lexsort((entries, text))]))
+        lists.append(list_column(lengths, pack_occurrences(numbers, place)))
     return pa.concat_arrays(lists)
-
-
-def _passages(cue_lists: pa.Array) -> _Passages:
-    """The matrix of such lists. A cue counts twice at most in a passage."""
-    entries, text = cue_lists.flatten().to_numpy(), owners_of(cue_lists.value_lengths().to_numpy())
-    counts = np.ones(len(entries), bool)
-    counts[2:] = (entries[2:] != entries[:-2]) | (text[2:] != text[:-2])
-    entries, text = entries[counts], text[counts]
-    begins = np.diff(text << 32 | entries >> 32, prepend=-1) != 0
-    return _Passages(entries & 0xFFFFFFFF, np.cumsum(begins) - 1, text[begins], len(cue_lists))
-
-
-def _worst_passages(texts: _Passages, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The highest sum of cue weights in a passage of each text, and each passage's part in it."""
-    sums = np.bincount(texts.passage, weights[texts.cue], len(texts.text_of_passage))
-    highest = np.zeros(texts.n_texts)
-    np.maximum.at(highest, texts.text_of_passage, sums)
-    is_worst = sums == highest[texts.text_of_passage]
-    n_worst = np.bincount(texts.text_of_passage, is_worst, texts.n_texts)
-    return highest, is_worst / n_worst[texts.text_of_passage]
-
-
-def _mean_score(
-    texts: _Passages, shares: np.ndarray, parameters: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """The weighted mean score, which is the sigmoid loss of calling all clean, and its gradient."""
-    evidence, parts = _worst_passages(texts, parameters[:-1])
-    scores = _sigmoid(evidence + parameters[-1])
-    slopes = shares * scores * (1 - scores)
-    by_passage = slopes[texts.text_of_passage] * parts
-    by_cue = np.bincount(texts.cue, by_passage[texts.passage], len(parameters) - 1)
-    return (shares * scores).sum(), np.append(by_cue, slopes.sum())
-
-
-def _fit(
-    toxic: _Passages, unlabelled: _Passages, counts: np.ndarray, prior: float, guess: np.ndarray
-) -> np.ndarray:
-    """Cue weights, none negative, and then the bias, by Adam on the non-negative risk."""
-    toxic_shares, shares = np.full(toxic.n_texts, 1 / toxic.n_texts), counts / counts.sum()
-    parameters = start = np.append(guess, math.log(prior / (1 - prior)))
-    pull = np.append(np.full(len(guess), _PULL * prior / toxic.n_texts), 0)
-    momentum = spread = np.zeros(len(start))
-    for step in range(1, _STEPS + 1):
-        toxic_score, toxic_slope = _mean_score(toxic, toxic_shares, parameters)
-        overall_score, overall_slope = _mean_score(unlabelled, shares, parameters)
-        clean_slope = overall_slope - prior * toxic_slope
-        if overall_score >= prior * toxic_score:
-            gradient = clean_slope - prior * toxic_slope
-        else:
-            # No true risk is negative: the model has begun to memorize its examples. Step back.
-            gradient = -clean_slope
-        gradient = gradient + pull * (parameters - start)
-        momentum = 0.9 * momentum + 0.1 * gradient
-        spread = 0.99 * spread + 0.01 * gradient**2
-        direction = momentum / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-12)
-        parameters = parameters - _LEARNING_RATE * direction
-        parameters[:-1] = parameters[:-1].clip(min=0)
-    return parameters
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(logits / 2)
