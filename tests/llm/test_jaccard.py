@@ -69,6 +69,55 @@ def test_classes_equal_those_of_all_pairs_even_in_tiny_blocks(spark, n_words, th
     assert_same_rows(found, expected)
 
 
+def mixed_crowds(rng: random.Random) -> list[str]:
+    """Made-up templates, close to each other, filled from few words and with stretches cut out."""
+    first = prose(rng, 80)
+    texts = []
+    for template in (first, edited(rng, first, 3), f"{first} {prose(rng, 12)}"):
+        for _ in range(250):
+            words = template.split()
+            for _ in range(rng.randrange(1, 4)):
+                at, filler = rng.randrange(len(words)), rng.choice(["x", "y", prose(rng, 1)])
+                words[at : at + rng.choice([1, 1, 4])] = [filler][: rng.randrange(4)]
+            texts.append(" ".join(words))
+    return rng.sample(texts, len(texts))
+
+
+@pytest.mark.parametrize(("n_words", "threshold"), [(3, "0.9"), (5, "0.8"), (1, "0.95")])
+def test_sifted_crowds_have_the_classes_of_all_pairs(spark, n_words, threshold):
+    texts = mixed_crowds(random.Random(n_words))
+    roots = smallest_reachable(range(len(texts)), all_links(texts, n_words, threshold))
+    assert 20 < len(set(roots.values())) < len(texts) - 100
+    docs = frame(spark, enumerate(texts), DOCS)
+    found = similarity_classes(docs, n_words=n_words, threshold=float(threshold), block_bytes=9000)
+    assert_same_rows(found.select("doc_id", "component_id"), roots.items())
+
+
+@pytest.mark.parametrize(("n_words", "threshold"), [(3, "0.9"), (5, "0.8")])
+def test_the_work_on_an_unconnected_crowd_grows_no_faster_than_the_crowd(
+    spark, monkeypatch, n_words, threshold
+):
+    rng, verify, sent = random.Random(1), jaccard._verify, []
+
+    def counting(visits, *rest):
+        sent.append(visits.count())
+        return verify(visits, *rest)
+
+    def work(n_copies: int) -> tuple[int, int]:
+        sent.clear()
+        copies = [(n, n, edited(rng, template, 2)) for n in range(n_copies)]
+        suspects = frame(spark, copies, f"member bigint, {DOCS}")
+        scheme = Scheme(n_words, Fraction(threshold))
+        findings = jaccard._compare(suspects, scheme, 1 << 20, every_pair=False).toArrow()
+        assert len(findings) <= 2 * len(findings["doc_id"].unique())
+        return sum(sent), sum(sent) + len(findings)
+
+    monkeypatch.setattr(jaccard, "_verify", counting)
+    template = prose(rng, 60)
+    (few_texts, few_rows), (n_texts, n_rows) = work(2000), work(8000)
+    assert n_texts <= 5 * few_texts and n_rows <= min(5 * few_rows, 8000)
+
+
 def test_every_link_is_counted_once_on_request(spark):
     texts = borderline_texts(random.Random(0))
     texts += [None, "", *texts[:40], *[text.upper() for text in texts[:20]]]

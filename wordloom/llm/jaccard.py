@@ -11,31 +11,46 @@ probes for H + 1 such agreements meets every partner, and it may choose the chea
    settles most of a corpus with one aggregation.
 3. The suspects that remain index their segments and one-deletion neighbourhoods, and allocate
    their probes by the lengths of the lists.
-4. Candidates are verified exactly, not pair by pair but in tiles of two bounded blocks of texts. A
-   crowd of near copies is first connected along a tree of its blocks, after which no two of its
-   connected members need to meet. Tiles return spanning links only.
+4. Sets that probes bring together form a group, and no candidate pair is ever written out. A group
+   is verified exactly in tiles of one or two bounded blocks of texts, which return spanning links.
+5. A group of more than a few blocks is a crowd. :mod:`wordloom.llm.crowds` settles most of its
+   members without pairing them, and only the survivors are grouped again and have their texts sent.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordloom.llm.contraction import components
+from wordloom.llm.crowds import sift, twin_links
 from wordloom.llm.shingles import ENTRY_SCHEMA, LINK_SCHEMA, SEGMENT_SCHEMA, SET_SCHEMA, Scheme
 from wordloom.naming import unique_name
-from wordloom.plans.components import connected_components
 from wordloom.plans.joins import attach, attach_measured
 from wordloom.plans.ranking import top_per_group
-from wordloom.plans.reuse import materialize, shared
+from wordloom.plans.reuse import materialize, materialize_measured, shared
 
 _MAX_TEXTS_PER_BLOCK = 256
-_TREE_FANOUT = 16
+# Up to this many blocks, sending every text to each costs less than sifting the group.
+_MAX_UNSIFTED_BLOCKS = 4
+# A sifting counts if it leaves at most this share of the texts to be sent.
+_MAX_SHARE_LEFT = 0.75
+# The list of an empty segment joins sets that have nothing in common, so it is the last resort.
+_EMPTY_SEGMENT_MARKUP = 1e12
 _DIGEST = ["n_shingles", "high", "low"]
 _LIST = ["key", "is_deletion"]
 
 
+class _Groups(NamedTuple):
+    """Sets in the blocks of their groups, and how many texts the tiles of its crowds would hold."""
+
+    members: DataFrame
+    crowd_cost: int
+
+
 def similarity_classes(
     docs: DataFrame,
     *,
@@ -54,9 +69,10 @@ def similarity_classes(
     ``count_links`` adds ``n_links``, the number of other rows that a row links with directly. That
     takes a comparison of every two different texts in a crowd, which the classes alone do not.
 
-    Null, empty and blank texts have no shingles and link with nothing. Rows that share an id are
-    one document with the links of all its texts. Rows without an id link with nothing and have no
-    component. Other columns are ignored.
+    Null, empty and blank texts have no shingles and link with nothing. A text of any length is
+    compared whole, and one beyond ``block_bytes`` fills a block. Rows that share an id are one
+    document with the links of all its texts. Rows without an id link with nothing and have no
+    component. Other columns are ignored, and an empty table gives no rows.
     """
     if n_words < 1 or not 0.5 <= threshold <= 1:
         raise ValueError("n_words must be at least 1, and threshold from 0.5 to 1")
@@ -70,7 +86,7 @@ def similarity_classes(
     findings = materialize(_compare(suspects, scheme, block_bytes, every_pair=count_links))
 
     links = findings.select("doc_id", "linked_id").union(sets.select("doc_id", "first_id"))
-    classes = attach(sets, connected_components(links).toDF("doc_id", "root"), "doc_id")
+    classes = attach(sets, components(links).toDF("doc_id", "root"), "doc_id")
     described = ["doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")]
     if not count_links:
         return classes.select(*described)
@@ -153,28 +169,38 @@ def _with_copies(suspects: DataFrame, sets: DataFrame, scheme: Scheme) -> DataFr
 def _compare(suspects: DataFrame, scheme: Scheme, block_bytes: int, every_pair: bool) -> DataFrame:
     """The findings of tiles that hold ``every_pair`` of similar sets, or enough to connect them."""
     entries = _shared_entries(suspects, scheme)
-    # A family is the sets that share most lists with the same first member: likely near copies.
-    families = entries.groupBy("member").agg(F.mode("first_member", True).alias("family"))
+    probes = materialize(_allocate_probes(entries))
+    meetings = _meetings(probes, probes.union(entries.select(*probes.columns)), _LIST)
     share = F.least(F.octet_length("text") / block_bytes + 1 / _MAX_TEXTS_PER_BLOCK, F.lit(1.0))
-    members = _in_blocks(
-        suspects.select("member", "doc_id", share.alias("share")).join(families, "member")
-    )
-    crowds = members.where(F.col("n_blocks") > 1)
-    if every_pair or crowds.isEmpty():
-        return _verify(_candidate_tiles(entries, members), suspects, scheme)
-    crowd_links = materialize(_verify(_tree_tiles(crowds), suspects, scheme))
-    members = _in_blocks(_with_connected_families(members, crowd_links))
-    return _verify(_candidate_tiles(entries, members), suspects, scheme).union(crowd_links)
+    members = suspects.select("member", share.alias("share"), F.lit(False).alias("is_connected"))
+    groups = _in_groups(members, meetings)
+    if every_pair:
+        return _verify(_tiles(groups.members), suspects, scheme)
+    return _connect(groups, suspects, scheme)
+
+
+def _connect(groups: _Groups, suspects: DataFrame, scheme: Scheme) -> DataFrame:
+    """Links that span the classes of each group. Crowds are sifted for as long as that pays."""
+    if groups.crowd_cost:
+        crowds = groups.members.where("is_crowd").select("member", "share", "group", "n_members")
+        texts = attach_measured(suspects, crowds, "member", "inner")
+        sets = texts.withColumn("shingles", scheme.shingle_hashes("text")).drop("text")
+        sifted = sift(materialize(sets), scheme.threshold)
+        survivors = _in_groups(sifted.members, _meetings(sifted.lists, sifted.lists, ["key"]))
+        if survivors.crowd_cost <= _MAX_SHARE_LEFT * groups.crowd_cost:
+            found = materialize(_connect(survivors, suspects, scheme))
+            others = _verify(_tiles(groups.members.where("NOT is_crowd")), suspects, scheme)
+            settled = sifted.links.union(twin_links(sifted.twins, found))
+            return others.union(found).unionByName(settled, allowMissingColumns=True)
+    return _verify(_tiles(groups.members), suspects, scheme)
 
 
 def _shared_entries(suspects: DataFrame, scheme: Scheme) -> DataFrame:
     """The index entries that can bring two sets together, with the lengths of their key's lists."""
     entries = suspects.select("member", "text").mapInArrow(scheme.index_entries, ENTRY_SCHEMA)
-    is_whole = ~F.col("is_deletion")
     lists = entries.groupBy("key").agg(
-        F.count_if(is_whole).alias("n_whole"),
+        F.count_if(~F.col("is_deletion")).alias("n_whole"),
         F.count_if("is_deletion").alias("n_deletions"),
-        F.min(F.when(is_whole, F.col("member"))).alias("first_member"),
     )
     can_meet = (F.col("n_whole") > 0) & (F.col("n_whole") + F.col("n_deletions") > 1)
     return materialize(attach(entries, lists.where(can_meet), "key", "inner"))
@@ -189,6 +215,7 @@ def _allocate_probes(entries: DataFrame) -> DataFrame:
     """
 
     def probe(step: int, is_deletion: bool, cost: Column) -> Column:
+        cost *= 1 + F.col("key").bitwiseAND(1) * _EMPTY_SEGMENT_MARKUP
         fields = {"step": F.lit(step), "is_deletion": F.lit(is_deletion), "cost": cost}
         return F.struct(*[value.alias(name) for name, value in fields.items()])
 
@@ -218,62 +245,50 @@ def _allocate_probes(entries: DataFrame) -> DataFrame:
     )
 
 
-def _in_blocks(members: DataFrame) -> DataFrame:
-    """Deal each family into ``n_blocks`` blocks, which their members' shares about fill."""
-    members = shared(members.select("member", "doc_id", "share", "family"))
-    sizes = members.groupBy("family").agg(F.ceil(F.sum("share")).alias("n_blocks"))
-    block = F.pmod(F.xxhash64("member"), F.col("n_blocks"))
-    return materialize(attach(members, sizes, "family").withColumn("block", block))
-
-
-def _tree_tiles(crowds: DataFrame) -> DataFrame:
-    """``(member, tile, side)``, where a tile joins a block to its parent in the family's tree."""
-    block = F.col("block")
-    children = F.sequence(block * _TREE_FANOUT + 1, (block + 1) * _TREE_FANOUT)
-    tiles = F.filter(F.array_append(children, block), lambda n: (n > 0) & (n < F.col("n_blocks")))
-    visits = crowds.select("member", "family", F.explode(tiles).alias("child"))
-    tile = F.xxhash64("family", "child")
-    return visits.select("member", tile.alias("tile"), F.lit(0).alias("side"))
-
-
-def _with_connected_families(members: DataFrame, findings: DataFrame) -> DataFrame:
-    """Make each large connected component a family of its own, marked by a negative number."""
-    roots = connected_components(findings.select("doc_id", "linked_id")).toDF("doc_id", "root")
-    root = F.coalesce("root", "doc_id")
-    rooted = shared(attach(members, roots, "doc_id").withColumn("root", root))
-    large = (
-        rooted.groupBy("root")
-        .agg((-1 - F.min("member")).alias("connected"), F.sum("share").alias("total"))
-        .where(F.col("total") > 0.25)
-    )
-    return attach(rooted, large, "root").withColumn("family", F.coalesce("connected", "family"))
+def _meetings(readers: DataFrame, listed: DataFrame, key: list[str]) -> DataFrame:
+    """``(member, reader)``: each of the ``listed`` sets with the first reader of its list."""
+    firsts = readers.groupBy(*key).agg(F.min("member").alias("reader"))
+    return attach(listed, firsts, key, "inner").select("member", "reader")
 
 
-def _candidate_tiles(entries: DataFrame, members: DataFrame) -> DataFrame:
-    """``(member, tile, side)`` such that a set shares a tile with all sets in the lists it reads.
+def _in_groups(members: DataFrame, meetings: DataFrame) -> _Groups:
+    """Group the ``members`` that ``meetings`` join, and deal them into blocks by their ``share``.
 
-    A list is joined with its families, not its sets, so a crowd makes no pairs of its members.
+    Members that are already connected with each other get blocks of their own, after the open ones.
     """
-    places = members.select("member", "family", "block", "n_blocks")
-
-    def families_in(sets: DataFrame) -> DataFrame:
-        return sets.select(*_LIST, "family", "n_blocks").distinct().toDF(*_LIST, "other", "n_other")
-
-    readers = materialize(_allocate_probes(entries).join(places, "member"))
-    listed = attach(entries.select("member", *_LIST), families_in(readers), _LIST, "inner")
-    listed = materialize(listed.join(places, "member"))
-    meetings = (
-        attach(readers, families_in(listed), _LIST, "inner")
-        .unionByName(listed)
-        .where((F.col("family") != F.col("other")) | (F.col("family") >= 0))
-        .select("member", F.xxhash64("family", "block").alias("own"), "other", "n_other")
-        .distinct()
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_other") - 1)))
+    ends = F.explode(F.array("node", "root")).alias("member")
+    groups = components(meetings).select(ends, F.col("root").alias("group")).distinct()
+    members = shared(members.select("member", "share", "is_connected").join(groups, "member"))
+    is_connected, n_open = F.col("is_connected"), F.col("n_open")
+
+    def n_blocks(among: Column) -> Column:
+        return F.ceil(F.sum(F.col("share") * among.cast("int")))
+
+    sizes = members.groupBy("group").agg(
+        F.count("*").alias("n_members"),
+        n_blocks(~is_connected).alias("n_open"),
+        n_blocks(is_connected).alias("n_connected"),
     )
-    own, other = F.col("own"), F.xxhash64("other", "block")
-    tile = F.xxhash64(F.least(own, other), F.greatest(own, other))
+    draw = F.xxhash64("member")
+    places = {
+        "block": F.when(is_connected, n_open + F.pmod(draw, "n_connected")).otherwise(
+            F.pmod(draw, n_open)
+        ),
+        "n_tiles": F.when(is_connected, n_open).otherwise(n_open + F.col("n_connected")),
+        "is_crowd": n_open > _MAX_UNSIFTED_BLOCKS,
+    }
+    placed = attach(members, sizes.where(n_open > 0), "group", "inner").withColumns(places)
+    crowd_cost = F.sum(F.when(F.col("is_crowd"), F.col("n_tiles")))
+    return _Groups(*materialize_measured(placed, crowd_cost))
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """``(member, tile, side)`` such that every open block meets every block of its group."""
+    own, other = F.col("block"), F.col("other")
+    visits = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+    tile = F.xxhash64("group", F.least(own, other), F.greatest(own, other))
     side = (own > other).cast("int") - (own < other).cast("int")
-    return meetings.select("member", tile.alias("tile"), side.alias("side"))
+    return visits.select("member", tile.alias("tile"), side.alias("side"))
 
 
 def _verify(visits: DataFrame, suspects: DataFrame, scheme: Scheme) -> DataFrame:

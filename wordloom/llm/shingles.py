@@ -11,14 +11,25 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-
-from wordloom.llm.buffers import merge_groups, mix, offsets_of, owners_of, ranges, small_batches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wordloom.llm.buffers import (
+    list_column,
+    merge_groups,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    small_batches,
+    text_slices,
+)
 from wordloom.llm.words import STRIDE, find_words, folding, hash_words, number_words
 
 SET_SCHEMA = "doc_id long, n_shingles long, high long, low long, need_even long, need_odd long"
 SEGMENT_SCHEMA = "key long, doc_id long"
 ENTRY_SCHEMA = "key long, member long, is_deletion boolean, segment int, spare int"
-LINK_SCHEMA = "doc_id long, linked_id long, member long, n_links long"
+LINK_SCHEMA = "doc_id long, linked_id long, member long, linked_member long, n_links long"
 
 _FOLDING = folding("\t\n\v\f\r")
 # Segments beyond the pigeonhole's minimum, so that a set can do without its most common ones.
@@ -76,7 +87,8 @@ class Scheme(NamedTuple):
         """The key of every segment, empty ones too, and of every segment less one shingle.
 
         A set probes only in its own band. There ``spare`` says how many of its probes, two for
-        each segment, it may leave out and still meet every partner no larger than itself.
+        each segment, it may leave out and still meet every partner no larger than itself. The last
+        bit of a key tells whether it stands for no shingle at all.
         """
         numerator, denominator = self.threshold.as_integer_ratio()
         for batch in small_batches(batches, "text"):
@@ -88,8 +100,10 @@ class Scheme(NamedTuple):
                 content = np.append(segments.content, segments.content[holder] - segments.shingles)
                 segment = np.append(np.arange(n_whole), holder)
                 owner = segments.owner[segment]
+                n_held = np.bincount(holder, minlength=n_whole)
+                is_empty = np.append(n_held == 0, n_held[holder] == 1)
                 columns = {
-                    "key": _keys(content),
+                    "key": _keys(content) & ~1 | is_empty,
                     "member": batch["member"].take(owner),
                     "is_deletion": np.arange(len(segment)) >= n_whole,
                     "segment": segments.number[segment].astype(np.int32),
@@ -97,6 +111,16 @@ class Scheme(NamedTuple):
                 }
                 yield pa.record_batch(columns)
 
+    def shingle_hashes(self, text: str) -> Column:
+        """The hashes of the distinct shingles of the column ``text``."""
+
+        @F.arrow_udf("array<long>")
+        def hashes(texts: pa.Array) -> pa.Array:
+            sets = map(self._hashed_sets, text_slices(texts))
+            return pa.concat_arrays([list_column(n, held.view(np.int64)) for held, n in sets])
+
+        return hashes(text)
+
     def verify_tile(self, tile: pa.Table) -> pa.Table:
         """Per text with a similar one in the tile: the smallest id it reaches, and its links.
 
@@ -114,6 +138,7 @@ class Scheme(NamedTuple):
             "doc_id": tile["doc_id"],
             "linked_id": tile["doc_id"].take(roots),
             "member": tile["member"],
+            "linked_member": tile["member"].take(roots),
             "n_links": (is_link & (side[:, None] == -side)) @ tile["n_copies"].to_numpy(),
         }
         return pa.table(findings).filter(is_link.any(axis=1))
