@@ -36,14 +36,16 @@ def brute_force(vectors: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize("shard_rows", [700, 5000])
+@pytest.mark.parametrize("shard_rows", [400, 5000])
 def test_recall_within_and_across_shards(spark, shard_rows):
     vectors, labels = planted_vectors()
     rows = frame(spark, zip(range(len(labels)), vectors.tolist(), labels.tolist()), EMBEDDINGS)
-    found = near_duplicate_vectors(rows, 0.93, shard_rows=shard_rows).toArrow().sort_by("vec_id")
+    found = near_duplicate_vectors(rows, 0.93, shard_bytes=shard_rows * (32 * 16 + 256))
+    found = found.toArrow().sort_by("vec_id")
     n_true, roots = brute_force(vectors, labels)
     n_found = found["n_links"].to_numpy()
     assert (n_found <= n_true).all() and n_found.sum() >= 0.99 * n_true.sum()
+    assert n_found.sum() % 2 == 0
     assert (n_true == 1).sum() > 300 and n_found[n_true == 1].mean() >= 0.98
     assert np.mean(found["component_id"].to_numpy() == roots) >= 0.99
 
@@ -66,7 +68,15 @@ def test_the_beam_widens_until_even_a_poor_graph_passes_its_audit():
         return sum(len(query) for query, _ in batches) / len(shard.units)
 
     assert len(thinned) > 1 and recall(embedding_dedup._search(shard, shard, 0.93, 32)) < 0.7
-    assert recall(embedding_dedup._audited_search(shard, shard, 0.93, 0.95)) >= 0.9
+    beam = embedding_dedup._audited_beam(shard, shard, 0.93, 0.95)
+    assert recall(embedding_dedup._search(shard, shard, 0.93, beam)) >= 0.9
+
+
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    vectors = [(1, [1.0, 0.0], 0), (2, [3.0, 4.0], 0), (3, [3.0, -4.00001], 0)]
+    rows = frame(spark, vectors, EMBEDDINGS)
+    expected = [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+    assert_same_rows(near_duplicate_vectors(rows, 0.6), expected)
 
 
 def test_odd_rows_have_defined_results(spark):

@@ -1,10 +1,11 @@
 """Near-duplicate embeddings, found with a small-world graph per shard.
 
-Equal vectors are counted and indexed once. The distinct vectors of a label are dealt into shards of
-bounded size, each of which gets its graph in one task. Every vector then queries every shard of its
-label, one task for each two shards. The task first audits the graph against brute force and doubles
-the beam until the audit passes. It verifies what it finds in double precision, and returns counts
-and spanning links rather than pairs. The links of all tasks are united into components.
+Equal vectors are counted and indexed once. The distinct vectors of a label are dealt into shards
+that fill a task's memory, and each shard gets its graph in one task. Every vector then queries
+every shard of its label. A task loads one graph, audits it against brute force, doubling the beam
+until the audit passes, and runs a large lot of bare query vectors past it. What it finds is
+verified in double precision. A vector with few partners reports them; one in a crowd reports counts
+and a spanning link instead of pairs. The links of all tasks are united into components.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from pyspark.sql import types as T
 
 from wordloom.llm.buffers import list_column, merge_groups, offsets_of
 from wordloom.llm.columns import identity
+from wordloom.llm.contraction import components
 from wordloom.llm.hnsw import DEGREE, Layers, build_layers, range_search
-from wordloom.plans.components import connected_components
 from wordloom.plans.joins import attach, attach_measured
 from wordloom.plans.reuse import materialize
 
@@ -30,7 +31,16 @@ _AUDIT_QUERIES = 200
 # The graph is walked in single precision, so it reports a little more than is asked for.
 _ROUNDING = 1e-4
 _KEY = ["high", "low"]
-_FINDINGS = "high long, low long, vec_id long, linked_id long, n_links long"
+# A vector in a graph takes this many bytes per component, and its links this many.
+_COMPONENT_BYTES, _LINK_BYTES = 16, 8 * DEGREE
+# A bare vector takes about a quarter of that, so a task has room for this many shards of queries.
+_SHARDS_PER_LOT = 4
+_QUERIES_AT_ONCE = 8192
+# A vector with more partners than this in one shard is in a crowd there.
+_MAX_LISTED = 32
+_END = ["node", "vec_id", "n_copies", "shard"]
+# A row is a pair, or else a node's number of links in crowds and an id that they connect it with.
+_FINDINGS = [*_END, *(f"other_{name}" for name in _END), "n_links"]
 
 
 class _Shard(NamedTuple):
@@ -43,18 +53,18 @@ class _Shard(NamedTuple):
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, threshold: float, *, recall: float = 0.95, shard_rows: int = 8192
+    embeddings: DataFrame, threshold: float, *, recall: float = 0.95, shard_bytes: int = 128 << 20
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for each row of ``(vec_id, embedding, label)``.
 
     Rows of equal label link if their cosine is ``threshold`` or more, ties included; no pair below
     it is ever linked. Every graph is searched so that it finds the share ``recall`` of the pairs
     in its audit, and a pair is sought from both ends. ``component_id`` is the smallest id reachable
-    by links, and that row is ``kept``.
+    by links, and that row is ``kept``. A graph and its vectors take about ``shard_bytes``.
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero or holds
     a null or non-finite value. Vectors of different lengths never link. Repeated rows are copies
-    that link with each other. Other columns are ignored.
+    that link with each other. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1 or not 0 < recall <= 1:
         raise ValueError("threshold and recall must be above 0 and at most 1")
@@ -71,17 +81,14 @@ def near_duplicate_vectors(
         identity(label, F.size(vector)).alias("group"),
         vector,
     )
-    index = _build_index(rows.where(F.col("key").isNotNull()), shard_rows)
-    findings = _query_every_shard(index, threshold, recall)
-
-    own_copies = index.select(*_KEY, "vec_id", (F.col("n_copies") - 1).alias("n_links"))
-    totals = (
-        own_copies.unionByName(findings.drop("linked_id"))
-        .groupBy(*_KEY, F.col("vec_id").alias("node"))
-        .agg(F.sum("n_links").alias("n_links"))
-        .where(F.col("n_links") > 0)
-    )
-    linked = attach(totals, connected_components(findings.select("vec_id", "linked_id")), "node")
+    index = _build_index(rows.where(F.col("key").isNotNull()), shard_bytes)
+    links = materialize(_counted_once(_query_every_shard(index, threshold, recall)))
+
+    totals = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    n_links = F.zeroifnull("n_links") + F.col("n_copies") - 1
+    totals = index.join(totals, "node", "left").where(n_links > 0)
+    totals = totals.select(*_KEY, F.col("vec_id").alias("node"), n_links.alias("n_links"))
+    linked = attach(totals, components(links.select("vec_id", "other_vec_id")), "node")
     component = F.coalesce("root", "node", "vec_id")
     return attach(rows.select("vec_id", "key.*"), linked, _KEY).select(
         "vec_id",
@@ -91,14 +98,16 @@ def near_duplicate_vectors(
     )
 
 
-def _build_index(rows: DataFrame, shard_rows: int) -> DataFrame:
+def _build_index(rows: DataFrame, shard_bytes: int) -> DataFrame:
     """One stored row per distinct vector, with its shard and its ``links`` in every layer."""
     distinct = materialize(
         rows.groupBy("key", "group", "embedding")
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n_copies"))
         .select("key.*", "group", "embedding", "vec_id", "n_copies")
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    sizes = distinct.groupBy("group").agg(F.ceil(F.count("*") / shard_rows).alias("n_shards"))
+    n_bytes = F.sum(F.size("embedding") * _COMPONENT_BYTES + _LINK_BYTES)
+    sizes = distinct.groupBy("group").agg(F.ceil(n_bytes / shard_bytes).alias("n_shards"))
     shard = F.pmod("high", F.col("n_shards"))
     sharded = attach_measured(distinct, sizes, "group").withColumn("shard", shard)
 
@@ -116,51 +125,78 @@ def _build_index(rows: DataFrame, shard_rows: int) -> DataFrame:
 
 
 def _query_every_shard(index: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """Per vector and shard in which it has partners: their number, and one id it connects with."""
+    """The findings of one task for each graph and lot of queries."""
+
+    def search(nodes: pa.Table, queries: pa.Table) -> pa.Table:
+        rows = [np.empty((0, len(_FINDINGS)), np.int64)]
+        if len(nodes) and len(queries):
+            rows += _findings(_in_graph_order(nodes), queries.sort_by("low"), threshold, recall)
+        return pa.table(dict(zip(_FINDINGS, np.concatenate(rows).T)))
+
+    def up_to(end: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), end - 1))
+
+    task, n_shards = ["group", "host", "lot"], F.col("n_shards")
+    graphs = index.withColumn("lot", up_to(F.ceil(n_shards / _SHARDS_PER_LOT)))
+    graphs = graphs.withColumn("host", F.col("shard"))
+    queries = index.drop("links").withColumn("host", up_to(n_shards))
+    queries = queries.withColumn("lot", F.floor(F.col("shard") / _SHARDS_PER_LOT))
+    # Renaming keeps apart the columns that both sides have from the same table.
+    meetings = graphs.groupBy(*task).cogroup(queries.toDF(*queries.columns).groupBy(*task))
+    return materialize(meetings.applyInArrow(search, ", ".join(f"{n} long" for n in _FINDINGS)))
+
+
+def _findings(
+    nodes: pa.Table, queries: pa.Table, threshold: float, recall: float
+) -> Iterator[np.ndarray]:
+    """Pairs, with 0 for ``n_links``, and counts for both ends of the links of crowded queries.
+
+    A crowded query counts only its partners of higher ``node``, and names the shard that it has
+    thereby settled. The counts of the host's own nodes have -1 there.
+    """
+    host = _load(nodes)
+    sample = _measured(_matrix(queries[:_AUDIT_QUERIES]))
+    beam = _audited_beam(sample, host, threshold, recall)
+    hosts, guests = (np.column_stack([side[name] for name in _END]) for side in (nodes, queries))
+    (host_nodes, _, host_copies, _), roots = hosts.T, np.arange(len(nodes))
+    n_links = np.zeros(len(nodes), np.int64)
+    for first in range(0, len(queries), _QUERIES_AT_ONCE):
+        some = _measured(_matrix(queries[first : first + _QUERIES_AT_ONCE]))
+        for query, found in _search(some, host, threshold, beam):
+            is_crowded = np.bincount(query)[query] > _MAX_LISTED
+            pairs = np.hstack([guests[first + query[~is_crowded]], hosts[found[~is_crowded]]])
+            yield np.pad(pairs, ((0, 0), (0, 1)))
+            for crowded in np.unique(query[is_crowded]):
+                node, _, n_copies, _ = guest = guests[first + crowded]
+                partners = found[(query == crowded) & (host_nodes[found] > node)]
+                if len(partners):
+                    n_links[partners] += n_copies
+                    roots = merge_groups(roots, partners[1:], partners[:-1])
+                    yield np.array([[*guest, *hosts[partners[0]], host_copies[partners].sum()]])
+    settling_nothing = np.column_stack([hosts[roots, :-1], np.full(len(nodes), -1)])
+    yield np.column_stack([hosts, settling_nothing, n_links])[n_links > 0]
+
+
+def _counted_once(findings: DataFrame) -> DataFrame:
+    """``(node, vec_id, other_vec_id, n_links)``, with every link counted once at each of its ends.
+
+    A pair that both ends found counts once, and not at all if it is in its lower end's crowd.
+    """
+    one, other = (F.struct(*[F.col(side + n).alias(n) for n in _END]) for side in ("", "other_"))
+    crowds = findings.where(F.col("n_links") > 0)
+    pairs = findings.where((F.col("n_links") == 0) & (one != other))
+    pairs = pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+    is_counted = (pairs.a.node == F.col("node")) & (pairs.b.shard == F.col("other_shard"))
+    settled = crowds.select("node", "other_shard").toDF("node", "other_shard")
+    ends = pairs.distinct().join(settled, is_counted, "left_anti").selectExpr(
+        "inline(array(struct(a, b), struct(b AS a, a AS b)))"
+    )
+    counted = crowds.select("node", "vec_id", "other_vec_id", "n_links")
+    return counted.union(ends.select("a.node", "a.vec_id", "b.vec_id", "b.n_copies"))
 
-    def search(nodes: pa.Table) -> pa.Table:
-        nodes = _in_graph_order(nodes)
-        n_first = int(np.sum(nodes["shard"].to_numpy() == nodes["shard"][0].as_py()))
-        # Where a shard meets itself, both sides are the same rows.
-        offset = n_first % len(nodes)
-        one = _load(nodes[:n_first])
-        other = _load(nodes[offset:]) if offset else one
-        is_link = np.zeros((n_first, len(nodes) - offset), bool)
-        for query, node in _audited_search(one, other, threshold, recall):
-            is_link[query, node] = True
-            if not offset:
-                is_link[node, query] = query != node
-        if offset:
-            for query, node in _audited_search(other, one, threshold, recall):
-                is_link[node, query] = True
-        return _summarize(nodes, is_link, offset)
-
-    visits = index.withColumn("host", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
-    meetings = visits.groupBy("group", F.least("shard", "host"), F.greatest("shard", "host"))
-    return materialize(meetings.applyInArrow(search, _FINDINGS))
-
-
-def _summarize(nodes: pa.Table, is_link: np.ndarray, offset: int) -> pa.Table:
-    """The findings of a task, from the links between its first rows and those from ``offset``."""
-    ids, n_copies = nodes["vec_id"].to_numpy(), nodes["n_copies"].to_numpy()
-    by_id = np.argsort(ids)
-    rank, roots, n_links = np.argsort(by_id), np.arange(len(ids)), np.zeros(len(ids), np.int64)
-    for first in range(0, len(is_link), 128):
-        left, right = np.nonzero(is_link[first : first + 128])
-        left, right = left + first, right + offset
-        np.add.at(n_links, left, n_copies[right])
-        if offset:
-            np.add.at(n_links, right, n_copies[left])
-        roots = merge_groups(roots, rank[left], rank[right])
-    findings = {name: nodes[name] for name in (*_KEY, "vec_id")}
-    findings |= {"linked_id": ids[by_id[roots[rank]]], "n_links": n_links}
-    return pa.table(findings).filter(n_links > 0)
-
-
-def _audited_search(
-    queries: _Shard, host: _Shard, threshold: float, recall: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """:func:`_search` with the narrowest beam that reaches ``recall`` on both kinds of probes."""
+
+def _audited_beam(queries: _Shard, host: _Shard, threshold: float, recall: float) -> int:
+    """The narrowest beam that reaches ``recall`` on both kinds of probes."""
     beam = _FIRST_BEAM
     for probes in _audit_probes(queries, host, threshold):
         cosines = probes.vectors @ host.vectors.T / np.outer(probes.lengths, host.lengths)
@@ -172,7 +208,7 @@ def _audited_search(
             if min(by_probe, n_found.sum() / n_true.sum()) >= recall:
                 break
             beam *= 2
-    return _search(queries, host, threshold, beam)
+    return beam
 
 
 def _audit_probes(queries: _Shard, host: _Shard, threshold: float) -> Iterator[_Shard]:
