@@ -64,3 +64,12 @@ def test_the_filter_learns_from_every_label(spark, tmp_path):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path, documents=[], labels=[]))
     assert result.columns == ["doc_id", "source", "n_tokens", "ids"] and result.isEmpty()
+
+
+def test_a_whole_run_encodes_what_the_stages_keep(spark, tmp_path):
+    rng = random.Random(0)
+    texts = [prose(rng, 50) for _ in range(20)]
+    rows = [(n, text, None, "only", None) for n, text in enumerate(texts * 2)]
+    result = corpus_pipeline.run(spark, write_tables(tmp_path, documents=rows, labels=[]))
+    decoded = result.select("doc_id", recipe.load_tokenizer(spark).decode("ids").cast("string"))
+    assert_same_rows(decoded, enumerate(texts))

@@ -182,7 +182,8 @@ def _stitch(chunks: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
 
     in_text = Window.partitionBy("key").orderBy("chunk_no")
     certain = F.filter(F.lag("found").over(in_text), lambda at: at > _MAX_FALSE_END)
-    agreed = F.array_min(F.array_intersect(F.transform(certain, lambda at: at - chunk_chars), "found"))
+    from_before = F.transform(certain, lambda at: at - chunk_chars)
+    agreed = F.array_min(F.array_intersect(from_before, "found"))
     last_stitched = F.max(F.when(F.col("start").isNotNull(), F.col("chunk_no"))).over(in_text)
     stitches = (
         chunks.select("key", "chunk_no", boundaries_in_overlaps("chunk").alias("found"))

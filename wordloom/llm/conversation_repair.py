@@ -168,7 +168,7 @@ def _outline(turn: Column) -> Column:
 
 
 def _with_cut_states(parts: DataFrame, grammar: Grammar) -> DataFrame:
-    """Add the turn ``before`` each part, and its ``first_state`` and ``last_state`` when repaired."""
+    """Add the turn ``before`` each part, and its repair's ``first_state`` and ``last_state``."""
     crossings_type = to_arrow_type(T.DataType.fromDDL(_CROSSINGS))
 
     @F.arrow_udf(_CROSSINGS)
@@ -192,14 +192,13 @@ def _with_cut_states(parts: DataFrame, grammar: Grammar) -> DataFrame:
                 state = step.target
 
     in_order = Window.partitionBy("key").orderBy("part")
+    is_last = F.lead("part").over(in_order).isNull()
     summaries = parts.select(
         "key",
         "part",
         crossings(_signs()).alias("crossings"),
         _outline(F.element_at("turns", -1)).alias("before"),
-    ).withColumns(
-        {"before": F.lag("before").over(in_order), "is_last": F.lead("part").over(in_order).isNull()}
-    )
+    ).withColumns({"before": F.lag("before").over(in_order), "is_last": is_last})
     states = [F.lit(EMPTY).alias(name) for name in ("first_state", "last_state")]
     schema = summaries.select("key", "part", "before", *states).schema.toNullable()
     return attach_measured(parts, _stream_parts(summaries, "key", settle, schema), ["key", "part"])

@@ -42,7 +42,8 @@ def with_fingerprint(
     K-mers overhang both ends, so every word lies in ``k`` of them and short texts need no special
     case. The whole text counts, whatever its length. Texts with the same words in the same order
     have the same fingerprint; null, empty and blank texts share one. Every row is kept, repeated
-    or not, with its other columns; a column named like ``output`` is replaced.
+    or not, with its other columns; a column named like ``output`` is replaced. An empty table stays
+    empty.
     """
     if min(k, tuple_size, n_tuples) < 1:
         raise ValueError("k, tuple_size and n_tuples must be at least 1")

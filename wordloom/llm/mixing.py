@@ -85,7 +85,8 @@ def plan_mix(
 
     Null texts and sizes count 0, and the null source is a source like any other. A source without
     size or weight gets no copies. Rows equal in id and size, null ids too, share their draw. Every
-    row is kept with its other columns, but one named like ``output`` is replaced.
+    row is kept with its other columns, but one named like ``output`` is replaced. A text of any
+    length is counted whole, and an empty table stays empty.
     """
     own_size, key, quota = (unique_name(label) for label in ("size", "key", "quota"))
     measure = word_count("text") if size is None else F.zeroifnull(column(size)).cast("long")

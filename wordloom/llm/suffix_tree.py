@@ -41,7 +41,7 @@ class SuffixTree:
         """For each two different places, the number of symbols from there on that agree."""
         low, high = np.sort([self.ranks[one], self.ranks[other]], axis=0)
         level = np.frexp(high - low)[1] - 1
-        return np.minimum(self._shallowest[level, low], self._shallowest[level, high - (1 << level)])
+        return self._shallowest[level, [low, high - (1 << level)]].min(axis=0)
 
 
 def _grow(text: list[int]) -> _Tree:
@@ -78,7 +78,7 @@ def _grow(text: list[int]) -> _Tree:
 
 
 def _euler_tour(tree: _Tree, root: int) -> np.ndarray:
-    """The nodes that a walk around the tree comes to. Move ``2v`` enters v, ``2v + 1`` leaves it."""
+    """The nodes on a walk around the tree. Move ``2v`` enters v, ``2v + 1`` leaves it."""
     parents, children = tree.parents, tree.children
     is_first = np.diff(parents, prepend=-1) != 0
     moves = np.arange(2 * len(tree.depths))

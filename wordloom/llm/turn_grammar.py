@@ -90,8 +90,8 @@ class Grammar:
             steps.append(Step(PROMPTED, surcharge, (Edit(KEEP),)))
         for inserted in ((), (Edit(INSERT, _due(state)[0]),)):
             role, target = _due(_due(state)[1] if inserted else state)
-            edit, cost = (Edit(KEEP), 0) if initial == role[0] else (Edit(REROLE, role), costs.rerole)
-            cost += surcharge + costs.insert * len(inserted)
+            edit = Edit(KEEP) if initial == role[0] else Edit(REROLE, role)
+            cost = costs.insert * len(inserted) + costs.rerole * (edit.kind == REROLE) + surcharge
             steps.append(Step(target, cost, (*inserted, edit)))
         return sorted(steps, key=lambda step: [edit.kind for edit in step.label])
 
