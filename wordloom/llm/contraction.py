@@ -18,12 +18,13 @@ from wordloom.plans.reuse import materialize_counted
 def components(links: DataFrame, links_per_task: int = 1 << 20) -> DataFrame:
     """Like :func:`connected_components`, for two columns of long ids.
 
-    Each task first contracts a bounded range of the links to stars. That settles most clusters, so
-    the passes over the whole table, each of several shuffles, have little or nothing left to do.
+    Each task first contracts a bounded range of the links to stars, which leaves a node one link in
+    place of all that it has to smaller ones. So the passes over the whole table, each of several
+    shuffles, have little or nothing left to do.
     """
     ends = links.select(F.least(*links.columns), F.greatest(*links.columns)).toDF("low", "high")
     edges, n_edges = materialize_counted(ends.where("low <> high").distinct())
-    ranged = edges.repartitionByRange(math.ceil(n_edges / links_per_task) or 1, "low", "high")
+    ranged = edges.repartitionByRange(math.ceil(n_edges / links_per_task) or 1, "high", "low")
     return connected_components(ranged.mapInArrow(_stars, "node long, root long"))
 
 

@@ -70,7 +70,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of documents linked by 90% of their three-word shingles."""
-    return similarity_classes(read_documents(spark, data_dir), n_words=3, threshold=0.9)
+    with recipe.small_batches(spark):
+        return similarity_classes(read_documents(spark, data_dir), n_words=3, threshold=0.9)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,19 +36,26 @@ def load_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
     return Tokenizer.from_file(spark, os.path.join(folder, VOCABULARY_FILE))
 
 
-def in_small_batches(rows: DataFrame) -> DataFrame:
-    """``rows``, computed in small Arrow batches even in a session that has set no size for them.
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[bool]:
+    """Give a session that has set no size for its Arrow batches a small one, for the enclosed work.
 
-    Such a session has the size only while the rows are stored, and is then left as it was.
+    Tells whether it did. Afterwards the session is as it was.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(BATCH_BYTES_SETTING, None) is not None:
-        return rows
-    settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is not None:
+        yield False
+        return
+    spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     try:
-        return materialize(rows)
+        yield True
     finally:
-        settings.unset(BATCH_BYTES_SETTING)
+        spark.conf.unset(BATCH_BYTES_SETTING)
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, stored at once if only that lets them be computed in :func:`small_batches`."""
+    with small_batches(rows.sparkSession) as is_temporary:
+        return materialize(rows) if is_temporary else rows
 
 
 def token_digests(tokenizer: Tokenizer, ids: str) -> list[Column]:
