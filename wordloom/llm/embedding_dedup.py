@@ -35,7 +35,7 @@ _KEY = ["high", "low"]
 _COMPONENT_BYTES, _LINK_BYTES = 16, 8 * DEGREE
 # A bare vector takes about a quarter of that, so a task has room for this many shards of queries.
 _SHARDS_PER_LOT = 4
-_QUERIES_AT_ONCE = 8192
+_ROWS_AT_ONCE = 8192
 # A vector with more partners than this in one shard is in a crowd there.
 _MAX_LISTED = 32
 _END = ["node", "vec_id", "n_copies", "shard"]
@@ -160,8 +160,8 @@ def _findings(
     hosts, guests = (np.column_stack([side[name] for name in _END]) for side in (nodes, queries))
     (host_nodes, _, host_copies, _), roots = hosts.T, np.arange(len(nodes))
     n_links = np.zeros(len(nodes), np.int64)
-    for first in range(0, len(queries), _QUERIES_AT_ONCE):
-        some = _measured(_matrix(queries[first : first + _QUERIES_AT_ONCE]))
+    for first in range(0, len(queries), _ROWS_AT_ONCE):
+        some = _measured(_matrix(queries[first : first + _ROWS_AT_ONCE]))
         for query, found in _search(some, host, threshold, beam):
             is_crowded = np.bincount(query)[query] > _MAX_LISTED
             pairs = np.hstack([guests[first + query[~is_crowded]], hosts[found[~is_crowded]]])
@@ -199,8 +199,7 @@ def _audited_beam(queries: _Shard, host: _Shard, threshold: float, recall: float
     """The narrowest beam that reaches ``recall`` on both kinds of probes."""
     beam = _FIRST_BEAM
     for probes in _audit_probes(queries, host, threshold):
-        cosines = probes.vectors @ host.vectors.T / np.outer(probes.lengths, host.lengths)
-        n_true = (cosines >= threshold).sum(axis=1)
+        n_true = _count_partners(probes, host, threshold)
         while n_true.any() and beam < len(host.vectors):
             hits = [query for query, _ in _search(probes, host, threshold, beam)]
             n_found = np.bincount(np.concatenate(hits), minlength=len(n_true))
@@ -211,6 +210,16 @@ def _audited_beam(queries: _Shard, host: _Shard, threshold: float, recall: float
     return beam
 
 
+def _count_partners(probes: _Shard, host: _Shard, threshold: float) -> np.ndarray:
+    """By brute force, a slice of the host at a time."""
+    n_partners = np.zeros(len(probes.vectors), np.int64)
+    for first in range(0, len(host.vectors), _ROWS_AT_ONCE):
+        vectors, lengths = (side[first : first + _ROWS_AT_ONCE] for side in host[:2])
+        cosines = probes.vectors @ vectors.T / np.outer(probes.lengths, lengths)
+        n_partners += (cosines >= threshold).sum(axis=1)
+    return n_partners
+
+
 def _audit_probes(queries: _Shard, host: _Shard, threshold: float) -> Iterator[_Shard]:
     """A sample of the queries, then vectors barely in range of a sample of the host's.
 
