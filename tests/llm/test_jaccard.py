@@ -22,6 +22,7 @@ from tests.llm.support import (
 from tests.support.comparing import assert_same_rows, assert_same_table, rows_of
 from tests.support.frames import frame
 from wordloom.llm import jaccard, queries
+from wordloom.llm.contraction import components
 from wordloom.llm.jaccard import drop_near_duplicates, similarity_classes
 from wordloom.llm.shingles import Scheme
 from wordloom.llm.statements import SIMILAR_DOCUMENTS_SQL
@@ -118,6 +119,15 @@ def test_the_work_on_an_unconnected_crowd_grows_no_faster_than_the_crowd(
     assert n_texts <= 5 * few_texts and n_rows <= min(5 * few_rows, 8000)
 
 
+@pytest.mark.parametrize("links_per_task", [40, 1000])
+def test_components_do_not_depend_on_the_ranges_that_tasks_contract(spark, links_per_task):
+    rng = random.Random(0)
+    links = [(rng.randrange(-150, 150), rng.randrange(-150, 150)) for _ in range(160)]
+    rows = frame(spark, [*links, (None, 1), (2, 2)], "one bigint, other bigint")
+    expected = smallest_reachable(range(-150, 150), links).items()
+    assert_same_rows(components(rows, links_per_task), [x for x in expected if x[0] != x[1]])
+
+
 def test_every_link_is_counted_once_on_request(spark):
     texts = borderline_texts(random.Random(0))
     texts += [None, "", *texts[:40], *[text.upper() for text in texts[:20]]]

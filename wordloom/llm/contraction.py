@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from wordloom.llm.buffers import merge_groups
 from wordloom.plans.components import connected_components
-from wordloom.plans.reuse import materialize_counted
+from wordloom.plans.reuse import materialize, materialize_counted
+
+_STARS = "node long, root long"
 
 
 def components(links: DataFrame, links_per_task: int = 1 << 20) -> DataFrame:
@@ -20,16 +22,18 @@ def components(links: DataFrame, links_per_task: int = 1 << 20) -> DataFrame:
 
     Each task first contracts a bounded range of the links to stars, which leaves a node one link in
     place of all that it has to smaller ones. So the passes over the whole table, each of several
-    shuffles, have little or nothing left to do.
+    shuffles, have little left to do, and nothing if there is only one range.
     """
     ends = links.select(F.least(*links.columns), F.greatest(*links.columns)).toDF("low", "high")
     edges, n_edges = materialize_counted(ends.where("low <> high").distinct())
-    ranged = edges.repartitionByRange(math.ceil(n_edges / links_per_task) or 1, "high", "low")
-    return connected_components(ranged.mapInArrow(_stars, "node long, root long"))
+    if n_edges <= links_per_task:
+        return materialize(edges.coalesce(1).mapInArrow(_stars, _STARS))
+    ranged = edges.repartitionByRange(math.ceil(n_edges / links_per_task), "high", "low")
+    return connected_components(ranged.mapInArrow(_stars, _STARS))
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.array([batch["low"], batch["high"]]) for batch in batches]
     nodes, numbers = np.unique(np.hstack([np.empty((2, 0), np.int64), *ends]), return_inverse=True)
     roots = merge_groups(np.arange(len(nodes)), *numbers.reshape(2, -1))
-    yield pa.record_batch({"node": nodes, "root": nodes[roots]})
+    yield pa.record_batch({"node": nodes, "root": nodes[roots]}).filter(nodes != nodes[roots])
