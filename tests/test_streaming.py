@@ -66,6 +66,15 @@ def test_averages_follow_the_stream_and_only_changed_words_are_written(spark, wa
     )
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_repeated_micro_batch_counts_once_in_a_table_that_it_moved_into_buckets(warehouse):
+    feed = Feed(warehouse, "corpus_lines", lambda s: corpus.maintain_averages(warehouse, s, "t"))
+    feed.deliver(line(1, 1, "w w still"))
+    feed.deliver(line(1, 2, "w"), line(2, 1, "w w"))
+    assert warehouse.keyed_table("t").buckets()
+    assert_same_rows(warehouse.read("t"), [("w", 5, 2, 2.5, 1), ("still", 1, 1, 1.0, 0)])
+
+
 @pytest.mark.parametrize("job", [corpus.maintain_averages, corpus.maintain_daily_top_words])
 def test_streamed_lines_are_split_once_and_never_reach_python(warehouse, monkeypatch, job):
     plans = []
