@@ -10,7 +10,7 @@ def unique_name(label: str) -> str:
 
 
 def unused_name(name: str, taken: Iterable[str]) -> str:
-    """``name``, lengthened until no column ``taken`` has it. Plans stay the same from run to run."""
+    """``name``, lengthened until no column ``taken`` has it. It is the same in every run."""
     lowered = {other.lower() for other in taken}
     while name.lower() in lowered:
         name += "_"
