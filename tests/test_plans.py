@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -21,7 +23,12 @@ from wordloom.plans.factorization import truncated_svd
 from wordloom.plans.grid import COLUMN, ROW, Grid, Update
 from wordloom.plans.joins import attach, restrict
 from wordloom.plans.ranking import number_rows, running_totals, top_per_group
-from wordloom.plans.reuse import materialize_counted, shared
+from wordloom.plans.reuse import (
+    SHUFFLE_CLEANUP_SETTING,
+    materialize_counted,
+    releasing_shuffles,
+    shared,
+)
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -210,6 +217,24 @@ def test_factors_that_have_not_converged_are_never_returned(spark, each_factor):
         truncated_svd(matrix, 2, spare=0, each_factor=each_factor, max_passes=2)
 
 
+@pytest.mark.parametrize("setting", [None, "false"])
+def test_a_stored_pass_leaves_no_shuffle_files_and_the_session_as_it_was(spark, configure, setting):
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for disk in disks for file in Path(disk).glob("*/shuffle_*.data")}
+
+    configure({SHUFFLE_CLEANUP_SETTING: setting} if setting else {})
+    before = shuffle_files()
+    with releasing_shuffles(spark):
+        stored, _ = materialize_counted(spark.range(1000).repartition("id"))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert shuffle_files() <= before and spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) == setting
+    assert_same_rows(stored, [(n,) for n in range(1000)])
+
+
 def test_concurrent_jobs_keep_their_order_and_report_failure(spark):
     assert run_concurrently(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
