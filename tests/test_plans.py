@@ -171,6 +171,16 @@ def test_leading_singular_triples(spark, spectrum):
     assert np.linalg.norm(dense @ v / factors.singular_values - u, axis=0).max() < 0.01
 
 
+def test_slowly_falling_singular_values_take_few_passes(spark):
+    # A pass leaves 0.68 of the error; without a shift it would leave 0.81.
+    spectrum = [1.0] + [0.9] * 8
+    entries = [(n, n, value) for n, value in enumerate(spectrum)]
+    matrix = frame(spark, entries, "row int, column int, weight double")
+    factors = truncated_svd(matrix, 1, spare=5, max_passes=10)
+    assert factors.singular_values == pytest.approx([1], abs=0.001)
+    assert abs(dict(rows_of(factors.columns))[0][0]) > 0.995
+
+
 def test_passes_over_a_grid_need_the_matrix_no_more(spark, tmp_path):
     dense = np.random.default_rng(0).normal(size=(30, 50))
     dense[dense < 0.5] = 0
