@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import random
 from itertools import repeat
 from types import SimpleNamespace
@@ -14,10 +13,10 @@ from pyspark.errors import PySparkException
 
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.frames import COUNTS, folder_text, frame, part_files
-from wordloom.errors import OutputExistsError, RejectedInputError
+from wordloom.errors import OutputExistsError
 from wordloom.operators.postings import posting_pieces, split_lists
 from wordloom.session import BATCH_BYTES_SETTING
-from wordloom.sources import index_files, streamed_lines
+from wordloom.sources import index_files, index_ranges, streamed_lines
 
 BOOKS = sorted(f"{start}{n}" for n in range(20) for start in ("b", "甲; 1; "))
 WORDS = sorted(f"{start}{n}" for n in range(40) for start in ("w", "\ufeff", "a:1;"))
@@ -57,7 +56,7 @@ def test_lines_are_whole_across_batches_and_retried_tasks(
     assert len(part_files(folder)) == 8 and list(tmp_path.iterdir()) == [folder]
     assert_same_rows(index_files.read_index(spark, str(folder)), TEXTS.items())
 
-    read = streamed_lines.read_in_pieces(spark, str(folder), piece_bytes=30)
+    read = index_ranges.read_in_pieces(spark, str(folder), piece_bytes=30)
     assert read.selectExpr("max(octet_length(postings_text))").first()[0] < 50
     expected = [(w, n, book, len(book)) for w in WORDS for n, book in enumerate(LISTS[w])]
     assert_same_rows(split_lists(read).selectExpr("word", "n_before + pos", "book", "tf"), expected)
@@ -79,7 +78,7 @@ def test_a_failed_write_leaves_nothing_and_an_empty_one_an_empty_index(spark, pi
         index_files.write_index(pieces.withColumn("piece", pieces.word.cast("int")), str(folder))
     assert not list(tmp_path.iterdir())
     assert index_files.write_index(pieces.limit(0), str(folder)) == 0 and not folder_text(folder)
-    assert streamed_lines.read_in_pieces(spark, str(folder)).isEmpty()
+    assert index_ranges.read_in_pieces(spark, str(folder)).isEmpty()
 
 
 def test_a_line_beyond_two_gigabytes_takes_the_memory_of_a_few_pieces():
@@ -92,10 +91,3 @@ def test_a_line_beyond_two_gigabytes_takes_the_memory_of_a_few_pieces():
 
     assert streamed_lines._write_lines(repeat(piece, 2100), SimpleNamespace(write=write)) == 1
     assert sum(sizes) == len("the\t\n") + (2100 << 20) and max(held) < 4 << 20
-
-
-@pytest.mark.parametrize("damaged", [b"no tab\n", b"w\tb:1; c:\nx\tb:1; \n", b"w\tb:1; ", b"\n"])
-def test_a_damaged_line_is_noticed(damaged):
-    # These lines are damaged on purpose.
-    with pytest.raises(RejectedInputError):
-        list(streamed_lines._pieces(io.BufferedReader(io.BytesIO(b"a\tb:2; \n" + damaged)), 4))

@@ -17,6 +17,7 @@ from wordloom.operators import reports
 from wordloom.operators.cells import FAMILY, QUALIFIER
 from wordloom.operators.segmentation import DEFAULT_MAX_WORD_CHARS
 from wordloom.sources.index_files import DEFAULT_SHARDS, find_in_shards, read_raw_index_lines
+from wordloom.sources.index_ranges import read_cut_lines
 from wordloom.sources.text_folder import read_text_folder
 from wordloom.sources.warehouse import Warehouse
 from wordloom.streaming import running
@@ -184,10 +185,18 @@ def repair(
 
 
 def extend_index(
-    warehouse: Warehouse, old_index: str, corpus: str, new_index: str, strict: bool = False
+    warehouse: Warehouse,
+    old_index: str,
+    corpus: str,
+    new_index: str,
+    strict: bool = False,
+    piece_bytes: int = 0,
 ) -> JobReport:
-    """Add a corpus to existing index files and write the result to a new folder."""
-    index_lines = read_raw_index_lines(warehouse.spark, old_index)
+    """Add a corpus to index files, read by lines or in pieces, and write them to a new folder."""
+    if piece_bytes:
+        index_lines = read_cut_lines(warehouse.spark, old_index, piece_bytes)
+    else:
+        index_lines = read_raw_index_lines(warehouse.spark, old_index)
     lines = _read_corpus(warehouse, corpus)
     return maintenance.extend_index(warehouse, index_lines, lines, new_index, strict=strict)
 

@@ -17,8 +17,8 @@ NULL_MARKER = "\\N"
 
 # A book may hold "; " but no colon, so a posting ends at the first "; " after its colon.
 # Possessive repetition keeps the matcher from recursing once per posting on long lines.
-_POSTING = r"[^:]++:[0-9]{1,9}; "
-_INDEX_LINE = rf"\A[^\t]++\t(?:{_POSTING})++\z"
+POSTING = r"[^:]++:[0-9]{1,9}; "
+_INDEX_LINE = rf"\A[^\t]++\t(?:{POSTING})++\z"
 
 
 def keyed_line(word: Column | str, value: Column | str) -> Column:

@@ -103,13 +103,17 @@ def sparse_matrix(counts: DataFrame, numbers: Dictionaries) -> DataFrame:
 
 
 def screen_index_lines(lines: DataFrame) -> Screened:
-    """Reject, as a whole, every ``raw_line`` that is not a word, a tab and whole postings."""
+    """Reject, as a whole, every ``raw_line`` that is not a word, a tab and whole postings.
+
+    Where long lines come in pieces, those marked ``in_damaged_line`` are rejected too.
+    """
     line = F.col("raw_line")
+    is_marked = F.col("in_damaged_line") if "in_damaged_line" in lines.columns else F.lit(False)
     faults = {
         "empty line": line.isNull() | (line == ""),
-        "damaged line": ~formats.is_index_line(line),
+        "damaged line": is_marked | ~formats.is_index_line(line),
     }
-    return screen(lines, faults)
+    return Screened(*(rows.drop("in_damaged_line") for rows in screen(lines, faults)))
 
 
 def parse_postings(valid_lines: DataFrame) -> DataFrame:

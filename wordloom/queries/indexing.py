@@ -12,8 +12,8 @@ from wordloom.queries import inputs
 from wordloom.queries.inputs import AVERAGES
 from wordloom.sources.datasets import read_table, read_text_table
 from wordloom.sources.index_files import read_index, read_shards
+from wordloom.sources.index_ranges import read_in_pieces
 from wordloom.sources.scratch import scratch_folder
-from wordloom.sources.streamed_lines import read_in_pieces
 from wordloom.sources.text_folder import read_text_folder, write_files
 from wordloom.sources.warehouse import Warehouse
 

@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordloom.jobs import build, maintenance, refresh
 from wordloom.operators import audits, cells, changes
 from wordloom.operators.counts import with_word_averages, word_averages
-from wordloom.operators.postings import screen_index_lines
+from wordloom.operators.postings import screen_index_lines, split_lists
 from wordloom.plans.partitions import shuffle_width
 from wordloom.queries import inputs
 from wordloom.queries.inputs import AVERAGES
 from wordloom.sources.datasets import read_table
 from wordloom.sources.index_files import read_index
+from wordloom.sources.index_ranges import read_cut_lines, read_in_pieces
+from wordloom.sources.line_files import write_lines
 from wordloom.sources.scratch import scratch_folder
 from wordloom.sources.warehouse import Warehouse
 
+# Small enough to cut the lines of common words in a library of a few hundred books.
+_PIECE_BYTES = 4096
+
 
 def upsert_average_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table after a batch of puts, with each word marked inserted, updated or kept."""
@@ -88,6 +94,15 @@ def merge_index_with_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_index(spark, warehouse.path("index"))
 
 
+def extend_index_in_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every posting after a corpus was added to index files that are read in ranges and pieces."""
+    warehouse, lines = Warehouse.scratch(spark), inputs.corpus_lines(spark, data_dir)
+    old, new = warehouse.path("old_index"), warehouse.path("new_index")
+    write_lines(read_table(spark, data_dir, "index_lines").fillna(""), F.col("raw_line"), old)
+    maintenance.extend_index(warehouse, read_cut_lines(spark, old, _PIECE_BYTES), lines, new)
+    return split_lists(read_in_pieces(spark, new, _PIECE_BYTES)).select("word", "book", "tf")
+
+
 def refresh_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table after files were rewritten, added or deleted, without a full rebuild."""
     warehouse, lines = Warehouse.scratch(spark), inputs.corpus_lines(spark, data_dir)

@@ -18,6 +18,11 @@ from wordloom.naming import unique_name
 _own_subfolders: dict[str, set[str]] = defaultdict(set)
 
 
+def client_uri(hadoop_uri: str) -> str:
+    """The URI as clients outside Hadoop spell it: percent-encoded, and with their own scheme."""
+    return re.sub("^s3[an]:", "s3:", quote(hadoop_uri, safe="%/:@"))
+
+
 class Location:
     """A file or folder on any file system that the session can reach."""
 
@@ -32,8 +37,8 @@ class Location:
         return self._path.toString()
 
     def uri(self) -> str:
-        """The location as an absolute, percent-encoded URI, as clients outside Hadoop spell it."""
-        return re.sub("^s3[an]:", "s3:", quote(self._path.toUri().toString(), safe="%/:@"))
+        """The location as an absolute :func:`client_uri`."""
+        return client_uri(self._path.toUri().toString())
 
     def resolved(self) -> Location:
         """The same place on the file system that holds it, if this path is in a mount table."""

@@ -1,4 +1,4 @@
-"""Index lines of any length, written from ordered pieces and read back in pieces.
+"""Index lines of any length, written from ordered pieces.
 
 A common word's line grows with the library. Spark's text format needs a line as one value, which
 must fit a task's memory several times and ends at 2 GB. Here a task holds one batch of pieces at a
@@ -7,32 +7,23 @@ time. Executors open the files themselves, through PyArrow: on a mount, HDFS or
 
 from __future__ import annotations
 
-import io
-import re
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
-from posixpath import basename
 from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.errors import RejectedInputError
 from wordloom.sources.filesystem import Location
 from wordloom.sources.line_files import BYTE_ORDER_MARK
 
-PIECE_BYTES = 1 << 20
-
 _MARK = BYTE_ORDER_MARK.encode()
 _BUFFER_BYTES = 4 << 20
-# A book holds no colon, so the last count that is followed by "; " ends the last whole posting.
-_WHOLE_POSTINGS = re.compile(rb"(?s)(?:.*:[0-9]+; )?")
 _TEXTS = ("word", "postings_text")
-_PIECE_FIELDS = ("word", "n_before", "postings_text")
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -74,26 +65,6 @@ def write_from_pieces(pieces: DataFrame, folder: str, subfolder: Column | None =
     return sum(file.n_lines for file in written)
 
 
-def read_in_pieces(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """``(word, n_before, postings_text)`` from the index files of ``folder``, a task for each.
-
-    A line of over ``piece_bytes`` comes as several rows of whole postings, each with the number of
-    postings before it. A line without a tab, or one that ends inside a posting, fails the job.
-    """
-    source = Location(spark, folder).resolved()
-    uri, names = source.uri(), [basename(path) for path in source.glob("part-*")]
-
-    def read(batches: Batches) -> Batches:
-        files, parent = FileSystem.from_uri(uri)
-        for index in (index for batch in batches for index in batch["id"].to_pylist()):
-            with files.open_input_stream(f"{parent}/{names[index]}", None) as raw:
-                yield from _batched(_pieces(io.BufferedReader(raw, _BUFFER_BYTES), piece_bytes))
-
-    tasks = spark.range(len(names), numPartitions=len(names) or 1)
-    pieces = tasks.mapInArrow(read, "word binary, n_before long, postings_text binary")
-    return pieces.withColumns({name: F.col(name).cast("string") for name in _TEXTS})
-
-
 def _cut_by_subfolder(batches: Batches) -> Batches:
     for batch in batches:
         ends = pc.run_end_encode(batch["subfolder"]).run_ends.to_pylist()
@@ -117,34 +88,3 @@ def _write_lines(batches: Iterable[pa.RecordBatch], stream: BinaryIO) -> int:
         n_lines, last_word = n_lines + opens_line.true_count, words[-1:]
     stream.write(b"\n")
     return n_lines
-
-
-def _pieces(stream: io.BufferedReader, piece_bytes: int) -> Iterator[tuple[bytes, int, bytes]]:
-    if stream.peek().startswith(_MARK):
-        stream.read(len(_MARK))
-    word, n_before, text = None, 0, b""
-    while more := stream.readline(piece_bytes):
-        text += more
-        if word is None and b"\t" in text:
-            word, text = text.split(b"\t", 1)
-        if word is not None and (whole := _WHOLE_POSTINGS.match(text)[0]):
-            yield word, n_before, whole
-            n_before, text = n_before + whole.count(b":"), text[len(whole) :]
-        if word is not None and text == b"\n":
-            word, n_before, text = None, 0, b""
-        elif text.endswith(b"\n"):
-            break
-    if text or word is not None:
-        raise RejectedInputError(f"an index line is damaged at {word!r:.80} {text[:80]!r}")
-
-
-def _batched(pieces: Iterator[tuple[bytes, int, bytes]]) -> Batches:
-    rows, n_bytes = [], 0
-    for word, n_before, text in pieces:
-        rows.append((word, n_before, text))
-        n_bytes += len(word) + len(text)
-        if n_bytes >= _BUFFER_BYTES:
-            yield pa.record_batch(dict(zip(_PIECE_FIELDS, zip(*rows))))
-            rows, n_bytes = [], 0
-    if rows:
-        yield pa.record_batch(dict(zip(_PIECE_FIELDS, zip(*rows))))
