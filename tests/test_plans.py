@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import time
 from collections import Counter
+from contextlib import ExitStack
 from itertools import combinations
 from pathlib import Path
 
@@ -245,6 +246,16 @@ def test_a_stored_pass_leaves_no_shuffle_files_and_the_session_as_it_was(spark,
     assert_same_rows(stored, [(n,) for n in range(1000)])
 
 
+def test_overlapping_passes_restore_the_session_when_the_last_ends(spark):
+    first, second = ExitStack(), ExitStack()
+    for holder in (first, second):
+        holder.enter_context(releasing_shuffles(spark))
+    first.close()
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+    second.close()
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+
+
 def test_concurrent_jobs_keep_their_order_and_report_failure(spark):
     assert run_concurrently(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.session import temporary_setting
 from wordloom.sources.scratch import scratch_folder
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -60,19 +61,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffle files of each enclosed write as soon as that has ended.
 
     They would stay until the driver next collects garbage, so an iteration that stores its passes
     would fill the executors' disks with files that nothing reads again.
     """
-    earlier = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        if earlier is None:
-            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
-        else:
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
+    return temporary_setting(spark, SHUFFLE_CLEANUP_SETTING, "true")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,10 @@ _SETTINGS = {
     BATCH_BYTES_SETTING: BATCH_BYTES,
 }
 
+# By session and name, how many callers hold a temporary setting, and the value before the first.
+_held: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_held_lock = Lock()
+
 
 def create_session(
     app_name: str = "wordloom", settings: Mapping[str, str] | None = None
@@ -43,3 +49,23 @@ def create_local_session(
         "spark.ui.showConsoleProgress": "false",
     }
     return create_session(settings={**local, **(settings or {})})
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the enclosed work. Where threads overlap, the last one restores it."""
+    with _held_lock:
+        n_holders, earlier = _held.get((spark, name), (0, spark.conf.get(name, None)))
+        spark.conf.set(name, value)
+        _held[spark, name] = n_holders + 1, earlier
+    try:
+        yield
+    finally:
+        with _held_lock:
+            n_holders, _ = _held.pop((spark, name))
+            if n_holders > 1:
+                _held[spark, name] = n_holders - 1, earlier
+            elif earlier is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, earlier)
