@@ -106,3 +106,20 @@ def test_common_and_rare_words_get_their_summaries(spark, max_common):
     summary = frame(spark, Counter(words).items(), "word string, n bigint")
     expected = [(word, words.count(word) or None) for word in [*words, "unknown", None]]
     assert_same_rows(joins.attach_to_words(rows, summary, "word", "n", max_common), expected)
+
+
+@pytest.mark.parametrize("windows_per_task", [100, 100_000])
+def test_phrases_of_all_lengths_come_from_one_shuffle_of_the_windows(spark, windows_per_task):
+    rng, uses = random.Random(0), defaultdict(list)
+    words = ["a", "剑", "c\u00a0d", "e"]
+    texts = [rng.choices(words, [12, 3, 2, 1], k=n % 12) for n in range(200)]
+    for n, text in enumerate(texts):
+        for start, end in combinations(range(len(text) + 1), 2):
+            if 2 <= end - start <= 6:
+                uses[" ".join(text[start:end]), end - start].append(n % 9)
+    rows = [("b0", None), *[(f"b{n % 9}", " \t".join(text)) for n, text in enumerate(texts)]]
+    lines = frame(spark, rows, "book string, text string")
+    found = phrases.frequent_phrases(lines, windows_per_task=windows_per_task)
+    counts = [(*key, len(books), len(set(books))) for key, books in uses.items()]
+    assert_same_rows(found, [(*row, row[2] / row[3]) for row in counts if row[3] >= 5])
+    assert len(re.findall(r"\bExchange", final_plan(found))) == 2

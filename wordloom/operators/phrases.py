@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +16,11 @@ from wordloom.operators.corpus import tokenize_in_place, with_next_word
 from wordloom.operators.counts import count_words, with_average, word_averages
 from wordloom.operators.reports import DEFAULT_TOP, top_words
 from wordloom.plans.joins import attach, overall
-from wordloom.plans.reuse import materialize, shared
+from wordloom.plans.reuse import shared
+
+# The most pairs of words that are looked at as possibly too common for one task.
+_MAX_COMMON_PAIRS = 4096
+_PHRASES = "phrase string, n_words int, total bigint, n_books bigint"
 
 
 def word_pairs(lines: DataFrame) -> DataFrame:
@@ -57,25 +65,84 @@ def top_word_network(book_lines: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
     )
 
 
-def frequent_phrases(book_lines: DataFrame, min_books: int = 5, max_words: int = 6) -> DataFrame:
+def frequent_phrases(
+    book_lines: DataFrame, min_books: int = 5, max_words: int = 6, windows_per_task: int = 1 << 19
+) -> DataFrame:
     """``(phrase, n_words, total, n_books, avg_count)`` per phrase in ``min_books`` books or more.
 
-    Every place in a line starts one window of up to ``max_words`` words. A phrase can be frequent
-    only if it is so without its last word, so each length looks only at the windows whose start
-    passed the length before. Their number falls steeply from one length to the next.
+    Every place in a line starts one window of up to ``max_words`` words. Windows that begin with
+    the same pair go to the same task, which counts the phrases of all lengths that they begin with.
+    So each is shuffled once (Berberich and Bedathur, "Computing n-Gram Statistics in MapReduce",
+    2013). A pair that is too common for one task is split by book, and its counts are added up.
     """
     places = tokenize_in_place(book_lines, ["book"]).where(F.col("pos") + 1 < F.size("line"))
-    windows = places.select("book", passage("line", F.col("pos"), max_words).alias("window"))
-    found = []
+    windows = places.select(
+        "book",
+        F.xxhash64("word", F.get("line", F.col("pos") + 1)).alias("pair"),
+        passage("line", F.col("pos"), max_words).alias("window"),
+    )
+
+    def count_lot(lot: pa.Table) -> pa.Table:
+        return pa.concat_tables(_leading_phrases(lot, min_books, max_words))
+
+    counted = _in_lots(windows, windows_per_task).groupBy("lot").applyInArrow(count_lot, _PHRASES)
+    totals = counted.groupBy("phrase", "n_words").agg(
+        F.sum("total").alias("total"), F.sum("n_books").alias("n_books")
+    )
+    return with_average(totals.where(F.col("n_books") >= min_books))
+
+
+def _in_lots(windows: DataFrame, lot_size: int) -> DataFrame:
+    """``(lot, is_split, book, window)``, a partition per lot. Estimates decide only the layout."""
+    spark = windows.sparkSession
+    commonest = F.expr(f"approx_top_k(pair, {_MAX_COMMON_PAIRS}, {4 * _MAX_COMMON_PAIRS})")
+    n_windows, pairs = windows.agg(F.count("*"), commonest).first()
+    n_lots = max(math.ceil(n_windows / lot_size), spark.sparkContext.defaultParallelism)
+    if common := {pair: n // lot_size for pair, n in pairs or [] if n >= 2 * lot_size}:
+        parts = spark.createDataFrame(pa.table({"pair": [*common], "n_parts": [*common.values()]}))
+        windows = windows.join(F.broadcast(parts), "pair", "left").fillna({"n_parts": 1})
+    else:
+        windows = windows.withColumn("n_parts", F.lit(1))
+    lot = (F.pmod("pair", F.lit(n_lots)) + F.pmod(F.xxhash64("book"), "n_parts")) % n_lots
+    return windows.select(
+        lot.cast("int").alias("lot"), (F.col("n_parts") > 1).alias("is_split"), "book", "window"
+    ).repartitionById(n_lots, "lot")
+
+
+def _leading_phrases(lot: pa.Table, min_books: int, max_words: int) -> Iterator[pa.Table]:
+    """By length, the phrases that begin the lot's windows and are frequent or also in other lots.
+
+    A phrase can be frequent only if it is so without its last word, so each length looks only at
+    the windows whose start passed the length before.
+    """
+    split = pc.split_pattern(lot["window"].combine_chunks(), " ")
+    starts, lengths = split.offsets.to_numpy(), split.value_lengths().to_numpy()
+    tokens, books = _numbered(split.values), _numbered(lot["book"].combine_chunks())
+    is_split, has_book = lot["is_split"].to_numpy(), lot["book"].is_valid().to_numpy()
+    rows, phrases = np.arange(len(lot)), tokens[starts[:-1]].astype(np.int64)
     for n_words in range(2, max_words + 1):
-        starts = windows.withColumn("phrase", F.substring_index("window", " ", n_words))
-        totals = starts.groupBy("phrase").agg(
-            F.lit(n_words).alias("n_words"),
-            F.count("*").alias("total"),
-            F.count_distinct("book").alias("n_books"),
+        is_long = lengths[rows] >= n_words
+        rows = rows[is_long]
+        extended = phrases[is_long] << 32 | tokens[starts[rows] + n_words - 1]
+        phrases = _numbered(pa.array(extended)).astype(np.int64)
+        totals = np.bincount(phrases)
+        uses = pc.unique((phrases << 32 | books[rows])[has_book[rows]]).to_numpy()
+        n_books = np.bincount(uses >> 32, minlength=len(totals))
+        examples = np.empty(len(totals), np.int64)
+        examples[phrases] = rows
+        passes = (n_books >= min_books) | is_split[examples]
+        leading = pc.list_slice(split.take(examples[passes]), 0, n_words)
+        yield pa.table(
+            {
+                "phrase": pc.binary_join(leading, pa.scalar(" ", lot["window"].type)),
+                "n_words": np.full(len(leading), n_words, np.int32),
+                "total": totals[passes],
+                "n_books": n_books[passes],
+            }
         )
-        found.append(materialize(totals.where(F.col("n_books") >= min_books)))
-        if n_words < max_words:
-            longer = starts.where(F.col("window") != F.col("phrase"))
-            windows = materialize(longer.join(found[-1], "phrase", "left_semi").drop("phrase"))
-    return with_average(reduce(DataFrame.union, found))
+        rows, phrases = rows[passes[phrases]], phrases[passes[phrases]]
+
+
+def _numbered(values: pa.Array) -> np.ndarray:
+    """A number from 0 for each of ``values``, the same for equal ones."""
+    return values.dictionary_encode("encode").indices.to_numpy()
