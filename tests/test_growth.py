@@ -123,3 +123,12 @@ def test_phrases_of_all_lengths_come_from_one_shuffle_of_the_windows(spark, wind
     counts = [(*key, len(books), len(set(books))) for key, books in uses.items()]
     assert_same_rows(found, [(*row, row[2] / row[3]) for row in counts if row[3] >= 5])
     assert len(re.findall(r"\bExchange", final_plan(found))) == 2
+
+
+def test_a_pass_into_both_sides_shuffles_only_the_sums_of_the_smaller(spark, monkeypatch):
+    def sides(partial, *_):
+        return {side for (side,) in rows_of(partial.select("side"))}
+
+    shuffled = note_calls(monkeypatch, grids, "_added_up", sides)
+    bytes_of_a_pass(spark, list(SIDES), width=2)
+    assert shuffled == [{ROW}, {ROW}]

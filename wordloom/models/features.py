@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.operators.counts import book_frequencies
-from wordloom.plans.joins import attach
+from wordloom.plans.joins import attach, attach_measured
 from wordloom.plans.reuse import materialize, materialize_counted
 
 # A feature is a word that at least one book in this many contains. That allows at most this many
@@ -34,7 +34,7 @@ def unit_vectors(entries: DataFrame, weight: Column) -> DataFrame:
     """``(book, word, value)``: the ``weight`` of each entry, scaled to length 1 per book."""
     lengths = entries.groupBy("book").agg(F.sqrt(F.sum(weight * weight)).alias("length"))
     value = (weight / F.col("length")).alias("value")
-    return attach(entries, lengths, "book").select("book", "word", value)
+    return attach_measured(entries, lengths, "book").select("book", "word", value)
 
 
 def widespread_words(counts: DataFrame, n_books: int, one_book_in: int = ONE_BOOK_IN) -> DataFrame:

@@ -34,6 +34,8 @@ _BOOKS, _WORDS = SIDES
 _SMOOTHING = 0.001
 # The part of a book that starts in the topic of its cluster; the rest is spread evenly.
 _HEAD_START = 0.5
+# Every block of words has partial sums for every book, so blocks are as large as a task allows.
+_LOADS_PER_BLOCK = 1 << 22
 
 
 class TopicModel(NamedTuple):
@@ -69,7 +71,8 @@ def learn_topics(
     The passes end when one moves less than the part ``tolerance`` of a mixture, on average.
     Mixtures that have not got there after ``max_passes`` raise an error.
     """
-    grid = Grid(counts.select("book", "word", "tf").toDF(_BOOKS, _WORDS, "weight"))
+    matrix = counts.select("book", "word", "tf").toDF(_BOOKS, _WORDS, "weight")
+    grid = Grid(matrix, keys_per_block=math.ceil(_LOADS_PER_BLOCK / k))
     loads, before, n_gains = _first_loads(grid, counts, k), -math.inf, 0
     for _ in range(max_passes):
         loads = _improved(grid, loads, n_gains / (n_gains + 3))
@@ -98,7 +101,8 @@ def _first_loads(grid: Grid, counts: DataFrame, k: int) -> _Loads:
     """Loads that lean each book to the topic of its cluster."""
     # Names abound in one book or series, so a word counts by the number of books that use it.
     telling = F.col("weight") * F.col("n_books")
-    values, n_values = materialize_counted(unit_vectors(weigh_by_rarity(counts), telling))
+    weighted = weigh_by_rarity(counts, stored=True)
+    values, n_values = materialize_counted(unit_vectors(weighted, telling))
     clusters = first_clusters(counts.select("book").distinct(), values, n_values, k)
     own = [(F.col("cluster") == topic).cast("int") for topic in range(k)]
     shares = F.array(*[_HEAD_START * is_own + (1 - _HEAD_START) / k for is_own in own])

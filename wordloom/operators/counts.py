@@ -16,7 +16,7 @@ from wordloom.functions.names import book_of, names_a_book
 from wordloom.functions.text import words
 from wordloom.operators.corpus import LINE_KEY, NO_BOOK, tokenize
 from wordloom.operators.screening import Screened, screen
-from wordloom.plans.joins import attach, overall
+from wordloom.plans.joins import attach, attach_to_words, overall
 from wordloom.plans.reuse import shared
 
 
@@ -106,13 +106,18 @@ def with_word_averages(counts: DataFrame) -> DataFrame:
     return attach(counts, word_averages(counts), "word")
 
 
-def weigh_by_rarity(counts: DataFrame) -> DataFrame:
+def weigh_by_rarity(counts: DataFrame, *, stored: bool = False) -> DataFrame:
     """Add ``n_books`` and ``weight``, which is ``tf * ln(all books / n_books)``.
 
-    Words found in every book would weigh nothing and are left out.
+    Words found in every book would weigh nothing and are left out. Counts that are ``stored`` are
+    read a few more times, which spares most of them a shuffle.
     """
-    counts = shared(counts)
+    counts = counts if stored else shared(counts)
     rarity = F.ln(library_size(counts) / F.col("n_books"))
     rarities = book_frequencies(counts).withColumn("rarity", rarity)
-    weighted = attach(counts, rarities, "word").withColumn("weight", F.col("tf") * F.col("rarity"))
+    if stored:
+        rated = attach_to_words(counts, rarities, "word", "n_books")
+    else:
+        rated = attach(counts, rarities, "word")
+    weighted = rated.withColumn("weight", F.col("tf") * F.col("rarity"))
     return weighted.where(F.col("weight") > 0).drop("rarity")
