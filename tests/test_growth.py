@@ -132,3 +132,16 @@ def test_a_pass_into_both_sides_shuffles_only_the_sums_of_the_smaller(spark, mon
     shuffled = note_calls(monkeypatch, grids, "_added_up", sides)
     bytes_of_a_pass(spark, list(SIDES), width=2)
     assert shuffled == [{ROW}, {ROW}]
+
+
+def test_vectors_of_a_small_group_travel_to_one_tile_only(spark, monkeypatch):
+    groups = [[f"{group}{n}" for n in range(8)] for group in "abcd"]
+    pairs = [pair for group in groups for pair in combinations(group, 2)]
+    entries = [(name, "k", 2.0) for group in groups for name in group]
+    delivered = note_calls(monkeypatch, dot_products, "_multiply", lambda _, parts: parts.count())
+    products = dot_products.dot_products(
+        frame(spark, pairs, "a string, b string"),
+        frame(spark, entries, "vector string, key string, value double"),
+    )
+    assert_same_rows(products, [(*pair, 4.0) for pair in pairs])
+    assert delivered == [len(entries)]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wordloom.operators.counts import weigh_by_rarity
 from wordloom.plans.dot_products import dot_products
-from wordloom.plans.joins import attach
+from wordloom.plans.joins import attach, attach_measured
 from wordloom.plans.reuse import materialize
 
 # The slack as a share of the threshold. More slack means fewer joined rows and more exact checks.
@@ -50,42 +50,39 @@ def similar_books(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    vectors = _unit_vectors_with_tails(materialize(weigh_by_rarity(counts).drop("tf")))
-    candidates = materialize(_candidates(vectors, threshold, books_per_tile))
+    weighted = weigh_by_rarity(materialize(counts), stored=True)
+    rarity_class = F.floor(_CLASSES_PER_DOUBLING * F.log2("n_books"))
+    weights = materialize(weighted.drop("tf")).withColumn("class", rarity_class)
+    tails = materialize(_tails(weights))
+
+    lengths = tails.groupBy("book").agg(F.max("length").alias("length"))
+    value = (F.col("weight") / F.col("length")).alias("value")
+    in_common = attach_measured(weights.where(F.col("n_books") > 1), lengths, "book")
+    vectors = in_common.select("book", "word", "n_books", "class", value)
+
+    candidates = materialize(_candidates(vectors, tails.drop("length"), threshold, books_per_tile))
     entries = vectors.select("book", "word", "value").toDF("vector", "key", "value")
     cosines = dot_products(candidates, entries).toDF("book_a", "book_b", "similarity")
-    return cosines.where(F.col("similarity") >= threshold)
+    return materialize(cosines.where(F.col("similarity") >= threshold))
 
 
-def _unit_vectors_with_tails(weighted: DataFrame) -> DataFrame:
-    """``(book, word, n_books, value, tail)`` for the words that a book shares with another.
+def _tails(weights: DataFrame) -> DataFrame:
+    """``(book, class, length, tail)``, where ``length`` is that of the book's weights.
 
     Words are ordered in classes of similar rarity, and a word takes the tail at the start of its
     class, which is an upper bound. A book has a few hundred classes at most, so its running sum
     needs no sort of its vocabulary.
     """
-    weights = weighted.withColumn("class", F.floor(_CLASSES_PER_DOUBLING * F.log2("n_books")))
     per_book = Window.partitionBy("book")
-    classes = materialize(
-        weights.groupBy("book", "class")
-        .agg(F.sum(F.col("weight") ** 2).alias("mass"))
-        .select(
-            "book",
-            "class",
-            F.sqrt(F.sum("mass").over(per_book)).alias("length"),
-            F.sqrt(F.sum("mass").over(per_book.orderBy(F.desc("class")))).alias("tail_length"),
-        )
-    )
-    return attach(weights.where(F.col("n_books") > 1), classes, ["book", "class"]).select(
-        "book",
-        "word",
-        "n_books",
-        (F.col("weight") / F.col("length")).alias("value"),
-        (F.col("tail_length") / F.col("length")).alias("tail"),
-    )
+    length = F.sqrt(F.sum("mass").over(per_book))
+    tail = F.sqrt(F.sum("mass").over(per_book.orderBy(F.desc("class")))) / length
+    masses = weights.groupBy("book", "class").agg(F.sum(F.col("weight") ** 2).alias("mass"))
+    return masses.select("book", "class", length.alias("length"), tail.alias("tail"))
 
 
-def _candidates(vectors: DataFrame, threshold: float, books_per_tile: int) -> DataFrame:
+def _candidates(
+    vectors: DataFrame, tails: DataFrame, threshold: float, books_per_tile: int
+) -> DataFrame:
     """``(a, b)`` of the pairs that the bound cannot rule out.
 
     Two tails can reach the slack only if their bands add up to less than ``_BANDS``. The book with
@@ -94,7 +91,8 @@ def _candidates(vectors: DataFrame, threshold: float, books_per_tile: int) -> Da
     slack = threshold * _SLACK_SHARE
     band = F.greatest(F.floor(_BANDS * F.ln("tail") / math.log(slack) - _MARGIN), F.lit(0))
     n_tiles = F.ceil(F.col("n_books") / books_per_tile)
-    entries = vectors.withColumn("band", band).where(F.col("band") < _BANDS)
+    long_tails = tails.withColumn("band", band).where(F.col("band") < _BANDS)
+    entries = materialize(attach(vectors, long_tails, ["book", "class"], "inner").drop("class"))
 
     offers = entries.withColumn("tile", F.pmod(F.xxhash64("book"), n_tiles))
     asks = (

@@ -2,7 +2,8 @@
 
 Joining the pairs to the vectors' entries would shuffle a whole vector for every pair. Instead the
 pairs are sorted into tiles, and a vector travels once to each tile that needs it. That matters when
-many vectors are near copies of each other, and so are in many pairs.
+many vectors are near copies of each other, and so are in many pairs. Such vectors are put on the
+same side of a tile, so that a small group of them meets in one tile only.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from wordloom.plans.partitions import shuffle_width
 from wordloom.plans.reuse import materialize, materialize_measured
 
 _TILE = ["tile_a", "tile_b"]
+_PIECES_PER_SIDE = 8
 
 
 def dot_products(
@@ -31,18 +33,19 @@ def dot_products(
     ``parts_per_side`` parts on either side, so a task's share is bounded. Both inputs are read more
     than once.
     """
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("vector")).distinct()
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("vector"), "a", "b")
+    needed = ends.groupBy("vector").agg(F.min(F.least("a", "b")).alias("group"))
     doublings = F.greatest(F.ceil(F.log2(F.count("*") / part_size)), F.lit(0))
     sizes = entries.groupBy("vector").agg(F.pow(2, doublings).cast("bigint").alias("n_parts"))
     sizes, n_parts = materialize_measured(sizes.join(needed, "vector"), F.sum("n_parts"))
     n_sides = math.ceil(max(n_parts / parts_per_side, 2 * math.sqrt(shuffle_width(pairs))))
 
     parts = (
-        attach(entries, sizes, "vector", "inner")
+        attach(entries, sizes.drop("group"), "vector", "inner")
         .groupBy(_part("vector", F.xxhash64("key"), "n_parts").alias("part"))
         .agg(F.collect_list(F.struct("key", "value")).alias("entries"))
     )
-    orders = materialize(_part_pairs(pairs, sizes, n_sides))
+    orders = materialize(_part_pairs(pairs, sizes, n_sides, parts_per_side))
     both_sides = [F.struct(*_TILE, F.col(name).alias("part")) for name in ("part_a", "part_b")]
     wanted = orders.select(F.inline(F.array(*both_sides))).distinct()
     products = _multiply(orders, attach(wanted, parts, "part", "inner"))
@@ -54,20 +57,30 @@ def _part(vector: str, number: Column, n_parts: str) -> Column:
     return F.concat_ws(":", F.pmod(number, n_parts), vector)
 
 
-def _part_pairs(pairs: DataFrame, sizes: DataFrame, n_sides: int) -> DataFrame:
+def _part_pairs(pairs: DataFrame, sizes: DataFrame, n_sides: int, parts_per_side: int) -> DataFrame:
     """The pairs of parts that can share a key, each with its tile.
 
-    Part counts are powers of two, so a part of the finer vector lies within one of the other.
+    Part counts are powers of two, so a part of the finer vector lies within one of the other. A
+    group stays together up to an eighth of a side. A side has as many tiles as its partners fill.
     """
+    n_pieces = F.ceil(_PIECES_PER_SIDE * F.sum("n_parts") / parts_per_side).alias("n_pieces")
+    sizes = attach(sizes, sizes.groupBy("group").agg(n_pieces), "group")
+    sizes = sizes.select("vector", "n_parts", "group", "n_pieces")
     for side in ("a", "b"):
-        pairs = attach(pairs, sizes.toDF(side, f"n_{side}"), side, "inner")
+        own = sizes.toDF(side, f"n_{side}", f"group_{side}", f"pieces_{side}")
+        pairs = attach(pairs, own, side, "inner")
     numbers = F.sequence(F.lit(0), F.greatest("n_a", "n_b") - 1)
     pairs = pairs.withColumn("number", F.explode(numbers))
     for side in ("a", "b"):
         part = _part(side, F.col("number"), f"n_{side}")
-        tile = F.pmod(F.xxhash64(part), F.lit(n_sides))
-        pairs = pairs.withColumns({f"part_{side}": part, f"tile_{side}": tile})
-    return pairs.select("a", "b", "part_a", "part_b", *_TILE)
+        piece = F.xxhash64(f"group_{side}", F.pmod(F.xxhash64(part), f"pieces_{side}"))
+        pairs = pairs.withColumns({f"part_{side}": part, f"piece_{side}": piece})
+    tile_a = F.pmod("piece_a", F.lit(n_sides)).alias("tile_a")
+    pairs = materialize(pairs.select("a", "b", "part_a", "part_b", tile_a, "piece_b"))
+    n_tiles = F.ceil(F.count_distinct("part_b") / parts_per_side).alias("n_tiles")
+    pairs = attach(pairs, pairs.groupBy("tile_a").agg(n_tiles), "tile_a")
+    tile_b = F.pmod("piece_b", "n_tiles").alias("tile_b")
+    return pairs.select("a", "b", "part_a", "part_b", "tile_a", tile_b)
 
 
 def _multiply(orders: DataFrame, parts: DataFrame) -> DataFrame:
