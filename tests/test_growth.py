@@ -145,3 +145,26 @@ def test_vectors_of_a_small_group_travel_to_one_tile_only(spark, monkeypatch):
     )
     assert_same_rows(products, [(*pair, 4.0) for pair in pairs])
     assert delivered == [len(entries)]
+
+
+def test_a_large_refresh_does_not_rewrite_the_stored_counts(spark, warehouse):
+    lines = frame(spark, [("a.x.y", "w gone"), ("b.x.y", "w")], LINES)
+    refresh.store_file_counts(warehouse, lines, "counts", "t")
+    notices = frame(spark, [(1, "a.x.y", "write", "w w", at(1))], SCHEMAS["file_changes"])
+    refresh.refresh_files(warehouse, notices, "counts", "t")
+    assert_same_rows(warehouse.read("t"), [("w", 3, 2, 1.5)])
+    assert n_snapshots(warehouse, "counts") == 1
+
+
+def test_inserted_rows_can_be_replaced_deleted_and_inserted_again(spark, warehouse):
+    def rows(**values):
+        return frame(spark, values.items(), "word string, n bigint")
+
+    table = warehouse.keyed_table("t")
+    table.replace(rows(a=1), n_buckets=2)
+    table.insert(rows(b=1, c=1, d=1))
+    table.upsert(rows(a=0, b=2, c=0), delete_if=F.col("n") == 0)
+    table.insert(rows(a=3, c=3))
+    assert_same_rows(table.read(), [("a", 3), ("b", 2), ("c", 3), ("d", 1)])
+    with pytest.raises(RejectedInputError):
+        table.insert(frame(spark, [(None, 1)], "word string, n bigint"))

@@ -14,10 +14,10 @@ from wordloom.operators.changes import (
 )
 from wordloom.operators.corpus import screen_file_names, with_book
 from wordloom.operators.counts import merge_counts, word_totals
-from wordloom.plans.joins import restrict
+from wordloom.plans.joins import restricted_copy
 from wordloom.plans.reuse import materialize
 from wordloom.sources.filesystem import Location
-from wordloom.sources.keyed_table import KeyedTable
+from wordloom.sources.keyed_table import KeyedTable, buckets_for
 from wordloom.sources.warehouse import Warehouse
 
 FILE_CHANGES_QUARANTINE = "file_changes"
@@ -33,7 +33,8 @@ def store_file_counts(
 ) -> JobReport:
     """Store the counts per word and file, and the table ``(word, total, n_books, avg_count)``."""
     counts, n_quarantined, _ = count_corpus(warehouse, lines, strict=strict, by=FILE_UNIT)
-    _file_counts(warehouse, counts_table).replace(counts)
+    # A large refresh would otherwise have the whole table rewritten in buckets.
+    _file_counts(warehouse, counts_table).replace(counts, n_buckets=buckets_for(counts))
     n_words = _publish(warehouse, counts_table, table_name, word_totals(merge_counts(counts)))
     return JobReport(n_words, n_quarantined)
 
@@ -52,9 +53,9 @@ def refresh_files(
     stored = _file_counts(warehouse, counts_table)
     agreed = _receipt(warehouse, counts_table, table_name).exists()
 
-    before = materialize(restrict(stored.read(), with_book(accepted).select("book")))
+    before = restricted_copy(stored.read(), with_book(accepted).select("book"))
     after = materialize(apply_file_changes(before, accepted))
-    stored.upsert(changed_counts(before, after), delete_if=F.col("tf") == 0)
+    stored.upsert(changed_counts(before, after), delete_if=F.col("tf") == 0, distinct=True)
 
     if agreed:
         totals = adjusted_totals(warehouse.read(table_name), before, after)

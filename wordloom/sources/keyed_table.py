@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future
+from functools import partial, reduce
+from posixpath import basename, dirname
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordloom.errors import MissingTableError, RejectedInputError
+from wordloom.plans.partitions import PARQUET_OPTIONS, scanned_bytes, small_tasks, write_parquet
 from wordloom.sources.batch_log import BatchLog
 from wordloom.sources.buckets import Buckets, buckets_of, fitting_count, read_buckets
 from wordloom.sources.counting import write_counted
@@ -18,6 +21,8 @@ from wordloom.sources.filesystem import Location
 
 _VERSION = "_version"
 _DELETED = "_deleted"
+# The file that marks an upsert as an insert, all of whose keys were new.
+_NEW_KEYS = "_NEW_KEYS"
 
 # Upserts are worth folding once they reach this share of the snapshot's bytes, or this number.
 _FOLD_SHARE = 0.25
@@ -46,7 +51,7 @@ class KeyedTable:
 
     Reading never shuffles the snapshot. Spark broadcasts upserts within the session's size limit.
     The first upsert that passes it has the table rewritten in hash buckets, once, and from then on
-    the upserts go to those buckets.
+    the upserts go to those buckets. Inserts replace nothing, so they do not count for that limit.
     """
 
     def __init__(
@@ -86,16 +91,23 @@ class KeyedTable:
         snapshot, buckets = self._read_snapshot(versions[0])
         if len(versions) == 1:
             return snapshot
-        upserts = self._upserts.read(versions[1:])
-        key = upserts.schema[_VERSION].metadata["key"]
-        if buckets and buckets.key == key:
-            upserts = buckets.deal(upserts)
-        untouched = snapshot.join(upserts, key, "left_anti").select(*snapshot.columns)
-        if len(versions) > 2:
-            is_newest = F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(*key))
-            upserts = upserts.withColumn("_newest", is_newest).where("_newest").drop("_newest")
-        written = upserts.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
-        return untouched.unionByName(written, allowMissingColumns=True)
+        inserts = self._inserts_among(versions[1:])
+        changes = [folder for folder in versions[1:] if folder not in inserts]
+        parts = [snapshot, *([self._upserts.read(inserts)] if inserts else [])]
+        if changes:
+            upserts = self._upserts.read(changes)
+            key = upserts.schema[_VERSION].metadata["key"]
+            if buckets and buckets.key == key:
+                upserts = buckets.deal(upserts)
+            parts[0] = snapshot.join(upserts, key, "left_anti").select(*snapshot.columns)
+            if inserts:
+                parts[1] = _not_replaced(parts[1], upserts, key)
+            if len(changes) > 1:
+                is_newest = F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(*key))
+                upserts = upserts.withColumn("_newest", is_newest).where("_newest").drop("_newest")
+            parts.append(upserts.where(~F.col(_DELETED)))
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        return rows.drop(_VERSION, _DELETED)
 
     def buckets(self) -> Buckets | None:
         """The hash buckets of the current snapshot, if it lies in any."""
@@ -119,9 +131,10 @@ class KeyedTable:
         """
         if n_buckets:
             buckets = Buckets(self.key, n_buckets)
-            placed, store = buckets.deal(rows), buckets.write
+            placed, store = buckets.deal(rows), partial(_write_buckets, buckets)
         else:
-            placed, store = rows if presorted else rows.orderBy(*self.key), _write_plain
+            placed = rows if presorted else rows.orderBy(*self.key)
+            store = partial(write_parquet, mix_files=not presorted)
 
         def write(folder: str) -> int:
             n_rows = write_counted(placed, lambda snapshot: store(snapshot, folder))
@@ -131,24 +144,37 @@ class KeyedTable:
 
         return self._snapshots.attempt(self.version() + 1, write)
 
-    def upsert(self, rows: DataFrame, *, delete_if: Column | None = None) -> int:
+    def upsert(
+        self, rows: DataFrame, *, delete_if: Column | None = None, distinct: bool = False
+    ) -> int:
         """Replace the rows with these keys, add the new ones, keep the rest; return their number.
 
         A null or repeated key is refused and leaves the table as it was. Apart from the occasional
         folding, the cost follows the size of ``rows``, not that of the table. Repeating the last
-        upsert changes nothing. A row that meets ``delete_if`` takes its key out instead.
+        upsert changes nothing. A row that meets ``delete_if`` takes its key out instead. Rows
+        whose keys are ``distinct`` by construction can say so, to save the shuffle that checks it.
         """
+        return self._add_version(rows, delete_if, partial(_write_checked, distinct=distinct))
+
+    def insert(self, rows: DataFrame) -> int:
+        """Like :meth:`upsert`, for keys that the caller knows to be distinct and not yet stored.
+
+        Such rows are simply read along with the others, so many of them cause no rewrite.
+        """
+        return self._add_version(rows, None, _write_new)
+
+    def _add_version(self, rows: DataFrame, delete_if: Column | None, write: Callable) -> int:
         deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
         versions = self._current_versions()
         if not versions:
-            return self._write_checked(self._snapshots, 1, rows.where(~deleted))
+            return self._snapshots.attempt(1, partial(write, rows.where(~deleted), self.key))
         snapshot, _ = self._read_snapshot(versions[min(versions)])
         if not set(self.key) <= set(snapshot.columns):
             raise ValueError(f"the table at {self.folder} has no key {self.key}")
         version = max(versions) + 1
         stamp = F.lit(version).cast("bigint").alias(_VERSION, metadata={"key": self.key})
         stamped = rows.select("*", stamp, deleted.alias(_DELETED))
-        n_rows = self._write_checked(self._upserts, version, stamped)
+        n_rows = self._upserts.attempt(version, partial(write, stamped, self.key))
         if self._is_worth_folding():
             self.compact()
         return n_rows
@@ -184,19 +210,12 @@ class KeyedTable:
             return read_buckets(self._spark, folder), buckets
         return self._snapshots.read([folder]), None
 
-    def _write_checked(self, log: BatchLog, version: int, rows: DataFrame) -> int:
-        """The keys are checked in the written files, so ``rows`` are computed only once."""
-
-        def write(folder: str) -> int:
-            rows.write.parquet(folder)
-            written = self._spark.read.schema(rows.schema).parquet(folder)
-            # A distinct count leaves out the keys that hold a null.
-            n_rows, n_keys = written.select(F.count("*"), F.count_distinct(*self.key)).first()
-            if n_keys < n_rows:
-                raise RejectedInputError(f"{n_rows - n_keys} rows have a null or repeated key")
-            return n_rows
-
-        return log.attempt(version, write)
+    def _inserts_among(self, upserts: list[str]) -> list[str]:
+        markers = ",".join(f"{basename(folder)}/{_NEW_KEYS}" for folder in upserts)
+        location = Location(self._spark, self._upserts.folder)
+        found = location.glob(f"{{{markers}}}") if upserts else []
+        names = {basename(dirname(marker)) for marker in found}
+        return [folder for folder in upserts if basename(folder) in names]
 
     def _is_worth_folding(self) -> bool:
         sizes, buckets = self._sizes(), self.buckets()
@@ -211,8 +230,10 @@ class KeyedTable:
         n_fitting = fitting_count(self._spark, sum(sizes))
         if buckets := self.buckets():
             return n_fitting if n_fitting >= _MAX_BUCKET_GROWTH * buckets.count else buckets.count
-        limit = self._spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-        return n_fitting if sum(sizes[1:]) > max(limit, 0) else 0
+        upserts = list(self._current_versions().values())[1:]
+        inserts = self._inserts_among(upserts)
+        n_replacing = sum(size for folder, size in zip(upserts, sizes[1:]) if folder not in inserts)
+        return n_fitting if n_replacing > _broadcast_limit(self._spark) else 0
 
     def _sizes(self) -> list[int]:
         """The bytes of the snapshot, then those of each upsert after it."""
@@ -226,5 +247,41 @@ class KeyedTable:
         return snapshot | dict(sorted(self._upserts.finished_after(max(snapshot)).items()))
 
 
-def _write_plain(rows: DataFrame, folder: str) -> None:
-    rows.write.parquet(folder)
+def buckets_for(rows: DataFrame) -> int:
+    """The buckets for a table of the stored ``rows``, if an upsert of as many would need any."""
+    spark, n_bytes = rows.sparkSession, scanned_bytes(rows)
+    return fitting_count(spark, n_bytes) if n_bytes > _broadcast_limit(spark) else 0
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return max(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), 0)
+
+
+def _not_replaced(inserts: DataFrame, upserts: DataFrame, key: list[str]) -> DataFrame:
+    same_key = [F.col(f"old.`{name}`") == F.col(f"new.`{name}`") for name in key]
+    is_later = F.col(f"new.{_VERSION}") > F.col(f"old.{_VERSION}")
+    return inserts.alias("old").join(upserts.alias("new"), [*same_key, is_later], "left_anti")
+
+
+def _write_checked(rows: DataFrame, key: list[str], folder: str, *, distinct: bool) -> int:
+    """The keys are checked in the written files, so ``rows`` are computed only once."""
+    write_parquet(rows, folder)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    # Either count leaves out the keys that hold a null.
+    keys = F.call_function("count", *map(F.col, key)) if distinct else F.count_distinct(*key)
+    with small_tasks(written):
+        n_rows, n_keys = written.select(F.count("*"), keys).first()
+    if n_keys < n_rows:
+        raise RejectedInputError(f"{n_rows - n_keys} rows have a null or repeated key")
+    return n_rows
+
+
+def _write_new(rows: DataFrame, key: list[str], folder: str) -> int:
+    n_rows = _write_checked(rows, key, folder, distinct=True)
+    Location(rows.sparkSession, f"{folder}/{_NEW_KEYS}").make_empty_file()
+    return n_rows
+
+
+def _write_buckets(buckets: Buckets, dealt: DataFrame, folder: str) -> None:
+    with small_tasks(dealt):
+        buckets.write(dealt, folder, **PARQUET_OPTIONS)
