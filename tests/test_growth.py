@@ -168,3 +168,14 @@ def test_inserted_rows_can_be_replaced_deleted_and_inserted_again(spark, warehou
     assert_same_rows(table.read(), [("a", 3), ("b", 2), ("c", 3), ("d", 1)])
     with pytest.raises(RejectedInputError):
         table.insert(frame(spark, [(None, 1)], "word string, n bigint"))
+
+
+def test_the_index_for_a_proximity_search_shuffles_the_text_once(spark, monkeypatch):
+    ranged = note_calls(monkeypatch, positions, "running_totals", lambda rows, *_: rows.columns)
+    plans = note_calls(monkeypatch, positions, "materialize", final_plan)
+    lines = frame(spark, [(1, 1, "x a"), (1, 2, "b"), (1, 2, "b"), (1, 9, "a")], NUMBERED_LINES)
+    index = positions.positional_index(lines, piece_size=64)
+    searches = frame(spark, [(7, "a b", None)], SCHEMAS["saved_searches"])
+    assert_same_rows(search.proximity_matches(index, searches), [(7, 1, 1, 2), (7, 1, 2, 3)])
+    assert "text" not in ranged[0] and plans[0].count("REPARTITION_BY_COL") == 1
+    assert not re.search(r"Exchange hashpartitioning\(.* (text|word)#", plans[0])

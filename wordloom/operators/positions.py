@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import words
@@ -11,36 +11,59 @@ from wordloom.plans.lists import PIECE_SIZE, joined_in_order, piece_of
 from wordloom.plans.ranking import running_totals
 from wordloom.plans.reuse import materialize
 
+# A stretch has as many lines as would fill a piece with this many words each.
+_WORDS_PER_LINE = 32
+
 
 def positional_index(lines: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
     """``(word, file_id, tf, positions)`` in order; positions ascend and are joined by commas.
 
-    A file's words are numbered from 0 across its lines, and copies of a line count once. Only
-    whole lines are sorted, those of a long file by many tasks. The lines that start in the same
-    stretch of ``piece_size`` positions are then indexed together, which bounds the group of a
-    common word in a long file.
+    A file's words are numbered from 0 across its lines, and copies of a line count once. The text
+    is shuffled once, in stretches of consecutive lines, so a long file spreads over many tasks.
+    Where a stretch starts is worked out beforehand from the lengths of the lines alone. Its lines
+    that start within the same ``piece_size`` positions are indexed together, which bounds the group
+    of a common word. ``lines`` is read more than once.
     """
-    distinct_lines = lines.select(*LINE_KEY, "text").distinct()
-    sized = distinct_lines.withColumn("n_words", F.size(words("text")))
+    unit = ["file_id", "stretch"]
+    stretch = piece_of("line_no", max(piece_size // _WORDS_PER_LINE, 1))
+    # A line without a number comes first.
+    texts = lines.select(*LINE_KEY, F.coalesce(stretch, F.lit(-(1 << 63))).alias("stretch"), "text")
+    so_far = Window.partitionBy(*unit).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    start = F.zeroifnull("offset") + F.sum("n_words").over(so_far) - F.col("n_words")
     placed = (
-        running_totals(sized, {"end": F.col("n_words")}, ["line_no"], ["file_id"])
-        .withColumn("start", F.col("end") - F.col("n_words"))
+        texts.repartition(*unit)
+        .distinct()
+        .join(_offsets(texts), unit, "left")
+        .withColumn("n_words", F.size(words("text")))
+        .withColumn("start", start)
         .withColumn("piece", piece_of("start", piece_size))
     )
-    tokens = placed.repartition("file_id", "piece").select(
-        "file_id", "piece", "start", F.posexplode(words("text")).alias("pos", "word")
+    tokens = placed.select(
+        *unit, "piece", "start", F.posexplode(words("text")).alias("pos", "word")
     )
     positions = F.sort_array(F.collect_list(F.col("start") + F.col("pos"))).cast("array<string>")
-    pieces = tokens.groupBy("word", "file_id", "piece").agg(
+    pieces = tokens.groupBy(*unit, "piece", "word").agg(
         F.count("*").alias("tf"), F.array_join(positions, ",").alias("positions")
     )
+    first_position = F.substring_index("positions", ",", 1).cast("bigint")
     return (
-        materialize(pieces)
+        materialize(pieces.drop("stretch", "piece"))
         .repartitionByRange("word", "file_id")
         .groupBy("word", "file_id")
         .agg(
             F.sum("tf").alias("tf"),
-            joined_in_order(F.col("positions"), F.col("piece"), ",").alias("positions"),
+            joined_in_order(F.col("positions"), first_position, ",").alias("positions"),
         )
         .orderBy("word", "file_id")
     )
+
+
+def _offsets(texts: DataFrame) -> DataFrame:
+    """``(file_id, stretch, offset)``: the words of the file before each stretch that has any."""
+    lengths = texts.select(
+        *LINE_KEY, "stretch", F.xxhash64("text"), F.size(words("text")).alias("n_words")
+    )
+    sizes = lengths.distinct().groupBy("file_id", "stretch").agg(F.sum("n_words").alias("n_words"))
+    ends = running_totals(sizes, {"end": F.col("n_words")}, ["stretch"], ["file_id"])
+    offsets = ends.select("file_id", "stretch", (F.col("end") - F.col("n_words")).alias("offset"))
+    return offsets.where(F.col("offset") > 0)
