@@ -179,3 +179,12 @@ def test_the_index_for_a_proximity_search_shuffles_the_text_once(spark, monkeypa
     assert_same_rows(search.proximity_matches(index, searches), [(7, 1, 1, 2), (7, 1, 2, 3)])
     assert "text" not in ranged[0] and plans[0].count("REPARTITION_BY_COL") == 1
     assert not re.search(r"Exchange hashpartitioning\(.* (text|word)#", plans[0])
+
+
+def test_positions_need_one_running_total_per_stretch_of_lines(spark, monkeypatch):
+    n_ranged = note_calls(monkeypatch, positions, "running_totals", lambda rows, *_: rows.count())
+    rows = [(1, None, "w"), (1, -5000, "v w"), (1, 10**15, "w"), (1, 5000, None)]
+    lines = frame(spark, rows + [(1, n, "w") for n in range(10)], NUMBERED_LINES)
+    expected = [("v", 1, 1, "1"), ("w", 1, 13, ",".join(map(str, [0, *range(2, 14)])))]
+    assert rows_of(positions.positional_index(lines)) == expected
+    assert n_ranged == [5]
