@@ -188,3 +188,12 @@ def test_positions_need_one_running_total_per_stretch_of_lines(spark, monkeypatc
     expected = [("v", 1, 1, "1"), ("w", 1, 13, ",".join(map(str, [0, *range(2, 14)])))]
     assert rows_of(positions.positional_index(lines)) == expected
     assert n_ranged == [5]
+
+
+def test_streamed_counts_are_no_stream_state_and_survive_repeated_batches(warehouse):
+    feed = Feed(warehouse, "corpus_lines", lambda s: corpus.maintain_index(warehouse, s, "t"))
+    feed.deliver(line(1, 1, "w"))
+    feed.deliver(line(1, 2, "w v"))
+    feed.deliver(line(2, 1, "w"))
+    assert_same_rows(warehouse.read("t"), [("w", "b1", 2), ("v", "b1", 1), ("w", "b2", 1)])
+    assert not list(Path(warehouse.root).glob("progress/*/state/*"))

@@ -14,12 +14,22 @@ from wordloom.operators.corpus import LINE_KEY, screen_file_names, with_book
 from wordloom.operators.counts import count_words, split_tally, tally, with_average
 from wordloom.operators.reports import by_average
 from wordloom.operators.search import boolean_matches
-from wordloom.plans.joins import restrict
+from wordloom.plans.joins import restrict, restricted_copy
+from wordloom.plans.partitions import write_parquet
 from wordloom.plans.ranking import top_per_group
 from wordloom.plans.reuse import cached
+from wordloom.sources.scratch import scratch_folder, scratch_scope
 from wordloom.sources.warehouse import Warehouse, quarantine_of
 from wordloom.streaming.copies import first_copies
-from wordloom.streaming.sinks import batch_sink, quarantine_sink, upsert_sink, with_stored_sums
+from wordloom.streaming.sinks import (
+    batch_sink,
+    is_unwritten,
+    quarantine_sink,
+    upsert_sink,
+    with_stored_sums,
+)
+
+_COUNTS = "word string, book string, tf bigint"
 
 
 def maintain_index(
@@ -28,13 +38,29 @@ def maintain_index(
     """Keep the flat index ``(word, book, tf)`` current.
 
     Set ``resent_lines`` for a feed that may repeat a line; rows equal in ``file_id`` and
-    ``line_no`` then count once, however far apart they arrive.
+    ``line_no`` then count once, however far apart they arrive. Only those keys are stream state.
+    The counts, which are many times more, are added to the table itself.
     """
+    spark, table = warehouse.spark, warehouse.keyed_table(table_name, ("word", "book"))
+
+    def add_lines(new_lines: DataFrame, batch_number: int) -> None:
+        table.create(_COUNTS)
+        with scratch_scope(spark):
+            # The counts go on in the warehouse's session, as a stateful stream's does not adapt.
+            write_parquet(count_words(new_lines), folder := scratch_folder(spark, "counts"))
+            counts = spark.read.schema(_COUNTS).parquet(folder)
+            known = restricted_copy(table.read(), counts.select("book"))
+            if is_unwritten(warehouse, table_name, batch_number) and not known.isEmpty():
+                both = counts.join(known.withColumnRenamed("tf", "stored"), table.key)
+                sums = both.select(*table.key, (F.col("tf") + F.col("stored")).alias("tf"))
+                table.upsert(sums, distinct=True)
+            table.insert(counts.join(known, table.key, "left_anti"))
+
     book_lines = with_book(lines)
     if resent_lines:
         book_lines = first_copies(book_lines.select(*LINE_KEY, "book", "text"), LINE_KEY)
     return [
-        upsert_sink(warehouse, count_words(book_lines), table_name, ("word", "book")),
+        batch_sink(warehouse, book_lines.select("book", "text"), table_name, add_lines),
         quarantine_sink(warehouse, screen_file_names(lines).rejected, table_name),
     ]
 

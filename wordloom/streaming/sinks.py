@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wordloom.sources.filesystem import Location
 from wordloom.sources.warehouse import Warehouse, quarantine_of
 
 
@@ -37,6 +38,19 @@ def quarantine_sink(warehouse: Warehouse, rejected: DataFrame, table_name: str)
     return batch_sink(warehouse, rejected, name, partial(warehouse.quarantine, name))
 
 
+def is_unwritten(warehouse: Warehouse, table_name: str, batch_number: int) -> bool:
+    """Whether no attempt at this micro-batch has written to the keyed table yet.
+
+    The first attempt notes the table's version beside the stream's progress, in a file's name.
+    """
+    notes = Location(warehouse.spark, warehouse.path("progress", table_name, "table_versions"))
+    own = notes.child(str(batch_number))
+    note = own.child(str(warehouse.keyed_table(table_name).version()))
+    if not own.glob("[0-9]*"):
+        note.make_empty_file()
+    return note.exists()
+
+
 def with_stored_sums(
     increments: DataFrame, stored: DataFrame, key: list[str], batch_number: int
 ) -> DataFrame:
