@@ -197,3 +197,14 @@ def test_streamed_counts_are_no_stream_state_and_survive_repeated_batches(wareho
     feed.deliver(line(2, 1, "w"))
     assert_same_rows(warehouse.read("t"), [("w", "b1", 2), ("v", "b1", 1), ("w", "b2", 1)])
     assert not list(Path(warehouse.root).glob("progress/*/state/*"))
+
+
+def test_a_stream_reads_in_small_tasks(spark, warehouse):
+    sizes = []
+
+    def note(rows, _):
+        sizes.append(scan_megabytes(rows.sparkSession))
+
+    feed = Feed(warehouse, "corpus_lines", lambda s: [sinks.batch_sink(warehouse, s, "t", note)])
+    feed.deliver(line(1, 1, "w"))
+    assert sizes == [12] and spark.conf.get(SCAN_SETTING, None) is None

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wordloom.plans.partitions import PARQUET_OPTIONS
 from wordloom.sources.scratch import scratch_folder
 from wordloom.sources.text_folder import write_files
 from wordloom.streaming.running import catch_up
@@ -27,7 +28,8 @@ def replay_rows(table: DataFrame, job: Callable[[DataFrame], Sinks], n_waves: in
     # A stream gets its parallelism from its files, so a wave has at least one for every core.
     rows_per_file = table.count() // (n_waves * spark.sparkContext.defaultParallelism) + 1
     for wave in _waves(table, n_waves):
-        wave.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+        writer = wave.write.options(maxRecordsPerFile=rows_per_file, **PARQUET_OPTIONS)
+        writer.mode("append").parquet(inbox)
         catch_up(spark, job(spark.readStream.schema(table.schema).parquet(inbox)))
 
 
