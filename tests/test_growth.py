@@ -208,3 +208,10 @@ def test_a_stream_reads_in_small_tasks(spark, warehouse):
     feed = Feed(warehouse, "corpus_lines", lambda s: [sinks.batch_sink(warehouse, s, "t", note)])
     feed.deliver(line(1, 1, "w"))
     assert sizes == [12] and spark.conf.get(SCAN_SETTING, None) is None
+
+
+def test_links_between_common_words_are_shuffled_only_into_their_pieces(spark, monkeypatch):
+    plans = note_calls(monkeypatch, graphs, "cached", final_plan)
+    ranks = graphs.link_ranks(frame(spark, [("a.x.y", "v w v")], LINES), iterations=1)
+    assert_same_rows(ranks, [("v", 0.5), ("w", 0.5)])
+    assert plans[0].count("Exchange hashpartitioning") == 1

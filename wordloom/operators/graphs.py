@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wordloom.operators.counts import book_frequencies
 from wordloom.operators.phrases import word_pairs
 from wordloom.plans.components import connected_components
-from wordloom.plans.joins import attach
+from wordloom.plans.joins import attach, attach_to_words
 from wordloom.plans.partitions import spread
 from wordloom.plans.reuse import cached, materialize_counted, materialize_measured, shared
 from wordloom.sources.scratch import pass_folders
@@ -47,14 +47,17 @@ def link_ranks(
 
 def _link_pieces(pairs: DataFrame, n_pairs: int, nodes: DataFrame) -> DataFrame:
     """``(node, piece, links)``: each word's outgoing links, a common word's in several pieces."""
-    targets = nodes.select(F.col("word").alias("next_word"), F.col("node").alias("target"))
-    links = attach(attach(pairs, nodes, "word"), targets, "next_word").select(
+    targets = nodes.select("word", "node", "n_out").toDF("next_word", "target", "n_onward")
+    from_nodes = attach_to_words(pairs, nodes, "word", "n_out")
+    links = attach_to_words(from_nodes, targets, "next_word", "n_onward").select(
         "node",
         F.pmod(F.xxhash64("target"), "n_pieces").alias("piece"),
-        F.struct("target", (F.col("n_pairs") / F.col("n_out")).alias("share")).alias("link"),
+        "target",
+        (F.col("n_pairs") / F.col("n_out")).alias("share"),
     )
     pieces = spread(links, n_pairs, "node", "piece").groupBy("node", "piece")
-    return pieces.agg(F.collect_list("link").alias("links")).sortWithinPartitions("node", "piece")
+    listed = F.collect_list(F.struct("target", "share")).alias("links")
+    return pieces.agg(listed).sortWithinPartitions("node", "piece")
 
 
 def _pass_scores(scores: DataFrame, links: DataFrame, damping: float) -> DataFrame:
