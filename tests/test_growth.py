@@ -215,3 +215,11 @@ def test_links_between_common_words_are_shuffled_only_into_their_pieces(spark, m
     ranks = graphs.link_ranks(frame(spark, [("a.x.y", "v w v")], LINES), iterations=1)
     assert_same_rows(ranks, [("v", 0.5), ("w", 0.5)])
     assert plans[0].count("Exchange hashpartitioning") == 1
+
+
+def test_the_books_seen_with_each_word_are_appended_and_not_rewritten(warehouse):
+    feed = Feed(warehouse, "corpus_lines", lambda s: corpus.maintain_averages(warehouse, s, "t"))
+    feed.deliver(line(1, 1, "w"))
+    feed.deliver(line(1, 2, "w v"))
+    assert_same_rows(warehouse.read("t_books"), [("b1", "w", 0), ("b1", "v", 1)])
+    assert n_snapshots(warehouse, "t_books") == 1

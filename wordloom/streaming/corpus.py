@@ -154,14 +154,16 @@ def _add_to_totals(
     totals.create(f"{key}, total bigint, n_books bigint, avg_count double, last_batch bigint")
     pairs.create(f"book string, {key}, first_batch bigint")
 
-    first_batch = F.col("first_batch")
-    known = restrict(pairs.read(), counts.select("book")).where(first_batch < batch_number)
-    marked = counts.join(known, pairs.key, "left")
-    increments = marked.groupBy(*totals.key).agg(
-        F.sum("tf").alias("total"), F.count_if(first_batch.isNull()).alias("n_books")
-    )
-    touched = restrict(totals.read(), counts.select("word"))
-    sums = with_stored_sums(increments, touched, totals.key, batch_number)
-    totals.upsert(with_average(sums))
-    this_batch = F.lit(batch_number).cast("bigint").alias("first_batch")
-    pairs.upsert(marked.where(first_batch.isNull()).select(*pairs.key, this_batch))
+    this_batch = F.lit(batch_number).cast("bigint")
+    with scratch_scope(warehouse.spark):
+        known = restricted_copy(pairs.read(), counts.select("book"))
+        is_new = F.coalesce("first_batch", this_batch) >= this_batch
+        marked = counts.join(known, pairs.key, "left")
+        increments = marked.groupBy(*totals.key).agg(
+            F.sum("tf").alias("total"), F.count_if(is_new).alias("n_books")
+        )
+        touched = restrict(totals.read(), counts.select("word"))
+        sums = with_stored_sums(increments, touched, totals.key, batch_number)
+        totals.upsert(with_average(sums), distinct=True)
+        unseen = counts.join(known, pairs.key, "left_anti")
+        pairs.insert(unseen.select(*pairs.key, this_batch.alias("first_batch")))
