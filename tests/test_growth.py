@@ -223,3 +223,18 @@ def test_the_books_seen_with_each_word_are_appended_and_not_rewritten(warehouse)
     feed.deliver(line(1, 2, "w v"))
     assert_same_rows(warehouse.read("t_books"), [("b1", "w", 0), ("b1", "v", 1)])
     assert n_snapshots(warehouse, "t_books") == 1
+
+
+def test_a_table_is_written_by_more_tasks_when_its_input_is_larger(spark, warehouse, tmp_path):
+    noise = spark.range(5_000_000, numPartitions=1).select(F.xxhash64("id").alias("word"))
+    partitions.write_parquet(noise, str(tmp_path / "noise"))
+    tasks = spark.read.parquet(str(tmp_path / "noise")).groupBy(F.spark_partition_id()).count()
+    with temporary_setting(spark, "spark.sql.files.minPartitionNum", "1"):
+        warehouse.keyed_table("t").replace(tasks.toDF("word", "n_rows"))
+    assert max(n_rows for _, n_rows in rows_of(warehouse.read("t"))) < 2_500_000
+
+
+def test_task_sizes_that_the_session_has_chosen_stay(spark, configure):
+    configure({SCAN_SETTING: "64m"})
+    with partitions.small_tasks(spark.range(1)):
+        assert scan_megabytes(spark) == 64
