@@ -238,3 +238,13 @@ def test_task_sizes_that_the_session_has_chosen_stay(spark, configure):
     configure({SCAN_SETTING: "64m"})
     with partitions.small_tasks(spark.range(1)):
         assert scan_megabytes(spark) == 64
+
+
+def test_postings_are_numbered_across_batches_and_ranges_in_one_shuffle(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    sizes = {"a": 1, "b": 300, "c": 7, "d": 14, "e": 2}
+    expected = [(word, n, f"{n:03}", n + 1) for word, size in sizes.items() for n in range(size)]
+    counts = frame(spark, [(word, book, tf) for word, _, book, tf in expected[::-1]], COUNTS)
+    numbered = postings.numbered_postings(counts)
+    assert_same_rows(numbered, expected)
+    assert "REPARTITION" not in final_plan(numbered)

@@ -13,7 +13,7 @@ from wordloom.operators.counts import with_average, word_totals
 from wordloom.operators.screening import Screened, screen
 from wordloom.plans.joins import attach
 from wordloom.plans.lists import PIECE_SIZE, joined_in_order, piece_of
-from wordloom.plans.ranking import number_rows
+from wordloom.plans.ranking import number_many_rows, number_rows
 
 DEFAULT_BLOCK_SIZE = 32
 
@@ -70,7 +70,8 @@ def annotated_entries(lists: DataFrame) -> DataFrame:
 
 def numbered_postings(counts: DataFrame, document: str = "book") -> DataFrame:
     """``(word, pos, <document>, tf)``: each posting with its place in the word's list, from 0."""
-    return number_rows(counts, "pos", [document], ["word"]).select("word", "pos", document, "tf")
+    numbered = number_many_rows(counts, "pos", [document], "word")
+    return numbered.select("word", "pos", document, "tf")
 
 
 def posting_blocks(counts: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
