@@ -248,3 +248,10 @@ def test_postings_are_numbered_across_batches_and_ranges_in_one_shuffle(spark, c
     numbered = postings.numbered_postings(counts)
     assert_same_rows(numbered, expected)
     assert "REPARTITION" not in final_plan(numbered)
+
+
+def test_blocks_are_rendered_in_the_order_in_which_they_are_stored(spark):
+    counts = frame(spark, [("w", book, 1) for book in "cab"], COUNTS)
+    blocks = postings.posting_blocks(counts, 2).orderBy("word", "block_no")
+    assert [row[-1] for row in rows_of(blocks)] == ["a:1; b:1; ", "c:1; "]
+    assert len(re.findall(r"Exchange \w+\(word.*(block_no|_groupingexp)", final_plan(blocks))) == 1

@@ -79,7 +79,9 @@ def posting_blocks(counts: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> D
     if block_size < 1:
         raise ValueError("block_size must be at least 1")
     block_no = piece_of("pos", block_size).cast("int").alias("block_no")
-    return numbered_postings(counts).groupBy("word", block_no).agg(
+    postings = numbered_postings(counts).select("word", block_no, "book", "tf")
+    # Grouping within ranges lets a sorted output do without a shuffle of its own.
+    return postings.repartitionByRange("word", "block_no").groupBy("word", "block_no").agg(
         F.min("book").alias("first_book"),
         F.max("book").alias("last_book"),
         F.count("*").cast("int").alias("n_books"),
