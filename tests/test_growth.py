@@ -255,3 +255,12 @@ def test_blocks_are_rendered_in_the_order_in_which_they_are_stored(spark):
     blocks = postings.posting_blocks(counts, 2).orderBy("word", "block_no")
     assert [row[-1] for row in rows_of(blocks)] == ["a:1; b:1; ", "c:1; "]
     assert len(re.findall(r"Exchange \w+\(word.*(block_no|_groupingexp)", final_plan(blocks))) == 1
+
+
+def test_books_are_scored_in_lots_without_a_vector_per_count(spark):
+    rows = [(f"w{author}", f"{author}{n}", n + 1) for author in "abc" for n in range(3)]
+    counts = frame(spark, rows, COUNTS)
+    answers = attribution.attribute_books(attribution.learn_authors(counts), counts, 2, 4)
+    expected = [(book, book[0], float(np.log(1 / 3) + tf * np.log(7 / 9))) for _, book, tf in rows]
+    assert_same_rows(answers, expected)
+    assert "ObjectHashAggregate" not in final_plan(answers)

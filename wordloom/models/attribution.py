@@ -5,14 +5,15 @@ The model stays in tables, so neither the authors nor the features have to fit o
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.functions.vectors import sparse_vector
 from wordloom.models.features import ONE_BOOK_IN, widespread_words
 from wordloom.operators.authors import is_signed, with_author
 from wordloom.operators.counts import merge_counts
@@ -25,6 +26,7 @@ from wordloom.plans.reuse import materialize, materialize_counted
 # which makes a book's whole score a single dot product.
 _PRIOR_TERM = " prior"
 _LENGTH_TERM = " length"
+_TILE = ["lot", "panel"]
 
 
 class AuthorModel(NamedTuple):
@@ -61,34 +63,59 @@ def learn_authors(counts: DataFrame, one_book_in: int = ONE_BOOK_IN) -> AuthorMo
     )
 
 
-def attribute_books(model: AuthorModel, counts: DataFrame, panel_size: int = 256) -> DataFrame:
+def attribute_books(
+    model: AuthorModel, counts: DataFrame, panel_size: int = 256, books_per_lot: int = 1024
+) -> DataFrame:
     """``(book, author, score)`` for every book in ``counts``; nulls if the model has no author.
 
-    Authors sit in panels of ``panel_size``, and a term has one vector of weights per panel. A
-    count is thus joined to one vector per panel rather than to one row per author.
+    Authors sit in panels of ``panel_size``, and books come in lots of about ``books_per_lot``. A
+    task scores one lot for one panel, so no count is ever joined to the weights of many authors.
     """
     place = {"panel": piece_of("number", panel_size), "seat": F.col("number") % panel_size}
-    seats = model.authors.withColumns(place)
-    books = counts.select("book").distinct()
+    seats, n_authors = materialize_counted(model.authors.withColumns(place))
+    books, n_books = materialize_counted(counts.select("book").distinct())
+    n_panels, n_lots = math.ceil(n_authors / panel_size), math.ceil(n_books / books_per_lot) or 1
 
-    terms, vectors = _book_terms(model, counts, books), _term_vectors(model, seats, panel_size)
-    total = Summarizer.sum(F.col("weights"), F.col("tf").cast("double")).alias("total")
-    totals = attach(terms, vectors, "word", "inner").groupBy("book", "panel").agg(total)
-    per_seat = F.posexplode(vector_to_array("total")).alias("seat", "score")
-    scores = totals.select("book", "panel", per_seat).join(seats, ["panel", "seat"])
+    lot = F.pmod(F.xxhash64("book"), F.lit(n_lots)).alias("lot")
+    terms = _book_terms(model, counts, books).select("*", lot, _each_of(n_panels).alias("panel"))
+    weights = _term_weights(model, seats).withColumn("lot", _each_of(n_lots))
+    schema = terms.select("book", "panel", F.lit(0).alias("seat"), F.lit(0.0).alias("score")).schema
+    tiles = terms.groupBy(*_TILE).cogroup(weights.groupBy(*_TILE))
+    scores = tiles.applyInArrow(_score_tile, schema.toNullable()).join(seats, ["panel", "seat"])
 
     best = top_per_group(scores, ["book"], by_score("author"), 1)
     return books.join(best, "book", "left").select("book", "author", "score")
 
 
-def _term_vectors(model: AuthorModel, seats: DataFrame, panel_size: int) -> DataFrame:
+def _each_of(n: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(max(n - 1, 0))))
+
+
+def _score_tile(terms: pa.Table, weights: pa.Table) -> pa.Table:
+    """The score of each of the lot's books for each seat of the panel."""
+    words, seats = weights["word"].combine_chunks().dictionary_encode(), weights["seat"].to_numpy()
+    n_seats = seats.max(initial=-1) + 1
+    dense = np.zeros((len(words.dictionary), n_seats))
+    dense[words.indices.to_numpy(), seats] = weights["weight"].to_numpy()
+
+    terms = terms.append_column("row", pc.index_in(terms["word"], words.dictionary)).drop_null()
+    lists = [("row", "list"), ("tf", "list")]
+    books = terms.group_by(["book", "panel"], use_threads=False).aggregate(lists)
+    scores = np.empty((len(books), n_seats))
+    for place, (rows, tf) in enumerate(zip(books["row_list"], books["tf_list"])):
+        scores[place] = tf.values.to_numpy() @ dense[rows.values.to_numpy()]
+    each = books.select(["book", "panel"]).take(np.arange(len(books)).repeat(n_seats))
+    seated = each.append_column("seat", [np.tile(np.arange(n_seats, dtype=np.int32), len(books))])
+    return seated.append_column("score", [scores.ravel()])
+
+
+def _term_weights(model: AuthorModel, seats: DataFrame) -> DataFrame:
     weights = (
         model.usage.select("word", "author", F.col("log_numerator").alias("weight"))
         .union(model.authors.select(F.lit(_PRIOR_TERM), "author", "log_prior"))
         .union(model.authors.select(F.lit(_LENGTH_TERM), "author", -F.col("log_denominator")))
     )
-    vector = sparse_vector(F.col("seat"), F.col("weight"), panel_size)
-    return attach(weights, seats, "author").groupBy("word", "panel").agg(vector.alias("weights"))
+    return attach(weights, seats, "author").select("word", "panel", "seat", "weight")
 
 
 def _book_terms(model: AuthorModel, counts: DataFrame, books: DataFrame) -> DataFrame:
