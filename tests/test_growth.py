@@ -264,3 +264,11 @@ def test_books_are_scored_in_lots_without_a_vector_per_count(spark):
     expected = [(book, book[0], float(np.log(1 / 3) + tf * np.log(7 / 9))) for _, book, tf in rows]
     assert_same_rows(answers, expected)
     assert "ObjectHashAggregate" not in final_plan(answers)
+
+
+def test_the_books_seen_on_each_day_are_appended_and_not_rewritten(warehouse):
+    feed = Feed(
+        warehouse, "corpus_lines", lambda s: corpus.maintain_daily_top_words(warehouse, s, "t")
+    )
+    feed.deliver(line(1, 1, "w"), line(1, 2, "w", 900))
+    assert warehouse.read("t_all_books").count() == 2 and n_snapshots(warehouse, "t_all_books") == 1
