@@ -272,3 +272,16 @@ def test_the_books_seen_on_each_day_are_appended_and_not_rewritten(warehouse):
     )
     feed.deliver(line(1, 1, "w"), line(1, 2, "w", 900))
     assert warehouse.read("t_all_books").count() == 2 and n_snapshots(warehouse, "t_all_books") == 1
+
+
+def test_lines_of_shards_are_numbered_without_being_shuffled(spark, configure, tmp_path):
+    rows = [(f"w{n:03}", "a:1; ") for n in range(200)]
+    index = frame(spark, rows, "word string, postings_text string")
+    index_files.write_shards(index, str(tmp_path / "shards"), 2)
+    configure({SCAN_SETTING: "64"})
+    lines = index_files.read_shards(spark, str(tmp_path / "shards"))
+    seen = Counter()
+    for _, _, shard, line_no in sorted(rows_of(lines)):
+        seen[shard] += 1
+        assert line_no == seen[shard]
+    assert seen.total() == len(rows) and "REPARTITION" not in final_plan(lines)

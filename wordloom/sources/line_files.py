@@ -7,11 +7,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.errors import OutputExistsError
-from wordloom.plans.ranking import number_rows
+from wordloom.plans.partitions import small_tasks
+from wordloom.plans.reuse import materialize
 from wordloom.sources.counting import write_counted
 from wordloom.sources.filesystem import Location
 from wordloom.sources.single_file import joining_into
@@ -48,9 +49,10 @@ def write_lines(
         *columns, F.concat(F.when(needs_mark, BYTE_ORDER_MARK).otherwise(""), "line")
     )
     options = {"lineSep": line_end, "maxRecordsPerFile": 0}
-    return write_counted(
-        marked, lambda text: text.write.save(folder, "text", mode, columns, **options)
-    )
+    with small_tasks(marked):
+        return write_counted(
+            marked, lambda text: text.write.save(folder, "text", mode, columns, **options)
+        )
 
 
 def write_single_file(rows: DataFrame, line: Column, path: str, *, line_end: str = LF) -> int:
@@ -94,16 +96,30 @@ def read_lines(
 def read_numbered_lines(
     spark: SparkSession, path: str, *, line_end: str = LF, subfolders: str | None = None
 ) -> DataFrame:
-    """:func:`read_lines` plus ``line_no``: the line's place in its folder's files, from 1."""
+    """:func:`read_lines` plus ``line_no``: the line's place in its folder's files, from 1.
+
+    Lines are numbered within the block of the file in which they are read, and never shuffled.
+    """
     lines = read_lines(spark, path, line_end=line_end, subfolders=subfolders)
     place = {
         "part": F.coalesce(
             F.regexp_extract("_metadata.file_name", _PART_NUMBER, 1).try_cast("int"), F.lit(0)
         ),
+        "file": F.col("_metadata.file_name"),
         "block": F.col("_metadata.file_block_start"),
         "row": F.monotonically_increasing_id(),
     }
     groups = [subfolders] if subfolders else []
-    return number_rows(lines.withColumns(place), "line_no", list(place), groups, start=1).drop(
-        *place
+    block = [*groups, "part", "file", "block"]
+    # The ids depend on how a scan is cut, so both readings below must see the same ones.
+    placed = materialize(lines.withColumns(place))
+    in_folder = Window.partitionBy(*groups).orderBy("part", "file", "block")
+    shifts = (
+        placed.groupBy(*block)
+        .agg(F.count("*").alias("n_lines"), F.max("row").alias("last_row"))
+        .select(*block, (F.sum("n_lines").over(in_folder) - F.col("last_row")).alias("shift"))
     )
+    # One row per block is sent.
+    by_key = F.broadcast(shifts.select(F.struct(*block).alias("key"), "shift"))
+    shifted = placed.withColumn("key", F.struct(*block)).join(by_key, "key")
+    return shifted.select(*lines.columns, (F.col("row") + F.col("shift")).alias("line_no"))
