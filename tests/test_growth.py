@@ -285,3 +285,13 @@ def test_lines_of_shards_are_numbered_without_being_shuffled(spark, configure, t
         seen[shard] += 1
         assert line_no == seen[shard]
     assert seen.total() == len(rows) and "REPARTITION" not in final_plan(lines)
+
+
+def test_new_books_in_a_watched_folder_do_not_rewrite_the_index(spark, warehouse, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    for book in "ab":
+        (inbox / f"{book}.txt.seg").write_text("w")
+        running.catch_up(spark, folder.index_new_files(warehouse, str(inbox), "t"))
+        forget_last_commits(warehouse)
+    assert_same_rows(warehouse.read("t"), [("w", "a", 1, 0, 0), ("w", "b", 1, 0, 1)])
+    assert n_snapshots(warehouse, "t") == 1

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wordloom.functions.names import book_of
 from wordloom.operators.counts import split_tally, tally
+from wordloom.plans.joins import restricted_copy
 from wordloom.plans.reuse import cached, materialize
 from wordloom.sources.keyed_table import KeyedTable
+from wordloom.sources.scratch import scratch_scope
 from wordloom.sources.text_folder import read_text_files, unlisted_files, watch_files
 from wordloom.sources.warehouse import Warehouse, quarantine_of
 from wordloom.streaming.sinks import batch_sink, with_stored_sums
@@ -42,14 +43,18 @@ def index_new_files(
         _replace_unlisted(table, table.read().limit(0))
 
     def add_files(new_files: DataFrame, batch_number: int) -> None:
-        files = new_files.distinct().withColumn("book", book_of("file_name")).collect()
+        files = new_files.distinct().collect()
         lines = read_text_files(spark, folder, {file.file_name: file.length for file in files})
-        stored = table.read().where(F.col("book").isin([file.book for file in files]))
-        with cached(tally(lines)) as tallied:
+        with cached(tally(lines)) as tallied, scratch_scope(spark):
             counts, rejected = split_tally(tallied)
             warehouse.quarantine(quarantine, rejected, batch_number)
-            increments = counts.withColumn("unlisted", F.lit(0))
-            table.upsert(with_stored_sums(increments, stored, table.key, batch_number))
+            stored = restricted_copy(table.read(), counts.select("book"))
+            increments = counts.withColumn("unlisted", F.lit(0).cast("bigint"))
+            if not stored.where(~F.col("last_batch").eqNullSafe(batch_number)).isEmpty():
+                known = increments.join(stored, table.key, "left_semi")
+                table.upsert(with_stored_sums(known, stored, table.key, batch_number))
+            unseen = increments.join(stored, table.key, "left_anti")
+            table.insert(unseen.withColumn("last_batch", F.lit(batch_number).cast("bigint")))
 
     arrivals = watch_files(spark, folder, files_per_batch)
     return [batch_sink(warehouse, arrivals, table_name, add_files)]
