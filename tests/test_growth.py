@@ -295,3 +295,16 @@ def test_new_books_in_a_watched_folder_do_not_rewrite_the_index(spark, warehouse
         forget_last_commits(warehouse)
     assert_same_rows(warehouse.read("t"), [("w", "a", 1, 0, 0), ("w", "b", 1, 0, 1)])
     assert n_snapshots(warehouse, "t") == 1
+
+
+def test_a_corpus_is_counted_in_small_tasks(spark, warehouse, monkeypatch):
+    sizes = note_calls(monkeypatch, DataFrameWriter, "parquet", lambda *_: scan_megabytes(spark))
+    intake.count_corpus(warehouse, frame(spark, [("a.x.y", "w")], LINES), strict=True)
+    assert sizes == [12]
+
+
+def test_an_index_in_pieces_is_written_in_small_tasks(spark, tmp_path, monkeypatch):
+    pieces = frame(spark, [("w", 0, "a:1; ")], "word string, piece bigint, postings_text string")
+    sizes = note_calls(monkeypatch, type(pieces), "collect", lambda *_: scan_megabytes(spark))
+    index_files.write_index(pieces, str(tmp_path / "index"))
+    assert sizes == [12]

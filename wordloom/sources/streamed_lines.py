@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.plans.partitions import small_tasks
 from wordloom.sources.filesystem import Location
 from wordloom.sources.line_files import BYTE_ORDER_MARK
 
@@ -58,7 +59,8 @@ def write_from_pieces(pieces: DataFrame, folder: str, subfolder: Column | None =
                 path = f"{name}part-{task.partitionId():05d}-lines.txt"
                 yield pa.record_batch({"draft": [draft], "path": [path], "n_lines": [n_lines]})
 
-        written = ordered.mapInArrow(write, "draft string, path string, n_lines long").collect()
+        with small_tasks(ordered):
+            written = ordered.mapInArrow(write, "draft string, path string, n_lines long").collect()
         for file in written:
             drafts.child(file.draft).publish_as(target.child(file.path))
     target.child("_SUCCESS").make_empty_file()
