@@ -308,3 +308,9 @@ def test_an_index_in_pieces_is_written_in_small_tasks(spark, tmp_path, monkeypat
     sizes = note_calls(monkeypatch, type(pieces), "collect", lambda *_: scan_megabytes(spark))
     index_files.write_index(pieces, str(tmp_path / "index"))
     assert sizes == [12]
+
+
+def test_index_lines_are_written_in_small_tasks(spark, warehouse, tmp_path, monkeypatch):
+    sizes = note_calls(monkeypatch, DataFrameWriter, "save", lambda *_: scan_megabytes(spark))
+    build.build_index(warehouse, frame(spark, [("a.x.y", "w")], LINES), str(tmp_path / "out"), "t")
+    assert sizes == [12] and spark.conf.get(SCAN_SETTING, None) is None
