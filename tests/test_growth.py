@@ -314,3 +314,15 @@ def test_index_lines_are_written_in_small_tasks(spark, warehouse, tmp_path, monk
     sizes = note_calls(monkeypatch, DataFrameWriter, "save", lambda *_: scan_megabytes(spark))
     build.build_index(warehouse, frame(spark, [("a.x.y", "w")], LINES), str(tmp_path / "out"), "t")
     assert sizes == [12] and spark.conf.get(SCAN_SETTING, None) is None
+
+
+def test_an_index_is_extended_in_small_tasks(spark, warehouse, tmp_path, monkeypatch):
+    def note(_, path):
+        return "quarantine" in path or scan_megabytes(spark) == 12
+
+    are_small = note_calls(monkeypatch, DataFrameWriter, "parquet", note)
+    old = frame(spark, [("f", "w\tb:1; ")], "source_file string, raw_line string")
+    lines = frame(spark, [("a.x.y", "w")], LINES)
+    maintenance.extend_index(warehouse, old, lines, str(tmp_path / "new"))
+    assert_same_rows(index_files.read_index(spark, str(tmp_path / "new")), [("w", "a:1; b:1; ")])
+    assert len(are_small) == 4 and all(are_small)
