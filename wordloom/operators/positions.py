@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +27,8 @@ def positional_index(lines: DataFrame, piece_size: int = PIECE_SIZE) -> DataFram
     is shuffled once, in stretches of consecutive lines, so a long file spreads over many tasks.
     Where a stretch starts is worked out beforehand from the lengths of the lines alone. Its lines
     that start within the same ``piece_size`` positions are indexed together, which bounds the group
-    of a common word. ``lines`` is read more than once.
+    of a common word. That is done a batch at a time, so a task never sorts or spills single
+    occurrences. ``lines`` is read more than once.
     """
     unit = ["file_id", "stretch"]
     stretch = piece_of("line_no", max(piece_size // _WORDS_PER_LINE, 1))
@@ -38,16 +44,13 @@ def positional_index(lines: DataFrame, piece_size: int = PIECE_SIZE) -> DataFram
         .withColumn("start", start)
         .withColumn("piece", piece_of("start", piece_size))
     )
-    tokens = placed.select(
-        *unit, "piece", "start", F.posexplode(words("text")).alias("pos", "word")
-    )
-    positions = F.sort_array(F.collect_list(F.col("start") + F.col("pos"))).cast("array<string>")
-    pieces = tokens.groupBy(*unit, "piece", "word").agg(
-        F.count("*").alias("tf"), F.array_join(positions, ",").alias("positions")
+    id_type = lines.schema["file_id"].dataType.simpleString()
+    pieces = placed.select(*unit, "piece", "start", words("text").alias("words")).mapInArrow(
+        _list_positions, f"file_id {id_type}, word string, tf bigint, positions string"
     )
     first_position = F.substring_index("positions", ",", 1).cast("bigint")
     return (
-        materialize(pieces.drop("stretch", "piece"))
+        materialize(pieces)
         .repartitionByRange("word", "file_id")
         .groupBy("word", "file_id")
         .agg(
@@ -58,6 +61,30 @@ def positional_index(lines: DataFrame, piece_size: int = PIECE_SIZE) -> DataFram
     )
 
 
+def _list_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(file_id, word, tf, positions)`` per piece and batch, from lines in reading order."""
+    # The stretches of a task are not neighbours, so a list must never span two of them.
+    unit = ["file_id", "stretch", "piece"]
+    for lines in batches:
+        lengths = pc.list_value_length(lines["words"]).to_numpy()
+        line = np.repeat(np.arange(len(lines)), lengths)
+        shifts = lines["start"].to_numpy() - (np.cumsum(lengths) - lengths)
+        occurrences = pa.table(
+            {
+                **{name: lines[name].take(line) for name in unit},
+                "word": lines["words"].flatten(),
+                "at": shifts[line] + np.arange(len(line)),
+            }
+        )
+        # Without threads, each list keeps the order of the rows.
+        groups = occurrences.group_by([*unit, "word"], use_threads=False)
+        text = occurrences["word"].type
+        for found in groups.aggregate([("at", "count"), ("at", "list")]).to_batches():
+            positions = pc.binary_join(found["at_list"].cast(pa.list_(text)), pa.scalar(",", text))
+            columns = [found["file_id"], found["word"], found["at_count"], positions]
+            yield pa.record_batch(columns, ["file_id", "word", "tf", "positions"])
+
+
 def _offsets(texts: DataFrame) -> DataFrame:
     """``(file_id, stretch, offset)``: the words of the file before each stretch that has any."""
     lengths = texts.select(
