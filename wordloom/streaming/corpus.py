@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,10 +12,10 @@ from wordloom.operators.corpus import LINE_KEY, screen_file_names, with_book
 from wordloom.operators.counts import count_words, split_tally, tally, with_average
 from wordloom.operators.reports import by_average
 from wordloom.operators.search import boolean_matches
-from wordloom.plans.joins import restrict, restricted_copy
+from wordloom.plans.joins import attach, restrict, restricted_copy
 from wordloom.plans.partitions import write_parquet
 from wordloom.plans.ranking import top_per_group
-from wordloom.plans.reuse import cached
+from wordloom.plans.reuse import cached, materialize, materialize_counted
 from wordloom.sources.scratch import scratch_folder, scratch_scope
 from wordloom.sources.warehouse import Warehouse, quarantine_of
 from wordloom.streaming.copies import first_copies
@@ -71,10 +69,11 @@ def maintain_averages(
     """Keep ``(word, total, n_books, avg_count, ...)`` current, writing only changed words."""
 
     def add_lines(new_lines: DataFrame, batch_number: int) -> None:
-        with cached(tally(new_lines)) as tallied:
+        with cached(tally(new_lines)) as tallied, scratch_scope(warehouse.spark):
             counts, rejected = split_tally(tallied)
             warehouse.quarantine(quarantine_of(table_name), rejected, batch_number)
-            _add_to_totals(warehouse, table_name, counts, batch_number)
+            books = materialize(counts.select("book").distinct())
+            _add_to_totals(warehouse, table_name, counts, books, batch_number)
 
     return [batch_sink(warehouse, lines, table_name, add_lines)]
 
@@ -91,11 +90,14 @@ def maintain_daily_top_words(
     top_words = warehouse.keyed_table(table_name, ("day", "rank"))
 
     def rank_changed_days(new_lines: DataFrame, batch_number: int) -> None:
-        with cached(count_words(new_lines, ["day", "book"])) as counts:
-            _add_to_totals(warehouse, all_words, counts, batch_number, ["day"])
-            days = restrict(warehouse.read(all_words), counts.select("day"))
-        best = top_per_group(days, ["day"], by_average(), k)
-        top_words.upsert(best.select("day", "rank", "word", "total", "n_books", "avg_count"))
+        counts = count_words(new_lines, ["day", "book"])
+        with cached(counts), scratch_scope(warehouse.spark):
+            books = materialize(counts.select("book", "day").distinct())
+            _add_to_totals(warehouse, all_words, counts, books, batch_number)
+            days = restrict(warehouse.read(all_words), books.select("day"))
+            best = top_per_group(days, ["day"], by_average(), k)
+            ranks = best.select("day", "rank", "word", "total", "n_books", "avg_count")
+            top_words.upsert(ranks, distinct=True)
 
     dated = with_book(lines).select(utc_day("modified_at").alias("day"), "book", "text")
     return [batch_sink(warehouse, dated, table_name, rank_changed_days)]
@@ -137,17 +139,15 @@ def raise_search_alerts(
 
 
 def _add_to_totals(
-    warehouse: Warehouse,
-    table_name: str,
-    counts: DataFrame,
-    batch_number: int,
-    by: Sequence[str] = (),
+    warehouse: Warehouse, table_name: str, counts: DataFrame, books: DataFrame, batch_number: int
 ) -> None:
     """Take a micro-batch's counts into ``(*by, word, total, n_books, avg_count, last_batch)``.
 
     A book adds to ``n_books`` only in the batch that first brings it with the word, and
     ``<table_name>_books`` remembers which that was. So either write can safely be repeated.
+    ``books`` holds the distinct ``(book, *by)`` of the counts.
     """
+    by = books.drop("book").columns
     totals = warehouse.keyed_table(table_name, [*by, "word"])
     pairs = warehouse.keyed_table(f"{table_name}_books", ["book", *by, "word"])
     key = counts.select(*totals.key).schema.toNullable().toDDL()
@@ -155,15 +155,29 @@ def _add_to_totals(
     pairs.create(f"book string, {key}, first_batch bigint")
 
     this_batch = F.lit(batch_number).cast("bigint")
-    with scratch_scope(warehouse.spark):
-        known = restricted_copy(pairs.read(), counts.select("book"))
-        is_new = F.coalesce("first_batch", this_batch) >= this_batch
-        marked = counts.join(known, pairs.key, "left")
-        increments = marked.groupBy(*totals.key).agg(
-            F.sum("tf").alias("total"), F.count_if(is_new).alias("n_books")
-        )
-        touched = restrict(totals.read(), counts.select("word"))
-        sums = with_stored_sums(increments, touched, totals.key, batch_number)
-        totals.upsert(with_average(sums), distinct=True)
-        unseen = counts.join(known, pairs.key, "left_anti")
-        pairs.insert(unseen.select(*pairs.key, this_batch.alias("first_batch")))
+    is_new = F.coalesce("first_batch", this_batch) >= this_batch
+    marked = _with_first_batch(counts, books, pairs.read())
+    increments = marked.groupBy(*totals.key).agg(
+        F.sum("tf").alias("total"), F.count_if(is_new).alias("n_books")
+    )
+    touched = restrict(totals.read(), books.select(*by) if by else counts.select("word"))
+    sums = with_stored_sums(increments, touched, totals.key, batch_number)
+    totals.upsert(with_average(sums), distinct=True)
+    unseen = marked.where(F.col("first_batch").isNull())
+    pairs.insert(unseen.select(*pairs.key, this_batch.alias("first_batch")))
+
+
+def _with_first_batch(counts: DataFrame, books: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Give each count the ``first_batch`` that the stored ``pairs`` have for it, or null.
+
+    Only those of the ``books`` that came before are looked up word by word, and only once.
+    """
+    unit = books.columns
+    known, n_known = materialize_counted(restrict(pairs, books))
+    if not n_known:
+        return counts.withColumn("first_batch", F.lit(None).cast("bigint"))
+    returning = materialize(known.select(*unit).distinct())
+    again, fresh = (attach(counts, returning, unit, how) for how in ("left_semi", "left_anti"))
+    # Pairs compress so well that Spark would take millions of them for a table to broadcast.
+    looked_up = materialize(again.join(known.hint("merge"), [*unit, "word"], "left"))
+    return fresh.unionByName(looked_up, allowMissingColumns=True)
