@@ -15,6 +15,7 @@ from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.frames import arrow_table
 from tests.test_growth import note_calls
 from tests.test_streaming import line
+from wordloom.jobs import intake
 from wordloom.operators.corpus import in_countable_shares
 from wordloom.plans import partitions
 from wordloom.queries import catalog, inputs
@@ -66,3 +67,12 @@ def test_words_for_the_filters_are_counted_in_small_shares(spark, data_dir, monk
     shares = note_calls(monkeypatch, inputs, "count_words", largest_share)
     assert_same_rows(catalog()["approx_book_candidates"](spark, data_dir), [(7, "b1")])
     assert max(shares) < LINES_PER_GROUP * 2 / 3
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_words_for_the_reports_are_counted_in_small_shares(spark, data_dir, monkeypatch):
+    shares = note_calls(monkeypatch, intake, "tally", largest_share)
+    reports = catalog()["corpus_to_word_reports"](spark, data_dir).drop("word")
+    average = N_GROUPS * LINES_PER_GROUP / 40
+    assert_same_rows(reports, [("above_threshold", average), ("top", average)] * 40)
+    assert max(shares) < LINES_PER_GROUP * 2 / 3

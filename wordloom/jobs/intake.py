@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.errors import RejectedInputError
+from wordloom.operators.corpus import in_countable_shares
 from wordloom.operators.counts import split_tally, tally
 from wordloom.plans.reuse import materialize_measured
 from wordloom.sources.warehouse import Warehouse
@@ -39,7 +40,8 @@ def count_corpus(
 
     With ``strict``, such a row fails the job instead, before it has written any output.
     """
-    tallied, n_books = materialize_measured(tally(lines, by), F.approx_count_distinct("book"))
+    shares = in_countable_shares(lines)
+    tallied, n_books = materialize_measured(tally(shares, by), F.approx_count_distinct("book"))
     counts, rejected = split_tally(tallied)
     if not strict:
         return CountedCorpus(counts, warehouse.quarantine(LINES_QUARANTINE, rejected), n_books)
