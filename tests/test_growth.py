@@ -326,3 +326,15 @@ def test_an_index_is_extended_in_small_tasks(spark, warehouse, tmp_path, monkeyp
     maintenance.extend_index(warehouse, old, lines, str(tmp_path / "new"))
     assert_same_rows(index_files.read_index(spark, str(tmp_path / "new")), [("w", "a:1; b:1; ")])
     assert len(are_small) == 4 and all(are_small)
+
+
+def test_old_and_new_postings_are_gathered_only_after_their_shuffle(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    plans = note_calls(monkeypatch, maintenance, "materialize", final_plan)
+    old = frame(spark, [("f", "w\tb:1; a:2; ")] * 2, "source_file string, raw_line string")
+    lines = frame(spark, [("a.x.y", "w")], LINES)
+    maintenance.extend_index(warehouse, old, lines, str(tmp_path / "new"))
+    assert_same_rows(index_files.read_index(spark, str(tmp_path / "new")), [("w", "a:5; b:2; ")])
+    after, before = plans[0].split("Exchange hashpartitioning")
+    assert "HashAggregate" in after and "Aggregate" not in before

@@ -91,7 +91,9 @@ def extend_index(
     Location(warehouse.spark, folder).require_unused()
     counts, n_nameless, _ = count_corpus(warehouse, lines, strict=strict)
     postings, n_damaged = recover_postings(warehouse, index_lines)
-    merged = materialize(merge_counts(counts, postings.select(*counts.columns)))
+    both = counts.unionByName(postings.select(*counts.columns))
+    # Neither side repeats its keys much, so combining before the shuffle would only fill memory.
+    merged = materialize(merge_counts(both.repartition("word", "book")))
     return JobReport(write_index(posting_pieces(merged), folder), n_nameless + n_damaged)
 
 
