@@ -23,7 +23,7 @@ from tests.test_streaming import Feed, forget_last_commits, line
 from wordloom.errors import RejectedInputError
 from wordloom.jobs import build, intake, maintenance, refresh
 from wordloom.models import attribution, nearest_words
-from wordloom.operators import graphs, phrases, positions, postings, search
+from wordloom.operators import graphs, phrases, positions, postings, search, similarity
 from wordloom.plans import dot_products, joins, partitions
 from wordloom.plans import grid as grids
 from wordloom.plans.grid import COLUMN, ROW, SIDES, Grid, Update
@@ -147,6 +147,34 @@ def test_vectors_of_a_small_group_travel_to_one_tile_only(spark, monkeypatch):
     assert delivered == [len(entries)]
 
 
+def test_vectors_are_shuffled_once_to_be_gathered_and_once_to_their_tiles(spark):
+    products = dot_products.dot_products(
+        frame(spark, [("u", "v")], "a string, b string"),
+        frame(spark, [("u", 1, 2.0), ("v", 1, 3.0)], "vector string, key bigint, value double"),
+    )
+    plan = final_plan(products)
+    assert "collect_list" in plan
+    assert not re.search(r"Exchange hashpartitioning\(part#\d+, _hash", plan)
+    assert len(re.findall(r"Exchange hashpartitioning\(tile_a#\d+L, tile_b#\d+L, \d", plan)) == 2
+    assert rows_of(products) == [("u", "v", 6.0)]
+
+
+def test_only_the_numbered_heads_of_books_are_joined_to_their_tails(spark, monkeypatch):
+    names = [(f"name{n // 2}", f"b{n}", 50) for n in range(6)]
+    fillers = [(f"filler{k}", f"b{n}", 1) for n in range(5) for k in range(20)]
+    joined = note_calls(monkeypatch, similarity, "attach", lambda rows, *_: rows)
+    pairs = similarity.similar_books(frame(spark, names + fillers, COUNTS))
+    assert_same_rows(pairs.drop("similarity"), [("b0", "b1"), ("b2", "b3"), ("b4", "b5")])
+    assert [(rows.count(), "word" in rows.columns) for rows in joined] == [(len(names), False)]
+
+
+def test_null_and_repeated_counts_in_similar_books(spark):
+    rows = [("w", "a", 1), ("w", "a", 1), ("w", "b", 3), ("w", None, 1), (None, "b", 9)]
+    rows += [("v", "b", None), *[(f"own{n}", f"c{n}", 1) for n in range(8)]]
+    assert_same_rows(similarity.similar_books(frame(spark, rows, COUNTS)), [("a", "b", 0.5**0.5)])
+    assert similarity.similar_books(frame(spark, [], COUNTS)).isEmpty()
+
+
 def test_a_large_refresh_does_not_rewrite_the_stored_counts(spark, warehouse):
     lines = frame(spark, [("a.x.y", "w gone"), ("b.x.y", "w")], LINES)
     refresh.store_file_counts(warehouse, lines, "counts", "t")

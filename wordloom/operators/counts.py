@@ -110,13 +110,16 @@ def weigh_by_rarity(counts: DataFrame, *, stored: bool = False) -> DataFrame:
     """Add ``n_books`` and ``weight``, which is ``tf * ln(all books / n_books)``.
 
     Words found in every book would weigh nothing and are left out. Counts that are ``stored`` are
-    read a few more times, which spares most of them a shuffle.
+    read a few more times, which spares most of them a shuffle. They also get a ``word_id``, which
+    tells the words apart within this result and is cheaper to move than the word.
     """
     counts = counts if stored else shared(counts)
     rarity = F.ln(library_size(counts) / F.col("n_books"))
     rarities = book_frequencies(counts).withColumn("rarity", rarity)
     if stored:
-        rated = attach_to_words(counts, rarities, "word", "n_books")
+        # The ids are drawn once, since the join stores its summary before it reads it.
+        numbered = rarities.withColumn("word_id", F.monotonically_increasing_id())
+        rated = attach_to_words(counts, numbered, "word", "n_books")
     else:
         rated = attach(counts, rarities, "word")
     weighted = rated.withColumn("weight", F.col("tf") * F.col("rarity"))

@@ -52,16 +52,21 @@ def similar_books(
         raise ValueError("threshold must be above 0 and at most 1")
     weighted = weigh_by_rarity(materialize(counts), stored=True)
     rarity_class = F.floor(_CLASSES_PER_DOUBLING * F.log2("n_books"))
-    weights = materialize(weighted.drop("tf")).withColumn("class", rarity_class)
-    tails = materialize(_tails(weights))
+    weights = materialize(weighted.drop("word", "tf")).withColumn("class", rarity_class)
+    tails = materialize(_long_tails(_tails(weights), threshold))
 
-    lengths = tails.groupBy("book").agg(F.max("length").alias("length"))
-    value = (F.col("weight") / F.col("length")).alias("value")
-    in_common = attach_measured(weights.where(F.col("n_books") > 1), lengths, "book")
-    vectors = in_common.select("book", "word", "n_books", "class", value)
-
-    candidates = materialize(_candidates(vectors, tails.drop("length"), threshold, books_per_tile))
-    entries = vectors.select("book", "word", "value").toDF("vector", "key", "value")
+    # A book's first tail is 1, so every book has a long one.
+    books = tails.groupBy("book").agg(
+        F.max("length").alias("length"), F.max("class").alias("last_class")
+    )
+    in_common = attach_measured(weights.where(F.col("n_books") > 1), books, "book")
+    vectors = in_common.withColumn("value", F.col("weight") / F.col("length"))
+
+    # The commoner words of a book meet no other book, so they are left out before any join.
+    heads = vectors.where(F.col("class") <= F.col("last_class"))
+    heads = heads.select("book", "word_id", "n_books", "class", "value")
+    candidates = materialize(_candidates(heads, tails.drop("length"), threshold, books_per_tile))
+    entries = vectors.select("book", "word_id", "value").toDF("vector", "key", "value")
     cosines = dot_products(candidates, entries).toDF("book_a", "book_b", "similarity")
     return materialize(cosines.where(F.col("similarity") >= threshold))
 
@@ -80,8 +85,15 @@ def _tails(weights: DataFrame) -> DataFrame:
     return masses.select("book", "class", length.alias("length"), tail.alias("tail"))
 
 
+def _long_tails(tails: DataFrame, threshold: float) -> DataFrame:
+    """The ``tails`` that can reach the slack, each with its ``band``."""
+    slack = threshold * _SLACK_SHARE
+    band = F.greatest(F.floor(_BANDS * F.ln("tail") / math.log(slack) - _MARGIN), F.lit(0))
+    return tails.withColumn("band", band).where(F.col("band") < _BANDS)
+
+
 def _candidates(
-    vectors: DataFrame, tails: DataFrame, threshold: float, books_per_tile: int
+    vectors: DataFrame, long_tails: DataFrame, threshold: float, books_per_tile: int
 ) -> DataFrame:
     """``(a, b)`` of the pairs that the bound cannot rule out.
 
@@ -89,9 +101,7 @@ def _candidates(
     the lower band asks for those partner bands by name, which makes this a join on equal keys.
     """
     slack = threshold * _SLACK_SHARE
-    band = F.greatest(F.floor(_BANDS * F.ln("tail") / math.log(slack) - _MARGIN), F.lit(0))
     n_tiles = F.ceil(F.col("n_books") / books_per_tile)
-    long_tails = tails.withColumn("band", band).where(F.col("band") < _BANDS)
     entries = materialize(attach(vectors, long_tails, ["book", "class"], "inner").drop("class"))
 
     offers = entries.withColumn("tile", F.pmod(F.xxhash64("book"), n_tiles))
@@ -104,7 +114,7 @@ def _candidates(
     asker, offerer = F.col("ask.book"), F.col("offer.book")
     meetings = (
         asks.alias("ask")
-        .join(offers.alias("offer").hint("merge"), ["word", "band", "tile"])
+        .join(offers.alias("offer").hint("merge"), ["word_id", "band", "tile"])
         .where((F.col("own_band") < F.col("band")) | (asker < offerer))
         .where(F.col("ask.tail") * F.col("offer.tail") >= slack - _MARGIN)
     )

@@ -44,11 +44,14 @@ def dot_products(
         attach(entries, sizes.drop("group"), "vector", "inner")
         .groupBy(_part("vector", F.xxhash64("key"), "n_parts").alias("part"))
         .agg(F.collect_list(F.struct("key", "value")).alias("entries"))
+        # Two plain lists take half the bytes of one list of pairs.
+        .select("part", F.col("entries.key").alias("keys"), F.col("entries.value").alias("values"))
     )
     orders = materialize(_part_pairs(pairs, sizes, n_sides, parts_per_side))
     both_sides = [F.struct(*_TILE, F.col(name).alias("part")) for name in ("part_a", "part_b")]
     wanted = orders.select(F.inline(F.array(*both_sides))).distinct()
-    products = _multiply(orders, attach(wanted, parts, "part", "inner"))
+    # The short list of tiles goes to the parts, which are neither shuffled nor sorted for it.
+    products = _multiply(orders, parts.join(wanted.hint("shuffle_hash"), "part"))
     return products.groupBy("a", "b").agg(F.sum("product").alias("product"))
 
 
@@ -87,11 +90,10 @@ def _multiply(orders: DataFrame, parts: DataFrame) -> DataFrame:
     """Within a tile, lay out each left part densely once and run its partners over it."""
 
     def multiply_tile(ordered: pa.Table, delivered: pa.Table) -> pa.Table:
-        entries = delivered["entries"].combine_chunks()
-        cuts = np.cumsum(entries.value_lengths())[:-1]
-        keys = entries.flatten().field("key").dictionary_encode()
+        cuts = np.cumsum(pc.list_value_length(delivered["keys"]))[:-1]
+        keys = delivered["keys"].combine_chunks().flatten().dictionary_encode()
         slots = np.split(keys.indices.to_numpy(), cuts)
-        values = np.split(entries.flatten().field("value").to_numpy(), cuts)
+        values = np.split(delivered["values"].combine_chunks().flatten().to_numpy(), cuts)
         lefts = pc.index_in(ordered["part_a"], delivered["part"]).to_numpy()
         rights = pc.index_in(ordered["part_b"], delivered["part"]).to_numpy()
 
