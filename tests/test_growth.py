@@ -8,7 +8,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -147,6 +147,19 @@ def test_vectors_of_a_small_group_travel_to_one_tile_only(spark, monkeypatch):
     assert delivered == [len(entries)]
 
 
+def test_vectors_in_a_short_chain_of_pairs_travel_to_one_tile_only(spark, monkeypatch):
+    chains = [[f"{chain}{n}" for n in range(5)] for chain in "abcd"]
+    pairs = [pair for chain in chains for pair in pairwise(chain)]
+    entries = [(name, "k", 2.0) for chain in chains for name in chain]
+    delivered = note_calls(monkeypatch, dot_products, "_multiply", lambda _, parts: parts.count())
+    products = dot_products.dot_products(
+        frame(spark, pairs, "a string, b string"),
+        frame(spark, entries, "vector string, key string, value double"),
+    )
+    assert_same_rows(products, [(*pair, 4.0) for pair in pairs])
+    assert delivered == [len(entries)]
+
+
 def test_vectors_are_shuffled_once_to_be_gathered_and_once_to_their_tiles(spark):
     products = dot_products.dot_products(
         frame(spark, [("u", "v")], "a string, b string"),
@@ -154,7 +167,7 @@ def test_vectors_are_shuffled_once_to_be_gathered_and_once_to_their_tiles(spark)
     )
     plan = final_plan(products)
     assert "collect_list" in plan
-    assert not re.search(r"Exchange hashpartitioning\(part#\d+, _hash", plan)
+    assert not re.search(r"Exchange hashpartitioning\(part#\d+L?, _hash", plan)
     assert len(re.findall(r"Exchange hashpartitioning\(tile_a#\d+L, tile_b#\d+L, \d", plan)) == 2
     assert rows_of(products) == [("u", "v", 6.0)]
 
@@ -168,6 +181,44 @@ def test_only_the_numbered_heads_of_books_are_joined_to_their_tails(spark, monke
     assert [(rows.count(), "word" in rows.columns) for rows in joined] == [(len(names), False)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_widespread_words_that_no_book_asks_for_are_not_joined(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_BYTES", broadcast_bytes)
+    names = [(f"name{n // 2}", f"b{n}", 2) for n in range(6)]
+    fillers = [(f"filler{k}", f"b{n}", 1) for n in range(5) for k in range(20)]
+    joined = note_calls(monkeypatch, similarity, "attach", lambda rows, *_: rows.count())
+    pairs = similarity.similar_books(frame(spark, names + fillers, COUNTS))
+    name_share = 2 * np.log(3) / np.hypot(2 * np.log(3), 20**0.5 * np.log(6 / 5))
+    assert_same_rows(pairs, [("b0", "b1", 1.0), ("b2", "b3", 1.0), ("b4", "b5", float(name_share))])
+    assert joined == [len(names)]
+
+
+@pytest.mark.parametrize("max_widespread", [1, 40, 10_000])
+def test_similar_books_are_the_same_whichever_words_count_as_widespread(
+    spark, monkeypatch, max_widespread
+):
+    monkeypatch.setattr(similarity, "_MAX_WIDESPREAD_WORDS", max_widespread)
+    rng = np.random.default_rng(0)
+    tf = rng.zipf(1.8, (40, 60)) * (rng.random((40, 60)) < np.linspace(0.1, 0.8, 60))
+    rows = [(f"w{word}", f"b{book:02}", int(tf[book, word])) for book, word in np.argwhere(tf)]
+    vectors = tf * np.log(40 / np.maximum((tf > 0).sum(axis=0), 1))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = np.triu(vectors @ vectors.T, 1)
+    expected = [(f"b{a:02}", f"b{b:02}", cosines[a, b]) for a, b in np.argwhere(cosines >= 0.2)]
+    rows += [(None, "b00", 9), (None, "b01", 9), ("stray", None, 9), ("uncounted", "b02", None)]
+    assert_same_rows(similarity.similar_books(frame(spark, rows, COUNTS)), expected)
+
+
+def test_more_weights_are_gathered_by_more_tasks(spark, monkeypatch):
+    setting = "spark.sql.files.minPartitionNum"
+    monkeypatch.setattr(similarity, "_WEIGHTS_PER_TASK", 2)
+    n_files = note_calls(monkeypatch, similarity, "_tails", lambda rows: len(rows.inputFiles()))
+    n_tasks = note_calls(monkeypatch, similarity, "materialize", lambda _: spark.conf.get(setting))
+    rows = [(f"name{n // 2}", f"b{n}", 1) for n in range(40)]
+    assert similarity.similar_books(frame(spark, rows, COUNTS)).count() == 20
+    assert n_files[0] >= 20 and n_tasks[-1] == "20" and spark.conf.get(setting) is None
+
+
 def test_null_and_repeated_counts_in_similar_books(spark):
     rows = [("w", "a", 1), ("w", "a", 1), ("w", "b", 3), ("w", None, 1), (None, "b", 9)]
     rows += [("v", "b", None), *[(f"own{n}", f"c{n}", 1) for n in range(8)]]

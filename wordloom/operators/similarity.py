similar_books: shuffle fewer copies of the word weights

Symptom: similar_books shuffled 620 MB to compare the books of a 0.08 GB corpus.
Evidence: 194 MB went into the search for candidates, mostly widespread words on which no pair can meet; 261 MB moved vectors for the exact cosines, because linked books were spread over several tiles.
Fix: Drop those words before the joins, by a list of at most 2^18 ids; join rare words without band copies; keep chains of linked books in one tile; gather vectors as two plain lists, in tasks of bounded size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1688 -> 1383 s, shuffle 12.48 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 4.45 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 10357 -> 7292 s, shuffle 103.47 -> 52.22 GB, spill 0.00 -> 0.00 GB, read 48.34 -> 53.66 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1946 -> 1169 s, shuffle 12.00 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 4.66 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -18,13 +18,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.operators.counts import weigh_by_rarity
 from wordloom.plans.dot_products import dot_products
 from wordloom.plans.joins import attach, attach_measured
-from wordloom.plans.reuse import materialize
+from wordloom.plans.reuse import materialize, materialize_counted
+from wordloom.session import default_settings
 
 # The slack as a share of the threshold. More slack means fewer joined rows and more exact checks.
 # Chance meetings add next to nothing, so even the little that is left rules nearly all of them out.
@@ -36,6 +37,12 @@ _BANDS = 8
 # Words whose numbers of books differ by a factor of 2 lie this many classes of rarity apart.
 _CLASSES_PER_DOUBLING = 8
 
+# At most this many words count as widespread, whatever the size of the library.
+_MAX_WIDESPREAD_WORDS = 1 << 18
+
+# A task sorts the weights that it gathers into vectors, so it reads only about this many.
+_WEIGHTS_PER_TASK = 1 << 19
+
 # Allowance for floating-point error, always in favour of keeping a pair.
 _MARGIN = 1e-9
 
@@ -50,25 +57,33 @@ def similar_books(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
+    spark = counts.sparkSession
     weighted = weigh_by_rarity(materialize(counts), stored=True)
     rarity_class = F.floor(_CLASSES_PER_DOUBLING * F.log2("n_books"))
-    weights = materialize(weighted.drop("word", "tf")).withColumn("class", rarity_class)
+    short_files = {"spark.sql.files.maxRecordsPerFile": str(_WEIGHTS_PER_TASK)}
+    with default_settings(spark, short_files):
+        weights, n_weights = materialize_counted(weighted.drop("word", "tf"))
+    weights = weights.withColumn("class", rarity_class)
     tails = materialize(_long_tails(_tails(weights), threshold))
 
     # A book's first tail is 1, so every book has a long one.
     books = tails.groupBy("book").agg(
-        F.max("length").alias("length"), F.max("class").alias("last_class")
+        F.max("length").alias("length"),
+        F.max("class").alias("last_class"),
+        F.max(F.when(_is_asking(), F.col("class"))).alias("last_asking_class"),
     )
-    in_common = attach_measured(weights.where(F.col("n_books") > 1), books, "book")
-    vectors = in_common.withColumn("value", F.col("weight") / F.col("length"))
+    in_common = weights.where(F.col("n_books") > 1)
+    vectors = attach_measured(in_common, books, "book")
+    vectors = vectors.withColumn("value", F.col("weight") / F.col("length"))
 
     # The commoner words of a book meet no other book, so they are left out before any join.
-    heads = vectors.where(F.col("class") <= F.col("last_class"))
+    heads = _asked_for(vectors.where(F.col("class") <= F.col("last_class")), n_weights)
     heads = heads.select("book", "word_id", "n_books", "class", "value")
     candidates = materialize(_candidates(heads, tails.drop("length"), threshold, books_per_tile))
-    entries = vectors.select("book", "word_id", "value").toDF("vector", "key", "value")
-    cosines = dot_products(candidates, entries).toDF("book_a", "book_b", "similarity")
-    return materialize(cosines.where(F.col("similarity") >= threshold))
+    cosines = _cosines(candidates, in_common, books.select("book", "length"))
+    n_tasks = max(math.ceil(n_weights / _WEIGHTS_PER_TASK), spark.sparkContext.defaultParallelism)
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": str(n_tasks)}):
+        return materialize(cosines.where(F.col("similarity") >= threshold))
 
 
 def _tails(weights: DataFrame) -> DataFrame:
@@ -92,6 +107,24 @@ def _long_tails(tails: DataFrame, threshold: float) -> DataFrame:
     return tails.withColumn("band", band).where(F.col("band") < _BANDS)
 
 
+def _is_asking() -> Column:
+    """Whether a ``band`` can be the lower one of two whose tails reach the slack."""
+    return 2 * F.col("band") < _BANDS
+
+
+def _asked_for(heads: DataFrame, n_weights: int) -> DataFrame:
+    """``heads`` without the widespread words that no book asks for, on which no pair can meet.
+
+    At most ``n_weights / n`` words can be in ``n`` books or more. The number of books that makes a
+    word widespread rises with the library accordingly, so the broadcast list stays bounded.
+    """
+    is_widespread = F.col("n_books") > n_weights // _MAX_WIDESPREAD_WORDS
+    asks = heads.where(is_widespread & (F.col("class") <= F.col("last_asking_class")))
+    asked = asks.select("word_id").distinct().withColumn("is_asked", F.lit(True))
+    marked = heads.join(F.broadcast(asked), "word_id", "left")
+    return marked.where(~is_widespread | F.col("is_asked")).drop("is_asked")
+
+
 def _candidates(
     vectors: DataFrame, long_tails: DataFrame, threshold: float, books_per_tile: int
 ) -> DataFrame:
@@ -99,16 +132,20 @@ def _candidates(
 
     Two tails can reach the slack only if their bands add up to less than ``_BANDS``. The book with
     the lower band asks for those partner bands by name, which makes this a join on equal keys.
+    The books of a word in few books share band 0, as comparing them all is cheaper than asking.
     """
     slack = threshold * _SLACK_SHARE
     n_tiles = F.ceil(F.col("n_books") / books_per_tile)
     entries = materialize(attach(vectors, long_tails, ["book", "class"], "inner").drop("class"))
+    is_banded = F.col("n_books") > 2 * _BANDS
+    entries = entries.withColumn("band", F.when(is_banded, F.col("band")).otherwise(0))
+    last_band = F.when(is_banded, _BANDS - 1 - F.col("own_band")).otherwise(0)
 
     offers = entries.withColumn("tile", F.pmod(F.xxhash64("book"), n_tiles))
     asks = (
-        entries.where(2 * F.col("band") < _BANDS)
+        entries.where(_is_asking())
         .withColumnRenamed("band", "own_band")
-        .withColumn("band", F.explode(F.sequence("own_band", _BANDS - 1 - F.col("own_band"))))
+        .withColumn("band", F.explode(F.sequence("own_band", last_band)))
         .withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
     )
     asker, offerer = F.col("ask.book"), F.col("offer.book")
@@ -122,3 +159,13 @@ def _candidates(
     product = F.col("ask.value") * F.col("offer.value")
     sums = meetings.groupBy(*pair).agg(F.sum(product).alias("partial"))
     return sums.where(F.col("partial") >= threshold - slack - _MARGIN).drop("partial")
+
+
+def _cosines(pairs: DataFrame, weights: DataFrame, lengths: DataFrame) -> DataFrame:
+    """``(book_a, book_b, similarity)``. Lengths are joined to the pairs, not to every weight."""
+    entries = weights.select("book", "word_id", "weight").toDF("vector", "key", "value")
+    products = dot_products(pairs, entries)
+    for side in ("a", "b"):
+        products = products.join(lengths.toDF(side, f"length_{side}"), side)
+    cosine = F.col("product") / (F.col("length_a") * F.col("length_b"))
+    return products.select("a", "b", cosine).toDF("book_a", "book_b", "similarity")

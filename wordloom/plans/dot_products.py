@@ -16,12 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.plans.joins import attach
+from wordloom.plans.joins import attach, attach_measured
 from wordloom.plans.partitions import shuffle_width
 from wordloom.plans.reuse import materialize, materialize_measured
 
 _TILE = ["tile_a", "tile_b"]
 _PIECES_PER_SIDE = 8
+# A vector's group is named after the first vector within this many pairs of it.
+_GROUP_REACH = 4
 
 
 def dot_products(
@@ -31,21 +33,19 @@ def dot_products(
 
     A long vector is cut by key into parts of about ``part_size`` entries, and a tile has about
     ``parts_per_side`` parts on either side, so a task's share is bounded. Both inputs are read more
-    than once.
+    than once. Keys and values must not be null.
     """
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("vector"), "a", "b")
-    needed = ends.groupBy("vector").agg(F.min(F.least("a", "b")).alias("group"))
     doublings = F.greatest(F.ceil(F.log2(F.count("*") / part_size)), F.lit(0))
     sizes = entries.groupBy("vector").agg(F.pow(2, doublings).cast("bigint").alias("n_parts"))
-    sizes, n_parts = materialize_measured(sizes.join(needed, "vector"), F.sum("n_parts"))
+    sizes = _with_first_part(sizes.join(_groups(pairs), "vector"))
+    sizes, n_parts = materialize_measured(sizes, F.sum("n_parts"))
     n_sides = math.ceil(max(n_parts / parts_per_side, 2 * math.sqrt(shuffle_width(pairs))))
 
     parts = (
-        attach(entries, sizes.drop("group"), "vector", "inner")
-        .groupBy(_part("vector", F.xxhash64("key"), "n_parts").alias("part"))
-        .agg(F.collect_list(F.struct("key", "value")).alias("entries"))
+        attach_measured(entries, sizes.drop("group"), "vector", "inner")
+        .groupBy(_part("first_part", F.xxhash64("key"), "n_parts").alias("part"))
         # Two plain lists take half the bytes of one list of pairs.
-        .select("part", F.col("entries.key").alias("keys"), F.col("entries.value").alias("values"))
+        .agg(F.collect_list("key").alias("keys"), F.collect_list("value").alias("values"))
     )
     orders = materialize(_part_pairs(pairs, sizes, n_sides, parts_per_side))
     both_sides = [F.struct(*_TILE, F.col(name).alias("part")) for name in ("part_a", "part_b")]
@@ -55,9 +55,30 @@ def dot_products(
     return products.groupBy("a", "b").agg(F.sum("product").alias("product"))
 
 
-def _part(vector: str, number: Column, n_parts: str) -> Column:
-    """The name of a vector's part ``number``, counted cyclically."""
-    return F.concat_ws(":", F.pmod(number, n_parts), vector)
+def _groups(pairs: DataFrame) -> DataFrame:
+    """``(vector, group)`` for the vectors in ``pairs``. Groups decide only the layout.
+
+    A pair that spans two groups costs a further copy of a vector, so groups follow chains of pairs.
+    Their reach is limited, or a few stray pairs would merge many close groups into one loose one.
+    """
+    links = pairs.select("a", "b").union(pairs.select("b", "a")).toDF("vector", "partner")
+    groups = links.groupBy("vector").agg(F.min(F.least("vector", "partner")).alias("group"))
+    for _ in range(_GROUP_REACH - 1):
+        reached = attach(links, groups.toDF("partner", "group"), "partner")
+        groups = reached.groupBy("vector").agg(F.min("group").alias("group"))
+    return groups
+
+
+def _with_first_part(sizes: DataFrame) -> DataFrame:
+    """Draw consecutive ids for the parts of each vector, and keep the first. Store the result."""
+    parts = sizes.withColumn("number", F.explode(F.sequence(F.lit(1), "n_parts")))
+    numbered = parts.withColumn("first_part", F.monotonically_increasing_id())
+    return numbered.where(F.col("number") == 1).drop("number")
+
+
+def _part(first_part: str, number: Column, n_parts: str) -> Column:
+    """The id of a vector's part ``number``, counted cyclically. It is narrower than a name."""
+    return F.col(first_part) + F.pmod(number, n_parts)
 
 
 def _part_pairs(pairs: DataFrame, sizes: DataFrame, n_sides: int, parts_per_side: int) -> DataFrame:
@@ -68,14 +89,14 @@ def _part_pairs(pairs: DataFrame, sizes: DataFrame, n_sides: int, parts_per_side
     """
     n_pieces = F.ceil(_PIECES_PER_SIDE * F.sum("n_parts") / parts_per_side).alias("n_pieces")
     sizes = attach(sizes, sizes.groupBy("group").agg(n_pieces), "group")
-    sizes = sizes.select("vector", "n_parts", "group", "n_pieces")
+    sizes = sizes.select("vector", "first_part", "n_parts", "group", "n_pieces")
     for side in ("a", "b"):
-        own = sizes.toDF(side, f"n_{side}", f"group_{side}", f"pieces_{side}")
+        own = sizes.toDF(side, f"first_{side}", f"n_{side}", f"group_{side}", f"pieces_{side}")
         pairs = attach(pairs, own, side, "inner")
     numbers = F.sequence(F.lit(0), F.greatest("n_a", "n_b") - 1)
     pairs = pairs.withColumn("number", F.explode(numbers))
     for side in ("a", "b"):
-        part = _part(side, F.col("number"), f"n_{side}")
+        part = _part(f"first_{side}", F.col("number"), f"n_{side}")
         piece = F.xxhash64(f"group_{side}", F.pmod(F.xxhash64(part), f"pieces_{side}"))
         pairs = pairs.withColumns({f"part_{side}": part, f"piece_{side}": piece})
     tile_a = F.pmod("piece_a", F.lit(n_sides)).alias("tile_a")
