@@ -21,7 +21,7 @@ from tests.support.frames import COUNTS, LINES, final_plan, frame
 from tests.support.tables import at
 from tests.test_streaming import Feed, forget_last_commits, line
 from wordloom.errors import RejectedInputError
-from wordloom.jobs import build, intake, maintenance, refresh
+from wordloom.jobs import build, intake, maintenance, refresh, typed_indexes
 from wordloom.models import attribution, nearest_words
 from wordloom.operators import graphs, phrases, positions, postings, search, similarity
 from wordloom.plans import dot_products, joins, partitions
@@ -329,6 +329,33 @@ def test_postings_are_numbered_across_batches_and_ranges_in_one_shuffle(spark, c
     assert "REPARTITION" not in final_plan(numbered)
 
 
+def test_numbered_postings_are_scanned_once_and_not_shuffled_again(spark):
+    counts = frame(spark, [("w", f"{n:03}", 1) for n in range(100)], COUNTS)
+    plan = final_plan(postings.numbered_postings(counts))
+    assert plan.count("FileScan") == 1 and not re.search(r"\bExchange", plan)
+
+
+@pytest.mark.parametrize("word", ["CAST(X'77FF' AS STRING)", "''"])
+def test_any_word_is_numbered_through_many_ranges(spark, word):
+    # The broken UTF-8 is made up for the test.
+    counts = spark.range(100).selectExpr(f"IF(id < 90, {word}, 'z') word", "id book", "1 tf")
+    numbered = postings.numbered_postings(counts).select("book", "pos")
+    assert_same_rows(numbered, [(n, n % 90) for n in range(100)])
+
+
+def test_a_document_index_takes_null_and_repeated_ids_and_empty_texts(spark, warehouse):
+    def index_of(rows):
+        documents = frame(spark, rows, "doc_id bigint, text string")
+        typed_indexes.store_document_index(warehouse, documents, "t")
+        return warehouse.read("t")
+
+    blank = [(90, None), (91, ""), (92, " \t")]
+    rows = [(None, "w v"), (None, "w"), (0, "w"), *blank, *[(n, "w") for n in range(50)]]
+    expected = [("v", 0, None, 1), ("w", 0, None, 2), ("w", 1, 0, 2)]
+    assert_same_rows(index_of(rows), expected + [("w", n + 1, n, 1) for n in range(1, 50)])
+    assert index_of(blank).isEmpty() and index_of([]).isEmpty()
+
+
 def test_blocks_are_rendered_in_the_order_in_which_they_are_stored(spark):
     counts = frame(spark, [("w", book, 1) for book in "cab"], COUNTS)
     blocks = postings.posting_blocks(counts, 2).orderBy("word", "block_no")
